@@ -26,7 +26,7 @@ def version_order_audit(spark: SparkSession, source_dir: str, agency: str | None
         F.max("as_numbers").alias("numeric_choice"),
     )
     disputed = choices.where(F.col("text_choice") != F.col("numeric_choice"))
-    names = [F.concat_ws("_", F.col(f"{way}_choice").cast("array<string>")).alias(f"{way}_doc") for way in ("text", "numeric")]
+    names = [F.expr(f"array_join({way}_choice, '_') AS {way}_doc") for way in ("text", "numeric")]
     lines = match(rows, disputed, PROJECT).groupBy(*LINE, *names).agg(
         F.max(text_order() == F.col("greatest_text")).alias("by_text"),
         F.max(as_numbers == F.col("numeric_choice")).alias("by_number"),
@@ -45,11 +45,11 @@ def closing_review_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     family = F.col("familia")
     sides = {"old": INTERIM, "new": CLOSING}
     lines = materialize(
-        stack(kept_lines(rows.where(family == name)).rows.select(*LINE, "familia", *COMPARED) for name in sides.values())
+        stack(kept_lines(rows.where(family == name)).rows for name in sides.values()).select(*LINE, family, *COMPARED)
     )
     with_both = lines.groupBy(*PROJECT).agg(F.count_distinct("familia").alias("n")).where("n = 2")
     paired = keep_matching(lines, with_both, PROJECT).groupBy(*LINE).agg(
-        *(F.first(F.when(family == name, F.struct(*COMPARED)), ignorenulls=True).alias(side) for side, name in sides.items())
+        *(F.max(F.when(family == name, F.struct(*COMPARED))).alias(side) for side, name in sides.items())
     )
     old, new = F.col("old"), F.col("new")
     return paired.where(~old.eqNullSafe(new)).select(

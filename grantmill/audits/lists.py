@@ -1,5 +1,7 @@
 """Audits of the hand-kept lists: what they lack, and what they no longer hit."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from grantmill.features import lookups
 from grantmill.features.applications import main_activity_codes, unmapped_codes
 from grantmill.features.lines import kept_lines
 from grantmill.operators.joins import attach, keep_matching
-from grantmill.plans.run import Run
+from grantmill.plans.run import Run, RunOptions
 from grantmill.sources.extracts import Extracts
 from grantmill.vocabulary import PATCHABLE_DATES, PROJECT
 
 
-def unmapped_activity_codes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def unmapped_activity_codes(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """The main activity codes that the mapping lacks, with the projects affected. No rows means it is complete."""
     with Run(spark, source_dir, **options) as run:
         codes = main_activity_codes(run.extracts["application_details"], run.extracts["lookup_lists"])
@@ -25,9 +27,10 @@ def main_activity_ties(spark: SparkSession, source_dir: str, agency: str | None
     """How many projects have one, two or more equally weighted main groups: how often the tie-break decides."""
     extracts = Extracts(spark, source_dir, agency)
     codes = main_activity_codes(extracts["application_details"], extracts["lookup_lists"])
-    per_project = codes.where(F.col("grupo").isNotNull()).groupBy(*PROJECT).agg(F.count_distinct("grupo").alias("n_groups"))
+    per_project = codes.groupBy(*PROJECT).agg(F.count_distinct("grupo").alias("n_groups")).where("n_groups > 0")
     ties = per_project.groupBy("agency", "n_groups").agg(F.count("*").alias("n_projects"))
-    return ties.withColumn("pct_projects", F.col("n_projects") * 100 / F.sum("n_projects").over(Window.partitionBy("agency")))
+    all_projects = F.sum("n_projects").over(Window.partitionBy("agency"))
+    return ties.withColumn("pct_projects", F.col("n_projects") * 100 / all_projects)
 
 
 def cell_patch_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,28 +1,32 @@
 """Audits of values: texts that cannot be read, and columns too empty to use."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.features import lookups
 from grantmill.features.documents import has_document_number
-from grantmill.features.readability import READERS, unreadable_cells
+from grantmill.features.readability import AMOUNT_TEXT, unreadable_cells
 from grantmill.features.supplied import COLUMNS_BY_ORIGIN
-from grantmill.functions.names import array_of
+from grantmill.functions.dates import read_date
+from grantmill.functions.numbers import read_amount
 from grantmill.functions.tax_numbers import read_tax_number
-from grantmill.operators.joins import attach, mark_matching, stack
-from grantmill.operators.nulls import is_sparse
-from grantmill.plans.run import Run
+from grantmill.operators.joins import attach, mark_matching, match, stack
+from grantmill.operators.nulls import is_sparse, null_counts
+from grantmill.plans.run import Run, RunOptions
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
-from grantmill.vocabulary import LINE_DATE_TEXTS, PROJECT
+from grantmill.vocabulary import ANNULMENT_COLUMNS, LINE_DATE_TEXTS, PROJECT, TEXT_MEASURES
 
-TYPED_TEXTS = (*LINE_DATE_TEXTS, "pg_valor_doc")
+TYPED_TEXTS = (*LINE_DATE_TEXTS, AMOUNT_TEXT)
 
 
 def unreadable_values(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
-    """Each distinct date or amount text that cannot be read, how widespread it is, and whether a typo entry covers it."""
+    """Each distinct date or amount text that cannot be read, how common it is, and whether a typo entry covers it."""
     extracts = Extracts(spark, source_dir, agency)
-    cells = stack(unreadable_cells(extracts[table], PROJECT) for table in ("applications", "request_events", "invoice_lines"))
+    tables = ("applications", "request_events", "invoice_lines")
+    cells = stack(unreadable_cells(extracts[table], PROJECT) for table in tables)
     texts = cells.groupBy("agency", "column_name", "raw_text").agg(
         F.count("*").alias("n_rows"), F.count_distinct("n_proj").alias("n_projects")
     )
@@ -36,7 +40,8 @@ def typed_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
         {
             "raw": F.struct("doc_nif", *TYPED_TEXTS),
             "doc_nif": read_tax_number(F.col("doc_nif")),
-            **{name: READERS[name](F.col(name)) for name in TYPED_TEXTS},
+            **{name: read_date(F.col(name)) for name in LINE_DATE_TEXTS},
+            AMOUNT_TEXT: read_amount(F.col(AMOUNT_TEXT)),
         }
     )
     failed = {name: F.col(name).isNull() & F.col(f"raw.{name}").isNotNull() for name in TYPED_TEXTS}
@@ -45,7 +50,7 @@ def typed_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
     return typed.withColumn("bad_columns", F.array_remove(names, ""))
 
 
-def load_typed_invoice_lines(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def load_typed_invoice_lines(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store readable invoice rows as a typed table and the others, raw texts included, in a quarantine; return both."""
     with Run(spark, source_dir, **options) as run:
         typed = materialize(typed_invoice_lines(run.extracts["invoice_lines"]))
@@ -60,23 +65,16 @@ def sparse_column_screen(spark: SparkSession, source_dir: str, agency: str | Non
     """For each supplied feature file, which columns are dense enough to keep, and how many rows are then complete."""
     supplied = Extracts(spark, source_dir, agency)["project_features"]
     file = ["agency", "origem"]
-    # A file has at most 16 patterns of gaps, and both answers can be read off their counts.
-    gaps = F.coalesce(
-        *(
-            F.when(F.col("origem") == origin, F.arrays_zip(F.lit(list(names)).alias("name"), array_of("isnull({0})", names).alias("is_null")))
-            for origin, names in COLUMNS_BY_ORIGIN.items()
-        )
-    )
-    patterns = supplied.where(F.col("origem").isin(*COLUMNS_BY_ORIGIN)).groupBy(*file, gaps.alias("gaps")).count()
-    columns = (
-        patterns.select(*file, "count", F.inline("gaps"))
-        .groupBy(*file, F.col("name").alias("column_name"))
-        .agg(F.sum("count").alias("n_rows"), F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)).alias("n_null"))
-        .withColumn("is_kept", ~is_sparse())
+    names = [*ANNULMENT_COLUMNS, *TEXT_MEASURES]
+    belongs_to_file = F.coalesce(
+        *(F.when(F.col("origem") == name, F.col("column_name").isin(*own)) for name, own in COLUMNS_BY_ORIGIN.items())
     )
+    columns = materialize(null_counts(supplied, file, names).where(belongs_to_file).withColumn("is_kept", ~is_sparse()))
     kept = columns.groupBy(*file).agg(F.collect_list(F.when(F.col("is_kept"), F.col("column_name"))).alias("kept"))
-    is_incomplete = F.exists("gaps", lambda gap: gap["is_null"] & F.array_contains("kept", gap["name"]))
-    complete = attach(patterns, kept, file).groupBy(*file).agg(
-        F.sum(F.when(is_incomplete, 0).otherwise(F.col("count"))).alias("rows_complete")
+
+    gaps = F.array(*(F.when(F.col(name).isNull(), name).otherwise("") for name in names))
+    patterns = supplied.groupBy(*file, gaps.alias("gaps")).count()
+    complete = match(patterns, kept, file).groupBy(*file).agg(
+        F.sum(F.when(F.arrays_overlap("gaps", "kept"), 0).otherwise(F.col("count"))).alias("rows_complete")
     )
     return attach(columns, complete, file)

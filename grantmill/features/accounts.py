@@ -111,13 +111,16 @@ def accounts_audit(rows: DataFrame, order: str, accounts: DataFrame, roles: Sequ
     return audit.select(*party, *(f"{field}_t{lag}" for lag in LAGS for field in fields))
 
 
-def packed_accounts(roles: Sequence[Role], fields: Sequence[str] = IDENTITY_FIELDS, ratios: Sequence[str] = RATIOS) -> list[str]:
+def packed_accounts(
+    roles: Sequence[Role], fields: Sequence[str] = IDENTITY_FIELDS, ratios: Sequence[str] = RATIOS
+) -> list[str]:
     """SQL that shows each role's year as its ``fields`` and one array of ratios, for reading rather than learning."""
     packed = []
     for role in roles:
         for lag in LAGS:
             elements = ", ".join(role.column(ratio, lag) for ratio in ratios)
-            packed += [*(role.column(field, lag) for field in fields), f"array({elements}) AS {role.column('ratios', lag)}"]
+            packed += [role.column(field, lag) for field in fields]
+            packed.append(f"array({elements}) AS {role.column('ratios', lag)}")
     return packed
 
 

@@ -9,6 +9,7 @@ from grantmill.functions.dates import in_year, read_date
 from grantmill.functions.flags import flag
 from grantmill.functions.numbers import read_amount, without_float_suffix
 from grantmill.functions.tax_numbers import KINDS
+from grantmill.operators.columns import on_columns
 from grantmill.operators.joins import attach, mark_matching
 from grantmill.vocabulary import AGENCY_A, LINE_DATE_TEXTS, NO_COMPANY, SUPPLIER
 
@@ -27,6 +28,12 @@ CONSULTANCY_CLASSES_B = (312, 352)
 CONSULTANCY_LEDGER_ACCOUNTS = ("442", "622", "626", "661")
 CONSULTANCY_ACTIVITIES = (69200, 70100, 70210, 70220, 73200, 74900, 82110, 82190, 82990)
 
+# The flags that an imputed consultant takes over from the supplier.
+SUPPLIER_FLAG_FOR = {
+    "nif_consul_valido": "nif_fornec_valido",
+    **{f"tipo_consul_{kind}": f"tipo_fornec_{kind}" for kind in KINDS},
+}
+
 
 def with_hand_corrections(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """Apply the listed cell patches and typo replacements to the four date texts."""
@@ -97,14 +104,25 @@ def with_imputed_consultants(lines: DataFrame, accounts: DataFrame) -> DataFrame
     return flagged.withColumn("nif_consultora", _if_imputed("nif_fornecedor", "nif_consultora"))
 
 
-def correct_lines(merged: DataFrame, accounts: DataFrame) -> DataFrame:
-    """All rule-based corrections, on merged lines that already have their hand corrections."""
-    dated = with_repaired_payments(with_request_date(with_dates(merged)))
+def correct_lines(merged: DataFrame, lookups: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The merged lines with all corrections applied."""
+    needed = (
+        *lists.PATCHED_LINE,
+        *LINE_DATE_TEXTS,
+        *("evt_data", "ano_cand", "nat_jur", "socios", "pg_valor_doc"),
+        *("classe", "poc_conta", "nif_consultora", "nif_fornecedor"),
+        *SUPPLIER_FLAG_FOR.keys(),
+        *SUPPLIER_FLAG_FOR.values(),
+    )
+    return on_columns(merged, needed, lambda lines: _correct(lines, lookups, accounts))
+
+
+def _correct(lines: DataFrame, lookups: DataFrame, accounts: DataFrame) -> DataFrame:
+    dated = with_repaired_payments(with_request_date(with_dates(with_hand_corrections(lines, lookups))))
     sole_owner = F.col("nat_jur").isin(*SINGLE_OWNER_FORMS) & (F.coalesce("socios", F.lit(0)) == 0)
     changes = {
         "socios": F.when(sole_owner, 1).otherwise(F.col("socios")),
-        "nif_consul_valido": _if_imputed("nif_fornec_valido", "nif_consul_valido"),
-        **{f"tipo_consul_{kind}": _if_imputed(f"tipo_fornec_{kind}", f"tipo_consul_{kind}") for kind in KINDS},
+        **{name: _if_imputed(supplier_flag, name) for name, supplier_flag in SUPPLIER_FLAG_FOR.items()},
         "pg_valor_doc": read_amount(F.col("pg_valor_doc")),
     }
     return with_imputed_consultants(dated, accounts).withColumns(changes).drop("nat_jur", "old_pagamento", "rule_no")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.errors import ColumnLayoutError
-from grantmill.features.accounts import APPLICANT, IDENTITY_FIELDS, Role, role_columns
-from grantmill.operators.joins import match
+from grantmill.features.accounts import APPLICANT, IDENTITY_FIELDS, LAGS, Role, role_columns
+from grantmill.operators.columns import measure_columns
+from grantmill.operators.joins import stack
 from grantmill.operators.nulls import fill_where
-from grantmill.vocabulary import AGENCY, HISTORY_RATIOS, RATIOS
+from grantmill.session import for_each
+from grantmill.vocabulary import HISTORY_RATIOS, RATIOS
 
 MARKER_FILL, ZERO_FILL = FILL_KINDS = ("mean", "zero")
 
@@ -40,16 +42,33 @@ def fill_conditions(columns: Sequence[str], roles: Sequence[Role]) -> dict[str,
     return conditions
 
 
-def fill_values(features: DataFrame, roles: Sequence[Role]) -> DataFrame:
-    """One row per agency and ``fill_kind``, with the ``fill_values`` in the order of ``fill_conditions``."""
-    columns = list(fill_conditions(features.columns, roles))
-    always_zero = role_columns(roles, IDENTITY_FIELDS)
-    markers = ", ".join("0D" if name in always_zero else f"min({name}) - avg({name})" for name in columns)
-    per_agency = features.groupBy("agency").agg(F.expr(f"array({markers})").alias("markers"))
-    kinds = F.create_map(F.lit(MARKER_FILL), "markers", F.lit(ZERO_FILL), F.array_repeat(F.lit(0.0), len(columns)))
-    return per_agency.select("agency", F.explode(kinds).alias("fill_kind", "fill_values"))
+def markers(features: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """One row per agency and ratio column of a stored feature table, with ``marker``: its minimum minus its mean."""
+    ratios = [ratio for ratio in RATIOS if roles[0].column(ratio, LAGS[0]) in features.columns]
+    # Every role and lag has the same ratios, so one narrow aggregation serves them all.
+    years = stack(
+        features.selectExpr(
+            "agency",
+            f"'{role.column('%s', lag)}' AS name_pattern",
+            *(f"{role.column(ratio, lag)} AS {ratio}" for ratio in ratios),
+        )
+        for role in roles
+        for lag in LAGS
+    )
+    measured = measure_columns(years, ["agency", "name_pattern"], ratios, {"marker": "min({0}) - avg({0})"})
+    return measured.selectExpr("agency", "replace(name_pattern, '%s', column_name) AS column_name", "marker")
 
 
-def impute(features: DataFrame, values: DataFrame, roles: Sequence[Role]) -> DataFrame:
-    """Every row once per fill kind, filled from the rows of ``fill_values``."""
-    return fill_where(match(features, values, AGENCY), fill_conditions(features.columns, roles), "fill_values")
+def impute(features: DataFrame, marker_table: DataFrame, roles: Sequence[Role]) -> dict[tuple[str, str], DataFrame]:
+    """The filled rows of each agency and fill kind, given the table's ``markers``."""
+    conditions = fill_conditions(features.columns, roles)
+    zeros = dict.fromkeys(conditions, 0.0)
+    values: dict[tuple[str, str], dict[str, float | None]] = {}
+    for agency, column, marker in marker_table.select("agency", "column_name", "marker").collect():
+        values.setdefault((agency, MARKER_FILL), dict(zeros))[column] = marker
+        values[agency, ZERO_FILL] = zeros
+
+    def fill(part: tuple[str, str]) -> DataFrame:
+        return fill_where(features.where(F.col("agency") == part[0]).drop("agency"), conditions, values[part])
+
+    return for_each(features.sparkSession, fill, values)

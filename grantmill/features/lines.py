@@ -13,6 +13,7 @@ from grantmill.functions.tax_numbers import read_company, valid_kind
 from grantmill.operators.joins import attach, mark_matching
 from grantmill.operators.keys import Resolved, agreeing_rows
 from grantmill.operators.pairs import first_companions
+from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import (
     AGENCY,
     CLAIMED_AMOUNTS,
@@ -144,12 +145,13 @@ def with_closing_flag(rows: DataFrame, expense_reviews: DataFrame) -> DataFrame:
     return marked.withColumn("em_encerramento", flag(F.col("em_encerramento")))
 
 
-def billing_features(lines: DataFrame) -> DataFrame:
-    """Line counts and eligible spend by request, project and supplier; one row per supplier and request.
+def billings(lines: DataFrame) -> DataFrame:
+    """The lines and eligible spend of each supplier in each request, computed once for the totals built on it."""
+    return materialize(lines.groupBy(*_BILLING).agg(F.count("*").alias("n"), sum_cents("desp_eleg").alias("cents")))
 
-    The lines are aggregated once, to this finest level. All coarser totals are rolled up from it.
-    """
-    billed = lines.groupBy(*_BILLING).agg(F.count("*").alias("n"), sum_cents("desp_eleg").alias("cents"))
+
+def billing_features(billed: DataFrame) -> DataFrame:
+    """Give each row of ``billings`` the line counts and spend of its request, project and supplier."""
     n_lines, spend = F.sum("n"), euros(F.sum("cents"))
     levels: dict[Sequence[str], list[Column]] = {
         REQUEST: [spend.alias("total_desp_eleg_ppi")],
@@ -201,9 +203,10 @@ def first_companion_flags(memberships: DataFrame) -> DataFrame:
 
 def line_table(lines: DataFrame, expense_reviews: DataFrame, investment: DataFrame, items: DataFrame) -> DataFrame:
     """Kept lines with all their features. Lookups meet at the billing level, so the wide lines move only twice."""
-    billing = with_closing_flag(billing_features(lines), expense_reviews)
+    billed = billings(lines)
+    billing = with_closing_flag(billing_features(billed), expense_reviews)
     billing = attach(billing, investment, (*PROJECT, "n_doc"))
-    billing = attach(billing, first_companion_flags(supplier_memberships(lines)), SUPPLIER)
+    billing = attach(billing, first_companion_flags(supplier_memberships(billed)), SUPPLIER)
     return with_line_flags(with_billing_features(with_items(lines, items), billing)).select(*LINE_TABLE_COLUMNS)
 
 

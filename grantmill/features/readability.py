@@ -1,8 +1,8 @@
 """Find the date and amount texts that cannot be read."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.dates import read_date
@@ -10,18 +10,16 @@ from grantmill.functions.numbers import read_amount
 from grantmill.sources.schemas import APPLICATION_DATE_TEXTS
 from grantmill.vocabulary import LINE_DATE_TEXTS
 
-# Every column of the extracts that holds a date or an amount as text, with the way to read it.
-READERS: dict[str, Callable[[Column], Column]] = {
-    **dict.fromkeys((*APPLICATION_DATE_TEXTS, "evt_data", *LINE_DATE_TEXTS), read_date),
-    "pg_valor_doc": read_amount,
-}
+# The columns of the extracts that hold dates or an amount as text.
+DATE_TEXTS = (*APPLICATION_DATE_TEXTS, "evt_data", *LINE_DATE_TEXTS)
+AMOUNT_TEXT = "pg_valor_doc"
 
 
-def unreadable_cells(rows: DataFrame, key: Iterable[str], columns: Iterable[str] = READERS) -> DataFrame:
+def unreadable_cells(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     """One row per text that is present but unreadable: the ``key`` columns, ``column_name`` and ``raw_text``."""
-    names = [name for name in columns if name in rows.columns]
-    bad_texts = (F.when(READERS[name](F.col(name)).isNull(), F.col(name)) for name in names)
-    cells = rows.select(*key, F.posexplode(F.array(*bad_texts)).alias("position", "raw_text"))
-    return cells.where(F.col("raw_text").isNotNull()).select(
-        *key, F.lit(names)[F.col("position")].alias("column_name"), "raw_text"
-    )
+    names = [name for name in (*DATE_TEXTS, AMOUNT_TEXT) if name in rows.columns]
+    texts = ", ".join(f"'{name}', {name}" for name in names)
+    cells = rows.selectExpr(*key, f"stack({len(names)}, {texts}) AS (column_name, raw_text)")
+    text = F.col("raw_text")
+    failed = F.when(F.col("column_name") == AMOUNT_TEXT, read_amount(text).isNull()).otherwise(read_date(text).isNull())
+    return cells.where(text.isNotNull() & failed)

@@ -20,6 +20,9 @@ TRAINING_SET = ("agency", "fill_kind")
 # The class of items that were never eligible, so that their lines teach nothing.
 EXCLUDED_CLASS = "999"
 
+# Numbers that stay in a training set to trace its rows, and that no model may learn from.
+IDENTIFIERS = ("n_proj", "n_doc", "n_linha", "ppi", "n_ordem")
+
 # Columns that identify, date or give away the label rather than describe a line.
 LINE_NON_FEATURES = (
     *("nif_promotor", "nif_consultora", "nif_fornecedor", "poc_conta"),
@@ -79,7 +82,8 @@ def complete_rows(candidates: DataFrame, screen: DataFrame) -> dict[tuple, DataF
     for entry in screen.collect():
         own = candidates.where((F.col("agency") == entry.agency) & (F.col("fill_kind") == entry.fill_kind))
         dense = own.drop(*TRAINING_SET, *entry.sparse_columns, *entry.foreign_columns)
-        sets[entry.agency, entry.fill_kind] = dense.where(~F.array_contains(array_of("isnull({0})", dense.columns), True))
+        has_null = F.array_contains(array_of("isnull({0})", dense.columns), True)
+        sets[entry.agency, entry.fill_kind] = dense.where(~has_null)
     return sets
 
 

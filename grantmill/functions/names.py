@@ -28,6 +28,11 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def number_array(numbers: Iterable[float | None]) -> Column:
+    """A constant array of doubles, passed to the JVM in one call."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<double>")
+
+
 def storable_names(labels: Iterable[str]) -> dict[str, str]:
     """Map labels that come from the data to column names; ``label_of`` maps them back.
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_SURELY_FINITE = r"^[-.0-9]{1,300}+\z"
 _CODE = r"^[0-9]{1,9}\z"
 
 
@@ -23,8 +24,8 @@ def read_amount(text: Column) -> Column:
 
 def read_decimal(text: Column) -> Column:
     """Read a finite decimal number; error markers, ``inf`` and any other text are null."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DECIMAL), finite(trimmed.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SURELY_FINITE), number).when(text.rlike(_DECIMAL), finite(number))
 
 
 def read_code(text: Column) -> Column:

@@ -20,11 +20,12 @@ def partner_project_groups(spark: SparkSession, source_dir: str, agency: str | N
     # Linking each project to its partner's first project joins the same groups as linking all of them pairwise.
     first_projects = listed.groupBy(*COMPANY).agg(F.min("n_proj").alias("first_proj"))
     ties = materialize(attach(listed, first_projects, COMPANY).select(*PROJECT, "first_proj"))
-    components = connected_components(ties.toDF("agency", "source", "target"), AGENCY).withColumnRenamed("node", "n_proj")
+    components = connected_components(ties.toDF("agency", "source", "target"), AGENCY).toDF(*PROJECT, "component")
 
     # Each partner is counted at its first project, and so once in its group.
     projects = ties.groupBy(*PROJECT).agg(F.count_if(F.col("n_proj") == F.col("first_proj")).alias("new_partners"))
-    grouped = materialize(attach(projects, components, PROJECT).withColumn("component", F.coalesce("component", "n_proj")))
+    labelled = attach(projects, components, PROJECT)
+    grouped = materialize(labelled.withColumn("component", F.coalesce("component", "n_proj")))
     groups = grouped.groupBy("agency", "component").agg(
         F.min("n_proj").alias("group_proj"), F.count("*").alias("n_projects"), F.sum("new_partners").alias("n_partners")
     )
@@ -32,12 +33,14 @@ def partner_project_groups(spark: SparkSession, source_dir: str, agency: str | N
 
 
 def supply_distance_from_annulled(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
-    """How many payments, from applicant to supplier, separate each company from the applicant of an annulled project."""
+    """How many payments from applicant to supplier separate each company from an annulled project's applicant."""
     extracts = Extracts(spark, source_dir, agency)
     forms = sole_applications(extracts["applications"]).rows
     applicants = forms.where(F.col("nif_promotor").isNotNull()).select(*PROJECT, "nif_promotor")
     supplied = read_kept_lines(extracts).where(has_supplier()).select(*PROJECT_SUPPLIER).distinct()
-    payments = match(supplied, applicants, PROJECT).selectExpr("agency", "nif_promotor AS source", "nif_fornecedor AS target")
+    payments = match(supplied, applicants, PROJECT).selectExpr(
+        "agency", "nif_promotor AS source", "nif_fornecedor AS target"
+    )
     starts = keep_matching(applicants, annulled_projects(extracts["project_features"]), PROJECT)
     reached = nearest_sources(payments, starts.withColumnRenamed("nif_promotor", "node"), AGENCY)
     return reached.selectExpr("agency", "node AS nif", "n_hops", "origin AS nearest_nif")

@@ -33,7 +33,7 @@ def supplier_pairs(spark: SparkSession, source_dir: str, agency: str | None = No
 
 
 def supplier_pair_flags(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
-    """Each supplier's number of companions, and whether it shares several projects with the first or with any of them."""
+    """Each supplier's companions, and whether it shares several projects with the first or with any of them."""
     memberships = materialize(supplier_memberships(read_kept_lines(Extracts(spark, source_dir, agency))))
     counts = companion_counts(memberships, AGENCY).withColumnRenamed("member", "nif_fornecedor")
     return attach(first_companion_flags(memberships), counts, SUPPLIER).select(

@@ -1,6 +1,6 @@
-"""Take the same measurements of many columns in one pass."""
+"""Work on tables with many columns without paying for each of them at every step."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from grantmill.functions.names import array_of, text_array
 
 
-def measure_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+def measure_columns(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], measures: Mapping[str, str]
+) -> DataFrame:
     """One row per group and ``column_name`` with the ``measures``: SQL aggregates of the column ``{0}``.
 
     The aggregation comes before the unpivot, so the rows are never multiplied by the number of columns.
@@ -17,3 +19,13 @@ def measure_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str],
     measured = rows.groupBy(*by).agg(array_of(f"struct({fields})", columns).alias("entries"))
     entries = measured.select(*by, F.posexplode("entries").alias("position", "entry"))
     return entries.select(*by, text_array(columns)[F.col("position")].alias("column_name"), "entry.*")
+
+
+def on_columns(rows: DataFrame, needed: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a ``change`` that needs only a few columns of a wide table and passes unknown ones through.
+
+    The others travel as one struct, which each join and projection copies as a block, not value by value.
+    """
+    needed = list(dict.fromkeys(needed))
+    packed = rows.selectExpr(*needed, f"struct(* EXCEPT ({', '.join(needed)})) AS _others")
+    return change(packed).selectExpr("* EXCEPT (_others)", "_others.*")

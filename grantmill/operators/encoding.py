@@ -45,7 +45,7 @@ def one_hot(rows: DataFrame, categories: Categories, names: Mapping[str, str]) -
         for number, (column, values) in enumerate(categories.items())
     }
     flags = [
-        f"int({place} <=> {number})"
+        f"if({place} = {number}, 1, 0)"
         for place, values in zip(places, categories.values())
         for number in range(1, len(values) + 1)
     ]
@@ -92,7 +92,7 @@ def unit_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Divide the columns by their Euclidean norm within each row. A row of zeros stays as it is."""
     scaled = set(columns)
     norm = F.expr("sqrt(" + " + ".join(["0D", *(f"{name} * {name}" for name in map(quoted, columns))]) + ")")
-    return rows.withColumn("_divisor", F.when(norm == 0, 1.0).otherwise(norm)).selectExpr(
+    return rows.withColumn("_divisor", F.coalesce(F.nullifzero(norm), F.lit(1.0))).selectExpr(
         *(f"{quoted(name)} / _divisor AS {quoted(name)}" if name in scaled else quoted(name) for name in rows.columns)
     )
 

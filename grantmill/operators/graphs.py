@@ -71,7 +71,7 @@ def _undirected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    drawn = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in ("source", "target")]
+    drawn = [F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)") for end in ("source", "target")]
     ends = edges.select(*scope, F.least(*drawn).alias("winner"), F.explode(F.array("source", "target")).alias("node"))
     return ends.groupBy(*scope, "node").agg(F.min("winner")["id"].alias("component"))
 

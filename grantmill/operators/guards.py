@@ -32,29 +32,28 @@ class UniqueKeys(Guard):
 
 
 class SameKeys(Guard):
-    """The table has exactly the keys of ``origin``, each ``copies`` times as often.
+    """The table has exactly the keys of ``origin``.
 
     Row counts alone would let a lost row hide a doubled one, so the sums of the keys' hashes are compared
     too. The new table is measured while it is written, and ``origin`` by a scan of its key columns.
     """
 
-    def __init__(self, origin: DataFrame, key: Sequence[str], copies: int = 1):
+    def __init__(self, origin: DataFrame, key: Sequence[str]):
         self.origin = origin
         self.key = key
-        self.copies = copies
         self.written = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
         return rows.observe(self.written, *_tally(self.key))
 
     def verify(self, name: str, stored: DataFrame) -> None:
-        _compare(name, self.written.get, self.origin.agg(*_tally(self.key)).first(), self.copies)
+        _compare(name, self.written.get, self.origin.agg(*_tally(self.key)).first(), copies=1)
 
 
-def require_same_keys(name: str, rows: DataFrame, origin: DataFrame, key: Sequence[str]) -> None:
-    """The check of ``SameKeys``, for rows that are not about to be written."""
+def require_same_keys(name: str, rows: DataFrame, origin: DataFrame, key: Sequence[str], copies: int = 1) -> None:
+    """The check of ``SameKeys`` outside a write: ``rows`` have each key of ``origin`` exactly ``copies`` times."""
     found, expected = (side.agg(*_tally(key)).first() for side in (rows, origin))
-    _compare(name, found, expected, copies=1)
+    _compare(name, found, expected, copies)
 
 
 def _tally(key: Sequence[str]) -> list[Column]:

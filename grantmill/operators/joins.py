@@ -9,13 +9,14 @@ leaves no partitioning to reuse. As the leading key it also spares the sort most
 No side is hinted. Spark broadcasts one only when its measured size is under the session's threshold.
 """
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from grantmill.functions.names import quoted
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, null_safe: bool = False) -> DataFrame:
@@ -53,10 +54,9 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_s
     for name in on:
         if left.schema[name].dataType != right.schema[name].dataType:
             raise TypeError(f"join key {name} has different types on the two sides, so its hashes would differ")
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*on)) for side in (left, right))
-    if not null_safe:
-        return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
-    other = {name: f"_other_{name}" for name in (_KEY_HASH, *on)}
-    same_hash = F.col(_KEY_HASH) == F.col(other[_KEY_HASH])
-    same_key = [F.col(name).eqNullSafe(F.col(other[name])) for name in on]
-    return left.join(right.withColumnsRenamed(other), [same_hash, *same_key], how).drop(_KEY_HASH, *other.values())
+    own, other = [quoted(name) for name in on], [f"_other_key_{place}" for place in range(len(on))]
+    # Each lookup has a seed of its own, or the next join on the same key would reuse this one's partitioning.
+    seed = zlib.crc32(repr((how, right.columns)).encode())
+    tests = [f"xxhash64({seed}, {', '.join(own)}) = xxhash64({seed}, {', '.join(other)})"]
+    tests += [f"{a} {'<=>' if null_safe else '='} {b}" for a, b in zip(own, other)]
+    return left.join(right.withColumnsRenamed(dict(zip(on, other))), F.expr(" AND ".join(tests)), how).drop(*other)

@@ -91,7 +91,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> Da
 
 
 def key_statistics(rows: DataFrame, by: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """Per group: its rows and keys, the keys that only repeat, those that clash, and the rows with a null in their key."""
+    """Per group: its rows and keys, the keys that only repeat, those that clash, and the rows with a null key part."""
     content = fingerprint(_other_columns(rows, *by, *key))
     keys = rows.withColumn(FINGERPRINT, content).groupBy(*by, *key).agg(
         F.count("*").alias("n"), (F.min(FINGERPRINT) != F.max(FINGERPRINT)).alias(CLASH)
@@ -111,5 +111,6 @@ def _other_columns(rows: DataFrame, *excluded: str) -> list[str]:
 
 
 def _any_row(rows: DataFrame, key: Sequence[str], values: Sequence[str], clash: Column) -> Resolved:
-    any_value = [F.expr(f"first({name}) AS {name}") for name in map(quoted, values)]
+    # The values of a key that does not clash are all equal, so their greatest is simply the value.
+    any_value = [F.expr(f"max({name}) AS {name}") for name in map(quoted, values)]
     return Resolved(rows.groupBy(*key).agg(*any_value, clash.alias(CLASH)), key)

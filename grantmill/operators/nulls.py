@@ -1,21 +1,39 @@
 """Count, judge and fill the gaps in wide tables."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.names import quoted
-from grantmill.operators.columns import measure_columns
+from grantmill.functions.names import number_array, quoted, text_array
+from grantmill.operators.joins import stack
 
 MAX_NULL_PERCENT = 5
 
+_STRIP_WIDTH = 60
+
 
 def null_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per group and ``column_name`` with ``n_rows`` and ``n_null``, from a single pass."""
+    """One row per group and ``column_name`` with ``n_rows`` and ``n_null``, for a stored table.
+
+    Spark leaves its vectorised path above 100 columns, so the table is scanned in narrower strips. Each
+    row of a strip is reduced to a bit mask of its nulls, and only the distinct masks are taken apart.
+    """
     if columns is None:
         columns = [name for name in rows.columns if name not in by]
-    return measure_columns(rows, by, columns, {"n_rows": "count(1)", "n_null": "count(1) - count({0})"})
+    strips = stack(
+        rows.selectExpr(*by, f"{number * _STRIP_WIDTH} AS start", f"{len(strip)} AS width", _null_mask(strip))
+        for number, strip in enumerate(batched(columns, _STRIP_WIDTH))
+    )
+    bits = strips.groupBy(*strips.columns).count().selectExpr("*", "explode(sequence(0, width - 1)) AS bit")
+    return bits.groupBy(*by, text_array(columns)[F.col("start") + F.col("bit")].alias("column_name")).agg(
+        F.sum("count").alias("n_rows"), F.sum(F.col("count") * F.bit_get("mask", "bit")).alias("n_null")
+    )
+
+
+def _null_mask(columns: Sequence[str]) -> str:
+    return " | ".join(f"if(isnull({quoted(name)}), {1 << bit}L, 0L)" for bit, name in enumerate(columns)) + " AS mask"
 
 
 def is_sparse(max_null_percent: int = MAX_NULL_PERCENT) -> Column:
@@ -23,18 +41,15 @@ def is_sparse(max_null_percent: int = MAX_NULL_PERCENT) -> Column:
     return F.col("n_null") * 100 > F.col("n_rows") * max_null_percent
 
 
-def fill_where(rows: DataFrame, conditions: Mapping[str, str], values: str) -> DataFrame:
-    """Fill each column's nulls in the rows where its SQL condition is true.
-
-    ``values`` names an array column with one fill value per entry of ``conditions``; it is used up.
-    """
+def fill_where(rows: DataFrame, conditions: Mapping[str, str], values: Mapping[str, float | None]) -> DataFrame:
+    """Fill each numeric column's nulls with its value, in the rows where its SQL condition is true."""
     switches = {condition: f"_fill_{number}" for number, condition in enumerate(dict.fromkeys(conditions.values()))}
+    # As elements of an array the values stay out of the generated code, which is then compiled once for all fills.
+    fills = number_array(values[name] for name in conditions)
     types = dict(rows.dtypes)
     filled = {
-        name: f"coalesce({quoted(name)}, if({switches[condition]}, cast({values}[{position}] AS {types[name]}), NULL))"
-        for position, (name, condition) in enumerate(conditions.items())
+        name: f"coalesce({quoted(name)}, cast(get({switches[condition]}, {place}) AS {types[name]})) AS {quoted(name)}"
+        for place, (name, condition) in enumerate(conditions.items())
     }
-    switched = rows.withColumns({switch: F.expr(condition) for condition, switch in switches.items()})
-    return switched.selectExpr(
-        *(f"{filled[name]} AS {quoted(name)}" if name in filled else quoted(name) for name in types if name != values)
-    )
+    switched = rows.withColumns({switch: F.when(F.expr(condition), fills) for condition, switch in switches.items()})
+    return switched.selectExpr(*(filled.get(name, quoted(name)) for name in types))

@@ -1,5 +1,5 @@
 """Jobs that build, check and store the stages between the extracts and the model tables.
 
 A job is a function of ``(spark, source_dir)`` that returns a DataFrame. Jobs that store tables also take
-the options of ``grantmill.plans.run.Run``: ``output_dir``, ``agency`` and ``strict``.
+``output_dir``, ``agency`` and ``strict``; see ``grantmill.plans.run.RunOptions``.
 """

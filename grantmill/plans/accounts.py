@@ -1,6 +1,7 @@
 """Company accounts as a stored table and as features of invoice lines."""
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from grantmill.features import accounts as rules
 from grantmill.features.accounts import LINE_ROLES
 from grantmill.operators.guards import SameKeys
 from grantmill.plans.corrections import dated_lines, with_companies
-from grantmill.plans.run import Run
+from grantmill.plans.run import Run, RunOptions
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
@@ -43,13 +44,15 @@ def store_audit(run: Run, rows: DataFrame, order: str, accounts: DataFrame, role
     return run.store("accounts_audit_table", audit, partition_by=AUDIT_PARTITIONS).select(*audit.columns)
 
 
-def clean_company_accounts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def clean_company_accounts(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store one typed row of accounts per company and year. Years whose rows disagree are reported and left out."""
     with Run(spark, source_dir, **options) as run:
         return run.store("company_accounts", checked_accounts(run))
 
 
-def line_accounts_table(spark: SparkSession, source_dir: str, ratios: Sequence[str] = RATIOS, **options) -> DataFrame:
+def line_accounts_table(
+    spark: SparkSession, source_dir: str, ratios: Sequence[str] = RATIOS, **options: Unpack[RunOptions]
+) -> DataFrame:
     """Store the chosen ``ratios`` of each line's applicant, consultant and supplier for the two preceding years.
 
     The table has a column per ratio; the result shows each year's ratios as one array.
@@ -60,15 +63,15 @@ def line_accounts_table(spark: SparkSession, source_dir: str, ratios: Sequence[s
     return table.selectExpr(*LINE, *rules.packed_accounts(LINE_ROLES, ratios=ratios), *rules.missing_flags(LINE_ROLES))
 
 
-def accounts_audit_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def accounts_audit_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store which accounts were found for each company of each project, per role, so that auditors can trace them."""
     with Run(spark, source_dir, **options) as run:
         lines, accounts = lines_and_accounts(run.extracts)
         return store_audit(run, lines, "n_linha", accounts, LINE_ROLES)
 
 
-def accounts_as_of(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store the latest accounts of each line's supplier that are at least one, and two, years older than its request."""
+def accounts_as_of(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Store for each line its supplier's latest accounts that are at least one, and two, years before its request."""
     with Run(spark, source_dir, **options) as run:
         accounts = run.meanwhile(materialize, rules.typed_accounts(run.extracts["company_accounts"]).rows)
         lines = materialize(dated_lines(run.extracts).select(*LINE, "nif_fornecedor", "data_ppi"))

@@ -1,6 +1,7 @@
 """From the application extracts to one feature row per project."""
 
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from grantmill.features.reviews import latest_approvals
 from grantmill.functions.names import quoted
 from grantmill.operators.encoding import flags_by_label, raised_labels
 from grantmill.operators.guards import UniqueKeys
-from grantmill.plans.run import Run
+from grantmill.plans.run import Run, RunOptions
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
 from grantmill.vocabulary import PROJECT
@@ -63,7 +64,7 @@ def store_review_table(run: Run) -> DataFrame:
     return run.store("application_review_table", reviews)
 
 
-def application_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def application_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store one feature row per project. The result lists the raised indicators; the table has a column for each."""
     with Run(spark, source_dir, **options) as run:
         table, _ = store_application_table(run)
@@ -87,7 +88,7 @@ def funding_mix(spark: SparkSession, source_dir: str, agency: str | None = None)
     return form.funding_mix(Extracts(spark, source_dir, agency)["funding_lines"])
 
 
-def main_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def main_activity(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Each project's main activity group, classed as industry or services. Unmapped codes are reported."""
     with Run(spark, source_dir, **options) as run:
         return run.store("main_activity", checked_main_activity(run))
@@ -103,7 +104,7 @@ def foreign_sales_flag(spark: SparkSession, source_dir: str, agency: str | None
     return form.foreign_sales_flag(Extracts(spark, source_dir, agency)["application_details"])
 
 
-def application_indicators(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def application_indicators(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store typologies and priority domains as 0/1 columns; return them with one row per project and column."""
     with Run(spark, source_dir, **options) as run:
         store_indicators(run)
@@ -112,7 +113,7 @@ def application_indicators(spark: SparkSession, source_dir: str, **options) -> D
     return wide.select(*PROJECT, cells).where(F.col("flag").isNotNull())
 
 
-def application_review_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def application_review_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the scores of each project's latest approving review."""
     with Run(spark, source_dir, **options) as run:
         return store_review_table(run)

@@ -1,5 +1,7 @@
 """Single corrections of the kept lines, straight from the few extracts that each of them needs."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from grantmill.features.reviews import request_dates
 from grantmill.operators.guards import SameKeys
 from grantmill.operators.joins import attach
 from grantmill.plans.lines import read_kept_lines, reusable_lines
-from grantmill.plans.run import Run
+from grantmill.plans.run import Run, RunOptions
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import LINE, LINE_DATE_TEXTS, PROJECT, REQUEST
@@ -46,7 +48,7 @@ def with_companies(extracts: Extracts, lines: DataFrame, accounts: DataFrame) ->
     return rules.with_imputed_consultants(named, accounts)
 
 
-def line_dates(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def line_dates(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store an invoice, payment and request date for every line. Texts that stay unreadable are reported."""
     with Run(spark, source_dir, **options) as run:
         corrected = with_date_texts(run.extracts, read_kept_lines(run.extracts))
@@ -61,13 +63,12 @@ def payment_date_repair(spark: SparkSession, source_dir: str, agency: str | None
     return implausible.select(*LINE, "old_pagamento", "data_pagamento", "rule_no")
 
 
-def consultant_imputation(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def consultant_imputation(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store each line's consultant, taking the supplier of a consultancy invoice where the form names none."""
     with Run(spark, source_dir, **options) as run:
         accounts = typed_accounts(run.extracts["company_accounts"]).rows
         activities = run.meanwhile(materialize, accounts.select("agency", "nif", "cae"))
         lines = reusable_lines(run.extracts, "n_doc", "n_ordem", "nif_fornecedor", "poc_conta")
         imputed = with_companies(run.extracts, lines, activities.result())
-        return run.store(
-            "consultant_imputation", imputed.select(*LINE, "consultor_imputado", "nif_consultora"), SameKeys(lines, LINE)
-        )
+        consultants = imputed.select(*LINE, "consultor_imputado", "nif_consultora")
+        return run.store("consultant_imputation", consultants, SameKeys(lines, LINE))

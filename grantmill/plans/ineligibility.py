@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from grantmill.plans.accounts import checked_accounts, store_line_accounts
 from grantmill.plans.applications import store_application_table, store_review_table
 from grantmill.plans.lines import store_line_table, store_request_table
 from grantmill.plans.preparation import store_complete_rows, store_imputed
-from grantmill.plans.run import Run
+from grantmill.plans.run import Run, RunOptions
 from grantmill.session import for_each, together
 from grantmill.vocabulary import AGENCY, LINE, PROJECT, RATIOS, TEXT_MEASURES
 
@@ -79,9 +79,10 @@ class Corrected(NamedTuple):
 def store_corrected(run: Run) -> Corrected:
     """Store every stage up to the corrected lines."""
     (merged, indicators), accounts = together(run.spark, partial(store_merged, run), partial(checked_accounts, run))
-    patched = corrections.with_hand_corrections(merged, run.extracts["lookup_lists"])
-    run.check("unreadable_line_values", unreadable_cells(patched, LINE))
-    lines = run.store("corrected_line_table", corrections.correct_lines(patched, accounts), SameKeys(merged, LINE))
+    lookups = run.extracts["lookup_lists"]
+    run.check("unreadable_line_values", unreadable_cells(corrections.with_hand_corrections(merged, lookups), LINE))
+    corrected = corrections.correct_lines(merged, lookups, accounts)
+    lines = run.store("corrected_line_table", corrected, SameKeys(merged, LINE))
     return Corrected(lines, accounts, indicators)
 
 
@@ -93,20 +94,23 @@ def store_derived(run: Run, corrected: Corrected) -> DataFrame:
 def store_known_values(run: Run, corrected: Corrected) -> DataFrame:
     lines = store_derived(run, corrected)
     run.report("nulls_before_known_values", null_counts(lines, AGENCY))
-    filled = run.store("known_values_table", derived.fill_known_values(lines, corrected.indicators), SameKeys(lines, LINE))
+    known = derived.fill_known_values(lines, corrected.indicators)
+    filled = run.store("known_values_table", known, SameKeys(lines, LINE))
     run.report("nulls_after_known_values", null_counts(filled, AGENCY))
     return filled
 
 
 def transform(run: Run, ratios: Sequence[str] = RATIOS) -> DataFrame:
     """Store every stage from the extracts to the feature table, with the chosen accounts ``ratios``."""
-    corrected = store_corrected(run)
+    text_measures = run.settle("text_lines", supplied_table(run.extracts["project_features"], "text_lines"))
+    corrected, text_measures = together(
+        run.spark, partial(store_corrected, run), partial(run.store, "text_measures", text_measures)
+    )
     lines, accounts = together(
         run.spark,
         partial(store_known_values, run, corrected),
         partial(store_line_accounts, run, corrected.lines, corrected.accounts, ratios),
     )
-    text_measures = run.settle("text_lines", supplied_table(run.extracts["project_features"], "text_lines"))
     features = attach(lines, text_measures, PROJECT).join(accounts, list(LINE), "left")
     return run.store(FEATURE_TABLE, features, SameKeys(lines, LINE))
 
@@ -157,7 +161,7 @@ def model_table_summary(model_table: DataFrame) -> DataFrame:
     )
 
 
-def merged_line_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def merged_line_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store each invoice line joined with its request, review and application; return what the join added."""
     with Run(spark, source_dir, **options) as run:
         merged, _ = store_merged(run)
@@ -165,7 +169,7 @@ def merged_line_table(spark: SparkSession, source_dir: str, **options) -> DataFr
     return merged.select(*LINE, "n_doc", "ppi", *added)
 
 
-def corrected_line_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def corrected_line_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the merged lines with partners, dates, consultants and amounts corrected; return the corrected columns."""
     with Run(spark, source_dir, **options) as run:
         return store_corrected(run).lines.select(
@@ -177,20 +181,20 @@ def corrected_line_table(spark: SparkSession, source_dir: str, **options) -> Dat
         )
 
 
-def derived_line_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def derived_line_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the corrected lines with label, payment delay, role overlaps and supplier age; return the new columns."""
     with Run(spark, source_dir, **options) as run:
         return store_derived(run, store_corrected(run)).select(*LINE, *derived.DERIVED_COLUMNS)
 
 
-def known_values_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def known_values_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the lines with absent amounts as 0 and absent categories labelled; return the filled columns."""
     with Run(spark, source_dir, **options) as run:
         filled = store_known_values(run, store_corrected(run))
     return filled.select(*LINE, *derived.ZERO_WHEN_ABSENT, *derived.CATEGORIES)
 
 
-def ineligibility_feature_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def ineligibility_feature_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store one wide, labelled feature row per invoice line, with company accounts and text measures.
 
     The table has a column per feature. To stay readable, the result shows each year's ratios as an array,
@@ -204,26 +208,28 @@ def ineligibility_feature_table(spark: SparkSession, source_dir: str, **options)
     return table.selectExpr(*shown, *(f"array({', '.join(names)}) AS {kind}_values" for kind, names in by_type.items()))
 
 
-def ineligibility_imputed_tables(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def ineligibility_imputed_tables(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the feature table with its explainable gaps filled in both ways; return the accounts columns."""
     with Run(spark, source_dir, **options) as run:
         transform(run)
         return impute(run).selectExpr(*LINE, "fill_kind", *packed_accounts(LINE_ROLES))
 
 
-def null_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def null_report(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store, for every feature column, its nulls before imputation and what each fill kind leaves of them."""
     with Run(spark, source_dir, **options) as run:
         indicators = indicator_columns(transform(run).columns)
         impute(run)
     column = ["agency", "column_name"]
     before = run.load_report("nulls_before_imputation").withColumnRenamed("n_null", "nulls_before")
-    after = run.load_report("nulls_after_imputation").groupBy(*column).pivot("fill_kind", list(FILL_KINDS)).sum("n_null")
+    after = run.load_report("nulls_after_imputation").groupBy(*column).agg(
+        *(F.max(F.when(F.col("fill_kind") == k, F.col("n_null"))).alias(f"nulls_after_{k}") for k in FILL_KINDS)
+    )
     report = attach(before.where(~F.col("column_name").isin(indicators)), after, column)
-    return run.store("reports/null_report", report.withColumnsRenamed({kind: f"nulls_after_{kind}" for kind in FILL_KINDS}))
+    return run.store("reports/null_report", report)
 
 
-def ineligibility_model_rows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def ineligibility_model_rows(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the complete feature rows of sampled lines in approved projects; return their labels."""
     with Run(spark, source_dir, **options) as run:
         transform(run)
@@ -233,8 +239,8 @@ def ineligibility_model_rows(spark: SparkSession, source_dir: str, **options) ->
     return attach(run.load(MODEL_ROWS), n_sparse, TRAINING_SET).select(*LINE, "fill_kind", LABEL, "n_sparse")
 
 
-def ineligibility_model_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store the final training tables, with categories one-hot encoded and amounts normalised; return a summary per row."""
+def ineligibility_model_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Store the training tables, with categories one-hot encoded and amounts normalised; return a summary per row."""
     with Run(spark, source_dir, **options) as run:
         transform(run)
         impute(run)

@@ -1,5 +1,8 @@
 """From the expense review extracts to one feature row per invoice line."""
 
+from functools import partial
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from grantmill.features.reviews import request_dates
 from grantmill.operators.encoding import dense_codes
 from grantmill.operators.guards import SameKeys
 from grantmill.operators.joins import attach, keep_matching, match
-from grantmill.plans.run import Run
+from grantmill.plans.run import Run, RunOptions
+from grantmill.session import together
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import AGENCY, LINE, PROJECT, REQUEST
@@ -36,21 +40,26 @@ def checked_lines(run: Run) -> DataFrame:
     return run.settle("invoice_lines", rules.kept_lines(run.extracts["invoice_lines"]).materialized())
 
 
-def checked_investment(run: Run) -> DataFrame:
-    return run.settle("expense_reviews", investments.approved_investment(run.extracts["expense_reviews"]))
+def store_investment(run: Run) -> DataFrame:
+    headers = run.settle("expense_reviews", investments.approved_investment(run.extracts["expense_reviews"]))
+    return run.store("approved_investment", headers)
 
 
-def checked_items(run: Run) -> DataFrame:
-    return run.settle("investment_lines", investments.current_items(run.extracts["investment_lines"]))
+def store_items(run: Run) -> DataFrame:
+    items = run.settle("investment_lines", investments.current_items(run.extracts["investment_lines"]))
+    return run.store("investment_class_groups", items)
 
 
-def _line_table(run: Run, lines: DataFrame) -> DataFrame:
-    return rules.line_table(lines, run.extracts["expense_reviews"], checked_investment(run), checked_items(run))
+def _lines_and_features(run: Run) -> tuple[DataFrame, DataFrame]:
+    lines, investment, items = together(
+        run.spark, partial(checked_lines, run), partial(store_investment, run), partial(store_items, run)
+    )
+    return lines, rules.line_table(lines, run.extracts["expense_reviews"], investment, items)
 
 
 def store_line_table(run: Run) -> DataFrame:
-    lines = checked_lines(run)
-    return run.store("invoice_line_table", _line_table(run, lines), SameKeys(lines, LINE))
+    lines, features = _lines_and_features(run)
+    return run.store("invoice_line_table", features, SameKeys(lines, LINE))
 
 
 def store_request_table(run: Run) -> DataFrame:
@@ -58,13 +67,13 @@ def store_request_table(run: Run) -> DataFrame:
     return run.store("payment_request_table", requests)
 
 
-def invoice_line_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def invoice_line_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the kept lines with their flags, supplier features, approved investment and expense class."""
     with Run(spark, source_dir, **options) as run:
         return store_line_table(run)
 
 
-def new_request_features(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def new_request_features(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store, apart from the reviewed lines, the line features of payment requests that await their review.
 
     A request is new while none of its lines has a verdict or an accepted amount. Its lines get the same
@@ -72,17 +81,17 @@ def new_request_features(spark: SparkSession, source_dir: str, **options) -> Dat
     that only a review fills are left out.
     """
     with Run(spark, source_dir, **options) as run:
-        lines = checked_lines(run)
+        lines, features = _lines_and_features(run)
         reviewed = F.col("an_eleg_e").isNotNull() | F.col("an_eleg_v").isNotNull()
         waiting = lines.groupBy(*REQUEST).agg(F.max(reviewed).alias("reviewed")).where("NOT reviewed").drop("reviewed")
         dates = run.settle("request_events", request_dates(run.extracts["request_events"])).drop("evt_data")
-        features = match(_line_table(run, lines), attach(waiting, dates, REQUEST), REQUEST)
+        features = match(features, attach(waiting, dates, REQUEST), REQUEST)
         columns = [name for name in rules.LINE_TABLE_COLUMNS if name not in ("an_eleg_e", "an_eleg_v")]
         guard = SameKeys(keep_matching(lines, waiting, REQUEST), LINE)
         return run.store("new_request_features", features.select(*columns, "data_ppi"), guard)
 
 
-def payment_request_table(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def payment_request_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the date of each payment request, taken from its last handling step."""
     with Run(spark, source_dir, **options) as run:
         return store_request_table(run)
@@ -94,16 +103,16 @@ def current_invoice_lines(spark: SparkSession, source_dir: str, agency: str | No
     return rows.select(*PROJECT, *(name for name in rows.columns if name not in PROJECT)).distinct()
 
 
-def approved_investment(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def approved_investment(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store each project's approved eligible investment according to its current document."""
     with Run(spark, source_dir, **options) as run:
-        return run.store("approved_investment", checked_investment(run))
+        return store_investment(run)
 
 
-def investment_class_groups(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def investment_class_groups(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the current investment items with the expense group that their agency's class codes give them."""
     with Run(spark, source_dir, **options) as run:
-        return run.store("investment_class_groups", checked_items(run))
+        return store_items(run)
 
 
 def line_flags(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
@@ -113,13 +122,13 @@ def line_flags(spark: SparkSession, source_dir: str, agency: str | None = None)
     return flagged.select(*LINE, "nif_fornecedor", *rules.FLAG_COLUMNS)
 
 
-def line_supplier_counts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """For each line, how many lines its supplier has in the request, the project and overall, and in how many projects."""
+def line_supplier_counts(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """For each line, its supplier's lines in the request, in the project and overall, and its supplier's projects."""
     with Run(spark, source_dir, **options) as run:
         return _store_billing_columns(run, "line_supplier_counts", "nif_fornecedor", *rules.COUNT_COLUMNS)
 
 
-def line_spend_shares(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def line_spend_shares(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """For each line, the eligible spend of its project, request and supplier, and the shares between them."""
     with Run(spark, source_dir, **options) as run:
         return _store_billing_columns(run, "line_spend_shares", *rules.TOTAL_COLUMNS, *rules.SHARE_COLUMNS)
@@ -127,7 +136,7 @@ def line_spend_shares(spark: SparkSession, source_dir: str, **options) -> DataFr
 
 def _store_billing_columns(run: Run, stage: str, *columns: str) -> DataFrame:
     lines = reusable_lines(run.extracts, "n_doc", "ppi", "nif_fornecedor", "desp_eleg")
-    features = rules.with_billing_features(lines, rules.billing_features(lines))
+    features = rules.with_billing_features(lines, rules.billing_features(rules.billings(lines)))
     return run.store(stage, features.select(*LINE, *columns), SameKeys(lines, LINE))
 
 

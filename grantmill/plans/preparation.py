@@ -1,13 +1,14 @@
 """The stages after the feature table that both targets share: imputing, and dropping what stays incomplete."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from grantmill.features import imputation, training_sets
 from grantmill.features.accounts import Role
 from grantmill.features.training_sets import TRAINING_SET
-from grantmill.operators.guards import SameKeys
+from grantmill.operators.guards import require_same_keys
 from grantmill.operators.nulls import null_counts
 from grantmill.plans.run import Run
 from grantmill.vocabulary import AGENCY
@@ -18,9 +19,11 @@ def store_imputed(
 ) -> DataFrame:
     """Store each row of ``origin`` once per fill kind, with null reports from before and after."""
     run.report("nulls_before_imputation", null_counts(features, AGENCY))
-    values = run.store("fill_values", imputation.fill_values(features, roles))
-    guard = SameKeys(origin, key, copies=len(imputation.FILL_KINDS))
-    imputed = run.store(stage, imputation.impute(features, values, roles), guard, TRAINING_SET)
+    markers = run.store("fill_markers", imputation.markers(features, roles))
+    common = features.selectExpr("*", "'' AS fill_kind").schema
+    check = partial(require_same_keys, stage, origin=origin, key=key, copies=len(imputation.FILL_KINDS))
+    run.store_parts(stage, imputation.impute(features, markers, roles), TRAINING_SET, common, check)
+    imputed = run.load(stage)
     run.report("nulls_after_imputation", null_counts(imputed, TRAINING_SET))
     return imputed
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,21 +15,30 @@ from grantmill.operators.keys import Resolved
 from grantmill.session import submit
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import output_folder
-from grantmill.sources.stored_table import StoredTable
+from grantmill.sources.stored_table import Check, StoredTable
 from grantmill.vocabulary import AGENCY, INELIGIBILITY, TARGETS
 
 log = logging.getLogger(__name__)
 
 
+class RunOptions(TypedDict, total=False):
+    """The options of every job that stores tables.
+
+    :param output_dir: where tables are kept; without it, a scratch folder that lasts until the application ends.
+    :param agency: the only agency to read and replace; without it, all.
+    :param strict: whether clashing keys, unmapped codes and unreadable values stop the run or are only reported.
+    """
+
+    output_dir: str | None
+    agency: str | None
+    strict: bool
+
+
 class Run:
     """Stores stages under ``<output_dir>/<target>/<stage>`` and reports under ``<output_dir>/<target>/reports``.
 
     Use it as a context manager. Reports are written while later stages go on, and leaving the block waits
     for them.
-
-    :param output_dir: where tables are kept; without it, a scratch folder that lasts until the application ends.
-    :param agency: the only agency to read and replace; without it, all.
-    :param strict: whether clashing keys, unmapped codes and unreadable values stop the run or are only reported.
     """
 
     def __init__(
@@ -88,10 +97,15 @@ class Run:
         return stored
 
     def store_parts(
-        self, stage: str, parts: Mapping[tuple, DataFrame], partition_by: Sequence[str], common: StructType
+        self,
+        stage: str,
+        parts: Mapping[tuple, DataFrame],
+        partition_by: Sequence[str],
+        common: StructType,
+        check: Check | None = None,
     ) -> dict[tuple, DataFrame]:
         """Write a stage whose partitions have different columns, and return the parts as read back."""
-        stored = self.table(stage).replace_parts(parts, partition_by, common)
+        stored = self.table(stage).replace_parts(parts, partition_by, common, check)
         log.info("stored %s/%s", self.target, stage)
         return stored
 

@@ -1,5 +1,7 @@
 """Approximate profiles in one pass. Only sketches of a fixed size are shuffled, never the values."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from grantmill.functions.tax_numbers import read_tax_number
 from grantmill.operators.columns import measure_columns
 from grantmill.operators.distributions import PERCENTILES
 from grantmill.operators.joins import stack
-from grantmill.plans.run import Run
+from grantmill.plans.run import Run, RunOptions
 from grantmill.sources.extracts import Extracts
 from grantmill.vocabulary import AGENCY, CLAIMED_AMOUNTS, COMPANY
 
@@ -33,7 +35,7 @@ def approx_percentiles(spark: SparkSession, source_dir: str, agency: str | None
     sketch = f"percentile_approx({{0}}, array({shares}), {PERCENTILE_ACCURACY})"
     lines = Extracts(spark, source_dir, agency)["invoice_lines"]
     columns = measure_columns(lines, AGENCY, AMOUNT_COLUMNS, {"n_values": "count({0})", "estimates": sketch})
-    estimates = columns.select("agency", "column_name", "n_values", F.posexplode("estimates").alias("place", "estimate"))
+    estimates = columns.select("*", F.posexplode("estimates").alias("place", "estimate"))
     pct = F.lit(list(PERCENTILES))[F.col("place")]
     return estimates.select("agency", "column_name", pct.alias("pct"), "n_values", "estimate")
 
@@ -61,12 +63,12 @@ def approx_frequent_values(spark: SparkSession, source_dir: str, agency: str | N
     sketch = f"approx_top_k({{0}}, {DOMINANT_CANDIDATES}, {TRACKED_VALUES}) FILTER (WHERE {{0}} IS NOT NULL)"
     lines = Extracts(spark, source_dir, agency)["invoice_lines"]
     columns = measure_columns(lines, AGENCY, MANY_VALUED_COLUMNS, {"n_values": "count({0})", "top": sketch})
-    candidates = columns.select("agency", "column_name", "n_values", F.inline("top").alias("value_text", "approx_count"))
+    candidates = columns.select("*", F.inline("top").alias("value_text", "approx_count"))
     dominant = candidates.where(F.col("approx_count") >= F.col("n_values") * DOMINANT_CUT)
     return dominant.select("agency", "column_name", "value_text", "n_values", "approx_count")
 
 
-def approx_supplier_reach(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def approx_supplier_reach(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Each supplier's number of projects per delivery year, and overall.
 
     A sketch per supplier and year is stored. The overall figure is their union, so it needs no second
@@ -80,7 +82,9 @@ def approx_supplier_reach(spark: SparkSession, source_dir: str, **options) -> Da
             .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("n_proj", DISTINCT_PRECISION).alias("projects"))
         )
         yearly = run.store("supplier_reach_sketches", summaries)
-    overall = yearly.groupBy(*COMPANY).agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("projects").alias("projects"))
+    overall = yearly.groupBy(*COMPANY).agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("projects").alias("projects")
+    )
     period = F.coalesce(F.lpad(F.col("ano").cast("string"), 4, "0"), F.lit("all"))
     return stack([yearly, overall], allow_missing=True).select(
         *COMPANY, period.alias("period_name"), "n_rows", F.hll_sketch_estimate("projects").alias("approx_projects")

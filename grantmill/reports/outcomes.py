@@ -22,7 +22,8 @@ APPLICANT_PROFILE = ("agency", "ano_cand", "dimensao_emp", "emp_menos_3_anos_can
 def ineligibility_by_class(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
     """Refusal rates of sampled lines by expense group and by random or targeted sample, with subtotals as ``all``."""
     extracts = Extracts(spark, source_dir, agency)
-    sampled = with_items(read_kept_lines(extracts).where(is_sampled()), current_items(extracts["investment_lines"]).rows)
+    items = current_items(extracts["investment_lines"]).rows
+    sampled = with_items(read_kept_lines(extracts).where(is_sampled()), items)
     group = F.coalesce("classe_grupo", F.lit(NO_CATEGORY)).alias("classe_grupo")
     kind = F.when(is_random_sample(), "random").otherwise("other").alias("sample_kind")
     per_project = sampled.groupBy(*PROJECT, group, kind).agg(
@@ -45,7 +46,7 @@ def ineligibility_by_class(spark: SparkSession, source_dir: str, agency: str | N
 
 
 def annulment_rates(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
-    """Annulment rates by application year, company size and age, and use of a consultant, with median financial autonomy."""
+    """Annulment rates by application year, company size and age, and use of a consultant."""
     extracts = Extracts(spark, source_dir, agency)
     labelled = supplied_table(extracts["project_features"], "annulments").rows.where(F.col("anulado").isin(0, 1))
     described = match(labelled, general_features(sole_applications(extracts["applications"]).rows), PROJECT)

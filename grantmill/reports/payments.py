@@ -19,7 +19,7 @@ from grantmill.vocabulary import PROJECT, REQUEST
 
 
 def payment_request_summary(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
-    """Each project's requests in order: what they claim, the share of the budget used so far, and the days between them."""
+    """Each project's requests in order: what they claim, the budget used so far, and the days between them."""
     extracts = Extracts(spark, source_dir, agency)
     claims = read_kept_lines(extracts).where(F.col("ppi").isNotNull()).groupBy(*REQUEST).agg(
         F.count("*").alias("n_lines"),

@@ -53,7 +53,8 @@ def related_party_spend(spark: SparkSession, source_dir: str, agency: str | None
     trade = ("agency", "nif_promotor", "nif_fornecedor")
     in_return = spend.select("agency", "nif_fornecedor", "nif_promotor").toDF(*trade)
     marked = mark_matching(spend, in_return, trade, "buys_back")
-    marked = mark_matching(marked, partners_as_suppliers(extracts["application_details"]), PROJECT_SUPPLIER, "is_partner")
+    partners = partners_as_suppliers(extracts["application_details"])
+    marked = mark_matching(marked, partners, PROJECT_SUPPLIER, "is_partner")
 
     supplier = F.col("nif_fornecedor")
     is_self = supplier == F.col("nif_promotor")

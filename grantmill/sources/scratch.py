@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grantmill.errors import GrantmillError
 from grantmill.sources.locations import Location
+from grantmill.sources.parquet import write_and_read
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -37,10 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets each later reader prune columns and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, (scratch_folder(rows.sparkSession) / "rows").path)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -10,8 +10,12 @@ from pyspark.sql.types import StructType
 from grantmill.errors import MissingTableError
 from grantmill.session import for_each
 from grantmill.sources.locations import Location
+from grantmill.sources.parquet import write_and_read
 from grantmill.sources.versions import Version, Versions
 
+# Looks at the rows of a write before it is committed, and raises to refuse it.
+Check = Callable[[DataFrame], None]
+
 
 class StoredTable:
     """The table in ``folder``. With ``agency``, only that agency's rows are read and replaced."""
@@ -21,9 +25,7 @@ class StoredTable:
         self.agency = agency
         self.versions = Versions(folder)
 
-    def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> DataFrame:
         """Store ``rows`` and return them as read back. If ``check`` raises, the table stays as it was."""
         version = self.versions.draft(rows, partition_by)
         stored = version.read()
@@ -33,7 +35,11 @@ class StoredTable:
         return stored
 
     def replace_parts(
-        self, parts: Mapping[tuple, DataFrame], partition_by: Sequence[str], common: StructType
+        self,
+        parts: Mapping[tuple, DataFrame],
+        partition_by: Sequence[str],
+        common: StructType,
+        check: Check | None = None,
     ) -> dict[tuple, DataFrame]:
         """Store one frame per combination of partition values, each with columns of its own.
 
@@ -44,14 +50,10 @@ class StoredTable:
         schemas = [common, *(part.schema for part in parts.values())]
         fields = {column.name: column for schema in schemas for column in schema}
         version = self.versions.reserve(StructType(list(fields.values())), partition_by)
-
-        def write(values: tuple) -> DataFrame:
-            path = version.partition(values).path
-            parts[values].write.parquet(path)
-            return spark.read.schema(parts[values].schema).parquet(path)
-
-        stored = for_each(spark, write, parts)
+        stored = for_each(spark, lambda values: write_and_read(parts[values], version.partition(values).path), parts)
         version.folder.publish("_SUCCESS", "")
+        if check:
+            check(version.read())
         self.versions.commit(version, agency=self.agency)
         return stored
 

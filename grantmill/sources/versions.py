@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from grantmill.sources.locations import Location
+from grantmill.sources.parquet import write_parquet
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,8 +41,9 @@ class Version:
         if not self.partition_by:
             return rows
         # Spark returns partition columns last, and an empty partition value as null.
-        leading = [f"coalesce({name}, '') AS {name}" for name in self.partition_by]
-        return rows.selectExpr(*leading, f"* EXCEPT ({', '.join(self.partition_by)})")
+        if (self.folder / partition_name(self.partition_by[0], "")).exists():
+            rows = rows.fillna("", subset=self.partition_by[0])
+        return rows.selectExpr(*self.partition_by, f"* EXCEPT ({', '.join(self.partition_by)})")
 
     def partition(self, values: Sequence[str]) -> Location:
         """The subfolder for one combination of partition values."""
@@ -66,7 +68,7 @@ class Versions:
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write rows that nobody sees until they are committed."""
         version = self.reserve(rows.schema, partition_by)
-        rows.write.partitionBy(*partition_by).parquet(version.folder.path)
+        write_parquet(rows, version.folder.path, partition_by)
         return version
 
     def commit(self, version: Version, **facts: Any) -> None:

@@ -1,5 +1,7 @@
 """Alerts on invoice lines as they arrive, each raised once."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from grantmill.operators.joins import attach, mark_matching
 from grantmill.session import together
 from grantmill.sources.change_log import ChangeLog
 from grantmill.sources.scratch import materialize
-from grantmill.streaming.feed import Feed, not_yet_in
+from grantmill.streaming.feed import Feed, FeedOptions, not_yet_in
 from grantmill.vocabulary import LINE, PROJECT, PROJECT_SUPPLIER
 
 
@@ -31,15 +33,20 @@ def line_alerts(claims: DataFrame, projects: DataFrame, partners: DataFrame) ->
     return known.select(*LINE, F.explode(raised).alias("alert_name"))
 
 
-def stream_line_alerts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def stream_line_alerts(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Check every arriving claim against the applications and partners as they stand when the job starts."""
     feed = Feed(spark, source_dir, "line_alerts", **options)
     forms = sole_applications(feed.extracts["applications"]).rows
+    start = read_date(F.col("dt_inicio")).alias("project_start")
     projects, partners = together(
         spark,
-        lambda: materialize(forms.select(*PROJECT, "nif_consultora", read_date(F.col("dt_inicio")).alias("project_start"))),
+        lambda: materialize(forms.select(*PROJECT, "nif_consultora", start)),
         lambda: materialize(partners_as_suppliers(feed.extracts["application_details"])),
     )
     claims = feed.stream("invoice_lines").where(is_claim()).select(*LINE, "doc_nif", "doc_pais", "doc_data")
     alerts = ChangeLog(feed.folder / "alerts")
-    return feed.follow(claims, alerts, lambda rows, batch: not_yet_in(alerts, line_alerts(rows.distinct(), projects, partners)))
+
+    def new_alerts(rows: DataFrame, batch: int) -> DataFrame:
+        return not_yet_in(alerts, line_alerts(rows, projects, partners))
+
+    return feed.follow(claims, alerts, new_alerts)

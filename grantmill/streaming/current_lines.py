@@ -1,5 +1,7 @@
 """The current invoice lines as review documents arrive, and the totals that depend on them."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.locations import Location
 from grantmill.sources.scratch import output_folder
-from grantmill.streaming.feed import Feed
+from grantmill.streaming.feed import Feed, FeedOptions
 from grantmill.vocabulary import PROJECT, SUPPLIER
 
 
@@ -71,7 +73,7 @@ def merge_invoice_delivery(
     return document_totals(table.read())
 
 
-def stream_current_lines(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def stream_current_lines(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Keep each project's current document and the totals of its kept lines up to date."""
     feed = Feed(spark, source_dir, "current_lines", **options)
     lines = CurrentLines(feed.folder / "lines")
@@ -89,7 +91,7 @@ def stream_current_lines(spark: SparkSession, source_dir: str, **options) -> Dat
     return feed.follow(_line_facts(feed), feed.keyed_table("projects", PROJECT), changed_projects)
 
 
-def stream_supplier_totals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def stream_supplier_totals(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Keep each supplier's lines, projects and spend up to date, taking back what superseded documents added.
 
     A batch stores, per supplier, what its changed projects contribute now less what they did before. Even

@@ -1,6 +1,7 @@
 """What every streaming job needs: its source, its checkpoint and its stored tables."""
 
 from collections.abc import Callable, Sequence
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,24 @@ from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import output_folder
 
 
-class Feed:
-    """One streaming job, whose checkpoint and tables are kept under ``<output_dir>/<name>``.
+class FeedOptions(TypedDict, total=False):
+    """The options of every streaming job.
 
+    :param output_dir: where the checkpoint and the tables are kept; without it, a scratch folder.
+    :param agency: the only agency to follow; without it, all.
     :param files_per_batch: the most files in a batch; without it, batches are limited by size.
-    :param every: an interval such as ``"5 minutes"`` to keep running; without it, the job stops once it has caught up.
+    :param every: an interval such as ``"5 minutes"`` to keep running; without it, the job stops when caught up.
     """
 
+    output_dir: str | None
+    agency: str | None
+    files_per_batch: int | None
+    every: str | None
+
+
+class Feed:
+    """One streaming job, whose checkpoint and tables are kept under ``<output_dir>/<name>``."""
+
     def __init__(
         self,
         spark: SparkSession,

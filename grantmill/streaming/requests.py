@@ -1,6 +1,7 @@
 """Payment requests as their handling steps arrive."""
 
 from datetime import datetime, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from grantmill.features.reviews import request_steps
 from grantmill.functions.dates import read_date, seconds_between
 from grantmill.operators.joins import match
 from grantmill.sources.change_log import BATCH, ChangeLog
-from grantmill.streaming.feed import Feed, not_yet_in
+from grantmill.streaming.feed import Feed, FeedOptions, not_yet_in
 from grantmill.vocabulary import INTERIM, REQUEST
 
 # An event is late if it is first delivered more than this long after it happened.
@@ -20,7 +21,7 @@ ON_TIME = timedelta(days=14)
 MATCH_WINDOW = timedelta(days=90)
 
 
-def stream_request_dates(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def stream_request_dates(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Keep each request's number of steps, last step and date current. A lower step never replaces a higher one."""
     feed = Feed(spark, source_dir, "request_dates", **options)
     # Each event says that its step exists and what its text is. Deduplicating both facts lets one
@@ -46,7 +47,7 @@ def stream_request_dates(spark: SparkSession, source_dir: str, **options) -> Dat
     return feed.follow(latest, feed.keyed_table("requests", REQUEST))
 
 
-def stream_request_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def stream_request_activity(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Count handling steps in the week of their own date, and those among them that were delivered late."""
     feed = Feed(spark, source_dir, "request_activity", **options)
     events = request_steps(feed.stream("request_events")).withColumn("happened", read_date(F.col("evt_data")))
@@ -64,7 +65,7 @@ def stream_request_activity(spark: SparkSession, source_dir: str, **options) ->
     return feed.follow(weeks, feed.keyed_table("weeks", ["agency", "week_start"]))
 
 
-def stream_reviews_with_requests(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def stream_reviews_with_requests(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Match each interim review to the handling steps of its requests, whichever of the two arrives first.
 
     Joining the two feeds row by row would pair every line of a request with every delivery of its
@@ -99,7 +100,9 @@ def _spans(deliveries: DataFrame) -> DataFrame:
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*_SPAN).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max(BATCH).alias(BATCH))
+    return spans.groupBy(*_SPAN).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max(BATCH).alias(BATCH)
+    )
 
 
 def _match_spans(review_spans: DataFrame, step_spans: DataFrame) -> DataFrame:
