@@ -19,7 +19,7 @@ from grantmill.session import build_session
 from grantmill.sources.csv_extracts import ingest_csv_extracts
 from grantmill.vocabulary import RATIOS, TARGETS
 
-JOB_OPTIONS = ("output_dir", "agency", "strict", "every", "files_per_batch")
+JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "every", "files_per_batch")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -39,16 +39,17 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="the Spark master, if not started through spark-submit")
     shared.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many result rows to print")
     shared.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder instead")
-    strict_help = "stop on clashing keys, unmapped codes and unreadable values"
+    staged = argparse.ArgumentParser(add_help=False, parents=[shared])
+    staged.add_argument("--strict", action="store_true", default=None, help="stop on bad data instead of reporting it")
+    staged.add_argument("--run-name", help="skip the steps that an earlier start under this name has finished")
 
     parser = argparse.ArgumentParser(prog="grantmill", description=grantmill.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[shared], help="build the stages from extracts to model tables")
+    run = commands.add_parser("run", parents=[staged], help="build the stages from extracts to model tables")
     run.add_argument("source_dir")
     run.add_argument("output_dir")
     run.add_argument("--target", choices=TARGETS, help="build for this target alone")
-    run.add_argument("--strict", action="store_true", help=strict_help)
     run.add_argument("--ratios", nargs="+", choices=RATIOS, default=RATIOS, metavar="RATIO", help="the ratios to keep")
     for step in fields(Steps):
         switch = f"--{step.name.replace('_', '-')}"
@@ -58,11 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("csv_dir")
     ingest.add_argument("output_dir")
 
-    job = commands.add_parser("job", parents=[shared], help="start one job by name")
+    job = commands.add_parser("job", parents=[staged], help="start one job by name")
     job.add_argument("name", choices=find_jobs(), metavar="NAME")
     job.add_argument("source_dir")
     job.add_argument("--output-dir", help="where a job that stores tables keeps them")
-    job.add_argument("--strict", action="store_true", default=None, help=strict_help)
     job.add_argument("--every", help="keep a streaming job running with this interval, such as '5 minutes'")
     job.add_argument("--files-per-batch", type=int, help="the most files in one batch of a streaming job")
 
@@ -107,7 +107,8 @@ def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         output_dir=arguments.output_dir,
         targets=[arguments.target] if arguments.target else TARGETS,
         agency=arguments.agency,
-        strict=arguments.strict,
+        strict=bool(arguments.strict),
+        run_name=arguments.run_name,
         steps=Steps(**{step.name: getattr(arguments, step.name) for step in fields(Steps)}),
         ratios=arguments.ratios,
     )

@@ -7,8 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COPY_SUFFIX = re.compile(r"~[0-9]+\Z")
-
 
 def quoted(name: str) -> str:
     """A reference to a column whose name may hold points, spaces or backticks."""
@@ -36,16 +34,18 @@ def number_array(numbers: Iterable[float | None]) -> Column:
 def storable_names(labels: Iterable[str]) -> dict[str, str]:
     """Map labels that come from the data to column names; ``label_of`` maps them back.
 
-    A name is the label itself, unless it differs from an earlier one in case alone. Spark and most other
-    readers refuse such tables, so that name gets a suffix: ``~2``, ``~3`` and so on.
+    A name is the label itself, with two exceptions. Spark and most other readers refuse names that differ
+    in case alone, so the later one gets a suffix: ``~2``, ``~3`` and so on. And Spark's SQL parser expands
+    ``${...}`` even within backticks, so a ``~`` is put after that dollar sign.
     """
     used: set[str] = set()
     names = {}
     for label in sorted(set(labels)):
-        name, copy = label, 1
+        name = stem = re.sub(r"\$(?=~*\{)", "$~", label)
+        copy = 1
         while name.upper().casefold() in used or label_of(name) != label:
             copy += 1
-            name = f"{label}~{copy}"
+            name = f"{stem}~{copy}"
         used.add(name.upper().casefold())
         names[label] = name
     return names
@@ -53,4 +53,4 @@ def storable_names(labels: Iterable[str]) -> dict[str, str]:
 
 def label_of(name: str) -> str:
     """The exact label that ``storable_names`` made this name from."""
-    return _COPY_SUFFIX.sub("", name)
+    return re.sub(r"\$~(?=~*\{)", "$", re.sub(r"~[0-9]+\Z", "", name))

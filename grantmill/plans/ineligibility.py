@@ -25,7 +25,7 @@ from grantmill.plans.accounts import checked_accounts, store_line_accounts
 from grantmill.plans.applications import store_application_table, store_review_table
 from grantmill.plans.lines import store_line_table, store_request_table
 from grantmill.plans.preparation import store_complete_rows, store_imputed
-from grantmill.plans.run import Run, RunOptions
+from grantmill.plans.run import Run, RunOptions, resumable
 from grantmill.session import for_each, together
 from grantmill.vocabulary import AGENCY, LINE, PROJECT, RATIOS, TEXT_MEASURES
 
@@ -100,7 +100,8 @@ def store_known_values(run: Run, corrected: Corrected) -> DataFrame:
     return filled
 
 
-def transform(run: Run, ratios: Sequence[str] = RATIOS) -> DataFrame:
+@resumable
+def transform(run: Run, ratios: Sequence[str] = RATIOS) -> None:
     """Store every stage from the extracts to the feature table, with the chosen accounts ``ratios``."""
     text_measures = run.settle("text_lines", supplied_table(run.extracts["project_features"], "text_lines"))
     corrected, text_measures = together(
@@ -112,38 +113,39 @@ def transform(run: Run, ratios: Sequence[str] = RATIOS) -> DataFrame:
         partial(store_line_accounts, run, corrected.lines, corrected.accounts, ratios),
     )
     features = attach(lines, text_measures, PROJECT).join(accounts, list(LINE), "left")
-    return run.store(FEATURE_TABLE, features, SameKeys(lines, LINE))
+    run.store(FEATURE_TABLE, features, SameKeys(lines, LINE))
 
 
-def impute(run: Run) -> DataFrame:
+@resumable
+def impute(run: Run) -> None:
     """From the stored feature table, store the imputed tables."""
     features = run.load(FEATURE_TABLE)
-    return store_imputed(run, IMPUTED_TABLES, features, LINE_ROLES, features, LINE)
+    store_imputed(run, IMPUTED_TABLES, features, LINE_ROLES, features, LINE)
 
 
-def store_model_rows(run: Run) -> dict[tuple, DataFrame]:
-    return store_complete_rows(run, MODEL_ROWS, training_sets.line_candidates(run.load(IMPUTED_TABLES)), LINE, LABEL)
+@resumable
+def choose_rows(run: Run) -> None:
+    """From the stored imputed tables, store the complete rows that a model may learn from."""
+    store_complete_rows(run, MODEL_ROWS, training_sets.line_candidates(run.load(IMPUTED_TABLES)), LINE, LABEL)
 
 
-def finish(run: Run) -> dict[tuple, DataFrame]:
-    """From the stored imputed tables, store the complete rows, their one-hot form and the normalised model table.
-
-    Returns the model table of each agency and fill kind.
-    """
-    sets = store_model_rows(run)
-    all_rows = run.load(MODEL_ROWS)
+@resumable
+def finish(run: Run) -> None:
+    """From the stored imputed tables, store the complete rows, their one-hot form and the normalised model table."""
+    choose_rows(run)
+    sets, all_rows = run.table(MODEL_ROWS).read_parts(), run.load(MODEL_ROWS)
     categories = collect_categories(all_rows, TRAINING_SET, derived.CATEGORIES)
     names = storable_names(label for found in categories.values() for label in labels(found))
     common = all_rows.drop(*training_sets.REPLACED_CATEGORIES).schema
 
-    def store_encoded(stage: str, prepare: Callable[[DataFrame], DataFrame]) -> dict[tuple, DataFrame]:
+    def store_encoded(stage: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
         parts = for_each(
             run.spark, lambda part: training_sets.encoded(prepare(sets[part]), categories.get(part, {}), names), sets
         )
-        return run.store_parts(stage, parts, TRAINING_SET, common)
+        run.store_parts(stage, parts, TRAINING_SET, common)
 
     run.meanwhile(store_encoded, ONE_HOT_TABLE, lambda rows: rows)
-    return store_encoded(MODEL_TABLE, training_sets.normalised)
+    store_encoded(MODEL_TABLE, training_sets.normalised)
 
 
 def model_table_summary(model_table: DataFrame) -> DataFrame:
@@ -201,7 +203,8 @@ def ineligibility_feature_table(spark: SparkSession, source_dir: str, **options:
     and the remaining numbers as one array per type, in the order of their names.
     """
     with Run(spark, source_dir, **options) as run:
-        table = transform(run)
+        transform(run)
+    table = run.load(FEATURE_TABLE)
     shown = (*LINE, *_NAMED_FEATURES, *packed_accounts(LINE_ROLES), *missing_flags(LINE_ROLES), *TEXT_MEASURES)
     others = table.drop(*shown, *role_columns(LINE_ROLES, RATIOS), *indicator_columns(table.columns)).dtypes
     by_type = {kind: sorted(name for name, found in others if found == kind) for kind in ("int", "bigint", "double")}
@@ -212,14 +215,16 @@ def ineligibility_imputed_tables(spark: SparkSession, source_dir: str, **options
     """Store the feature table with its explainable gaps filled in both ways; return the accounts columns."""
     with Run(spark, source_dir, **options) as run:
         transform(run)
-        return impute(run).selectExpr(*LINE, "fill_kind", *packed_accounts(LINE_ROLES))
+        impute(run)
+    return run.load(IMPUTED_TABLES).selectExpr(*LINE, "fill_kind", *packed_accounts(LINE_ROLES))
 
 
 def null_report(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store, for every feature column, its nulls before imputation and what each fill kind leaves of them."""
     with Run(spark, source_dir, **options) as run:
-        indicators = indicator_columns(transform(run).columns)
+        transform(run)
         impute(run)
+    indicators = indicator_columns(run.load(FEATURE_TABLE).columns)
     column = ["agency", "column_name"]
     before = run.load_report("nulls_before_imputation").withColumnRenamed("n_null", "nulls_before")
     after = run.load_report("nulls_after_imputation").groupBy(*column).agg(
@@ -234,7 +239,7 @@ def ineligibility_model_rows(spark: SparkSession, source_dir: str, **options: Un
     with Run(spark, source_dir, **options) as run:
         transform(run)
         impute(run)
-        store_model_rows(run)
+        choose_rows(run)
     n_sparse = run.load("column_screen").select(*TRAINING_SET, F.size("sparse_columns").alias("n_sparse"))
     return attach(run.load(MODEL_ROWS), n_sparse, TRAINING_SET).select(*LINE, "fill_kind", LABEL, "n_sparse")
 

@@ -16,23 +16,18 @@ from grantmill.vocabulary import AGENCY
 
 def store_imputed(
     run: Run, stage: str, features: DataFrame, roles: Sequence[Role], origin: DataFrame, key: Sequence[str]
-) -> DataFrame:
+) -> None:
     """Store each row of ``origin`` once per fill kind, with null reports from before and after."""
     run.report("nulls_before_imputation", null_counts(features, AGENCY))
     markers = run.store("fill_markers", imputation.markers(features, roles))
     common = features.selectExpr("*", "'' AS fill_kind").schema
     check = partial(require_same_keys, stage, origin=origin, key=key, copies=len(imputation.FILL_KINDS))
-    run.store_parts(stage, imputation.impute(features, markers, roles), TRAINING_SET, common, check)
-    imputed = run.load(stage)
+    imputed = run.store_parts(stage, imputation.impute(features, markers, roles), TRAINING_SET, common, check)
     run.report("nulls_after_imputation", null_counts(imputed, TRAINING_SET))
-    return imputed
 
 
-def store_complete_rows(
-    run: Run, stage: str, candidates: DataFrame, key: Sequence[str], label: str
-) -> dict[tuple, DataFrame]:
+def store_complete_rows(run: Run, stage: str, candidates: DataFrame, key: Sequence[str], label: str) -> None:
     """Store each training set without sparse columns and incomplete rows, and report what that cost."""
     screen = run.store("column_screen", training_sets.column_screen(candidates))
-    sets = run.store_parts(stage, training_sets.complete_rows(candidates, screen), TRAINING_SET, candidates.schema)
-    run.report("drop_report", training_sets.drop_report(candidates, run.load(stage), screen, key, label))
-    return sets
+    survivors = run.store_parts(stage, training_sets.complete_rows(candidates, screen), TRAINING_SET, candidates.schema)
+    run.report("drop_report", training_sets.drop_report(candidates, survivors, screen, key, label))

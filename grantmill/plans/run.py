@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import partial
+from functools import partial, wraps
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from grantmill.session import submit
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import output_folder
 from grantmill.sources.stored_table import Check, StoredTable
+from grantmill.sources.versions import partition_name
 from grantmill.vocabulary import AGENCY, INELIGIBILITY, TARGETS
 
 log = logging.getLogger(__name__)
@@ -27,11 +28,13 @@ class RunOptions(TypedDict, total=False):
     :param output_dir: where tables are kept; without it, a scratch folder that lasts until the application ends.
     :param agency: the only agency to read and replace; without it, all.
     :param strict: whether clashing keys, unmapped codes and unreadable values stop the run or are only reported.
+    :param run_name: starts with the same name and ``output_dir`` skip the steps that any of them has finished.
     """
 
     output_dir: str | None
     agency: str | None
     strict: bool
+    run_name: str | None
 
 
 class Run:
@@ -50,6 +53,7 @@ class Run:
         target: str = INELIGIBILITY,
         agency: str | None = None,
         strict: bool = False,
+        run_name: str | None = None,
     ):
         if target not in TARGETS:
             raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
@@ -59,6 +63,7 @@ class Run:
         self.target = target
         self.agency = agency
         self.strict = strict
+        self.run_name = run_name
         self._pool = ThreadPoolExecutor()
         self._pending: list[Future] = []
 
@@ -68,8 +73,12 @@ class Run:
     def __exit__(self, error_type, error, traceback) -> None:
         self._pool.shutdown(cancel_futures=error is not None)
         if error is None:
-            for future in self._pending:
-                future.result()
+            self.wait()
+
+    def wait(self) -> None:
+        """Wait for everything started with ``meanwhile``, and raise its first error."""
+        for future in self._pending:
+            future.result()
 
     def meanwhile(self, step: Callable[..., Any], *arguments: Any) -> Future:
         """Start a step that the next stage does not wait for."""
@@ -103,11 +112,11 @@ class Run:
         partition_by: Sequence[str],
         common: StructType,
         check: Check | None = None,
-    ) -> dict[tuple, DataFrame]:
-        """Write a stage whose partitions have different columns, and return the parts as read back."""
-        stored = self.table(stage).replace_parts(parts, partition_by, common, check)
+    ) -> DataFrame:
+        """Write a stage whose partitions have different columns, and return it as read back."""
+        self.table(stage).replace_parts(parts, partition_by, common, check)
         log.info("stored %s/%s", self.target, stage)
-        return stored
+        return self.load(stage)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a report beside the stages."""
@@ -129,3 +138,24 @@ class Run:
         """The rows whose keys do not clash, after checking on those that do."""
         self.check(f"clashing_{source}", resolved.clashes)
         return resolved.rows
+
+
+def resumable(step: Callable[..., None]) -> Callable[..., None]:
+    """Have a named run carry out ``step(run, ...)`` only once. It counts as finished when its reports are too."""
+
+    @wraps(step)
+    def unless_finished(run: Run, *arguments: Any) -> None:
+        if run.run_name is None:
+            step(run, *arguments)
+            return
+        finished = run.root / run.target / "finished_steps" / partition_name("run", run.run_name)
+        if run.agency is not None:
+            finished /= partition_name("agency", run.agency)
+        if (finished / step.__name__).exists():
+            log.info("%s of %s was finished by an earlier start", step.__name__, run.target)
+            return
+        step(run, *arguments)
+        run.wait()
+        finished.publish(step.__name__, "")
+
+    return unless_finished

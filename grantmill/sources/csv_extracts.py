@@ -84,13 +84,13 @@ class CsvExtract:
         return rows.select(*declared.names)
 
     def _header(self) -> list[str]:
-        beginning = self.folder.children()[0].read_text(_HEADER_BYTES)
+        beginning = next(self.folder.entries()).read_text(_HEADER_BYTES)
         return next(csv.reader(io.StringIO(beginning, newline="")), [])
 
 
 def find_extracts(folder: Location, agency: str | None = None) -> Iterator[CsvExtract]:
     """The folders under ``folder`` that hold files of a known table, of one agency or of all."""
-    return (extract for extract in _extract_folders(folder, agency) if extract.folder.children())
+    return (extract for extract in _extract_folders(folder, agency) if any(extract.folder.entries()))
 
 
 def _extract_folders(folder: Location, agency: str | None) -> Iterator[CsvExtract]:

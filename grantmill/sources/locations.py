@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: local disks, HDFS or object stores."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -27,13 +28,19 @@ class Location:
         files, path = self._hadoop()
         return files.isDirectory(path)
 
-    def children(self) -> list["Location"]:
-        """The folder's entries by name, without hidden ones; none if it does not exist."""
+    def entries(self) -> Iterator["Location"]:
+        """The folder's entries in any order, without hidden ones, listed only as far as the caller goes."""
         files, path = self._hadoop()
-        if not files.isDirectory(path):
-            return []
-        names = sorted(status.getPath().getName() for status in files.listStatus(path))
-        return [self / name for name in names if not name.startswith((".", "_"))]
+        if files.isDirectory(path):
+            listing = files.listStatusIterator(path)
+            while listing.hasNext():
+                name = listing.next().getPath().getName()
+                if not name.startswith((".", "_")):
+                    yield self / name
+
+    def children(self) -> list["Location"]:
+        """The folder's entries by name; none if it does not exist."""
+        return sorted(self.entries(), key=lambda entry: entry.name)
 
     def read_text(self, max_bytes: int | None = None) -> str:
         """The file's UTF-8 text, or only its beginning."""

@@ -14,9 +14,3 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     dictionaries = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
     writer = rows.write.option("parquet.enable.dictionary", False).options(**dictionaries)
     writer.partitionBy(*partition_by).parquet(path)
-
-
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows and return them as read back, without inferring their schema."""
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

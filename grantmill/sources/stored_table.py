@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from grantmill.errors import MissingTableError
 from grantmill.session import for_each
 from grantmill.sources.locations import Location
-from grantmill.sources.parquet import write_and_read
+from grantmill.sources.parquet import write_parquet
 from grantmill.sources.versions import Version, Versions
 
 # Looks at the rows of a write before it is committed, and raises to refuse it.
@@ -40,22 +40,20 @@ class StoredTable:
         partition_by: Sequence[str],
         common: StructType,
         check: Check | None = None,
-    ) -> dict[tuple, DataFrame]:
-        """Store one frame per combination of partition values, each with columns of its own.
+    ) -> None:
+        """Store one frame per combination of partition values, the agency first, each with columns of its own.
 
-        The whole table has the ``common`` columns and those of every part, null where a part lacks them.
-        Returns the parts as read back.
+        Read as a whole, the table has the ``common`` columns and those of every part, null where a part lacks them.
         """
-        spark = self.folder.spark
         schemas = [common, *(part.schema for part in parts.values())]
         fields = {column.name: column for schema in schemas for column in schema}
         version = self.versions.reserve(StructType(list(fields.values())), partition_by)
-        stored = for_each(spark, lambda values: write_and_read(parts[values], version.partition(values).path), parts)
+        for_each(self.folder.spark, lambda values: write_parquet(parts[values], version.partition(values).path), parts)
         version.folder.publish("_SUCCESS", "")
         if check:
             check(version.read())
-        self.versions.commit(version, agency=self.agency)
-        return stored
+        layout = [{"values": values, "columns": part.columns} for values, part in parts.items()]
+        self.versions.commit(version, agency=self.agency, parts=layout)
 
     def exists(self) -> bool:
         return bool(self._in_force())
@@ -70,10 +68,16 @@ class StoredTable:
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
         return rows if self.agency is None else rows.where(F.col("agency") == self.agency)
 
-    def read_part(self, agency: str, *values: str) -> DataFrame:
-        """One partition, with exactly the columns that were written for it."""
-        (version,) = StoredTable(self.folder, agency)._required().values()
-        return self.folder.spark.read.parquet(version.partition((agency, *values)).path)
+    def read_parts(self) -> dict[tuple, DataFrame]:
+        """The frames that ``replace_parts`` stored, each with exactly its own columns."""
+        in_force = self._required()
+        parts = {}
+        for version in in_force.values():
+            for part in version.facts["parts"]:
+                agency = part["values"][0]
+                if self.agency in (None, agency) and in_force.get(agency, version) is version:
+                    parts[tuple(part["values"])] = version.read_partition(part["values"], part["columns"])
+        return parts
 
     def _in_force(self) -> dict[str | None, Version]:
         """The writes to read, newest first, by the agency they were for; ``None`` stands for all."""

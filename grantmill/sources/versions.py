@@ -45,6 +45,10 @@ class Version:
             rows = rows.fillna("", subset=self.partition_by[0])
         return rows.selectExpr(*self.partition_by, f"* EXCEPT ({', '.join(self.partition_by)})")
 
+    def read_partition(self, values: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        schema = StructType([self.schema[name] for name in columns])
+        return self.folder.spark.read.schema(schema).parquet(self.partition(values).path)
+
     def partition(self, values: Sequence[str]) -> Location:
         """The subfolder for one combination of partition values."""
         folder = self.folder
@@ -76,7 +80,7 @@ class Versions:
         self.folder.publish(f"{version.folder.name}.json", json.dumps(marker))
 
     def newest_first(self) -> Iterator[Version]:
-        """The committed writes. Markers are read on demand, so a long history costs nothing."""
+        """The committed writes. Their markers are read only as far back as the caller goes."""
         for entry in reversed(self.folder.children()):
             if entry.name.endswith(".json"):
                 marker = json.loads(entry.read_text())

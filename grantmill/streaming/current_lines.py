@@ -103,10 +103,9 @@ def stream_supplier_totals(spark: SparkSession, source_dir: str, **options: Unpa
     def differences(rows: DataFrame, batch: int) -> DataFrame:
         lines.merge(rows, batch)
         now = lines.last_changed_projects()
-        signed = _contributions(now, 1).unionByName(_contributions(now.where(F.col(BATCH) < batch), -1))
-        return _add_up(signed.withColumn(BATCH, F.lit(batch)))
+        return _contributions(now, 1).unionByName(_contributions(now.where(F.col(BATCH) < batch), -1))
 
-    totals = feed.follow(_line_facts(feed), ChangeLog(feed.folder / "suppliers", _add_up), differences)
+    totals = feed.follow(_line_facts(feed), feed.totals_table("suppliers", SUPPLIER), differences)
     return totals.select(
         *SUPPLIER,
         F.col("n_lines").alias("num_rubricas_fornec"),
@@ -141,13 +140,3 @@ def _contributions(facts: DataFrame, sign: int) -> DataFrame:
         (F.count_distinct("n_proj") * sign).alias("n_projects"),
         (sum_cents("desp_eleg") * sign).alias("cents"),
     )
-
-
-def _add_up(differences: DataFrame) -> DataFrame:
-    totals = differences.groupBy(*SUPPLIER).agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("n_projects").alias("n_projects"),
-        F.sum("cents").cast("decimal(38,0)").alias("cents"),
-        F.max(BATCH).alias(BATCH),
-    )
-    return totals.where("n_lines != 0 OR n_projects != 0 OR cents != 0")

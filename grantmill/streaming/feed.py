@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantmill.operators.joins import drop_matching
 from grantmill.operators.keys import last_per_key
@@ -11,6 +12,9 @@ from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import output_folder
 
+# Turns the rows and the number of a batch into the changes to store.
+ChangesOfBatch = Callable[[DataFrame, int], DataFrame]
+
 
 class FeedOptions(TypedDict, total=False):
     """The options of every streaming job.
@@ -53,12 +57,19 @@ class Feed:
         """A table in which a key's latest row replaces its earlier ones."""
         return ChangeLog(self.folder / name, lambda changes: last_per_key(changes, key, BATCH))
 
-    def follow(
-        self,
-        stream: DataFrame,
-        table: ChangeLog,
-        changes_of: Callable[[DataFrame, int], DataFrame] = lambda rows, batch: rows,
-    ) -> DataFrame:
+    def totals_table(self, name: str, key: Sequence[str]) -> ChangeLog:
+        """A table whose batches hold differences, which add up per key. A key whose totals are all 0 disappears."""
+
+        def add_up(changes: DataFrame) -> DataFrame:
+            amounts = changes.drop(*key, BATCH).dtypes
+            totals = changes.groupBy(*key).agg(
+                *(F.sum(name).cast(kind).alias(name) for name, kind in amounts), F.max(BATCH).alias(BATCH)
+            )
+            return totals.where(" OR ".join(f"{name} != 0" for name, _ in amounts))
+
+        return ChangeLog(self.folder / name, add_up)
+
+    def follow(self, stream: DataFrame, table: ChangeLog, changes_of: ChangesOfBatch) -> DataFrame:
         """Append to ``table`` the changes that each batch of ``stream`` makes, exactly once; return the table."""
 
         def on_batch(rows: DataFrame, batch: int) -> None:
@@ -87,3 +98,14 @@ def not_yet_in(table: ChangeLog, rows: DataFrame) -> DataFrame:
     """The distinct rows that an append-only table does not have yet."""
     distinct = rows.distinct()
     return drop_matching(distinct, table.changes(), rows.columns) if table.exists() else distinct
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation combines copies
+    before the shuffle, and a row is new if all its copies bear one batch's timestamp, which replays keep.
+    """
+    batch_time = F.col("batch_time")
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min(batch_time) == F.max(batch_time)).alias("is_new")).where("is_new").drop("is_new")

@@ -11,7 +11,7 @@ from grantmill.features.reviews import request_steps
 from grantmill.functions.dates import read_date, seconds_between
 from grantmill.operators.joins import match
 from grantmill.sources.change_log import BATCH, ChangeLog
-from grantmill.streaming.feed import Feed, FeedOptions, not_yet_in
+from grantmill.streaming.feed import Feed, FeedOptions, first_sightings, not_yet_in
 from grantmill.vocabulary import INTERIM, REQUEST
 
 # An event is late if it is first delivered more than this long after it happened.
@@ -20,31 +20,48 @@ ON_TIME = timedelta(days=14)
 # A review and a handling step belong together if they are delivered at most this far apart.
 MATCH_WINDOW = timedelta(days=90)
 
+_SPAN = (*REQUEST, "review_doc", "step_no", "period")
+
 
 def stream_request_dates(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Keep each request's number of steps, last step and date current. A lower step never replaces a higher one."""
     feed = Feed(spark, source_dir, "request_dates", **options)
-    # Each event says that its step exists and what its text is. Deduplicating both facts lets one
-    # aggregation count distinct steps and notice different texts, without keeping a set per request.
+    # Each event says that its step exists and what its text is. Taking each fact once lets plain totals
+    # count distinct steps and notice different texts, without keeping a set per request.
     facts = request_steps(feed.stream("request_events")).selectExpr(
-        *REQUEST, "n_linha", "stack(2, true, cast(NULL AS string), false, evt_data) AS (is_step, text)"
+        *REQUEST, "n_linha", "stack(2, 1, cast(NULL AS string), 0, evt_data) AS (n_steps, text)"
     )
-    dated = ~F.col("is_step")
-    requests = facts.dropDuplicates().groupBy(*REQUEST).agg(
-        F.count_if("is_step").alias("n_steps"),
-        F.max("n_linha").alias("last_step"),
-        F.max(F.when(dated, F.struct("n_linha", "text")))["text"].alias("greatest_text"),
-        F.min(F.when(dated, F.struct(F.bitwise_not("n_linha"), "text")))["text"].alias("least_text"),
-    )
-    agree = F.col("greatest_text").eqNullSafe(F.col("least_text"))
-    latest = requests.select(
+
+    def progress(new_facts: DataFrame, batch: int) -> DataFrame:
+        # Among the texts of the last step, the two orders find the greatest and the least.
+        return _combine_progress(
+            new_facts.selectExpr(
+                *REQUEST,
+                "n_steps",
+                "if(n_steps = 0, struct(n_linha AS step, text), NULL) AS greatest",
+                "if(n_steps = 0, struct(~n_linha AS step, text), NULL) AS least",
+                f"{batch} AS {BATCH}",
+            )
+        )
+
+    requests = feed.follow(first_sightings(facts), ChangeLog(feed.folder / "requests", _combine_progress), progress)
+    agree = F.col("greatest.text").eqNullSafe(F.col("least.text"))
+    return requests.select(
         *REQUEST,
         "n_steps",
-        "last_step",
+        F.col("greatest.step").alias("last_step"),
         (~agree).alias("is_clash"),
-        F.when(agree, read_date(F.col("greatest_text"))).alias("data_ppi"),
+        F.when(agree, read_date(F.col("greatest.text"))).alias("data_ppi"),
+    )
+
+
+def _combine_progress(progress: DataFrame) -> DataFrame:
+    return progress.groupBy(*REQUEST).agg(
+        F.sum("n_steps").alias("n_steps"),
+        F.max("greatest").alias("greatest"),
+        F.min("least").alias("least"),
+        F.max(BATCH).alias(BATCH),
     )
-    return feed.follow(latest, feed.keyed_table("requests", REQUEST))
 
 
 def stream_request_activity(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
@@ -54,15 +71,17 @@ def stream_request_activity(spark: SparkSession, source_dir: str, **options: Unp
     # An event is late unless any delivery was on time, and that one may be the last to arrive.
     deliveries = events.where(F.col("happened").isNotNull()).withColumn("fact", F.explode(F.lit(["seen", "on_time"])))
     seen = F.col("fact") == "seen"
-    facts = deliveries.where(seen | (F.col("loaded_at") <= F.col("happened") + F.lit(ON_TIME)))
-    day = F.col("happened").cast("date")
-    weeks = (
-        facts.select(*REQUEST, "n_linha", "happened", "fact")
-        .dropDuplicates()
-        .groupBy("agency", F.date_sub(day, F.weekday(day)).alias("week_start"))
-        .agg(F.count_if(seen).alias("n_events"), (F.count_if(seen) - F.count_if(~seen)).alias("n_late"))
-    )
-    return feed.follow(weeks, feed.keyed_table("weeks", ["agency", "week_start"]))
+    holds = seen | (F.col("loaded_at") <= F.col("happened") + F.lit(ON_TIME))
+    facts = deliveries.where(holds).select(*REQUEST, "n_linha", "happened", "fact")
+
+    def weekly_differences(new_facts: DataFrame, batch: int) -> DataFrame:
+        day = F.col("happened").cast("date")
+        return new_facts.groupBy("agency", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+            F.count_if(seen).alias("n_events"), (F.count_if(seen) - F.count_if(~seen)).alias("n_late")
+        )
+
+    weeks = feed.totals_table("weeks", ["agency", "week_start"])
+    return feed.follow(first_sightings(facts), weeks, weekly_differences)
 
 
 def stream_reviews_with_requests(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
@@ -87,9 +106,6 @@ def stream_reviews_with_requests(spark: SparkSession, source_dir: str, **options
     return feed.follow(reviews.unionByName(steps, allowMissingColumns=True), matches, new_matches)
 
 
-_SPAN = (*REQUEST, "review_doc", "step_no", "period")
-
-
 def _spans(deliveries: DataFrame) -> DataFrame:
     since_year_one = seconds_between(F.lit(datetime.min.isoformat()).cast("timestamp_ntz"), F.col("loaded_at"))
     return (
