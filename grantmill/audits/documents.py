@@ -3,16 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.features.documents import DOCUMENT, has_document_number, minor, text_order, version
+from grantmill.features.documents import DOCUMENT, current_documents, has_document_number, minor, text_order, version
 from grantmill.features.lines import kept_lines
 from grantmill.operators.joins import keep_matching, match, stack
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import AGENCY_A, CLOSING, INTERIM, LINE, PROJECT
 
+DOCUMENT_PARTS = {"header_doc": "expense_reviews", "items_doc": "investment_lines", "lines_doc": "invoice_lines"}
+
+# The columns in which two reviews of a line are compared, with their names in the result.
 COMPARED = {"nif_fornecedor": "supplier", "desp_eleg": "desp_eleg", "an_eleg_v": "an_eleg_v"}
 
 
+def document_disagreements(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
+    """Projects whose header, items and lines do not have the same current document, each named ``familia/version``.
+
+    Their lines lose the approved investment or their classes, or take them from another review.
+    """
+    extracts = Extracts(spark, source_dir, agency)
+    name = F.concat_ws("/", "familia", version()).alias("document")
+    current = stack(
+        current_documents(extracts[table]).select(*PROJECT, F.lit(column).alias("part"), name)
+        for column, table in DOCUMENT_PARTS.items()
+    )
+    named = current.groupBy(*PROJECT).pivot("part", list(DOCUMENT_PARTS)).agg(F.max("document"))
+    return named.where(F.size(F.array_distinct(F.array(*DOCUMENT_PARTS))) > 1)
+
+
 def version_order_audit(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
     """Projects where ordering document numbers as text ("9" after "10") picks another document, and the lines lost."""
     rows = Extracts(spark, source_dir, agency)["invoice_lines"].where(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import keep_matching
+from grantmill.operators.keys import FINGERPRINT, fingerprint
 from grantmill.operators.ordering import greatest_rows
 from grantmill.vocabulary import AGENCY_A, CLOSING, INTERIM, PROJECT
 
@@ -61,3 +62,10 @@ def in_current_documents(rows: DataFrame) -> DataFrame:
 def current_rows(rows: DataFrame) -> DataFrame:
     """The rows of current documents, repeats included, with ``n_doc`` as the version and no delivery time."""
     return in_current_documents(rows).withColumn("n_doc", version()).drop("loaded_at")
+
+
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Fingerprint what each row of a document says, so that repeats can be told from clashes without its columns."""
+    if FINGERPRINT in rows.columns:
+        return rows
+    return rows.withColumn(FINGERPRINT, fingerprint(sorted(set(rows.columns) - {*DOCUMENT, "loaded_at"})))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.features.documents import current_rows
+from grantmill.features.documents import current_rows, with_fingerprint
 from grantmill.features.investments import with_items
 from grantmill.functions.flags import flag, flag_or_null
 from grantmill.functions.numbers import euros, sum_cents
@@ -115,7 +115,7 @@ def has_supplier() -> Column:
 
 def kept_lines(invoice_lines: DataFrame) -> Resolved:
     """The claims of each project's current document, one row per line, with the supplier ``nif_fornecedor``."""
-    claims = current_rows(invoice_lines).where(is_claim())
+    claims = current_rows(with_fingerprint(invoice_lines)).where(is_claim())
     return agreeing_rows(claims, LINE).with_column("nif_fornecedor", read_company(F.col("doc_nif")))
 
 

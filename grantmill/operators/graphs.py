@@ -47,11 +47,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
     starts = sources.select(*scope, "node", F.col("node").alias("origin"), F.lit(0).alias("n_hops"))
     frontier = materialize(starts.distinct())
     settled, recent = [], [frontier]
-    for hops in count(1):
+    while True:
         reached = (
             match(open_edges, frontier.withColumnRenamed("node", "source"), [*scope, "source"])
             .groupBy(*scope, F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"), F.lit(hops).alias("n_hops"))
+            .agg(F.min("origin").alias("origin"), (F.min("n_hops") + 1).alias("n_hops"))
         )
         frontier, n_new = materialize_counted(drop_matching(reached, stack(recent), [*scope, "node"]))
         if not n_new:
@@ -71,7 +71,8 @@ def _undirected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    drawn = [F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)") for end in ("source", "target")]
+    # As text the seed stays out of the generated code, which all steps can then share.
+    drawn = [F.expr(f"struct(xxhash64('{seed}', {end}) AS lot, {end} AS id)") for end in ("source", "target")]
     ends = edges.select(*scope, F.least(*drawn).alias("winner"), F.explode(F.array("source", "target")).alias("node"))
     return ends.groupBy(*scope, "node").agg(F.min("winner")["id"].alias("component"))
 

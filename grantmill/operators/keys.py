@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.names import quoted
+from grantmill.functions.names import array_of, quoted, text_array
+from grantmill.operators.joins import keep_matching
 from grantmill.sources.scratch import materialize
 
 CLASH = "is_clash"
@@ -106,6 +107,19 @@ def key_statistics(rows: DataFrame, by: Sequence[str], key: Sequence[str]) -> Da
     )
 
 
+def clash_details(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each clashing key with its ``n_rows`` and the sorted ``differing_columns``.
+
+    One fingerprint finds the few keys that clash, and only their rows are compared column by column.
+    """
+    values = sorted(_other_columns(rows, *key))
+    clashing = keep_matching(rows, agreeing_rows(rows, key).clashes, key, null_safe=True)
+    differs = array_of("NOT min({0}) <=> max({0}) OR count({0}) NOT IN (0, count(1))", values)
+    compared = clashing.groupBy(*key).agg(F.count("*").alias("n_rows"), differs.alias("differs"))
+    named = F.filter(text_array(values), lambda _, place: F.col("differs")[place])
+    return compared.select(*key, "n_rows", named.alias("differing_columns"))
+
+
 def _other_columns(rows: DataFrame, *excluded: str) -> list[str]:
     return [name for name in rows.columns if name not in excluded]
 

@@ -196,6 +196,17 @@ def known_values_table(spark: SparkSession, source_dir: str, **options: Unpack[R
     return filled.select(*LINE, *derived.ZERO_WHEN_ABSENT, *derived.CATEGORIES)
 
 
+def known_values_null_report(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """The nulls of every line column before and after the known values are filled."""
+    with Run(spark, source_dir, **options) as run:
+        indicators = indicator_columns(store_known_values(run, store_corrected(run)).columns)
+    before, after = (
+        run.load_report(f"nulls_{moment}_known_values").withColumnRenamed("n_null", f"nulls_{moment}")
+        for moment in ("before", "after")
+    )
+    return attach(before.where(~F.col("column_name").isin(indicators)), after.drop("n_rows"), ["agency", "column_name"])
+
+
 def ineligibility_feature_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store one wide, labelled feature row per invoice line, with company accounts and text measures.
 

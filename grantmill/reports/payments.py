@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantmill.features.applications import sole_applications
 from grantmill.features.derived import payment_delay
 from grantmill.features.investments import approved_investment
 from grantmill.features.lines import has_supplier
 from grantmill.features.reviews import request_dates
-from grantmill.functions.numbers import euros, sum_cents
+from grantmill.functions.dates import read_date
+from grantmill.functions.numbers import euros, sum_cents, sum_money
 from grantmill.operators.distributions import describe_frequencies
-from grantmill.operators.joins import attach
+from grantmill.operators.joins import attach, match
 from grantmill.operators.ordering import running_totals
-from grantmill.plans.corrections import repaired_lines
+from grantmill.plans.corrections import dated_lines, repaired_lines
 from grantmill.plans.lines import read_kept_lines
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
@@ -59,3 +61,21 @@ def payment_delay_profile(spark: SparkSession, source_dir: str, agency: str | No
         *year, "mean_value AS mean_days", "p50 AS median_days", "p95 AS p95_days"
     )
     return attach(counts, statistics, year)
+
+
+def spend_outside_project_period(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
+    """Projects that claim invoices dated before their start or after their end, by calendar day on corrected dates."""
+    extracts = Extracts(spark, source_dir, agency)
+    periods = sole_applications(extracts["applications"]).rows.select(
+        *PROJECT, *(read_date(F.col(name)).cast("date").alias(name) for name in ("dt_inicio", "dt_fim"))
+    )
+    invoiced = F.col("data_fatura").cast("date")
+    early, late = invoiced < F.col("dt_inicio"), invoiced > F.col("dt_fim")
+    projects = match(dated_lines(extracts), periods, PROJECT).groupBy(*periods.columns).agg(
+        F.count_if(early).alias("n_early"),
+        sum_money(F.when(early, F.col("desp_eleg"))).alias("early_amount"),
+        F.count_if(late).alias("n_late"),
+        sum_money(F.when(late, F.col("desp_eleg"))).alias("late_amount"),
+        sum_money("desp_eleg").alias("total_desp_eleg"),
+    )
+    return projects.where("n_early > 0 OR n_late > 0")

@@ -7,9 +7,9 @@ from grantmill.features.accounts import typed_accounts
 from grantmill.features.lines import has_supplier, is_ineligible, is_sampled, refused_amount
 from grantmill.functions.dates import read_date
 from grantmill.functions.numbers import euros, sum_cents, sum_money
-from grantmill.operators.joins import attach
+from grantmill.operators.joins import attach, match
 from grantmill.operators.ordering import rank_descending
-from grantmill.plans.corrections import with_form
+from grantmill.plans.corrections import dated_lines, with_form
 from grantmill.plans.lines import read_kept_lines
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
@@ -91,3 +91,17 @@ def double_claimed_invoices(spark: SparkSession, source_dir: str, agency: str |
         )
     )
     return invoices.where("n_projects > 1").withColumn("over_claimed", F.col("total_desp_eleg") > F.col("doc_valor"))
+
+
+def billing_above_turnover(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
+    """Years in which a supplier's net invoices to funded projects exceed the whole turnover in its own accounts."""
+    extracts = Extracts(spark, source_dir, agency)
+    turnover = typed_accounts(extracts["company_accounts"]).rows.selectExpr(
+        "agency", "nif AS nif_fornecedor", "ano", "volume_negocios"
+    )
+    billed = dated_lines(extracts).groupBy(*SUPPLIER, F.year("data_fatura").alias("ano")).agg(
+        F.count_distinct("n_proj").alias("n_projects"),
+        F.count("*").alias("n_lines"),
+        sum_money("desp_valor").alias("total_desp_valor"),
+    )
+    return match(billed, turnover, [*SUPPLIER, "ano"]).where("total_desp_valor > volume_negocios")

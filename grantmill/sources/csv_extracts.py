@@ -3,6 +3,9 @@
 Extracts lie in ``<agency>/<table>``, one level deeper for tables that come in several files, and the shared
 lists in ``<list>``. Folders may be named ``appi`` or ``familia=appi``. All files of a folder have the same
 header, with the wanted columns in any order among others.
+
+Values may span lines, so one task reads a whole file: deliver a large extract as many files. In a file whose
+lines end in CR LF, Spark's reader turns a CR LF within a value into LF.
 """
 
 import csv

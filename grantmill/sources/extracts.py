@@ -32,7 +32,7 @@ class Extracts:
         if self._parquet(table).exists():
             rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._parquet(table).path)
         elif self._ingested(table).exists():
-            rows = self._ingested(table).read()
+            rows = self._ingested(table).read().select(*SCHEMAS[table].names)
         else:
             raise ExtractLayoutError(f"{self.folder.path} has no table {table}")
         return self._tidy(rows, table)

@@ -5,12 +5,18 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.features.documents import DOCUMENT, current_documents, current_rows, in_current_documents
+from grantmill.features.documents import (
+    DOCUMENT,
+    current_documents,
+    current_rows,
+    in_current_documents,
+    with_fingerprint,
+)
 from grantmill.features.lines import is_claim, is_ineligible, is_sampled
 from grantmill.functions.numbers import euros, sum_cents, sum_money
 from grantmill.functions.tax_numbers import read_company
 from grantmill.operators.joins import drop_matching, keep_matching
-from grantmill.operators.keys import CLASH, FINGERPRINT, agreeing_rows, fingerprint
+from grantmill.operators.keys import CLASH, FINGERPRINT, agreeing_rows
 from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.locations import Location
@@ -52,13 +58,6 @@ class CurrentLines:
         return keep_matching(self.log.changes(), rows.select(*PROJECT).distinct(), PROJECT)
 
 
-def with_fingerprint(rows: DataFrame) -> DataFrame:
-    """Fingerprint what an invoice row says, so that repeats and clashes can be told after columns are dropped."""
-    if FINGERPRINT in rows.columns:
-        return rows
-    return rows.withColumn(FINGERPRINT, fingerprint(sorted(set(rows.columns) - {*DOCUMENT, "loaded_at"})))
-
-
 def document_totals(current: DataFrame) -> DataFrame:
     """Per project, its current document with the number of rows and the amount claimed in them."""
     return current.groupBy(*DOCUMENT).agg(F.count("*").alias("n_rows"), sum_money("desp_eleg").alias("total_desp_eleg"))

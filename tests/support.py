@@ -8,8 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from grantmill.sources.schemas import SCHEMAS
 
@@ -50,9 +51,15 @@ def run_sql(source_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame that lives in the JVM, so that using it starts no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in sorted order."""
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_order)
+    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_order)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
