@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from grantmill.features import lookups
 from grantmill.features.applications import main_activity_codes, unmapped_codes
+from grantmill.features.documents import DOCUMENT
 from grantmill.features.lines import kept_lines
 from grantmill.operators.joins import attach, keep_matching
 from grantmill.plans.run import Run, RunOptions
 from grantmill.sources.extracts import Extracts
-from grantmill.vocabulary import PATCHABLE_DATES, PROJECT
+from grantmill.sources.scratch import materialize
+from grantmill.vocabulary import LINE, PATCHABLE_DATES, PROJECT
 
 
 def unmapped_activity_codes(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
@@ -40,8 +42,7 @@ def cell_patch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     patches = lookups.entries(extracts["lookup_lists"], "patch")
     last_entries = patches.groupBy(*cell).agg(F.max("entry_no").alias("last_entry"))
 
-    # Whether a line is kept depends on its own project alone, so only patched projects are worked out.
-    lines = kept_lines(keep_matching(extracts["invoice_lines"], patches, PROJECT)).rows
+    lines = kept_lines(_rows_that_decide(extracts["invoice_lines"], patches)).rows
     cells = lines.unpivot(list(lookups.PATCHED_LINE), list(PATCHABLE_DATES), "codigo", "old_text")
     judged = attach(attach(patches, last_entries, cell), cells.withColumn("has_line", F.lit(True)), cell)
     outcome = (
@@ -57,3 +58,10 @@ def cell_patch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(F.col("outcome").isin("unchanged", "applied"), F.col("old_text")).alias("old_text"),
         F.col("texto").alias("new_text"),
     )
+
+
+def _rows_that_decide(invoice_lines: DataFrame, patches: DataFrame) -> DataFrame:
+    """What decides whether the patched lines are kept: their own rows, and which documents their projects have."""
+    own_rows = keep_matching(invoice_lines, patches, LINE).drop("loaded_at")
+    documents = keep_matching(invoice_lines, patches, PROJECT).select(*DOCUMENT)
+    return materialize(own_rows.distinct().unionByName(documents.distinct(), allowMissingColumns=True))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantmill.features import lookups as lists
 from grantmill.functions.dates import read_date
 from grantmill.functions.flags import flag, flag_or_null
-from grantmill.functions.numbers import cents, percent, sum_cents
+from grantmill.functions.numbers import cents, percent, sum_cents, sum_exactly
 from grantmill.functions.tax_numbers import KINDS, read_company, read_tax_number, valid_kind
 from grantmill.operators.joins import attach
 from grantmill.operators.keys import Resolved, sole_rows
@@ -89,15 +89,13 @@ def regions(forms: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def funding_mix(funding_lines: DataFrame) -> DataFrame:
     """Own capital, self-financing and loans as percent of the three together; all 0 if they add up to 0."""
-    line_cents = sum(F.coalesce(cents(year), F.lit(0)) for year in FUNDING_YEARS)
-    counted = funding_lines.where(F.col("rubrica").isin(*FUNDING_SHARES)).withColumn("cents", line_cents)
-    return counted.groupBy(*PROJECT).agg(
-        *(
-            F.coalesce(percent(F.sum(F.when(F.col("rubrica") == code, F.col("cents"))), F.sum("cents")), F.lit(0.0))
-            .alias(name)
-            for code, name in FUNDING_SHARES.items()
-        )
+    code = F.col("rubrica")
+    counted = funding_lines.where(code.isin(*FUNDING_SHARES)).withColumn("cents", sum(map(cents, FUNDING_YEARS)))
+    shares = (
+        percent(sum_exactly(F.when(code == own, F.col("cents"))), sum_exactly(F.col("cents"))).alias(name)
+        for own, name in FUNDING_SHARES.items()
     )
+    return counted.groupBy(*PROJECT).agg(*shares).fillna(0.0, subset=list(FUNDING_SHARES.values()))
 
 
 def main_activity_codes(details: DataFrame, lookups: DataFrame) -> DataFrame:

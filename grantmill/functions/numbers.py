@@ -40,14 +40,19 @@ def without_float_suffix(text: Column) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount in euros as whole cents, halves away from zero, in a type whose sums cannot overflow."""
+    """An amount in euros as whole cents, halves away from zero; 0 if it is null."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return (amount * 100 + F.signum(amount) * 0.5).cast("long").cast("decimal(20,0)")
+    return F.coalesce((amount * 100 + F.signum(amount) * 0.5).cast("long"), F.lit(0))
+
+
+def sum_exactly(whole_number: Column) -> Column:
+    """Aggregate: a total that cannot overflow, however many rows there are."""
+    return F.sum(whole_number.cast("decimal(20,0)"))
 
 
 def sum_cents(amount: Column | str) -> Column:
     """Aggregate: the exact total in cents, whatever the order of the rows; 0 if all amounts are null."""
-    return F.coalesce(F.sum(cents(amount)), F.lit(0))
+    return sum_exactly(cents(amount))
 
 
 def euros(total_cents: Column | str) -> Column:

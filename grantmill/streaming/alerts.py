@@ -47,6 +47,6 @@ def stream_line_alerts(spark: SparkSession, source_dir: str, **options: Unpack[F
     alerts = ChangeLog(feed.folder / "alerts")
 
     def new_alerts(rows: DataFrame, batch: int) -> DataFrame:
-        return not_yet_in(alerts, line_alerts(rows, projects, partners))
+        return not_yet_in(alerts, line_alerts(rows.distinct(), projects, partners))
 
     return feed.follow(claims, alerts, new_alerts)
