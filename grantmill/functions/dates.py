@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 LAST_YEAR = 2199
 SECONDS_PER_DAY = 86_400
 
-_YEAR = "(?:19|20|21)[0-9]{2}"
-_FIELD = "[0-9]{1,2}"
-_DAY = f"(?:{_YEAR}-{_FIELD}-{_FIELD}|{_FIELD}-{_FIELD}-{_YEAR})"
+_YEAR = "((?:19|20|21)[0-9]{2})"
+_FIELD = "([0-9]{1,2})"
+_TIME = "[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 _PLAIN_DAY = rf"^{_YEAR}-{_FIELD}-{_FIELD}\z"
-_LIST_ITEM = rf"\G *{_DAY}(?: +{_FIELD}:{_FIELD}:{_FIELD})? *e"
-_DAY_FIRST = f"({_FIELD})-({_FIELD})-([0-9]{{4}})"
+
+# One date of a list, in either order, or else all the rest of the text. Matching item by item keeps a long
+# list from overflowing the stack. The rewrite puts the year first and leaves only dashes of anything else.
+_DAY = f"{_YEAR}[-/]{_FIELD}[-/]{_FIELD}|{_FIELD}[-/]{_FIELD}[-/]{_YEAR}"
+_ITEM_OR_REST = rf" *+(?:{_DAY})(?: *( {_TIME}))? *+(e|\z)|(?s:.+)"
+_YEAR_FIRST = "$1$6-$2$5-$3$4$7$8"
 
 
 def read_date(text: Column) -> Column:
@@ -20,17 +24,14 @@ def read_date(text: Column) -> Column:
     A date is year-month-day or day-month-year, with ``-`` or ``/``, and may have a time of day.
     Several dates joined by ``e`` ("and") stand for the latest; one bad date spoils the whole list.
     """
-    return F.when(text.rlike(_PLAIN_DAY), text.try_cast("timestamp_ntz")).otherwise(_latest_listed(text))
-
-
-def _latest_listed(text: Column) -> Column:
-    dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    # Items are consumed one match at a time: a repeated group would overflow the stack on a long list.
-    well_formed = F.regexp_replace(F.concat(dashed, F.lit("e")), _LIST_ITEM, "") == ""
-    year_first = F.regexp_replace(F.regexp_replace(dashed, " +", " "), _DAY_FIRST, "$3-$2-$1")
-    dates = F.split(year_first, "e").try_cast("array<timestamp_ntz>")
-    all_possible = F.get(F.sort_array(dates), 0).isNotNull()
-    return F.when(well_formed & all_possible, F.array_max(dates))
+    tidy = F.regexp_replace(text, _ITEM_OR_REST, _YEAR_FIRST)
+    listed = F.split(tidy, "e").try_cast("array<timestamp_ntz>")
+    all_readable = F.get(F.sort_array(listed), 0).isNotNull()
+    return (
+        F.when(text.rlike(_PLAIN_DAY), text.try_cast("timestamp_ntz"))
+        .when(~text.contains("e"), tidy.try_cast("timestamp_ntz"))
+        .when(all_readable, F.array_max(listed))
+    )
 
 
 def seconds_between(start: Column, end: Column) -> Column:

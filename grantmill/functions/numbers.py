@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
-_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-_SURELY_FINITE = r"^[-.0-9]{1,300}+\z"
+_DECIMAL_CHARACTERS = r"^ *+[-+.0-9eE]++ *+\z"
 _CODE = r"^[0-9]{1,9}\z"
 
 
 def finite(value: Column) -> Column:
-    """The value, with NaN and infinities as null. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    """The value, with NaN and infinities as null.
+
+    The remainder after division by infinity is the value itself if that is finite, and NaN otherwise.
+    Unlike a comparison, it evaluates a costly ``value`` only once.
+    """
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def read_amount(text: Column) -> Column:
@@ -24,8 +27,7 @@ def read_amount(text: Column) -> Column:
 
 def read_decimal(text: Column) -> Column:
     """Read a finite decimal number; error markers, ``inf`` and any other text are null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_SURELY_FINITE), number).when(text.rlike(_DECIMAL), finite(number))
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), finite(text.try_cast("double")))
 
 
 def read_code(text: Column) -> Column:

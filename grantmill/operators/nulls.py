@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.names import number_array, quoted, text_array
+from grantmill.functions.names import quoted, text_array
 from grantmill.operators.joins import stack
 
 MAX_NULL_PERCENT = 5
@@ -44,12 +44,11 @@ def is_sparse(max_null_percent: int = MAX_NULL_PERCENT) -> Column:
 def fill_where(rows: DataFrame, conditions: Mapping[str, str], values: Mapping[str, float | None]) -> DataFrame:
     """Fill each numeric column's nulls with its value, in the rows where its SQL condition is true."""
     switches = {condition: f"_fill_{number}" for number, condition in enumerate(dict.fromkeys(conditions.values()))}
-    # As elements of an array the values stay out of the generated code, which is then compiled once for all fills.
-    fills = number_array(values[name] for name in conditions)
     types = dict(rows.dtypes)
-    filled = {
-        name: f"coalesce({quoted(name)}, cast(get({switches[condition]}, {place}) AS {types[name]})) AS {quoted(name)}"
-        for place, (name, condition) in enumerate(conditions.items())
-    }
-    switched = rows.withColumns({switch: F.when(F.expr(condition), fills) for condition, switch in switches.items()})
-    return switched.selectExpr(*(filled.get(name, quoted(name)) for name in types))
+    columns = {name: quoted(name) for name in types}
+    for name, condition in conditions.items():
+        if values[name] is not None:
+            fill = f"if({switches[condition]}, cast(double('{values[name]!r}') AS {types[name]}), NULL)"
+            columns[name] = f"coalesce({quoted(name)}, {fill}) AS {quoted(name)}"
+    switched = rows.withColumns({switch: F.expr(condition) for condition, switch in switches.items()})
+    return switched.selectExpr(*columns.values())
