@@ -1,4 +1,4 @@
 """The business rules that turn extracts into features, as functions from DataFrames to DataFrames.
 
-Nothing here reads or stores a table; ``grantmill.plans`` does that.
+Nothing here reads an extract or stores a stage; ``grantmill.plans`` does that.
 """

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from grantmill.operators.joins import attach, drop_matching, match, stack
 from grantmill.sources.scratch import materialize, materialize_counted
 
-LEVELS_BETWEEN_PRUNING = 12
+STEPS_BETWEEN_PRUNING = 12
+DOUBLINGS_PER_PRUNING = 3
+
+# A search may always hold this many paths, and otherwise as many as its graph has edges.
+MIN_PATH_BUDGET = 2_000_000
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -42,27 +46,54 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
     """Breadth-first search along the edges from all ``sources`` (column ``node``) at once.
 
     Returns each reachable ``node`` with ``n_hops`` and ``origin``, the smallest source at that distance.
+
+    Each step follows all shortest paths of up to ``stride`` edges from the frontier. The stride starts at
+    one. If the search goes on for long, it is doubled as far as the number of paths allows, so a long
+    chain does not cost a job per link.
     """
-    open_edges = materialize(edges.select(*scope, "source", "target").distinct())
-    starts = sources.select(*scope, "node", F.col("node").alias("origin"), F.lit(0).alias("n_hops"))
-    frontier = materialize(starts.distinct())
+    paths, n_edges = materialize_counted(edges.selectExpr(*scope, "source", "target", "1 AS length").distinct())
+    frontier = materialize(sources.selectExpr(*scope, "node", "0 AS n_hops", "node AS origin").distinct())
     settled, recent = [], [frontier]
+    depth, stride = 0, 1
     while True:
-        reached = (
-            match(open_edges, frontier.withColumnRenamed("node", "source"), [*scope, "source"])
-            .groupBy(*scope, F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"), (F.min("n_hops") + 1).alias("n_hops"))
-        )
-        frontier, n_new = materialize_counted(drop_matching(reached, stack(recent), [*scope, "node"]))
-        if not n_new:
+        found, n_found = materialize_counted(_advance(frontier, paths, recent, scope))
+        if not n_found:
             return stack(settled + recent)
-        if len(recent) == LEVELS_BETWEEN_PRUNING:
-            # Once no edge leads to the nodes found so far, later levels need not be compared with them.
-            settled.append(materialize(stack(recent)))
+        depth += stride
+        frontier = found.where(F.col("n_hops") == depth) if stride > 1 else found
+        recent.append(found)
+        if len(recent) > STEPS_BETWEEN_PRUNING:
+            # Once no path leads to the nodes found so far, later steps need not be compared with them.
+            settled, recent = [*settled, materialize(stack(recent))], []
             visited = settled[-1].withColumnRenamed("node", "target")
-            open_edges = materialize(drop_matching(open_edges, visited, [*scope, "target"]))
-            recent = []
-        recent.append(frontier)
+            paths = materialize(drop_matching(paths, visited, [*scope, "target"]))
+            paths, stride = _lengthen(paths, stride, scope, budget=max(n_edges, MIN_PATH_BUDGET))
+
+
+def _advance(frontier: DataFrame, paths: DataFrame, visited: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
+    reached = (
+        match(paths, frontier.withColumnRenamed("node", "source"), [*scope, "source"])
+        .groupBy(*scope, F.col("target").alias("node"))
+        .agg(F.expr("min(struct(n_hops + length AS n_hops, origin)) AS nearest"))
+        .select(*scope, "node", "nearest.*")
+    )
+    return drop_matching(reached, stack(visited), [*scope, "node"]) if visited else reached
+
+
+def _lengthen(paths: DataFrame, stride: int, scope: Sequence[str], budget: int) -> tuple[DataFrame, int]:
+    """Extend the full-length paths by a second path, a few times over, while that makes at most ``budget`` rows."""
+    via = [*scope, "via"]
+    for _ in range(DOUBLINGS_PER_PRUNING):
+        first = paths.where(F.col("length") == stride).selectExpr(*scope, "source", "target AS via")
+        second = paths.selectExpr(*scope, "source AS via", "target", f"length + {stride} AS length")
+        fan = match(first.groupBy(*via).count().toDF(*via, "n_in"), second.groupBy(*via).count(), via)
+        n_longer = fan.agg(F.sum(F.col("n_in").cast("double") * F.col("count"))).first()[0]
+        if not n_longer or n_longer > budget:
+            break
+        both = paths.unionByName(match(first, second, via).drop("via"))
+        paths = materialize(both.groupBy(*scope, "source", "target").agg(F.min("length").alias("length")))
+        stride *= 2
+    return paths, stride
 
 
 def _undirected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

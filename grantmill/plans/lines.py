@@ -10,7 +10,7 @@ from grantmill.features import investments, lines as rules
 from grantmill.features.documents import current_rows
 from grantmill.features.reviews import request_dates
 from grantmill.operators.encoding import dense_codes
-from grantmill.operators.guards import SameKeys
+from grantmill.operators.guards import SameKeys, UniqueKeys
 from grantmill.operators.joins import attach, keep_matching, match
 from grantmill.plans.run import Run, RunOptions
 from grantmill.session import together
@@ -59,7 +59,7 @@ def _lines_and_features(run: Run) -> tuple[DataFrame, DataFrame]:
 
 def store_line_table(run: Run) -> DataFrame:
     lines, features = _lines_and_features(run)
-    return run.store("invoice_line_table", features, SameKeys(lines, LINE))
+    return run.store("invoice_line_table", features, SameKeys(lines, LINE), UniqueKeys(LINE))
 
 
 def store_request_table(run: Run) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from grantmill.errors import DataCheckError
 from grantmill.operators.guards import Guard
 from grantmill.operators.keys import Resolved
-from grantmill.session import submit
+from grantmill.session import for_each, submit
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import output_folder
 from grantmill.sources.stored_table import Check, StoredTable
@@ -96,12 +96,15 @@ class Run:
     def load_report(self, name: str) -> DataFrame:
         return self.load(f"reports/{name}")
 
-    def store(
-        self, stage: str, rows: DataFrame, guard: Guard | None = None, partition_by: Sequence[str] = AGENCY
-    ) -> DataFrame:
-        """Write a stage and return it as read back, which also cuts its lineage."""
-        guard = guard or Guard()
-        stored = self.table(stage).replace(guard.watch(rows), partition_by, partial(guard.verify, stage))
+    def store(self, stage: str, rows: DataFrame, *guards: Guard, partition_by: Sequence[str] = AGENCY) -> DataFrame:
+        """Write a stage, commit it if the guards agree, and return it as read back, which also cuts its lineage."""
+
+        def verify(written: DataFrame) -> None:
+            for_each(self.spark, lambda guard: guard.verify(stage, written), guards)
+
+        for guard in guards:
+            rows = guard.watch(rows)
+        stored = self.table(stage).replace(rows, partition_by, verify)
         log.info("stored %s/%s", self.target, stage)
         return stored
 

@@ -1,8 +1,9 @@
-"""A table that grows batch by batch, at a cost that follows the batch and not the table."""
+"""A table that is updated batch by batch without being rewritten."""
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.errors import MissingTableError
@@ -12,22 +13,29 @@ from grantmill.sources.versions import Version, Versions
 BATCH = "batch_no"
 DEFAULT_COMPACT_AFTER = 16
 
+_BUCKET = "bucket_no"
+
 
 class ChangeLog:
     """Appended batches of changes, and a ``fold`` that turns them into the table's present rows.
 
     Rows carry the number of their batch in ``batch_no``. ``fold`` returns the columns that it is given,
     and folding a folded table together with later batches must equal folding everything at once.
+
+    ``bucket`` is an integer expression with few values. If given, rows are stored by it, so that a reader
+    who needs only some keys can skip the other buckets.
     """
 
     def __init__(
         self,
         folder: Location,
         fold: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+        bucket: Column | None = None,
         compact_after: int = DEFAULT_COMPACT_AFTER,
     ):
         self.folder = folder
         self.fold = fold
+        self.bucket = bucket
         self.compact_after = compact_after
         self.versions = Versions(folder)
 
@@ -47,19 +55,21 @@ class ChangeLog:
         batch = last + 1 if batch is None else batch
         if batch > last:
             self._compact_if_due()
-            draft = self.versions.draft(changes.withColumn(BATCH, F.lit(batch).cast("long")))
-            self.versions.commit(draft, batch=batch, complete=False)
+            self._write(changes.withColumn(BATCH, F.lit(batch).cast("long")), batch, complete=False)
 
-    def changes(self) -> DataFrame:
-        """The unfolded rows, for callers that narrow them down before folding."""
+    def changes(self, near: DataFrame | None = None) -> DataFrame:
+        """The unfolded rows: all of them, or those in the same buckets as any row of ``near``."""
         live = self._live()
         if not live:
             raise MissingTableError(f"{self.folder.path} has no finished write")
-        return self.folder.spark.read.schema(live[0].schema).parquet(*(version.folder.path for version in live))
+        rows = reduce(DataFrame.unionByName, (version.read() for version in live))
+        if near is not None:
+            rows = rows.where(F.col(_BUCKET).isin([row[0] for row in near.select(self.bucket).distinct().collect()]))
+        return rows.drop(_BUCKET)
 
     def last_changes(self) -> DataFrame:
         """The rows of the last batch alone."""
-        return next(self.versions.newest_first()).read()
+        return next(self.versions.newest_first()).read().drop(_BUCKET)
 
     def read(self) -> DataFrame:
         return self.fold(self.changes()).drop(BATCH)
@@ -75,5 +85,12 @@ class ChangeLog:
     def _compact_if_due(self) -> None:
         """Fold many batches into one write, so that reading never has more than a few to combine."""
         if len(self._live()) > self.compact_after:
-            draft = self.versions.draft(self.fold(self.changes()))
-            self.versions.commit(draft, batch=self.last_batch(), complete=True)
+            self._write(self.fold(self.changes()), self.last_batch(), complete=True)
+
+    def _write(self, rows: DataFrame, batch: int, complete: bool) -> None:
+        if self.bucket is None:
+            draft = self.versions.draft(rows)
+        else:
+            # Rebalancing gives each bucket few files, yet spreads a hot one over many tasks.
+            draft = self.versions.draft(rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET), [_BUCKET])
+        self.versions.commit(draft, batch=batch, complete=complete)

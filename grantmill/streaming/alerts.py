@@ -11,9 +11,9 @@ from grantmill.functions.dates import read_date
 from grantmill.functions.tax_numbers import is_valid, read_company
 from grantmill.operators.joins import attach, mark_matching
 from grantmill.session import together
-from grantmill.sources.change_log import ChangeLog
 from grantmill.sources.scratch import materialize
-from grantmill.streaming.feed import Feed, FeedOptions, not_yet_in
+from grantmill.streaming.feed import Feed, FeedOptions
+from grantmill.streaming.project_log import ProjectLog
 from grantmill.vocabulary import LINE, PROJECT, PROJECT_SUPPLIER
 
 
@@ -44,9 +44,9 @@ def stream_line_alerts(spark: SparkSession, source_dir: str, **options: Unpack[F
         lambda: materialize(partners_as_suppliers(feed.extracts["application_details"])),
     )
     claims = feed.stream("invoice_lines").where(is_claim()).select(*LINE, "doc_nif", "doc_pais", "doc_data")
-    alerts = ChangeLog(feed.folder / "alerts")
+    alerts = ProjectLog(feed.folder / "alerts")
 
     def new_alerts(rows: DataFrame, batch: int) -> DataFrame:
-        return not_yet_in(alerts, line_alerts(rows.distinct(), projects, partners))
+        return alerts.unseen(line_alerts(rows.distinct(), projects, partners))
 
     return feed.follow(claims, alerts, new_alerts)

@@ -17,11 +17,12 @@ from grantmill.functions.numbers import euros, sum_cents, sum_money
 from grantmill.functions.tax_numbers import read_company
 from grantmill.operators.joins import drop_matching, keep_matching
 from grantmill.operators.keys import CLASH, FINGERPRINT, agreeing_rows
-from grantmill.sources.change_log import BATCH, ChangeLog
+from grantmill.sources.change_log import BATCH
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.locations import Location
 from grantmill.sources.scratch import output_folder
 from grantmill.streaming.feed import Feed, FeedOptions
+from grantmill.streaming.project_log import ProjectLog
 from grantmill.vocabulary import PROJECT, SUPPLIER
 
 
@@ -33,7 +34,7 @@ class CurrentLines:
     """
 
     def __init__(self, folder: Location):
-        self.log = ChangeLog(folder, in_current_documents)
+        self.log = ProjectLog(folder, in_current_documents)
 
     def merge(self, delivery: DataFrame, batch: int | None = None) -> None:
         """Take in a delivery of invoice rows. Repeats and late rows of superseded documents change nothing."""
@@ -41,7 +42,7 @@ class CurrentLines:
         if not self.log.exists():
             self.log.append(in_current_documents(rows).distinct(), batch)
             return
-        stored = self._rows_of_projects_in(rows)
+        stored = self.log.for_projects_in(rows)
         current = current_documents(stored.select(*DOCUMENT).unionByName(rows.select(*DOCUMENT)))
         candidates = keep_matching(rows, current, DOCUMENT).distinct()
         self.log.append(drop_matching(candidates, stored, [*DOCUMENT, "n_linha", FINGERPRINT], null_safe=True), batch)
@@ -52,10 +53,7 @@ class CurrentLines:
 
     def last_changed_projects(self) -> DataFrame:
         """All stored rows, superseded ones included, of the projects that the last merge changed."""
-        return self._rows_of_projects_in(self.log.last_changes())
-
-    def _rows_of_projects_in(self, rows: DataFrame) -> DataFrame:
-        return keep_matching(self.log.changes(), rows.select(*PROJECT).distinct(), PROJECT)
+        return self.log.for_projects_in(self.log.last_changes())
 
 
 def document_totals(current: DataFrame) -> DataFrame:

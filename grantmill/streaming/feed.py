@@ -6,7 +6,6 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.operators.joins import drop_matching
 from grantmill.operators.keys import last_per_key
 from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.extracts import Extracts
@@ -94,12 +93,6 @@ class Feed:
         return table.read()
 
 
-def not_yet_in(table: ChangeLog, rows: DataFrame) -> DataFrame:
-    """The distinct rows that an append-only table does not have yet."""
-    distinct = rows.distinct()
-    return drop_matching(distinct, table.changes(), rows.columns) if table.exists() else distinct
-
-
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 

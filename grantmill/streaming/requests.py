@@ -11,7 +11,8 @@ from grantmill.features.reviews import request_steps
 from grantmill.functions.dates import read_date, seconds_between
 from grantmill.operators.joins import match
 from grantmill.sources.change_log import BATCH, ChangeLog
-from grantmill.streaming.feed import Feed, FeedOptions, first_sightings, not_yet_in
+from grantmill.streaming.feed import Feed, FeedOptions, first_sightings
+from grantmill.streaming.project_log import ProjectLog
 from grantmill.vocabulary import INTERIM, REQUEST
 
 # An event is late if it is first delivered more than this long after it happened.
@@ -95,13 +96,14 @@ def stream_reviews_with_requests(spark: SparkSession, source_dir: str, **options
     is_review = (F.col("familia") == INTERIM) & has_document_number() & F.col("ppi").isNotNull()
     reviews = feed.stream("invoice_lines").where(is_review).selectExpr(*REQUEST, "n_doc AS review_doc", "loaded_at")
     steps = request_steps(feed.stream("request_events")).selectExpr(*REQUEST, "n_linha AS step_no", "loaded_at")
-    spans, matches = ChangeLog(feed.folder / "spans", _merge_spans), ChangeLog(feed.folder / "matches")
+    spans, matches = ProjectLog(feed.folder / "spans", _merge_spans), ProjectLog(feed.folder / "matches")
 
     def new_matches(deliveries: DataFrame, batch: int) -> DataFrame:
         spans.append(_spans(deliveries), batch)
-        known, arrived = spans.changes(), spans.last_changes()
+        arrived = spans.last_changes()
+        known = spans.for_projects_in(arrived)
         earlier = known.where(F.col(BATCH) < batch)
-        return not_yet_in(matches, _match_spans(arrived, known).unionByName(_match_spans(earlier, arrived)))
+        return matches.unseen(_match_spans(arrived, known).unionByName(_match_spans(earlier, arrived)))
 
     return feed.follow(reviews.unionByName(steps, allowMissingColumns=True), matches, new_matches)
 

@@ -12,7 +12,7 @@ from grantmill.errors import ColumnLayoutError
 from grantmill.functions.names import storable_names
 from grantmill.operators import encoding
 from grantmill.operators.distributions import PERCENTILES, describe
-from grantmill.operators.graphs import LEVELS_BETWEEN_PRUNING, connected_components, nearest_sources
+from grantmill.operators.graphs import connected_components, nearest_sources
 from grantmill.operators.joins import attach, drop_matching, keep_matching, mark_matching
 from grantmill.operators.keys import agreeing_rows, latest_rows, sole_rows
 from grantmill.operators.nulls import is_sparse, null_counts
@@ -128,15 +128,20 @@ def test_components_of_a_long_chain_a_star_and_separate_scopes(spark):
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, expected))
 
 
-def test_search_follows_direction_through_cycles_and_prefers_the_smaller_origin(spark):
-    depth = LEVELS_BETWEEN_PRUNING + 3
-    chain = list(range(10, 10 + depth))
-    links = [(2, 10), (1, 10), *pairwise(chain), (chain[-1], 1), (chain[-1], 11), (99, 1), (2, 2), (2, 50)]
+def test_search_matches_a_level_by_level_walk_on_a_deep_graph_with_cycles(spark):
+    dice = random.Random(9)
+    shortcuts = [(node, node + dice.choice([-9, -1, 0, 2, 3])) for node in dice.sample(range(10, 190), 40)]
+    links = [*pairwise(range(200)), *shortcuts, *pairwise([-30, *range(-29, 0), 30]), (999, 0), (-5, 500)]
+    level, expected = {0: 0, -30: -30}, {}
+    for hops in range(len(links)):
+        expected |= {node: (hops, origin) for node, origin in level.items()}
+        onward = sorted(((level[a], b) for a, b in links if a in level and b not in expected), reverse=True)
+        level = {node: origin for origin, node in onward}
+
     edges = frame(spark, "scope string, source int, target int", [("s", *link) for link in links])
-    sources = frame(spark, "scope string, node int", [("s", 1), ("s", 2), ("s", 2), ("t", 10)])
-    along_chain = [("s", node, hops, 1) for hops, node in enumerate(chain, start=1)]
-    expected = [("s", 1, 0, 1), ("s", 2, 0, 2), *along_chain, ("s", 50, 1, 2), ("t", 10, 0, 10)]
-    assert tuples(nearest_sources(edges, sources, ["scope"]), "scope", "node", "n_hops", "origin") == expected
+    sources = frame(spark, "scope string, node int", [("s", 0), ("s", -30), ("s", -30), ("t", 10)])
+    found = tuples(nearest_sources(edges, sources, ["scope"]), "scope", "node", "n_hops", "origin")
+    assert found == [*(("s", node, *expected[node]) for node in sorted(expected)), ("t", 10, 0, 10)]
 
 
 def test_exact_and_latest_earlier_years(spark):

@@ -20,8 +20,9 @@ from grantmill.streaming.current_lines import (
     stream_current_lines,
     stream_supplier_totals,
 )
+from grantmill.streaming.project_log import ProjectLog
 from grantmill.streaming.requests import stream_request_activity, stream_request_dates, stream_reviews_with_requests
-from tests.support import assert_same_table, run_sql, tuples, write_extracts, write_rows
+from tests.support import assert_same_table, frame, run_sql, tuples, write_extracts, write_rows
 
 FEEDS = ("request_events", "invoice_lines")
 
@@ -88,3 +89,12 @@ def test_a_merge_writes_only_what_is_new_and_current(spark, tmp_path):
     assert merge(("2", 4)) == 1
     assert tuples(table.read(), "n_doc", "n_linha") == [(2, 1), (2, 4)]
     assert table.log.changes().count() == 2
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_projects(spark, tmp_path):
+    log = ProjectLog(Location(spark, str(tmp_path)))
+    schema = "agency string, n_proj long"
+    log.append(frame(spark, schema, [("a", 1), ("a", 2), ("b", 1), ("a", 10**6), ("a", -(10**6))]))
+    wanted = frame(spark, schema, [("a", 1), ("a", -(10**6))])
+    assert tuples(log.changes(near=wanted), "n_proj") == [(-(10**6),), (1,), (1,), (2,)]
+    assert tuples(log.for_projects_in(wanted), "agency", "n_proj") == tuples(wanted)
