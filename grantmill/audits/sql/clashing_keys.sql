@@ -4,7 +4,8 @@ WITH records AS (
     SELECT agency, 'applications' AS table_name, [n_proj::TEXT] AS key_values, to_json(t) AS content FROM applications t
     UNION ALL SELECT agency, 'application_reviews', [n_proj::TEXT, n_doc::TEXT], to_json(t)
     FROM finite_application_reviews t
-    UNION ALL SELECT agency, 'request_events', [n_proj::TEXT, n_doc::TEXT, n_linha::TEXT], to_json(struct_pack(evt_data))
+    UNION ALL SELECT agency, 'request_events', [n_proj::TEXT, n_doc::TEXT, n_linha::TEXT],
+                     to_json(struct_pack(evt_data))
     FROM request_events
     UNION ALL SELECT agency, 'expense_reviews', [n_proj::TEXT, familia, n_doc],
                      to_json({elegivel: if(isfinite(elegivel), elegivel, NULL)})

@@ -14,7 +14,8 @@ WITH latest AS (
     SELECT * FROM kept QUALIFY count(DISTINCT familia) OVER (PARTITION BY n_proj) = 2
 )
 SELECT agency, n_proj, n_linha,
-       CASE WHEN o.supplier IS NULL THEN 'added' WHEN n.supplier IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+       CASE WHEN o.supplier IS NULL THEN 'added' WHEN n.supplier IS NULL THEN 'removed' ELSE 'changed' END
+           AS change_kind,
        o.supplier AS old_supplier, n.supplier AS new_supplier,
        o.desp_eleg AS old_desp_eleg, n.desp_eleg AS new_desp_eleg,
        o.an_eleg_v AS old_an_eleg_v, n.an_eleg_v AS new_an_eleg_v

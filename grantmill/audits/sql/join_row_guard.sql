@@ -3,7 +3,8 @@
 WITH counted AS (
     SELECT agency,
            (SELECT count(*) FROM applications r WHERE r.agency = l.agency AND r.n_proj = l.n_proj) AS applications,
-           (SELECT count(*) FROM application_reviews r WHERE r.agency = l.agency AND r.n_proj = l.n_proj AND parecer = 'E')
+           (SELECT count(*) FROM application_reviews r
+            WHERE r.agency = l.agency AND r.n_proj = l.n_proj AND parecer = 'E')
                AS application_reviews,
            (SELECT count(*) FROM project_features r
             WHERE r.agency = l.agency AND r.n_proj = l.n_proj AND origem = 'text_lines') AS text_lines,

@@ -1,8 +1,10 @@
 -- Rows, keys, repeats and clashes of every extract.
 -- uses: finite_invoice_lines, finite_project_features, finite_application_reviews
 WITH records AS (
-    SELECT agency, 'applications' AS table_name, [n_proj::TEXT] AS row_key, to_json(t)::TEXT AS content FROM applications t
-    UNION ALL SELECT agency, 'application_reviews', [n_proj::TEXT, n_doc::TEXT], to_json(t) FROM finite_application_reviews t
+    SELECT agency, 'applications' AS table_name, [n_proj::TEXT] AS row_key, to_json(t)::TEXT AS content
+    FROM applications t
+    UNION ALL SELECT agency, 'application_reviews', [n_proj::TEXT, n_doc::TEXT], to_json(t)
+    FROM finite_application_reviews t
     UNION ALL SELECT agency, 'request_events', [n_proj::TEXT, n_doc::TEXT, n_linha::TEXT], to_json([evt_data])
     FROM request_events
     UNION ALL SELECT agency, 'expense_reviews', [n_proj::TEXT, familia, n_doc],
@@ -20,5 +22,6 @@ SELECT agency, table_name, sum(n)::BIGINT AS n_rows, count(*) AS n_keys,
        count(*) FILTER (n_different > 1) AS n_clashing_keys,
        sum(if(list_count(row_key) < len(row_key), n, 0))::BIGINT AS n_null_key_rows,
        n_clashing_keys = 0 AS passed
-FROM (SELECT agency, table_name, row_key, count(*) AS n, count(DISTINCT content) AS n_different FROM records GROUP BY ALL)
+FROM (SELECT agency, table_name, row_key, count(*) AS n, count(DISTINCT content) AS n_different
+      FROM records GROUP BY ALL)
 GROUP BY agency, table_name

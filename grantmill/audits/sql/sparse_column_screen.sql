@@ -11,5 +11,6 @@ WITH cells AS (
     WINDOW w AS (PARTITION BY agency, origem, column_name)
 )
 SELECT DISTINCT agency, origem, column_name, n_rows, n_null, is_kept,
-       n_rows - count(DISTINCT row_no) FILTER (is_kept AND cell IS NULL) OVER (PARTITION BY agency, origem) AS rows_complete
+       n_rows - count(DISTINCT row_no) FILTER (is_kept AND cell IS NULL) OVER (PARTITION BY agency, origem)
+           AS rows_complete
 FROM cells

@@ -71,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Carry out one command and return its exit code."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "jobs":

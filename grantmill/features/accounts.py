@@ -28,6 +28,7 @@ class Role:
     year_sql: str
 
     def column(self, field: str, lag: int) -> str:
+        """The name of a feature, such as ``prom_mscore_t1``."""
         return f"{self.name}_{field}_t{lag}"
 
     def columns(self, fields: Sequence[str]) -> list[str]:
@@ -35,6 +36,7 @@ class Role:
 
     @property
     def missing_flags(self) -> list[str]:
+        """The columns that flag a year without accounts."""
         return self.columns(["falta_ies"])
 
 
@@ -130,6 +132,7 @@ def role_columns(roles: Sequence[Role], fields: Sequence[str]) -> list[str]:
 
 
 def missing_flags(roles: Sequence[Role]) -> list[str]:
+    """The columns that flag a year without accounts."""
     return [name for role in roles for name in role.missing_flags]
 
 

@@ -33,6 +33,7 @@ class Indicators:
 
     @classmethod
     def found_in(cls, details: DataFrame) -> "Indicators":
+        """The indicators that the values in the application details make."""
         own_values = details.where(F.col("topico").isin(*TOPICS)).withColumns(
             {name: F.when(F.col("topico") == name, F.col(name)) for name in TOPICS}
         )

@@ -94,6 +94,7 @@ def is_sampled() -> Column:
 
 
 def is_random_sample() -> Column:
+    """Whether the line was picked at random rather than for a reason."""
     return F.col("an_vd_v").eqNullSafe(RANDOM_SAMPLE)
 
 
@@ -110,6 +111,7 @@ def refused_amount() -> Column:
 
 
 def has_supplier() -> Column:
+    """Whether the line names its supplier."""
     return F.col("nif_fornecedor") != NO_COMPANY
 
 

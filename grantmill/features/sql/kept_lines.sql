@@ -5,7 +5,8 @@ SELECT l.*,
        t.kind AS supplier_kind,
        desp_eleg::DECIMAL(18, 2) AS claimed,
        amostra IS NOT NULL OR an_vd_v IS NOT NULL AS is_sampled,
-       coalesce(desp_eleg > an_eleg_v OR (an_eleg_v IS NULL AND desp_eleg IS NOT NULL AND an_eleg_e IN ('N', '?')), false)
+       coalesce(desp_eleg > an_eleg_v
+                OR (an_eleg_v IS NULL AND desp_eleg IS NOT NULL AND an_eleg_e IN ('N', '?')), false)
            AS is_ineligible,
        if(is_ineligible, (desp_eleg - coalesce(an_eleg_v, 0))::DECIMAL(18, 2), 0) AS refused
 FROM current_invoice_lines l

@@ -11,7 +11,8 @@ WITH fields AS (
                WHEN 'prom' THEN emp_recente = 1 OR nif_prom_valido = 0 OR prom_falta_ies_t1 + prom_falta_ies_t2 > 0
                                 OR (is_history AND emp_menos_4_anos_cand = 1)
                WHEN 'consul' THEN nif_consul_valido = 0 OR consul_falta_ies_t1 + consul_falta_ies_t2 > 0
-               ELSE nif_fornec_valido = 0 OR tipo_fornec_estrangeiro = 1 OR fornec_falta_ies_t1 + fornec_falta_ies_t2 > 0
+               ELSE nif_fornec_valido = 0 OR tipo_fornec_estrangeiro = 1
+                    OR fornec_falta_ies_t1 + fornec_falta_ies_t2 > 0
            END AS is_explained
     FROM line_role_years JOIN line_features USING (agency, n_proj, n_linha), fields
 ), markers AS (

@@ -3,7 +3,8 @@
 WITH cells AS (
     SELECT agency, n_proj, n_linha, unnest(['mean', 'zero']) AS fill_kind, column_name, value_text
     FROM line_feature_cells
-    WHERE column_name NOT IN ('poc_conta', 'em_amostra', 'projs_aprov_prom', 'data_fatura', 'data_pagamento', 'data_ppi',
+    WHERE column_name NOT IN ('poc_conta', 'em_amostra', 'projs_aprov_prom',
+                              'data_fatura', 'data_pagamento', 'data_ppi',
                               'nif_fornecedor', 'nif_consultora', 'nif_promotor', 'an_eleg_e', 'an_eleg_v',
                               'classe_grupo', 'ano_cand', 'ano_abertura', 'nome_grupo_cae_proj')
     UNION ALL

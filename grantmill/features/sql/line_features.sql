@@ -6,7 +6,8 @@ SELECT k.*,
                     desp_eleg, quit_eleg, pg_valor, pg_valor_doc, cert_sn, classe),
        m.* EXCLUDE (agency, n_proj, n_linha, n_doc, ppi, evt_data, nat_jur, socios, nif_consultora, nif_consul_valido,
                     tipo_consul_singular, tipo_consul_estrangeiro, tipo_consul_coletivo, tipo_consul_outro,
-                    apresenta_socios, vendas_merc_ext_sup_0_pre_proj, dimensao_emp, loc_investimento, loc_sede, tipo_cae),
+                    apresenta_socios, vendas_merc_ext_sup_0_pre_proj,
+                    dimensao_emp, loc_investimento, loc_sede, tipo_cae),
        c.* EXCLUDE (agency, n_proj, n_linha, pg_valor_doc),
        d.* EXCLUDE (agency, n_proj, n_linha, consultora_em_quantos_projs),
        COLUMNS('_falta_ies_t.$'),

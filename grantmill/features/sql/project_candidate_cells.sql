@@ -9,7 +9,8 @@ WITH cells AS (
     )
     UNPIVOT INCLUDE NULLS (filled FOR column_name IN (COLUMNS(* EXCLUDE (agency, n_proj, fill_kind))))
     UNION ALL
-    SELECT agency, n_proj, fill_kind, column_name, filled, role_name, lag, place FROM project_accounts_cells WHERE place > 0
+    SELECT agency, n_proj, fill_kind, column_name, filled, role_name, lag, place
+    FROM project_accounts_cells WHERE place > 0
 )
 SELECT *, count(filled) OVER w * 100 < count(*) OVER w * 95 AS is_sparse
 FROM cells SEMI JOIN application_review_table USING (agency, n_proj)

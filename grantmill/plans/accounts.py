@@ -19,6 +19,7 @@ AUDIT_PARTITIONS = ("agency", "role_name")
 
 
 def checked_accounts(run: Run) -> DataFrame:
+    """The typed accounts, computed once, after checking on clashing years."""
     return run.settle("company_accounts", rules.typed_accounts(run.extracts["company_accounts"]).materialized())
 
 
@@ -35,11 +36,13 @@ def lines_and_accounts(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
 
 
 def store_line_accounts(run: Run, lines: DataFrame, accounts: DataFrame, ratios: Sequence[str] = RATIOS) -> DataFrame:
+    """Store the earlier accounts of each line's three companies."""
     features = rules.accounts_features(lines, LINE, accounts, LINE_ROLES, ratios)
     return run.store("line_accounts_table", features, SameKeys(lines, LINE))
 
 
 def store_audit(run: Run, rows: DataFrame, order: str, accounts: DataFrame, roles: Sequence[rules.Role]) -> DataFrame:
+    """Store the accounts found for each project and company, apart per agency and role."""
     audit = rules.accounts_audit(rows, order, accounts, roles)
     return run.store("accounts_audit_table", audit, partition_by=AUDIT_PARTITIONS).select(*audit.columns)
 

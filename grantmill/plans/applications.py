@@ -19,10 +19,12 @@ from grantmill.vocabulary import PROJECT
 
 
 def checked_general_features(run: Run) -> DataFrame:
+    """The features of the form, after checking on projects with several forms."""
     return form.general_features(run.settle("applications", form.sole_applications(run.extracts["applications"])))
 
 
 def checked_main_activity(run: Run) -> DataFrame:
+    """Each project's main activity, after checking on unmapped codes."""
     codes = form.main_activity_codes(run.extracts["application_details"], run.extracts["lookup_lists"])
     run.check("unmapped_activity_codes", form.unmapped_codes(codes))
     return form.main_activity(codes)
@@ -60,6 +62,7 @@ def store_application_table(run: Run) -> tuple[DataFrame, Indicators]:
 
 
 def store_review_table(run: Run) -> DataFrame:
+    """Store the latest approvals, after checking on those that clash."""
     reviews = run.settle("application_reviews", latest_approvals(run.extracts["application_reviews"]))
     return run.store("application_review_table", reviews)
 

@@ -87,11 +87,13 @@ def store_corrected(run: Run) -> Corrected:
 
 
 def store_derived(run: Run, corrected: Corrected) -> DataFrame:
+    """Store the corrected lines with the label and the derived features."""
     lines = derived.with_derived_features(corrected.lines, run.extracts["application_details"], corrected.accounts)
     return run.store("derived_line_table", lines, SameKeys(corrected.lines, LINE))
 
 
 def store_known_values(run: Run, corrected: Corrected) -> DataFrame:
+    """Store the derived lines, and then those with known values filled, with a null report for each."""
     lines = store_derived(run, corrected)
     run.report("nulls_before_known_values", null_counts(lines, AGENCY))
     known = derived.fill_known_values(lines, corrected.indicators)

@@ -37,15 +37,18 @@ def reusable_lines(extracts: Extracts, *columns: str) -> DataFrame:
 
 
 def checked_lines(run: Run) -> DataFrame:
+    """The kept lines, computed once, after checking on those that clash."""
     return run.settle("invoice_lines", rules.kept_lines(run.extracts["invoice_lines"]).materialized())
 
 
 def store_investment(run: Run) -> DataFrame:
+    """Store the approved investments, after checking on headers that clash."""
     headers = run.settle("expense_reviews", investments.approved_investment(run.extracts["expense_reviews"]))
     return run.store("approved_investment", headers)
 
 
 def store_items(run: Run) -> DataFrame:
+    """Store the current investment items, after checking on those that clash."""
     items = run.settle("investment_lines", investments.current_items(run.extracts["investment_lines"]))
     return run.store("investment_class_groups", items)
 
@@ -58,11 +61,13 @@ def _lines_and_features(run: Run) -> tuple[DataFrame, DataFrame]:
 
 
 def store_line_table(run: Run) -> DataFrame:
+    """Store the line features, provided that every kept line occurs exactly once."""
     lines, features = _lines_and_features(run)
     return run.store("invoice_line_table", features, SameKeys(lines, LINE), UniqueKeys(LINE))
 
 
 def store_request_table(run: Run) -> DataFrame:
+    """Store the request dates, after checking on last steps that clash."""
     requests = run.settle("request_events", request_dates(run.extracts["request_events"]))
     return run.store("payment_request_table", requests)
 

@@ -11,7 +11,8 @@ WITH parsed AS (
 SELECT *
 FROM (
     SELECT DISTINCT agency, nif, ano, cae,
-           CASE WHEN isfinite(COLUMNS(* EXCLUDE (agency, nif, ano, cae))) THEN COLUMNS(* EXCLUDE (agency, nif, ano, cae)) END
+           CASE WHEN isfinite(COLUMNS(* EXCLUDE (agency, nif, ano, cae)))
+                THEN COLUMNS(* EXCLUDE (agency, nif, ano, cae)) END
     FROM parsed
 )
 QUALIFY count(*) OVER (PARTITION BY agency, nif, ano) = 1

@@ -11,7 +11,8 @@ WITH parties AS (
            is_ineligible::INT AS inelegivel,
            floor((epoch(data_pagamento) - epoch(data_fatura)) / 86400)::INT AS dias_entre_data_fat_e_pagam,
            coalesce(supplier = adviser, false)::INT AS fornc_e_consult_proj,
-           (SELECT nullif(count(DISTINCT o.n_proj), 0) FROM parties o WHERE o.agency = l.agency AND o.adviser = l.adviser)
+           (SELECT nullif(count(DISTINCT o.n_proj), 0) FROM parties o
+            WHERE o.agency = l.agency AND o.adviser = l.adviser)
                AS consultora_em_quantos_projs,
            (SELECT count(DISTINCT o.n_proj) FROM parties o WHERE o.agency = l.agency AND o.adviser = l.applicant)
                AS projs_prom_e_consult,

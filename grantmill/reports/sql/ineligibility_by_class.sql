@@ -8,7 +8,8 @@ FROM (
     SELECT l.*, coalesce(classe_grupo, 'nulo') AS expense_group, if(an_vd_v = 'A', 'random', 'other') AS kind
     FROM kept_lines l
     LEFT JOIN investment_class_groups i
-        ON i.agency = l.agency AND i.n_proj = l.n_proj AND i.n_doc = l.n_doc AND i.n_ordem IS NOT DISTINCT FROM l.n_ordem
+        ON i.agency = l.agency AND i.n_proj = l.n_proj AND i.n_doc = l.n_doc
+           AND i.n_ordem IS NOT DISTINCT FROM l.n_ordem
     WHERE is_sampled
 )
 GROUP BY agency, CUBE (expense_group, kind)

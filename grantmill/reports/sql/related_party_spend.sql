@@ -1,7 +1,8 @@
 -- Each project's spend with related suppliers.
 -- uses: kept_lines, sole_applications, partner_rows
 WITH spend AS (
-    SELECT agency, n_proj, applicant, consultant, nullif(nif_fornecedor, '0') AS supplier, coalesce(claimed, 0) AS amount
+    SELECT agency, n_proj, applicant, consultant, nullif(nif_fornecedor, '0') AS supplier,
+           coalesce(claimed, 0) AS amount
     FROM kept_lines JOIN sole_applications USING (agency, n_proj)
 ), marked AS (
     SELECT *,

@@ -10,7 +10,8 @@ WITH dated AS (
     LEFT JOIN date_readings ended ON ended.raw = a.dt_fim
 )
 SELECT agency, n_proj, dt_inicio, dt_fim,
-       count(*) FILTER (invoiced < dt_inicio) AS n_early, sum(if(invoiced < dt_inicio, amount, 0))::DOUBLE AS early_amount,
+       count(*) FILTER (invoiced < dt_inicio) AS n_early,
+       sum(if(invoiced < dt_inicio, amount, 0))::DOUBLE AS early_amount,
        count(*) FILTER (invoiced > dt_fim) AS n_late, sum(if(invoiced > dt_fim, amount, 0))::DOUBLE AS late_amount,
        sum(amount)::DOUBLE AS total_desp_eleg
 FROM dated

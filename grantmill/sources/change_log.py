@@ -72,6 +72,7 @@ class ChangeLog:
         return next(self.versions.newest_first()).read().drop(_BUCKET)
 
     def read(self) -> DataFrame:
+        """The table's present rows."""
         return self.fold(self.changes()).drop(BATCH)
 
     def _live(self) -> list[Version]:

@@ -71,6 +71,7 @@ class CsvExtract:
     constants: Mapping[str, str]
 
     def read(self) -> DataFrame:
+        """The rows with the table's declared columns and types. Raises if the header lacks one of them."""
         declared = SCHEMAS[self.table]
         renamed = {} if self.constants.get("agency") == AGENCY_A else OTHER_HEADINGS.get(self.table, {})
         wanted = {renamed.get(field.name, field.name): field for field in declared if field.name not in self.constants}

@@ -21,16 +21,16 @@ class Location:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
     def exists(self) -> bool:
-        files, path = self._hadoop()
+        files, path = self.hadoop()
         return files.exists(path)
 
     def is_folder(self) -> bool:
-        files, path = self._hadoop()
+        files, path = self.hadoop()
         return files.isDirectory(path)
 
     def entries(self) -> Iterator["Location"]:
         """The folder's entries in any order, without hidden ones, listed only as far as the caller goes."""
-        files, path = self._hadoop()
+        files, path = self.hadoop()
         if files.isDirectory(path):
             listing = files.listStatusIterator(path)
             while listing.hasNext():
@@ -44,7 +44,7 @@ class Location:
 
     def read_text(self, max_bytes: int | None = None) -> str:
         """The file's UTF-8 text, or only its beginning."""
-        files, path = self._hadoop()
+        files, path = self.hadoop()
         stream = files.open(path)
         try:
             content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
@@ -54,23 +54,16 @@ class Location:
 
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear in this folder whole or not at all."""
-        files, pending = (self / f"_{name}.pending")._hadoop()
+        files, pending = (self / f"_{name}.pending").hadoop()
         stream = files.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not files.rename(pending, (self / name)._hadoop()[1]):
+        if not files.rename(pending, (self / name).hadoop()[1]):
             raise OSError(f"could not publish {name} in {self.path}")
 
-    def create_until_exit(self) -> "Location":
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        files, path = self._hadoop()
-        if files.exists(path) or not files.mkdirs(path):
-            raise OSError(f"could not create a new folder at {self.path}")
-        files.deleteOnExit(path)
-        return self
-
-    def _hadoop(self):
+    def hadoop(self) -> tuple:
+        """The JVM's ``FileSystem`` and ``Path`` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

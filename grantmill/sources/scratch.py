@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,25 @@ from grantmill.errors import GrantmillError
 from grantmill.sources.locations import Location
 from grantmill.sources.parquet import write_parquet
 
+_passing_folders: ContextVar[list["ScratchFolder"]] = ContextVar("passing_folders")
+
+
+class ScratchFolder(Location):
+    """A folder that this application made itself: the only kind that the library ever removes."""
+
+    @classmethod
+    def create(cls, place: Location) -> "ScratchFolder":
+        files, path = place.hadoop()
+        if files.exists(path) or not files.mkdirs(path):
+            raise OSError(f"could not create a new folder at {place.path}")
+        files.deleteOnExit(path)
+        return cls(place.spark, place.path)
+
+    def remove(self) -> None:
+        files, path = self.hadoop()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
@@ -24,8 +46,23 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder on shared storage that lasts as long as the Spark application."""
-    return (shared_folder(spark) / f"grantmill-{uuid.uuid4().hex}").create_until_exit()
+    """A new folder on shared storage that lasts as long as the Spark application, or as ``passing_scratch``."""
+    folder = ScratchFolder.create(shared_folder(spark) / f"grantmill-{uuid.uuid4().hex}")
+    _passing_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends."""
+    made: list[ScratchFolder] = []
+    token = _passing_folders.set(made)
+    try:
+        yield
+    finally:
+        _passing_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:

@@ -46,6 +46,7 @@ class Version:
         return rows.selectExpr(*self.partition_by, f"* EXCEPT ({', '.join(self.partition_by)})")
 
     def read_partition(self, values: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """One partition with the given columns, for versions whose partitions differ in them."""
         schema = StructType([self.schema[name] for name in columns])
         return self.folder.spark.read.schema(schema).parquet(self.partition(values).path)
 
@@ -76,6 +77,7 @@ class Versions:
         return version
 
     def commit(self, version: Version, **facts: Any) -> None:
+        """Make a finished write part of the table, recording ``facts`` about it."""
         marker = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "facts": facts}
         self.folder.publish(f"{version.folder.name}.json", json.dumps(marker))
 

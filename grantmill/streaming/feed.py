@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantmill.operators.keys import last_per_key
 from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.extracts import Extracts
-from grantmill.sources.scratch import output_folder
+from grantmill.sources.scratch import output_folder, passing_scratch
 
 # Turns the rows and the number of a batch into the changes to store.
 ChangesOfBatch = Callable[[DataFrame, int], DataFrame]
@@ -76,7 +76,8 @@ class Feed:
                 # Replayed after a stop. Stateful operators still have to see the rows to save their state.
                 rows.write.format("noop").mode("append").save()
             else:
-                table.append(changes_of(rows, batch), batch)
+                with passing_scratch():
+                    table.append(changes_of(rows, batch), batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (

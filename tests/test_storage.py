@@ -8,7 +8,7 @@ from grantmill.operators.keys import last_per_key
 from grantmill.plans.run import Run
 from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.locations import Location
-from grantmill.sources.scratch import materialize, shared_folder
+from grantmill.sources.scratch import materialize, passing_scratch, scratch_folder, shared_folder
 from grantmill.sources.stored_table import StoredTable
 from tests.support import frame, tuples
 
@@ -93,3 +93,10 @@ def test_a_change_log_skips_replays_and_reads_the_same_after_compacting(spark, f
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = shared_folder(spark).path.removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_passing_scratch_removes_only_what_was_made_within_it(spark):
+    before = scratch_folder(spark)
+    with passing_scratch():
+        within = scratch_folder(spark)
+    assert [folder.exists() for folder in (before, within, scratch_folder(spark))] == [True, False, True]
