@@ -53,7 +53,7 @@ def typed_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
 def load_typed_invoice_lines(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store readable invoice rows as a typed table and the others, raw texts included, in a quarantine; return both."""
     with Run(spark, source_dir, **options) as run:
-        typed = materialize(typed_invoice_lines(run.extracts["invoice_lines"]))
+        typed = typed_invoice_lines(run.extracts["invoice_lines"])
         is_bad = F.size("bad_columns") > 0
         quarantine = run.meanwhile(run.store, "quarantined_invoice_lines", typed.where(is_bad))
         good = run.store("typed_invoice_lines", typed.where(~is_bad).drop("raw", "bad_columns"))

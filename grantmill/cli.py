@@ -99,7 +99,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "ingest":
-        return ingest_csv_extracts(spark, arguments.csv_dir, arguments.output_dir, arguments.agency)
+        totals = ingest_csv_extracts(spark, arguments.csv_dir, arguments.output_dir, arguments.agency)
+        return totals.orderBy("agency", "table_name", "column_name")
     if arguments.command == "job":
         return find_jobs()[arguments.name](spark, arguments.source_dir, **_job_options(arguments))
     return full_run(
@@ -112,7 +113,7 @@ def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         run_name=arguments.run_name,
         steps=Steps(**{step.name: getattr(arguments, step.name) for step in fields(Steps)}),
         ratios=arguments.ratios,
-    )
+    ).orderBy("agency", "target_name", "stage_name")
 
 
 def _job_options(arguments: argparse.Namespace) -> dict:

@@ -114,7 +114,9 @@ def transform(run: Run, ratios: Sequence[str] = RATIOS) -> None:
         partial(store_known_values, run, corrected),
         partial(store_line_accounts, run, corrected.lines, corrected.accounts, ratios),
     )
-    features = attach(lines, text_measures, PROJECT).join(accounts, list(LINE), "left")
+    # With one row per line on every side, no key is hot and each wide table is shuffled only once.
+    line_measures = attach(lines.select(*LINE), text_measures, PROJECT)
+    features = lines.join(line_measures, list(LINE), "left").join(accounts, list(LINE), "left")
     run.store(FEATURE_TABLE, features, SameKeys(lines, LINE))
 
 

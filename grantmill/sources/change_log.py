@@ -38,10 +38,11 @@ class ChangeLog:
         self.bucket = bucket
         self.compact_after = compact_after
         self.versions = Versions(folder)
+        self._written: list[Version] = []
 
     def last_batch(self) -> int:
         """The number of the last finished batch; -1 before the first."""
-        return next((version.facts["batch"] for version in self.versions.newest_first()), -1)
+        return next((version.facts["batch"] for version in self._live()), -1)
 
     def has_batch(self, batch: int) -> bool:
         return batch <= self.last_batch()
@@ -69,13 +70,16 @@ class ChangeLog:
 
     def last_changes(self) -> DataFrame:
         """The rows of the last batch alone."""
-        return next(self.versions.newest_first()).read().drop(_BUCKET)
+        return self._live()[0].read().drop(_BUCKET)
 
     def read(self) -> DataFrame:
         """The table's present rows."""
         return self.fold(self.changes()).drop(BATCH)
 
     def _live(self) -> list[Version]:
+        """The writes in force, newest first. The log's one writer knows them without listing a growing history."""
+        if self._written:
+            return self._written
         live = []
         for version in self.versions.newest_first():
             live.append(version)
@@ -94,4 +98,5 @@ class ChangeLog:
         else:
             # Rebalancing gives each bucket few files, yet spreads a hot one over many tasks.
             draft = self.versions.draft(rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET), [_BUCKET])
-        self.versions.commit(draft, batch=batch, complete=complete)
+        earlier = [] if complete else self._live()
+        self._written = [self.versions.commit(draft, batch=batch, complete=complete), *earlier]

@@ -9,7 +9,9 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -59,16 +61,19 @@ class Version:
 
 
 class Versions:
-    """The writes of one table. There must be one writer per table and agency at a time."""
+    """The writes of one table. While an instance is writing, nobody else may write the same rows."""
 
     def __init__(self, folder: Location):
         self.folder = folder
 
+    @cached_property
+    def _numbers(self) -> Iterator[int]:
+        taken = (entry.name.partition("-")[0] for entry in self.folder.entries())
+        return count(1 + max((int(text) for text in taken if text.isdigit()), default=0))
+
     def reserve(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
         """Name the folder of the next write."""
-        numbers = [entry.name.partition("-")[0] for entry in self.folder.children()]
-        number = 1 + max((int(text) for text in numbers if text.isdigit()), default=0)
-        return Version(self.folder / f"{number:08d}-{uuid.uuid4().hex[:8]}", schema, tuple(partition_by))
+        return Version(self.folder / f"{next(self._numbers):08d}-{uuid.uuid4().hex[:8]}", schema, tuple(partition_by))
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write rows that nobody sees until they are committed."""
@@ -76,10 +81,11 @@ class Versions:
         write_parquet(rows, version.folder.path, partition_by)
         return version
 
-    def commit(self, version: Version, **facts: Any) -> None:
+    def commit(self, version: Version, **facts: Any) -> Version:
         """Make a finished write part of the table, recording ``facts`` about it."""
         marker = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "facts": facts}
         self.folder.publish(f"{version.folder.name}.json", json.dumps(marker))
+        return replace(version, facts=facts)
 
     def newest_first(self) -> Iterator[Version]:
         """The committed writes. Their markers are read only as far back as the caller goes."""

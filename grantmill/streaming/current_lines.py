@@ -51,10 +51,6 @@ class CurrentLines:
         """The current rows of everything merged so far, with ``n_doc`` as the version."""
         return current_rows(self.log.changes()).drop(BATCH, FINGERPRINT).distinct()
 
-    def last_changed_projects(self) -> DataFrame:
-        """All stored rows, superseded ones included, of the projects that the last merge changed."""
-        return self.log.for_projects_in(self.log.last_changes())
-
 
 def document_totals(current: DataFrame) -> DataFrame:
     """Per project, its current document with the number of rows and the amount claimed in them."""
@@ -78,7 +74,7 @@ def stream_current_lines(spark: SparkSession, source_dir: str, **options: Unpack
     def changed_projects(rows: DataFrame, batch: int) -> DataFrame:
         lines.merge(rows, batch)
         kept = F.col("is_kept")
-        return _judged_lines(lines.last_changed_projects()).groupBy(*DOCUMENT).agg(
+        return _judged_lines(lines.log.for_last_changed_projects()).groupBy(*DOCUMENT).agg(
             F.count_if(kept).alias("n_lines"),
             F.count_if(kept & F.col("is_sampled")).alias("n_sampled"),
             F.count_if(kept & F.col("is_ineligible")).alias("n_ineligible"),
@@ -99,7 +95,7 @@ def stream_supplier_totals(spark: SparkSession, source_dir: str, **options: Unpa
 
     def differences(rows: DataFrame, batch: int) -> DataFrame:
         lines.merge(rows, batch)
-        now = lines.last_changed_projects()
+        now = lines.log.for_last_changed_projects()
         return _contributions(now, 1).unionByName(_contributions(now.where(F.col(BATCH) < batch), -1))
 
     totals = feed.follow(_line_facts(feed), feed.totals_table("suppliers", SUPPLIER), differences)

@@ -28,6 +28,10 @@ class ProjectLog(ChangeLog):
         projects = materialize(rows.select(*PROJECT).distinct())
         return keep_matching(self.changes(near=projects), projects, PROJECT)
 
+    def for_last_changed_projects(self) -> DataFrame:
+        """The unfolded rows of the projects that the last batch added to."""
+        return self.changes() if self.last_batch() == 0 else self.for_projects_in(self.last_changes())
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct ones among ``rows`` that the log does not have yet."""
         if not self.exists():

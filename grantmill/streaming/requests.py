@@ -100,8 +100,7 @@ def stream_reviews_with_requests(spark: SparkSession, source_dir: str, **options
 
     def new_matches(deliveries: DataFrame, batch: int) -> DataFrame:
         spans.append(_spans(deliveries), batch)
-        arrived = spans.last_changes()
-        known = spans.for_projects_in(arrived)
+        arrived, known = spans.last_changes(), spans.for_last_changed_projects()
         earlier = known.where(F.col(BATCH) < batch)
         return matches.unseen(_match_spans(arrived, known).unionByName(_match_spans(earlier, arrived)))
 

@@ -1,12 +1,14 @@
-"""Rules worked out by hand on a few made-up rows."""
+"""The business rules on made-up rows, mostly with results worked out by hand."""
 
+import random
 from datetime import datetime
 
 from grantmill.audits.lists import cell_patch_audit
+from grantmill.plain_sql import plain_sql
 from grantmill.plans.applications import funding_mix, main_activity
 from grantmill.plans.corrections import consultant_imputation, payment_date_repair
-from grantmill.plans.lines import current_invoice_lines, line_spend_shares
-from tests.support import tuples, write_extracts
+from grantmill.plans.lines import current_invoice_lines, line_spend_shares, payment_request_table
+from tests.support import assert_same_table, run_sql, tuples, write_extracts
 
 
 def test_each_agency_chooses_its_current_document_by_its_own_rule(spark, tmp_path):
@@ -131,3 +133,24 @@ def test_every_outcome_of_a_cell_patch(spark, tmp_path):
         (3, "unchanged", None),
         (4, "no_line", None),
     ]
+
+
+def test_randomly_mistyped_dates_are_read_as_plain_sql_reads_them(spark, tmp_path):
+    dice = random.Random(10)
+
+    def any_date() -> str:
+        fields = [dice.randint(1890, 2210), dice.randint(1, 12), dice.randint(1, 31)][:: dice.choice([1, -1])]
+        time = f" {dice.randint(0, 24)}:{dice.randint(0, 60):02}:{dice.randint(0, 60)}"
+        return dice.choice("-/").join(map(str, fields)) + dice.choice(["", time])
+
+    def mistype(text: str) -> str:
+        at = dice.randrange(len(text) + 1)
+        return text[:at] + dice.choice([*"0129-/: e\n", ""]) + text[at + dice.randint(0, 1) :]
+
+    lists = (dice.choice(["e", " e "]).join(any_date() for _ in range(dice.randint(1, 3))) for _ in range(30_000))
+    texts = [mistype(text) for text in lists]
+    events = [{"n_doc": number, "n_linha": 1, "evt_data": text} for number, text in enumerate(texts)]
+    source = write_extracts(tmp_path, request_events=events)
+    expected = run_sql(source, plain_sql("payment_request_table"))
+    assert 1_000 < expected["data_ppi"].null_count < expected.num_rows - 1_000
+    assert_same_table(payment_request_table(spark, source).toArrow(), expected)

@@ -56,9 +56,10 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkwar
     commit = Versions.commit
 
     def commit_and_fail(versions, version, **facts):
-        commit(versions, version, **facts)
+        committed = commit(versions, version, **facts)
         if facts["batch"] == 1:
             raise OSError("made-up failure after the first write of the second batch")
+        return committed
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
         patch.setattr(Versions, "commit", commit_and_fail)
