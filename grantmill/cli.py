@@ -17,6 +17,8 @@ from grantmill.errors import GrantmillError
 from grantmill.plans.full_run import Steps, full_run
 from grantmill.session import build_session
 from grantmill.sources.csv_extracts import ingest_csv_extracts
+from grantmill.sources.locations import Location
+from grantmill.sources.retention import superseded_folders
 from grantmill.vocabulary import RATIOS, TARGETS
 
 JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "every", "files_per_batch")
@@ -34,9 +36,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    connected = argparse.ArgumentParser(add_help=False)
+    connected.add_argument("--master", help="the Spark master, if not started through spark-submit")
+    shared = argparse.ArgumentParser(add_help=False, parents=[connected])
     shared.add_argument("--agency", help="work on this agency alone and leave the others' tables as they are")
-    shared.add_argument("--master", help="the Spark master, if not started through spark-submit")
     shared.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many result rows to print")
     shared.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder instead")
     staged = argparse.ArgumentParser(add_help=False, parents=[shared])
@@ -66,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--every", help="keep a streaming job running with this interval, such as '5 minutes'")
     job.add_argument("--files-per-batch", type=int, help="the most files in one batch of a streaming job")
 
+    superseded = commands.add_parser("superseded", parents=[connected], help="list the folders that no table reads")
+    superseded.add_argument("output_dir")
+
     commands.add_parser("jobs", help="list the jobs")
     return parser
 
@@ -78,6 +84,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in find_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if arguments.command == "superseded":
+        for folder in superseded_folders(Location(build_session(arguments.master), arguments.output_dir)):
+            print(folder.path)
+        return 0
     if arguments.command == "job":
         accepted = _accepted_options(find_jobs()[arguments.name])
         if refused := [name for name in _job_options(arguments) if name not in accepted]:

@@ -42,7 +42,7 @@ class ChangeLog:
 
     def last_batch(self) -> int:
         """The number of the last finished batch; -1 before the first."""
-        return next((version.facts["batch"] for version in self._live()), -1)
+        return next((version.facts["batch"] for version in self.in_force()), -1)
 
     def has_batch(self, batch: int) -> bool:
         return batch <= self.last_batch()
@@ -60,7 +60,7 @@ class ChangeLog:
 
     def changes(self, near: DataFrame | None = None) -> DataFrame:
         """The unfolded rows: all of them, or those in the same buckets as any row of ``near``."""
-        live = self._live()
+        live = self.in_force()
         if not live:
             raise MissingTableError(f"{self.folder.path} has no finished write")
         rows = reduce(DataFrame.unionByName, (version.read() for version in live))
@@ -70,13 +70,13 @@ class ChangeLog:
 
     def last_changes(self) -> DataFrame:
         """The rows of the last batch alone."""
-        return self._live()[0].read().drop(_BUCKET)
+        return self.in_force()[0].read().drop(_BUCKET)
 
     def read(self) -> DataFrame:
         """The table's present rows."""
         return self.fold(self.changes()).drop(BATCH)
 
-    def _live(self) -> list[Version]:
+    def in_force(self) -> list[Version]:
         """The writes in force, newest first. The log's one writer knows them without listing a growing history."""
         if self._written:
             return self._written
@@ -89,7 +89,7 @@ class ChangeLog:
 
     def _compact_if_due(self) -> None:
         """Fold many batches into one write, so that reading never has more than a few to combine."""
-        if len(self._live()) > self.compact_after:
+        if len(self.in_force()) > self.compact_after:
             self._write(self.fold(self.changes()), self.last_batch(), complete=True)
 
     def _write(self, rows: DataFrame, batch: int, complete: bool) -> None:
@@ -98,5 +98,5 @@ class ChangeLog:
         else:
             # Rebalancing gives each bucket few files, yet spreads a hot one over many tasks.
             draft = self.versions.draft(rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET), [_BUCKET])
-        earlier = [] if complete else self._live()
+        earlier = [] if complete else self.in_force()
         self._written = [self.versions.commit(draft, batch=batch, complete=complete), *earlier]

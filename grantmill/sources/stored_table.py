@@ -56,7 +56,7 @@ class StoredTable:
         self.versions.commit(version, agency=self.agency, parts=layout)
 
     def exists(self) -> bool:
-        return bool(self._in_force())
+        return bool(self.in_force())
 
     def read(self) -> DataFrame:
         """Each agency's rows from the last finished write that covered it."""
@@ -79,7 +79,7 @@ class StoredTable:
                     parts[tuple(part["values"])] = version.read_partition(part["values"], part["columns"])
         return parts
 
-    def _in_force(self) -> dict[str | None, Version]:
+    def in_force(self) -> dict[str | None, Version]:
         """The writes to read, newest first, by the agency they were for; ``None`` stands for all."""
         found: dict[str | None, Version] = {}
         for version in self.versions.newest_first():
@@ -91,7 +91,7 @@ class StoredTable:
         return found
 
     def _required(self) -> dict[str | None, Version]:
-        in_force = self._in_force()
+        in_force = self.in_force()
         if not in_force:
             scope = "" if self.agency is None else f" for agency {self.agency}"
             raise MissingTableError(f"{self.folder.path} has no finished write{scope}; run its stage first")

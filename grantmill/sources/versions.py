@@ -23,6 +23,11 @@ from grantmill.sources.parquet import write_parquet
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def is_version_name(name: str) -> bool:
+    """Whether a folder is named like a write: its number, and a random part that keeps two attempts apart."""
+    return re.fullmatch(r"[0-9]{8}-[0-9a-f]{8}", name) is not None
+
+
 def partition_name(column: str, value: str) -> str:
     """The name of a partition's folder, escaped the way Spark reads it."""
     escaped = re.sub(r"[^\w\x80-\U0010ffff-]", lambda match: f"%{ord(match[0]):02X}", value)
@@ -68,8 +73,8 @@ class Versions:
 
     @cached_property
     def _numbers(self) -> Iterator[int]:
-        taken = (entry.name.partition("-")[0] for entry in self.folder.entries())
-        return count(1 + max((int(text) for text in taken if text.isdigit()), default=0))
+        taken = (int(entry.name.partition("-")[0]) for entry in self.folder.entries() if is_version_name(entry.name))
+        return count(1 + max(taken, default=0))
 
     def reserve(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
         """Name the folder of the next write."""

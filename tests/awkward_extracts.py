@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from grantmill.sources.schemas import APPLICATION_DATE_TEXTS, DOUBLE, SCHEMAS, SHARED_LISTS, columns_of_type
+from grantmill.sources.schemas import APPLICATION_DATE_TEXTS, SCHEMAS, SHARED_LISTS
 from grantmill.vocabulary import LINE_DATE_TEXTS, RATIOS
 from tests.support import write_rows
 
@@ -20,6 +20,7 @@ DATES = (
 )
 TAX_NUMBERS = ("", " ", "0.0", "nan.0", "None", "123456789.0.0", " 100000070 ", "123456789\n", "１２３", "😀", "\uffff")
 NUMBERS = ("", " 1.5 ", "+2e3", "1e999", "NaN", "Infinity", "1d", "0x1p3", "1,5", "\t1", "-0", "1-2")
+DOUBLES = (math.nan, math.inf, -math.inf, 0.0)
 NAMES = ("", " ", "nulo", "Foz", "FOZ", "foz ", "a.b", "a`b", "it's", 'say "x"', "a\\", "${env:HOME}", "Foz~2", "{0}")
 
 ODD_VALUES = {
@@ -55,10 +56,9 @@ def write_awkward_copy(source: Path, destination: Path, seed: int, rate: float =
 def _spoil(table: str, row: dict, dice: random.Random, rate: float) -> dict:
     spoilt = dict(row)
     for name, value in row.items():
-        odd_values = ODD_VALUES.get(name, ()) if isinstance(value, str) else ()
-        if name in columns_of_type(table, DOUBLE):
-            odd_values = (math.nan, math.inf, -math.inf, 0.0)
-        if odd_values and dice.random() < (rate * 15 if odd_values is NAMES else rate * 2):
+        odd_values = DOUBLES if isinstance(value, float) else ODD_VALUES.get(name, ())
+        fits = odd_values and type(value) is type(odd_values[0])
+        if fits and dice.random() < (rate * 15 if odd_values is NAMES else rate * 2):
             spoilt[name] = dice.choice(odd_values)
         elif name not in NEVER_NULL and dice.random() < rate:
             spoilt[name] = None

@@ -8,6 +8,7 @@ from grantmill.operators.keys import last_per_key
 from grantmill.plans.run import Run
 from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.locations import Location
+from grantmill.sources.retention import superseded_folders
 from grantmill.sources.scratch import materialize, passing_scratch, scratch_folder, shared_folder
 from grantmill.sources.stored_table import StoredTable
 from tests.support import frame, tuples
@@ -90,6 +91,18 @@ def test_a_change_log_skips_replays_and_reads_the_same_after_compacting(spark, f
     assert tuples(log.last_changes()) == [("c", 4, 4)]
 
 
+def test_only_writes_that_nobody_reads_are_superseded(spark, folder):
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    for agency in ("b", None, "a", "a"):
+        StoredTable(folder / "stages/one", agency).replace(rows)
+    StoredTable(folder / "stages/one").versions.draft(rows)
+    log = ChangeLog(folder / "log", compact_after=1)
+    for _ in range(3):
+        log.append(rows)
+    found = [write.path.removeprefix(folder.path).rpartition("-")[0] for write in superseded_folders(folder)]
+    assert found == ["/log/00000001", "/log/00000002", "/stages/one/00000001", "/stages/one/00000003"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = shared_folder(spark).path.removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
