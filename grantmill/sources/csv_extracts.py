@@ -121,7 +121,7 @@ def _subfolders(folder: Location) -> list[tuple[str, Location]]:
 def ingest_csv_extracts(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, agency: str | None = None
 ) -> DataFrame:
-    """Store every extract found under ``csv_dir``, so that ``output_dir`` can serve as any job's source folder.
+    """Store every extract found under ``csv_dir``, so that ``output_dir`` can serve as a source folder.
 
     Every row survives; only empty text, NaN and infinities become null. Returns, from the stored agency
     tables, each column's rows, nulls, distinct values and characters, to be reconciled with the sender's.

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: local disks, HDFS or object stores."""
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -54,7 +55,7 @@ class Location:
 
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear in this folder whole or not at all."""
-        files, pending = (self / f"_{name}.pending").hadoop()
+        files, pending = (self / f"_pending-{uuid.uuid4().hex}").hadoop()
         stream = files.create(pending, False)
         try:
             stream.write(text.encode())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantmill.errors import MissingTableError
+from grantmill.functions.names import label_of, storable_names
 from grantmill.session import for_each
 from grantmill.sources.locations import Location
 from grantmill.sources.parquet import write_parquet
@@ -65,7 +66,7 @@ class StoredTable:
         rewritten = [agency for agency in in_force if agency is not None]
         if None in in_force and rewritten:
             frames[-1] = frames[-1].where(~F.col("agency").isin(rewritten))
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+        rows = frames[0] if len(frames) == 1 else _union_by_label(frames)
         return rows if self.agency is None else rows.where(F.col("agency") == self.agency)
 
     def read_parts(self) -> dict[tuple, DataFrame]:
@@ -96,3 +97,10 @@ class StoredTable:
             scope = "" if self.agency is None else f" for agency {self.agency}"
             raise MissingTableError(f"{self.folder.path} has no finished write{scope}; run its stage first")
         return in_force
+
+
+def _union_by_label(frames: Sequence[DataFrame]) -> DataFrame:
+    """Combine writes of separate runs, each of which named its generated columns without knowing the others."""
+    names = storable_names(label_of(name) for rows in frames for name in rows.columns)
+    renamed = (rows.toDF(*(names[label_of(name)] for name in rows.columns)) for rows in frames)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), renamed)

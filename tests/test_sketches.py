@@ -66,10 +66,11 @@ def test_dominant_values_are_all_found_and_negligible_ones_are_not(spark, source
     rows = sketches.approx_frequent_values(spark, source).collect()
     for column in sketches.MANY_VALUED_COLUMNS:
         counts = Counter(values_of(lines, "a", column))
+        total = counts.total()
         reported = {row.value_text: row for row in rows if (row.agency, row.column_name) == ("a", column)}
-        assert {value for value, n in counts.items() if n >= 0.005 * counts.total()} <= reported.keys()
+        assert {value for value, n in counts.items() if n >= 0.005 * total} <= reported.keys()
         for value, row in reported.items():
-            assert row.n_values == counts.total() and counts[value] >= 0.0025 * row.n_values
+            assert row.n_values == total and counts[value] >= 0.0025 * row.n_values
             assert abs(row.approx_count - counts[value]) <= 0.0025 * row.n_values
 
 

@@ -52,6 +52,27 @@ def test_parts_keep_their_own_columns(spark, folder):
     }
 
 
+def test_labels_that_separate_runs_named_differently_line_up(spark, folder):
+    StoredTable(folder).replace(frame(spark, "agency string, FOZ int, `Foz~2` int", [("a", 1, 2)]))
+    StoredTable(folder, "b").replace(frame(spark, "agency string, Foz int", [("b", 3)]))
+    assert tuples(StoredTable(folder).read(), "agency", "FOZ", "Foz~2") == [("a", 1, 2), ("b", None, 3)]
+
+
+def test_a_marker_can_be_published_after_an_attempt_that_failed(folder, monkeypatch):
+    hadoop = Location.hadoop
+
+    def fail_before_renaming(location):
+        if location.name == "marker":
+            raise OSError("made-up failure")
+        return hadoop(location)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "hadoop", fail_before_renaming)
+        folder.publish("marker", "first")
+    folder.publish("marker", "second")
+    assert [entry.read_text() for entry in folder.children()] == ["second"]
+
+
 def test_an_unfinished_write_is_never_read(spark, folder):
     table = StoredTable(folder)
     table.versions.draft(frame(spark, SCHEMA, [("a", 0)]))
