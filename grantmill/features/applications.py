@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantmill.features import lookups as lists
 from grantmill.functions.dates import read_date
 from grantmill.functions.flags import flag, flag_or_null
-from grantmill.functions.numbers import cents, percent, sum_cents, sum_exactly
+from grantmill.functions.numbers import percent, sum_cents
 from grantmill.functions.tax_numbers import KINDS, read_company, read_tax_number, valid_kind
 from grantmill.operators.joins import attach
 from grantmill.operators.keys import Resolved, sole_rows
@@ -89,10 +89,10 @@ def regions(forms: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def funding_mix(funding_lines: DataFrame) -> DataFrame:
     """Own capital, self-financing and loans as percent of the three together; all 0 if they add up to 0."""
-    code = F.col("rubrica")
-    counted = funding_lines.where(code.isin(*FUNDING_SHARES)).withColumn("cents", sum(map(cents, FUNDING_YEARS)))
+    code, amount = F.col("rubrica"), F.col("amount")
+    counted = funding_lines.where(code.isin(*FUNDING_SHARES)).withColumn("amount", F.explode(F.array(*FUNDING_YEARS)))
     shares = (
-        percent(sum_exactly(F.when(code == own, F.col("cents"))), sum_exactly(F.col("cents"))).alias(name)
+        percent(sum_cents(F.when(code == own, amount)), sum_cents(amount)).alias(name)
         for own, name in FUNDING_SHARES.items()
     )
     return counted.groupBy(*PROJECT).agg(*shares).fillna(0.0, subset=list(FUNDING_SHARES.values()))

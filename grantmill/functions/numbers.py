@@ -9,6 +9,9 @@ _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DECIMAL_CHARACTERS = r"^ *+[-+.0-9eE]++ *+\z"
 _CODE = r"^[0-9]{1,9}\z"
 
+_CENTS = "decimal(38,0)"
+_FITS_LONG_AS_CENTS = 1e16
+
 
 def finite(value: Column) -> Column:
     """The value, with NaN and infinities as null.
@@ -41,20 +44,13 @@ def without_float_suffix(text: Column) -> Column:
     return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
 
 
-def cents(amount: Column | str) -> Column:
-    """An amount in euros as whole cents, halves away from zero; 0 if it is null."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce((amount * 100 + F.signum(amount) * 0.5).cast("long"), F.lit(0))
-
-
-def sum_exactly(whole_number: Column) -> Column:
-    """Aggregate: a total that cannot overflow, however many rows there are."""
-    return F.sum(whole_number.cast("decimal(20,0)"))
-
-
 def sum_cents(amount: Column | str) -> Column:
-    """Aggregate: the exact total in cents, whatever the order of the rows; 0 if all amounts are null."""
-    return sum_exactly(cents(amount))
+    """Aggregate: the exact total of amounts in euros, each taken to the nearest cent; 0 if all are null."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    # Rounding through a long is several times faster than casting a double to a decimal.
+    rounded = (amount * 100 + F.signum(amount) * 0.5).cast("long").cast(_CENTS)
+    cents = F.when(F.abs(amount) < _FITS_LONG_AS_CENTS, rounded).otherwise((amount * 100).cast(_CENTS))
+    return F.coalesce(F.sum(cents), F.lit(0))
 
 
 def euros(total_cents: Column | str) -> Column:

@@ -92,8 +92,9 @@ def test_percent_rounds_halves_to_even(check):
 
 def test_money_adds_exactly(spark):
     rows = [("cents", 0.1)] * 1_000 + [("rounded", 0.004), ("rounded", -0.016), ("none", None)] + [("huge", 9e16)] * 2
+    rows.append(("mistyped", 5e20))
     totals = spark.createDataFrame(rows, "name string, amount double").groupBy("name").agg(sum_money("amount"))
-    assert dict(totals.collect()) == {"cents": 100.0, "rounded": -0.02, "none": 0.0, "huge": 1.8e17}
+    assert dict(totals.collect()) == {"cents": 100.0, "rounded": -0.02, "none": 0.0, "huge": 1.8e17, "mistyped": 5e20}
 
 
 def test_reading_tax_numbers(check):
