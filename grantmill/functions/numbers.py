@@ -10,7 +10,9 @@ _DECIMAL_CHARACTERS = r"^ *+[-+.0-9eE]++ *+\z"
 _CODE = r"^[0-9]{1,9}\z"
 
 _CENTS = "decimal(38,0)"
-_FITS_LONG_AS_CENTS = 1e16
+
+# Whole numbers up to this size are exact as doubles. Larger ones take the slower way through decimals.
+_EXACT_AS_DOUBLE = 2**52
 
 
 def finite(value: Column) -> Column:
@@ -47,16 +49,17 @@ def without_float_suffix(text: Column) -> Column:
 def sum_cents(amount: Column | str) -> Column:
     """Aggregate: the exact total of amounts in euros, each taken to the nearest cent; 0 if all are null."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    # Rounding through a long is several times faster than casting a double to a decimal.
-    rounded = (amount * 100 + F.signum(amount) * 0.5).cast("long").cast(_CENTS)
-    cents = F.when(F.abs(amount) < _FITS_LONG_AS_CENTS, rounded).otherwise((amount * 100).cast(_CENTS))
+    small = (amount * 100 + F.signum(amount) * 0.5).cast("long").cast(_CENTS)
+    large = (amount.cast("decimal(34,2)") * 100).cast(_CENTS)
+    cents = F.when(F.abs(amount) < _EXACT_AS_DOUBLE / 100, small).otherwise(large)
     return F.coalesce(F.sum(cents), F.lit(0))
 
 
 def euros(total_cents: Column | str) -> Column:
     """Cents as a double in euros."""
     total_cents = F.col(total_cents) if isinstance(total_cents, str) else total_cents
-    return total_cents.cast("double") / 100
+    as_double = total_cents.cast("double")
+    return F.when(F.abs(as_double) < _EXACT_AS_DOUBLE, as_double / 100).otherwise((total_cents / 100).cast("double"))
 
 
 def sum_money(amount: Column | str) -> Column:
