@@ -21,17 +21,17 @@ from grantmill.sources.locations import Location
 from grantmill.sources.retention import superseded_folders
 from grantmill.vocabulary import RATIOS, TARGETS
 
+JOB_PACKAGES = ("audits", "models", "networks", "plans", "profiles", "reports", "streaming")
 JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "every", "files_per_batch")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, source_dir)`` in the library that returns a DataFrame, by name."""
+    """Every function of ``(spark, source_dir)`` in the job packages that returns a DataFrame, by name."""
     jobs = {}
-    for module in pkgutil.walk_packages(grantmill.__path__, "grantmill."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            if list(signature.parameters)[:2] == ["spark", "source_dir"] and signature.return_annotation is DataFrame:
-                jobs[name] = function
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"grantmill.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return dict(sorted(jobs.items()))
 
 
@@ -126,6 +126,13 @@ def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     ).orderBy("agency", "target_name", "stage_name")
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "source_dir"] and signature.return_annotation is DataFrame
+
+
 def _job_options(arguments: argparse.Namespace) -> dict:
     return {name: getattr(arguments, name) for name in JOB_OPTIONS if getattr(arguments, name) is not None}
 

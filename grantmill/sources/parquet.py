@@ -1,16 +1,18 @@
 """How the library writes Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> None:
     """Write to a folder that does not exist yet.
 
     Only text is dictionary-encoded. On tables of hundreds of numbers, dictionaries take a third of the
     time of writing and reading them.
     """
     dictionaries = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    writer = rows.write.option("parquet.enable.dictionary", False).options(**dictionaries)
+    writer = rows.write.option("parquet.enable.dictionary", False).options(**{**dictionaries, **(options or {})})
     writer.partitionBy(*partition_by).parquet(path)

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from grantmill.sources.locations import Location
 from grantmill.sources.parquet import write_parquet
 
 _passing_folders: ContextVar[list["ScratchFolder"]] = ContextVar("passing_folders")
+_folder_of: WeakKeyDictionary[DataFrame, "ScratchFolder"] = WeakKeyDictionary()
 
 
 class ScratchFolder(Location):
@@ -34,18 +36,23 @@ class ScratchFolder(Location):
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a session that runs in a single process may do without the setting. It gets a folder of its own,
+    which goes when the application ends.
+    """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return Location(spark, named)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise GrantmillError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="grantmill-"))
+    own = ScratchFolder.create(Location(spark, tempfile.gettempdir()) / f"grantmill-{uuid.uuid4().hex}")
+    context.setCheckpointDir(own.path)
     return Location(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new folder on shared storage that lasts as long as the Spark application, or as ``passing_scratch``."""
     folder = ScratchFolder.create(shared_folder(spark) / f"grantmill-{uuid.uuid4().hex}")
     _passing_folders.get([]).append(folder)
@@ -53,12 +60,21 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 
 @contextmanager
-def passing_scratch() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block as soon as it ends."""
-    made: list[ScratchFolder] = []
+def passing_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+
+    The block gets a function ``keep``, which spares one result of ``materialize`` and returns it.
+    """
+    outer, made = _passing_folders.get([]), []
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(_folder_of[stored])
+        outer.append(_folder_of[stored])
+        return stored
+
     token = _passing_folders.set(made)
     try:
-        yield
+        yield keep
     finally:
         _passing_folders.reset(token)
         for folder in made:
@@ -70,19 +86,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, str(output_dir)) if output_dir else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage; ``options`` go to the Parquet writer.
 
     Unlike a checkpoint, Parquet lets each later reader prune columns and tells Spark the true size.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    write_parquet(rows, (folder / "rows").path, options=options)
+    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _folder_of[stored] = folder
+    return stored
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, options: Mapping[str, str] | None = None) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows as counted during the write."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("n")))
+    stored = materialize(rows.observe(written, F.count("*").alias("n")), options)
     return stored, written.get["n"]
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files behind results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _folder_of.pop(rows).remove()
