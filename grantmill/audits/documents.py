@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.features.documents import DOCUMENT, current_documents, has_document_number, minor, text_order, version
+from grantmill.features.documents import (
+    DOCUMENT,
+    current_documents,
+    has_document_number,
+    major,
+    minor,
+    text_order,
+    version,
+)
 from grantmill.features.lines import kept_lines
 from grantmill.operators.joins import keep_matching, match, stack
 from grantmill.sources.extracts import Extracts
@@ -19,10 +27,12 @@ COMPARED = {"nif_fornecedor": "supplier", "desp_eleg": "desp_eleg", "an_eleg_v":
 def document_disagreements(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
     """Projects whose header, items and lines do not have the same current document, each named ``familia/version``.
 
-    Their lines lose the approved investment or their classes, or take them from another review.
+    Their lines lose the approved investment or their classes, or take them from another review. For agencies
+    other than a, the version has both levels, as in ``appi/3_1``.
     """
     extracts = Extracts(spark, source_dir, agency)
-    name = F.concat_ws("/", "familia", version()).alias("document")
+    number = F.when(F.col("agency") == AGENCY_A, version().cast("string")).otherwise(F.concat_ws("_", major(), minor()))
+    name = F.concat_ws("/", "familia", number).alias("document")
     current = stack(
         current_documents(extracts[table]).select(*PROJECT, F.lit(column).alias("part"), name)
         for column, table in DOCUMENT_PARTS.items()

@@ -1,6 +1,7 @@
 """Numbers written as text, exact sums of money, shares and percents."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +10,8 @@ _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DECIMAL_CHARACTERS = r"^ *+[-+.0-9eE]++ *+\z"
 _CODE = r"^[0-9]{1,9}\z"
 
-_CENTS = "decimal(38,0)"
-
-# Whole numbers up to this size are exact as doubles. Larger ones take the slower way through decimals.
-_EXACT_AS_DOUBLE = 2**52
+# Amounts are below this many euros, which leaves the 38 digits of a total room for ten billion of the largest.
+MONEY_LIMIT = 1e26
 
 
 def finite(value: Column) -> Column:
@@ -47,19 +46,21 @@ def without_float_suffix(text: Column) -> Column:
 
 
 def sum_cents(amount: Column | str) -> Column:
-    """Aggregate: the exact total of amounts in euros, each taken to the nearest cent; 0 if all are null."""
+    """Aggregate: the exact total of amounts in euros, each taken to the nearest cent; 0 if all are null.
+
+    An amount is rounded as it is written, with half a cent going away from zero: 1.005 counts as 1.01.
+    One of ``MONEY_LIMIT`` or more cannot be money and stops the job with a message that names it.
+    """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    small = (amount * 100 + F.signum(amount) * 0.5).cast("long").cast(_CENTS)
-    large = (amount.cast("decimal(34,2)") * 100).cast(_CENTS)
-    cents = F.when(F.abs(amount) < _EXACT_AS_DOUBLE / 100, small).otherwise(large)
-    return F.coalesce(F.sum(cents), F.lit(0))
+    refusal = F.format_string(f"the amount %s is not money: it must be below {MONEY_LIMIT:g} euros", amount)
+    checked = F.when(F.abs(amount) >= MONEY_LIMIT, F.raise_error(refusal)).otherwise(amount)
+    return F.coalesce(F.sum((checked.cast("decimal(28,2)") * 100).cast("decimal(38,0)")), F.lit(0))
 
 
 def euros(total_cents: Column | str) -> Column:
-    """Cents as a double in euros."""
+    """Cents as the nearest double in euros."""
     total_cents = F.col(total_cents) if isinstance(total_cents, str) else total_cents
-    as_double = total_cents.cast("double")
-    return F.when(F.abs(as_double) < _EXACT_AS_DOUBLE, as_double / 100).otherwise((total_cents / 100).cast("double"))
+    return (total_cents * F.lit(Decimal("0.01"))).cast("double")
 
 
 def sum_money(amount: Column | str) -> Column:

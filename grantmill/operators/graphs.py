@@ -4,19 +4,18 @@
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import attach, drop_matching, match, stack
-from grantmill.sources.scratch import materialize, materialize_counted
+from grantmill.sources.scratch import materialize, materialize_counted, passing_scratch, release
 
-STEPS_BETWEEN_PRUNING = 12
-DOUBLINGS_PER_PRUNING = 3
+STEPS_BETWEEN_PRUNING = 6
+DOUBLINGS_PER_PRUNING = 2
 
-# A search may always hold this many paths, and otherwise as many as its graph has edges.
-MIN_PATH_BUDGET = 2_000_000
+# One doubling may add this many paths for each edge of the graph.
+PATHS_PER_EDGE = 16
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -28,15 +27,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     renamings = []
     remaining, n_edges = materialize_counted(_undirected(edges, scope))
-    for step in count():
-        names = _least_neighbours(remaining, scope, seed=step)
+    while n_edges:
+        names = materialize(_least_neighbours(remaining, scope, seed=len(renamings)))
         renamings.append(names)
-        if n_edges:
-            renamed = _rename(_rename(remaining, names, scope, "source"), names, scope, "target")
-            remaining, n_edges = materialize_counted(_undirected(renamed, scope))
-        if not n_edges:
-            break
-    labels = renamings.pop()
+        renamed = _rename(_rename(remaining, names, scope, "source"), names, scope, "target")
+        contracted, n_edges = materialize_counted(_undirected(renamed, scope))
+        release(remaining)
+        remaining = contracted
+    labels = renamings.pop() if renamings else remaining.toDF(*scope, "node", "component")
     for earlier in reversed(renamings):
         labels = _rename(earlier, labels, scope, "component")
     return labels.select(*scope, "node", "component")
@@ -47,27 +45,30 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
 
     Returns each reachable ``node`` with ``n_hops`` and ``origin``, the smallest source at that distance.
 
-    Each step follows all shortest paths of up to ``stride`` edges from the frontier. The stride starts at
-    one. If the search goes on for long, it is doubled as far as the number of paths allows, so a long
-    chain does not cost a job per link.
+    Each step follows all shortest paths of up to ``stride`` edges from the frontier. Every few steps the paths
+    to settled nodes are dropped, and the stride, which starts at one, is doubled where the graph is sparse
+    enough. So a long chain does not cost a job per link.
     """
-    paths, n_edges = materialize_counted(edges.selectExpr(*scope, "source", "target", "1 AS length").distinct())
-    frontier = materialize(sources.selectExpr(*scope, "node", "0 AS n_hops", "node AS origin").distinct())
-    settled, recent = [], [frontier]
-    depth, stride = 0, 1
-    while True:
-        found, n_found = materialize_counted(_advance(frontier, paths, recent, scope))
-        if not n_found:
-            return stack(settled + recent)
-        depth += stride
-        frontier = found.where(F.col("n_hops") == depth) if stride > 1 else found
-        recent.append(found)
-        if len(recent) > STEPS_BETWEEN_PRUNING:
-            # Once no path leads to the nodes found so far, later steps need not be compared with them.
-            settled, recent = [*settled, materialize(stack(recent))], []
-            visited = settled[-1].withColumnRenamed("node", "target")
-            paths = materialize(drop_matching(paths, visited, [*scope, "target"]))
-            paths, stride = _lengthen(paths, stride, scope, budget=max(n_edges, MIN_PATH_BUDGET))
+    with passing_scratch() as keep:
+        paths, n_edges = materialize_counted(edges.selectExpr(*scope, "source", "target", "1 AS length").distinct())
+        frontier = materialize(sources.selectExpr(*scope, "node", "0 AS n_hops", "node AS origin").distinct())
+        settled, recent = [], [frontier]
+        depth, stride = 0, 1
+        while True:
+            found, n_found = materialize_counted(_advance(frontier, paths, recent, scope))
+            if not n_found:
+                return keep(materialize(stack(settled + recent)))
+            depth += stride
+            recent.append(found)
+            if len(recent) > STEPS_BETWEEN_PRUNING:
+                # Once no path leads to the nodes found so far, later steps need not be compared with them.
+                found = materialize(stack(recent))
+                visited = found.withColumnRenamed("node", "target")
+                onward = materialize(drop_matching(paths, visited, [*scope, "target"]))
+                release(paths, *recent)
+                settled, recent = [*settled, found], []
+                paths, stride = _lengthen(onward, stride, scope, budget=PATHS_PER_EDGE * n_edges)
+            frontier = found.where(F.col("n_hops") == depth)
 
 
 def _advance(frontier: DataFrame, paths: DataFrame, visited: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
@@ -91,8 +92,9 @@ def _lengthen(paths: DataFrame, stride: int, scope: Sequence[str], budget: int)
         if not n_longer or n_longer > budget:
             break
         both = paths.unionByName(match(first, second, via).drop("via"))
-        paths = materialize(both.groupBy(*scope, "source", "target").agg(F.min("length").alias("length")))
-        stride *= 2
+        shortest = materialize(both.groupBy(*scope, "source", "target").agg(F.min("length").alias("length")))
+        release(paths)
+        paths, stride = shortest, 2 * stride
     return paths, stride
 
 

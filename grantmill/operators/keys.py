@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.names import array_of, quoted, text_array
-from grantmill.operators.joins import keep_matching
 from grantmill.sources.scratch import materialize
 
 CLASH = "is_clash"
@@ -43,7 +42,7 @@ class Resolved:
         return Resolved(self.table.withColumn(name, value), self.key)
 
     def materialized(self) -> "Resolved":
-        """Compute the table once, for inputs too large to reduce separately for rows and for clashes."""
+        """Compute the table once, so that its rows and its clashes do not each repeat the reduction."""
         return Resolved(materialize(self.table), self.key)
 
 
@@ -110,14 +109,13 @@ def key_statistics(rows: DataFrame, by: Sequence[str], key: Sequence[str]) -> Da
 def clash_details(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each clashing key with its ``n_rows`` and the sorted ``differing_columns``.
 
-    One fingerprint finds the few keys that clash, and only their rows are compared column by column.
+    Every column is compared by its own fingerprint, so one aggregation of numbers tells them all.
     """
     values = sorted(_other_columns(rows, *key))
-    clashing = keep_matching(rows, agreeing_rows(rows, key).clashes, key, null_safe=True)
-    differs = array_of("NOT min({0}) <=> max({0}) OR count({0}) NOT IN (0, count(1))", values)
-    compared = clashing.groupBy(*key).agg(F.count("*").alias("n_rows"), differs.alias("differs"))
+    differs = array_of("min(xxhash64(isnull({0}), {0})) != max(xxhash64(isnull({0}), {0}))", values)
+    compared = rows.groupBy(*key).agg(F.count("*").alias("n_rows"), differs.alias("differs"))
     named = F.filter(text_array(values), lambda _, place: F.col("differs")[place])
-    return compared.select(*key, "n_rows", named.alias("differing_columns"))
+    return compared.where(F.array_contains("differs", True)).select(*key, "n_rows", named.alias("differing_columns"))
 
 
 def _other_columns(rows: DataFrame, *excluded: str) -> list[str]:

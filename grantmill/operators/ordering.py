@@ -44,9 +44,16 @@ def running_totals(
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, in an order without ties."""
-    numbered = running_totals(rows, group, order, {"rows": F.lit(1)})
-    return numbered.withColumnRenamed("running_rows", name).drop("group_rows")
+    """Number the rows of each group from 1, in an order without ties.
+
+    This works like ``running_totals``, but a slice counts its rows as it is written, so they are shuffled once.
+    """
+    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    ends = sliced.groupBy(*group, _SLICE).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    shift = F.sum("_rows").over(Window.partitionBy(*group).orderBy(_SLICE)) - F.col("_last")
+    shifted = attach(sliced, ends.select(*group, _SLICE, shift.alias("_shift")), [*group, _SLICE], null_safe=True)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

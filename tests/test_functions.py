@@ -97,6 +97,17 @@ def test_money_adds_exactly(spark):
     assert dict(totals.collect()) == {"cents": 100.0, "rounded": -0.02, "none": 0.0, "huge": 1.8e17, "mistyped": 5e20}
 
 
+def test_half_a_cent_rounds_away_from_zero_at_every_size(spark):
+    expected = {0.015: 0.02, 0.285: 0.29, 1.005: 1.01, -1.005: -1.01, 1.0049: 1.0, 50_000_000_000_000.125: 5e13 + 0.13}
+    amounts = spark.createDataFrame([(amount,) for amount in expected], "amount double")
+    assert dict(amounts.groupBy("amount").agg(sum_money("amount")).collect()) == expected
+
+
+def test_an_amount_that_cannot_be_money_is_named(spark):
+    with pytest.raises(Exception, match="the amount 1.0E33 is not money"):
+        spark.createDataFrame([(1.0,), (1e33,)], "amount double").agg(sum_money("amount")).collect()
+
+
 def test_reading_tax_numbers(check):
     missing = dict.fromkeys((None, "", " ", "0", "0.0", "nan", "None", "<NA>"))
     check(read_tax_number, "text string", {" 123456789.0 ": "123456789", "1.0.0": "1.0", "PT1": "PT1"} | missing)
