@@ -1,7 +1,7 @@
 """A table that is updated batch by batch without being rewritten."""
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,28 @@ DEFAULT_COMPACT_AFTER = 16
 _BUCKET = "bucket_no"
 
 
+class _Part(NamedTuple):
+    """A write that holds rows of a bucket, and how often those rows have been compacted."""
+
+    write: str
+    level: int
+
+
+# The parts of each bucket, oldest first, by the bucket's subfolder.
+_Parts = Mapping[str, list[_Part]]
+
+
 class ChangeLog:
     """Appended batches of changes, and a ``fold`` that turns them into the table's present rows.
 
     Rows carry the number of their batch in ``batch_no``. ``fold`` returns the columns that it is given,
-    and folding a folded table together with later batches must equal folding everything at once.
+    and folding some consecutive batches first must not change the result of folding everything.
 
     ``bucket`` is an integer expression with few values. If given, rows are stored by it, so that a reader
-    who needs only some keys can skip the other buckets.
+    who needs only some keys can skip the other buckets. ``fold`` must not combine rows of different buckets.
+
+    When a bucket has more than ``compact_after`` parts of one level, they are folded into one of the next.
+    So a bucket that no batch touches is never rewritten, and any row only a logarithmic number of times.
     """
 
     def __init__(
@@ -38,65 +52,77 @@ class ChangeLog:
         self.bucket = bucket
         self.compact_after = compact_after
         self.versions = Versions(folder)
-        self._written: list[Version] = []
+        self._written: Version | None = None
 
     def last_batch(self) -> int:
         """The number of the last finished batch; -1 before the first."""
-        return next((version.facts["batch"] for version in self.in_force()), -1)
+        return self._newest().facts["batch"] if self.exists() else -1
 
     def has_batch(self, batch: int) -> bool:
-        return batch <= self.last_batch()
+        return self.exists() and batch <= self.last_batch()
 
     def exists(self) -> bool:
-        return self.has_batch(0)
+        return self._written is not None or any(self.versions.newest_first())
 
     def append(self, changes: DataFrame, batch: int | None = None) -> None:
         """Add a batch, by default as the next one. A batch that is replayed after a restart is skipped."""
-        last = self.last_batch()
-        batch = last + 1 if batch is None else batch
-        if batch > last:
-            self._compact_if_due()
-            self._write(changes.withColumn(BATCH, F.lit(batch).cast("long")), batch, complete=False)
+        batch = self.last_batch() + 1 if batch is None else batch
+        if not self.has_batch(batch):
+            while due := self._due_for_compaction():
+                self._write(self.fold(self._read(due)), self.last_batch(), replaced=due)
+            self._write(changes.withColumn(BATCH, F.lit(batch).cast("long")), batch, replaced={})
 
     def changes(self, near: DataFrame | None = None) -> DataFrame:
         """The unfolded rows: all of them, or those in the same buckets as any row of ``near``."""
-        live = self.in_force()
-        if not live:
-            raise MissingTableError(f"{self.folder.path} has no finished write")
-        rows = reduce(DataFrame.unionByName, (version.read() for version in live))
+        parts = self._parts()
         if near is not None:
-            rows = rows.where(F.col(_BUCKET).isin([row[0] for row in near.select(self.bucket).distinct().collect()]))
-        return rows.drop(_BUCKET)
+            wanted = {f"{_BUCKET}={bucket}" for (bucket,) in near.select(self.bucket).distinct().collect()}
+            parts = {bucket: parts[bucket] for bucket in wanted & parts.keys()}
+        return self._read(parts)
 
     def last_changes(self) -> DataFrame:
-        """The rows of the last batch alone."""
-        return self.in_force()[0].read().drop(_BUCKET)
+        """The rows of the batch that was just appended."""
+        return self._newest().read().drop(_BUCKET)
 
     def read(self) -> DataFrame:
         """The table's present rows."""
         return self.fold(self.changes()).drop(BATCH)
 
-    def in_force(self) -> list[Version]:
-        """The writes in force, newest first. The log's one writer knows them without listing a growing history."""
-        if self._written:
-            return self._written
-        live = []
-        for version in self.versions.newest_first():
-            live.append(version)
-            if version.facts["complete"]:
-                break
-        return live
-
-    def _compact_if_due(self) -> None:
-        """Fold many batches into one write, so that reading never has more than a few to combine."""
-        if len(self.in_force()) > self.compact_after:
-            self._write(self.fold(self.changes()), self.last_batch(), complete=True)
-
-    def _write(self, rows: DataFrame, batch: int, complete: bool) -> None:
+    def needed_writes(self) -> set[str]:
+        """The names of the folders that the table still reads."""
+        return {self._newest().folder.name, *(part.write for parts in self._parts().values() for part in parts)}
+
+    def _newest(self) -> Version:
+        """The last write, whose marker lists all parts. The log's one writer knows it without a listing."""
+        newest = self._written or next(self.versions.newest_first(), None)
+        if newest is None:
+            raise MissingTableError(f"{self.folder.path} has no finished write")
+        return newest
+
+    def _parts(self) -> dict[str, list[_Part]]:
+        listed = self._newest().facts["parts"] if self.exists() else {}
+        return {bucket: [_Part(*part) for part in parts] for bucket, parts in listed.items()}
+
+    def _read(self, parts: _Parts) -> DataFrame:
+        last = self.last_changes()
+        paths = [(self.folder / part.write / bucket).path for bucket, own in parts.items() for part in own]
+        return self.folder.spark.read.schema(last.schema).parquet(*paths) if paths else last.limit(0)
+
+    def _due_for_compaction(self) -> _Parts:
+        lowest = {bucket: [p for p in parts if p.level == parts[-1].level] for bucket, parts in self._parts().items()}
+        return {bucket: parts for bucket, parts in lowest.items() if len(parts) > self.compact_after}
+
+    def _write(self, rows: DataFrame, batch: int, replaced: _Parts) -> None:
         if self.bucket is None:
-            draft = self.versions.draft(rows)
+            draft, buckets = self.versions.draft(rows), [""]
         else:
             # Rebalancing gives each bucket few files, yet spreads a hot one over many tasks.
             draft = self.versions.draft(rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET), [_BUCKET])
-        earlier = [] if complete else self.in_force()
-        self._written = [self.versions.commit(draft, batch=batch, complete=complete), *earlier]
+            buckets = [entry.name for entry in draft.folder.entries()]
+        parts = self._parts()
+        for bucket, folded in replaced.items():
+            del parts[bucket][-len(folded) :]
+        for bucket in buckets:
+            level = replaced[bucket][0].level + 1 if replaced else 0
+            parts.setdefault(bucket, []).append(_Part(draft.folder.name, level))
+        self._written = self.versions.commit(draft, batch=batch, parts=parts)

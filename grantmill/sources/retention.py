@@ -19,6 +19,8 @@ def superseded_folders(folder: Location) -> Iterator[Location]:
         for subfolder in subfolders:
             yield from superseded_folders(subfolder)
     elif newest := next(Versions(folder).newest_first(), None):
-        in_force = ChangeLog(folder).in_force() if "batch" in newest.facts else StoredTable(folder).in_force().values()
-        needed = {version.folder.name for version in in_force}
+        if "batch" in newest.facts:
+            needed = ChangeLog(folder).needed_writes()
+        else:
+            needed = {version.folder.name for version in StoredTable(folder).in_force().values()}
         yield from (write for write in writes if write.name < newest.folder.name and write.name not in needed)

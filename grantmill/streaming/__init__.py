@@ -1,6 +1,7 @@
 """Jobs that keep stored tables up to date as extract files arrive.
 
-Rows come months late and none may be dropped, so no job uses a watermark. Results do not depend on
+Rows come months late and none may be dropped, so no job uses a watermark. What a job has to remember
+lies in Parquet files beside its results, and never in the memory of executors. Results do not depend on
 repeats, on the order of arrival or on where batches begin. Jobs take
 ``grantmill.streaming.feed.FeedOptions``; started again with the same ``output_dir``, they go on where they stopped.
 """

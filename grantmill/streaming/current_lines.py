@@ -23,14 +23,14 @@ from grantmill.sources.locations import Location
 from grantmill.sources.scratch import output_folder
 from grantmill.streaming.feed import Feed, FeedOptions
 from grantmill.streaming.project_log import ProjectLog
-from grantmill.vocabulary import PROJECT, SUPPLIER
+from grantmill.vocabulary import SUPPLIER
 
 
 class CurrentLines:
     """A stored table of the invoice rows in each project's current document.
 
     Merging writes only the rows that are new and current. Rows of a document that they supersede stop
-    being read at once, and leave storage when the log is next compacted.
+    being read at once, and leave storage when both are compacted together.
     """
 
     def __init__(self, folder: Location):
@@ -81,7 +81,7 @@ def stream_current_lines(spark: SparkSession, source_dir: str, **options: Unpack
             sum_money(F.when(kept, F.col("desp_eleg"))).alias("total_desp_eleg"),
         )
 
-    return feed.follow(_line_facts(feed), feed.keyed_table("projects", PROJECT), changed_projects)
+    return feed.follow(_line_facts(feed), feed.project_table("projects"), changed_projects)
 
 
 def stream_supplier_totals(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:

@@ -10,6 +10,8 @@ from grantmill.operators.keys import last_per_key
 from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import output_folder, passing_scratch
+from grantmill.streaming.project_log import ProjectLog
+from grantmill.vocabulary import PROJECT
 
 # Turns the rows and the number of a batch into the changes to store.
 ChangesOfBatch = Callable[[DataFrame, int], DataFrame]
@@ -52,9 +54,9 @@ class Feed:
     def stream(self, table: str) -> DataFrame:
         return self.extracts.stream(table, self.files_per_batch)
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> ChangeLog:
-        """A table in which a key's latest row replaces its earlier ones."""
-        return ChangeLog(self.folder / name, lambda changes: last_per_key(changes, key, BATCH))
+    def project_table(self, name: str) -> ProjectLog:
+        """A table in which a project's latest row replaces its earlier ones."""
+        return ProjectLog(self.folder / name, lambda changes: last_per_key(changes, PROJECT, BATCH))
 
     def totals_table(self, name: str, key: Sequence[str]) -> ChangeLog:
         """A table whose batches hold differences, which add up per key. A key whose totals are all 0 disappears."""
@@ -72,17 +74,13 @@ class Feed:
         """Append to ``table`` the changes that each batch of ``stream`` makes, exactly once; return the table."""
 
         def on_batch(rows: DataFrame, batch: int) -> None:
-            if table.has_batch(batch):
-                # Replayed after a stop. Stateful operators still have to see the rows to save their state.
-                rows.write.format("noop").mode("append").save()
-            else:
+            if not table.has_batch(batch):
                 with passing_scratch():
                     table.append(changes_of(rows, batch), batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(on_batch)
             .trigger(**trigger)
             .start()
@@ -91,15 +89,7 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+        if not table.exists():
+            # Nothing has arrived yet. An empty batch before the first gives the tables their columns.
+            on_batch(stream.sparkSession.createDataFrame([], stream.schema).limit(0), -1)
         return table.read()
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation combines copies
-    before the shuffle, and a row is new if all its copies bear one batch's timestamp, which replays keep.
-    """
-    batch_time = F.col("batch_time")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min(batch_time) == F.max(batch_time)).alias("is_new")).where("is_new").drop("is_new")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import drop_matching, keep_matching
-from grantmill.sources.change_log import ChangeLog
+from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.locations import Location
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import PROJECT
@@ -37,4 +37,10 @@ class ProjectLog(ChangeLog):
         if not self.exists():
             return rows.distinct()
         candidates = materialize(rows.distinct())
-        return drop_matching(candidates, self.for_projects_in(candidates), rows.columns)
+        return drop_matching(candidates, self.for_projects_in(candidates), rows.columns, null_safe=True)
+
+    def first_sightings(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add the rows of a batch that were never seen before and return them; a replay gets the same ones."""
+        if not self.has_batch(batch):
+            self.append(self.unseen(rows), batch)
+        return self.last_changes().drop(BATCH)

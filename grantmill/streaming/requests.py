@@ -10,8 +10,8 @@ from grantmill.features.documents import has_document_number
 from grantmill.features.reviews import request_steps
 from grantmill.functions.dates import read_date, seconds_between
 from grantmill.operators.joins import match
-from grantmill.sources.change_log import BATCH, ChangeLog
-from grantmill.streaming.feed import Feed, FeedOptions, first_sightings
+from grantmill.sources.change_log import BATCH
+from grantmill.streaming.feed import Feed, FeedOptions
 from grantmill.streaming.project_log import ProjectLog
 from grantmill.vocabulary import INTERIM, REQUEST
 
@@ -32,11 +32,12 @@ def stream_request_dates(spark: SparkSession, source_dir: str, **options: Unpack
     facts = request_steps(feed.stream("request_events")).selectExpr(
         *REQUEST, "n_linha", "stack(2, 1, cast(NULL AS string), 0, evt_data) AS (n_steps, text)"
     )
+    known = ProjectLog(feed.folder / "facts")
 
-    def progress(new_facts: DataFrame, batch: int) -> DataFrame:
+    def progress(arrived: DataFrame, batch: int) -> DataFrame:
         # Among the texts of the last step, the two orders find the greatest and the least.
         return _combine_progress(
-            new_facts.selectExpr(
+            known.first_sightings(arrived, batch).selectExpr(
                 *REQUEST,
                 "n_steps",
                 "if(n_steps = 0, struct(n_linha AS step, text), NULL) AS greatest",
@@ -45,7 +46,7 @@ def stream_request_dates(spark: SparkSession, source_dir: str, **options: Unpack
             )
         )
 
-    requests = feed.follow(first_sightings(facts), ChangeLog(feed.folder / "requests", _combine_progress), progress)
+    requests = feed.follow(facts, ProjectLog(feed.folder / "requests", _combine_progress), progress)
     agree = F.col("greatest.text").eqNullSafe(F.col("least.text"))
     return requests.select(
         *REQUEST,
@@ -74,15 +75,16 @@ def stream_request_activity(spark: SparkSession, source_dir: str, **options: Unp
     seen = F.col("fact") == "seen"
     holds = seen | (F.col("loaded_at") <= F.col("happened") + F.lit(ON_TIME))
     facts = deliveries.where(holds).select(*REQUEST, "n_linha", "happened", "fact")
+    known = ProjectLog(feed.folder / "facts")
 
-    def weekly_differences(new_facts: DataFrame, batch: int) -> DataFrame:
-        day = F.col("happened").cast("date")
+    def weekly_differences(arrived: DataFrame, batch: int) -> DataFrame:
+        new_facts, day = known.first_sightings(arrived, batch), F.col("happened").cast("date")
         return new_facts.groupBy("agency", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
             F.count_if(seen).alias("n_events"), (F.count_if(seen) - F.count_if(~seen)).alias("n_late")
         )
 
     weeks = feed.totals_table("weeks", ["agency", "week_start"])
-    return feed.follow(first_sightings(facts), weeks, weekly_differences)
+    return feed.follow(facts, weeks, weekly_differences)
 
 
 def stream_reviews_with_requests(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:

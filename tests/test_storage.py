@@ -9,7 +9,7 @@ from grantmill.plans.run import Run
 from grantmill.sources.change_log import BATCH, ChangeLog
 from grantmill.sources.locations import Location
 from grantmill.sources.retention import superseded_folders
-from grantmill.sources.scratch import materialize, passing_scratch, scratch_folder, shared_folder
+from grantmill.sources.scratch import materialize, passing_scratch, release, scratch_folder, shared_folder
 from grantmill.sources.stored_table import StoredTable
 from tests.support import frame, tuples
 
@@ -112,6 +112,14 @@ def test_a_change_log_skips_replays_and_reads_the_same_after_compacting(spark, f
     assert tuples(log.last_changes()) == [("c", 4, 4)]
 
 
+def test_compacted_rows_are_not_rewritten_with_every_later_compaction(spark, folder):
+    log = ChangeLog(folder, compact_after=2)
+    for batch in range(7):
+        log.append(frame(spark, SCHEMA, [("a", batch)]))
+    assert sorted(version.read().count() for version in log.versions.newest_first()) == [1] * 7 + [3, 3]
+    assert tuples(log.read(), "v") == [(batch,) for batch in range(7)]
+
+
 def test_only_writes_that_nobody_reads_are_superseded(spark, folder):
     rows = frame(spark, SCHEMA, [("a", 1)])
     for agency in ("b", None, "a", "a"):
@@ -134,3 +142,12 @@ def test_passing_scratch_removes_only_what_was_made_within_it(spark):
     with passing_scratch():
         within = scratch_folder(spark)
     assert [folder.exists() for folder in (before, within, scratch_folder(spark))] == [True, False, True]
+
+
+def test_a_kept_result_outlives_its_block_until_it_is_released(spark):
+    before = shared_folder(spark).children()
+    with passing_scratch() as keep:
+        kept = keep(materialize(materialize(spark.range(3))))
+    assert kept.count() == 3 and len(shared_folder(spark).children()) == len(before) + 1
+    release(kept)
+    assert shared_folder(spark).children() == before

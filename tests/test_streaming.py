@@ -25,6 +25,14 @@ from grantmill.streaming.requests import stream_request_activity, stream_request
 from tests.support import assert_same_table, frame, run_sql, tuples, write_extracts, write_rows
 
 FEEDS = ("request_events", "invoice_lines")
+STREAMS = [
+    stream_request_dates,
+    stream_request_activity,
+    stream_reviews_with_requests,
+    stream_current_lines,
+    stream_supplier_totals,
+    stream_line_alerts,
+]
 
 
 def deliveries(source: str, table: str) -> list[list[dict]]:
@@ -35,17 +43,7 @@ def deliveries(source: str, table: str) -> list[list[dict]]:
     return [rows[: half + 30], rows[half:]]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        stream_request_dates,
-        stream_request_activity,
-        stream_reviews_with_requests,
-        stream_current_lines,
-        stream_supplier_totals,
-        stream_line_alerts,
-    ],
-)
+@pytest.mark.parametrize("job", STREAMS)
 def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job):
     source = tmp_path / "source"
     shutil.copytree(awkward, source, ignore=shutil.ignore_patterns(*(f"{table}.parquet" for table in FEEDS)))
@@ -67,6 +65,30 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkwar
     assert_same_table(start().toArrow(), run_sql(awkward, plain_sql(job.__name__)))
 
 
+@pytest.mark.parametrize("job", [stream_request_dates, stream_supplier_totals])
+def test_an_empty_folder_gives_an_empty_table_and_later_files_still_count(spark, awkward, tmp_path, job):
+    for table in FEEDS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    start = partial(job, spark, str(tmp_path), output_dir=str(tmp_path / "output"))
+    expected = run_sql(awkward, plain_sql(job.__name__))
+    assert_same_table(start().toArrow(), expected.slice(0, 0))
+    for table in FEEDS:
+        shutil.copy(Path(awkward, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    assert_same_table(start().toArrow(), expected)
+
+
+def test_twenty_batches_rewrite_only_the_bucket_that_they_touch(spark, tmp_path):
+    log = ProjectLog(Location(spark, str(tmp_path)))
+    schema = "agency string, n_proj long"
+    log.append(frame(spark, schema, [("a", 1), ("a", 5000)]))
+    for project in range(2, 22):
+        log.append(frame(spark, schema, [("a", project)]))
+    assert len(list(tmp_path.glob("*/bucket_no=1"))) == 1
+    reopened = ProjectLog(Location(spark, str(tmp_path)))
+    assert len(reopened.changes().inputFiles()) == 1 + 1 + 4
+    assert tuples(reopened.read(), "n_proj") == [(project,) for project in [*range(1, 22), 5000]]
+
+
 def test_merged_deliveries_hold_the_current_rows_of_everything(spark, awkward, tmp_path):
     for number, rows in enumerate(deliveries(awkward, "invoice_lines")):
         delivery = write_extracts(tmp_path / str(number), invoice_lines=rows)
@@ -76,7 +98,7 @@ def test_merged_deliveries_hold_the_current_rows_of_everything(spark, awkward, t
 
 def test_a_merge_writes_only_what_is_new_and_current(spark, tmp_path):
     table = CurrentLines(Location(spark, str(tmp_path / "table")))
-    table.log.compact_after = 2
+    table.log.compact_after = 1
 
     def merge(*lines: tuple[str, int]) -> int:
         rows = [{"n_doc": document, "n_linha": line} for document, line in lines]
