@@ -1,5 +1,7 @@
 """Suppliers that turn up in the same projects."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from grantmill.features.lines import first_companion_flags, has_supplier, suppli
 from grantmill.functions.flags import flag
 from grantmill.operators.graphs import connected_components
 from grantmill.operators.joins import attach, match
-from grantmill.operators.pairs import companion_counts, repeated_pairs, shared_group_counts
+from grantmill.operators.pairs import Links, companion_counts, shared_group_counts
 from grantmill.plans.lines import read_kept_lines
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
@@ -53,22 +55,13 @@ def supplier_rings(spark: SparkSession, source_dir: str, agency: str | None = No
 
 def rings(memberships: DataFrame) -> DataFrame:
     """Each linked supplier with its number of links, and its ring's smallest supplier, size and joint projects."""
-    links = materialize(_strong_links(memberships))
-    members = materialize(connected_components(links, AGENCY).withColumnRenamed("node", "member"))
+    links = Links.among(memberships, AGENCY, RING_SHARE)
+    links = replace(links, pairs=materialize(links.pairs))
+    members = materialize(connected_components(links.spanning_edges(), AGENCY).withColumnRenamed("node", "member"))
     member, ring = ["agency", "member"], ["agency", "component"]
-    degrees = links.select("agency", F.explode(F.array("source", "target")).alias("member")).groupBy(*member).count()
     sizes = members.groupBy(*ring).agg(F.min("member").alias("ring_nif"), F.count("*").alias("ring_size"))
     presence = match(memberships, members, member).groupBy(*ring, "group").agg(F.count("*").alias("n_present"))
     projects = presence.groupBy(*ring).agg(F.count_if(F.col("n_present") > 1).alias("ring_projects"))
-    return attach(attach(members, degrees, member), attach(sizes, projects, ring), ring).selectExpr(
-        "agency", "member AS nif_fornecedor", "count AS n_links", "ring_nif", "ring_size", "ring_projects"
+    return attach(attach(members, links.per_member(), member), attach(sizes, projects, ring), ring).selectExpr(
+        "agency", "member AS nif_fornecedor", "n_links", "ring_nif", "ring_size", "ring_projects"
     )
-
-
-def _strong_links(memberships: DataFrame) -> DataFrame:
-    reach = memberships.groupBy("agency", "member").count()
-    pairs = repeated_pairs(memberships, AGENCY)
-    for end in ("x", "y"):
-        pairs = attach(pairs, reach.toDF("agency", end, f"reach_{end}"), ["agency", end])
-    strong = pairs.where(F.col("n_shared") * RING_SHARE >= F.greatest("reach_x", "reach_y"))
-    return strong.selectExpr("agency", "x AS source", "y AS target")

@@ -5,13 +5,14 @@ Members of different scopes never meet.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.operators.joins import attach, mark_matching
+from grantmill.operators.joins import attach, mark_matching, match
 from grantmill.operators.ordering import top_rows
-from grantmill.sources.scratch import materialize
+from grantmill.sources.scratch import materialize, materialize_counted
 
 BLOCK_SIZE = 256
 
@@ -32,44 +33,90 @@ def first_companions(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def companion_counts(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
+def companion_counts(memberships: DataFrame, scope: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per member, ``n_companions`` (distinct others in its groups) and ``n_repeated`` (those met twice or more).
 
     Group sizes count every meeting. Only pairs that meet repeatedly are counted too often, so only they
     have to be found.
     """
-    meetings = _with_group_size(memberships, scope).select(
-        *scope, "member", (F.col("group_size") - 1).alias("companions"), F.lit(0).alias("repeated")
-    )
-    surplus = repeated_pairs(memberships, scope).select(
-        *scope,
-        F.explode(F.array("x", "y")).alias("member"),
-        (1 - F.col("n_shared")).alias("companions"),
-        F.lit(1).alias("repeated"),
-    )
+    sized = _with_group_size(memberships, scope)
+    meetings = sized.selectExpr(*scope, "member", "group_size - 1 AS met", "0 AS n_links")
+    repeated = Links.among(memberships, scope, block_size=block_size).per_member()
+    surplus = repeated.selectExpr(*scope, "member", "n_links - n_meetings AS met", "n_links")
     return meetings.unionByName(surplus).groupBy(*scope, "member").agg(
-        F.sum("companions").alias("n_companions"), F.sum("repeated").alias("n_repeated")
+        F.sum("met").alias("n_companions"), F.sum("n_links").alias("n_repeated")
     )
 
 
-def repeated_pairs(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each unordered pair ``x``, ``y`` that shares at least two groups, with the exact ``n_shared``.
+@dataclass(frozen=True)
+class Links:
+    """The pairs of members that share enough groups, in a form that large groups do not blow up.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Of two shared groups, the smaller is
-    the largest group of neither member. So each member's largest group is set aside while candidates
-    are formed, and the largest group of all, however hot, yields none. Of the two groups set aside for
-    a pair only the smaller can be shared, and one lookup tells whether it is.
+    Members that are in the very same large groups form a *class*, which is paired as if it were one member.
+    ``class_links`` has, in both directions, each ``class`` and a member of each ``other`` class whose ``n_shared``
+    large groups link all their members; ``n_others`` is the number of links that this gives each member.
+    ``pairs`` has the linked members ``x`` and ``y`` that share a small group, with all their ``n_shared``
+    groups, and as ``n_by_class`` those that ``class_links`` already stands for.
     """
-    sized = _with_group_size(memberships, scope).withColumn("rank", F.struct("group_size", "group"))
-    largest = sized.groupBy(*scope, "member").agg(F.max("rank").alias("largest"))
-    rest = attach(sized, largest, [*scope, "member"]).where(F.col("rank") != F.col("largest"))
-    rest = materialize(rest.select(*scope, "group", F.struct("largest", "member").alias("member")))
-    candidates = shared_group_counts(rest, scope).select(
-        *scope, F.col("x.member").alias("x"), F.col("y.member").alias("member"), "x.largest.group", "n_shared"
-    )
-    checked = mark_matching(candidates, memberships, [*scope, "group", "member"], "shares_largest")
-    n_shared = F.col("n_shared") + F.col("shares_largest").cast("int")
-    return checked.select(*scope, "x", F.col("member").alias("y"), n_shared.alias("n_shared")).where("n_shared > 1")
+
+    scope: Sequence[str]
+    classes: DataFrame
+    class_links: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def among(
+        cls, memberships: DataFrame, scope: Sequence[str], one_in: int | None = None, block_size: int = BLOCK_SIZE
+    ) -> "Links":
+        """Link the members that share at least two groups and, if given, ``one_in`` so many of each one's groups.
+
+        This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Of two shared groups, the smaller is
+        the largest group of neither member. So each member's largest group is set aside while candidates
+        are formed. Of the two groups set aside for a pair only the smaller can be shared, and one lookup
+        tells whether it is. A group is large if it has more than ``block_size`` members.
+        """
+        rest = materialize(_without_largest(memberships, scope, one_in, block_size))
+        in_large = rest.where("is_large").select(*scope, "group", "member.class", "member")
+        classes = in_large.select(*scope, "member.member", "class").distinct()
+        delegates = in_large.groupBy(*scope, "group", "class").agg(
+            F.min("member").withField("class_size", F.count("*")).alias("member")
+        )
+        class_pairs = _class_pairs(delegates, memberships, scope)
+
+        by_class = [*scope, "x_class", "y_class"]
+        known = class_pairs.selectExpr(*by_class, "n_shared AS n_large", "if(is_linked, n_all, 0) AS n_by_class")
+        candidates = _candidates(shared_group_counts(rest.where("NOT is_large"), scope, block_size))
+        counted = attach(candidates, known, by_class).withColumn("n_shared", F.expr("n_shared + zeroifnull(n_large)"))
+        pairs = _with_largest(counted, memberships, scope).where("is_linked").selectExpr(
+            *scope, "x.member AS x", "y.member AS y", "n_all AS n_shared", "zeroifnull(n_by_class) AS n_by_class"
+        )
+        sides = "if(x = y, array(struct(x, y)), array(struct(x, y), struct(y AS x, x AS y)))"
+        class_links = class_pairs.where("is_linked").selectExpr(*scope, "n_all", f"inline({sides})").selectExpr(
+            *scope, "x.class", "y.member AS other", "n_all AS n_shared", "y.class_size - int(x = y) AS n_others"
+        )
+        return cls(scope, classes, class_links.where("n_others > 0"), pairs)
+
+    def per_member(self) -> DataFrame:
+        """Each linked ``member`` with its ``n_links`` and the ``n_meetings`` that they stand for."""
+        of_class = self.class_links.groupBy(*self.scope, "class").agg(
+            F.sum("n_others").alias("n_links"), F.sum(F.col("n_others") * F.col("n_shared")).alias("n_meetings")
+        )
+        beyond_class = self.pairs.selectExpr(
+            *self.scope,
+            "explode(array(x, y)) AS member",
+            "int(n_by_class = 0) AS n_links",
+            "n_shared - n_by_class AS n_meetings",
+        )
+        both = match(self.classes, of_class, [*self.scope, "class"]).drop("class").unionByName(beyond_class)
+        return both.groupBy(*self.scope, "member").agg(*(F.sum(name).alias(name) for name in ("n_links", "n_meetings")))
+
+    def spanning_edges(self) -> DataFrame:
+        """Few edges from ``source`` to ``target`` that connect the same members as all the links would."""
+        by_class = [*self.scope, "class"]
+        hubs = self.class_links.groupBy(*by_class).agg(F.min("other").alias("target"))
+        ends = self.classes.unionByName(self.class_links.selectExpr(*by_class, "other AS member"))
+        to_hubs = match(ends, hubs, by_class).selectExpr(*self.scope, "member AS source", "target")
+        return to_hubs.unionByName(self.pairs.selectExpr(*self.scope, "x AS source", "y AS target"))
 
 
 def shared_group_counts(memberships: DataFrame, scope: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -111,3 +158,47 @@ def shared_group_counts(memberships: DataFrame, scope: Sequence[str], block_size
 def _with_group_size(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
     sizes = memberships.groupBy(*scope, "group").agg(F.count("*").alias("group_size"))
     return attach(memberships, sizes, [*scope, "group"])
+
+
+def _without_largest(memberships: DataFrame, scope: Sequence[str], one_in: int | None, block_size: int) -> DataFrame:
+    """All memberships but each member's largest, with ``is_large``, and ``member`` as a struct that describes it."""
+    sized = _with_group_size(memberships, scope).withColumns(
+        {"rank": F.struct("group_size", "group"), "is_large": F.col("group_size") > block_size}
+    )
+    n_groups = F.count("*")
+    needed = F.greatest(F.lit(2), F.ceil(n_groups / one_in)) if one_in else F.lit(2)
+    large_groups = F.bit_xor(F.when(F.col("is_large"), F.xxhash64("group")))
+    traits = sized.groupBy(*scope, "member").agg(
+        F.max("rank").alias("largest"),
+        F.xxhash64(needed, large_groups).alias("class"),
+        needed.alias("needed"),
+        n_groups.alias("n_groups"),
+    )
+    described = F.struct("largest", "class", "member", "needed", "n_groups").alias("member")
+    rest = attach(sized, traits, [*scope, "member"]).where("rank != largest")
+    return rest.select(*scope, "group", "is_large", described)
+
+
+def _class_pairs(delegates: DataFrame, memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each class with itself and with those it shares a large group with, judged by large groups alone."""
+    delegates, n_delegates = materialize_counted(delegates)
+    within = delegates.groupBy(*scope, "member").count()
+    met = shared_group_counts(delegates, scope).unionByName(
+        within.selectExpr(*scope, "member AS x", "member AS y", "count AS n_shared")
+    )
+    judged = _with_largest(met.selectExpr("*", "x.class AS x_class", "y.class AS y_class"), memberships, scope)
+    return materialize(judged) if n_delegates else judged.limit(0)
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Drop the pairs in which one member has too few groups for the other. Spark does so before it shuffles them."""
+    possible = met.where("x.needed <= y.n_groups AND y.needed <= x.n_groups")
+    return possible.selectExpr("*", "x.class AS x_class", "y.class AS y_class")
+
+
+def _with_largest(met: DataFrame, memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add ``n_all``, which also counts the group that was set aside if it is shared, and ``is_linked``."""
+    asked = met.selectExpr("*", "x.largest.group", "y.member")
+    checked = mark_matching(asked, memberships, [*scope, "group", "member"], "shares_largest")
+    counted = checked.withColumn("n_all", F.expr("n_shared + int(shares_largest)"))
+    return counted.withColumn("is_linked", F.expr("n_all >= greatest(x.needed, y.needed)"))

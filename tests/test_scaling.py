@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantmill.networks.suppliers import rings
 from grantmill.operators.joins import attach
 from grantmill.operators.ordering import greatest_rows, running_totals, top_rows
 from grantmill.operators.pairs import companion_counts
@@ -63,6 +64,16 @@ def test_a_group_of_all_members_forms_no_pairs(spark):
     assert tuples(counts) == [(99_999, 1, 100_000)]
 
 
+def test_two_hot_projects_with_the_same_suppliers_form_no_pairs(spark):
+    # Each of 100,000 suppliers is in both hot projects, and in a small one with one other supplier.
+    projects = "explode(array(-1L, -2L, id div 2)) AS group"
+    members = spark.range(100_000).selectExpr("'a' AS agency", projects, "id AS member")
+    counts = companion_counts(members, ["agency"]).groupBy("n_companions", "n_repeated").count()
+    assert tuples(counts) == [(99_999, 99_999, 100_000)]
+    circles = rings(members).groupBy("n_links", "ring_nif", "ring_size", "ring_projects").count()
+    assert tuples(circles) == [(99_999, 0, 100_000, 50_002, 100_000)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward, plan_of):
     plan = plan_of(funding_mix(spark, awkward, agency="a"), "formatted")
     assert "EqualTo(agency,a)" in plan and "In(rubrica" in plan
