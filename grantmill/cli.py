@@ -22,7 +22,7 @@ from grantmill.sources.retention import superseded_folders
 from grantmill.vocabulary import RATIOS, TARGETS
 
 JOB_PACKAGES = ("audits", "models", "networks", "plans", "profiles", "reports", "streaming")
-JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "every", "files_per_batch")
+JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "supplied_dir", "every", "files_per_batch")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     staged = argparse.ArgumentParser(add_help=False, parents=[shared])
     staged.add_argument("--strict", action="store_true", default=None, help="stop on bad data instead of reporting it")
     staged.add_argument("--run-name", help="skip the steps that an earlier start under this name has finished")
+    staged.add_argument("--supplied-dir", help="take other teams' per-project files, with any columns, from here")
 
     parser = argparse.ArgumentParser(prog="grantmill", description=grantmill.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -121,6 +122,7 @@ def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         agency=arguments.agency,
         strict=bool(arguments.strict),
         run_name=arguments.run_name,
+        supplied_dir=arguments.supplied_dir,
         steps=Steps(**{step.name: getattr(arguments, step.name) for step in fields(Steps)}),
         ratios=arguments.ratios,
     ).orderBy("agency", "target_name", "stage_name")

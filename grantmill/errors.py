@@ -23,3 +23,7 @@ class ExtractLayoutError(GrantmillError):
 
 class ColumnLayoutError(GrantmillError):
     """A table would not have the columns that later steps rely on."""
+
+
+class RunSettingsError(GrantmillError):
+    """A named run was started again with another source or other settings."""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from grantmill.features import lookups as lists
 from grantmill.features.lines import has_supplier
-from grantmill.functions.dates import in_year, read_date
+from grantmill.features.readability import with_texts_read
+from grantmill.functions.dates import in_year
 from grantmill.functions.flags import flag
-from grantmill.functions.numbers import read_amount, without_float_suffix
+from grantmill.functions.numbers import without_float_suffix
 from grantmill.functions.tax_numbers import KINDS
 from grantmill.operators.columns import on_columns
 from grantmill.operators.joins import attach, mark_matching
@@ -49,19 +50,17 @@ def with_hand_corrections(lines: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def with_dates(lines: DataFrame) -> DataFrame:
-    """Replace the four date texts by an invoice and a payment date, filling gaps from the nearest related date."""
-    read = lines.withColumns({name: read_date(F.col(name)) for name in LINE_DATE_TEXTS})
-    return read.withColumns(
+    """Read all texts, and replace the dates by those of invoice, payment and request.
+
+    Gaps are filled from the nearest related date.
+    """
+    return with_texts_read(lines).withColumns(
         {
             "data_fatura": F.coalesce("doc_data", "poc_data", "pg_data"),
             "data_pagamento": F.coalesce("pg_data", "quit_data", "poc_data", "doc_data"),
+            "data_ppi": F.coalesce("evt_data", "doc_data", "poc_data", "pg_data"),
         }
-    ).drop(*LINE_DATE_TEXTS)
-
-
-def with_request_date(lines: DataFrame) -> DataFrame:
-    """Replace the request's date text by ``data_ppi``; the invoice date stands in where there is none."""
-    return lines.withColumn("data_ppi", F.coalesce(read_date(F.col("evt_data")), "data_fatura")).drop("evt_data")
+    ).drop(*LINE_DATE_TEXTS, "evt_data")
 
 
 def with_repaired_payments(lines: DataFrame) -> DataFrame:
@@ -105,7 +104,9 @@ def with_imputed_consultants(lines: DataFrame, accounts: DataFrame) -> DataFrame
 
 
 def correct_lines(merged: DataFrame, lookups: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The merged lines with all corrections applied."""
+    """The merged lines with all corrections applied. A patch names a version, so it misses lines that have none."""
+    if "n_doc" not in merged.columns:
+        return correct_lines(merged.withColumn("n_doc", F.lit(None).cast("long")), lookups, accounts).drop("n_doc")
     needed = (
         *lists.PATCHED_LINE,
         *LINE_DATE_TEXTS,
@@ -118,12 +119,11 @@ def correct_lines(merged: DataFrame, lookups: DataFrame, accounts: DataFrame) ->
 
 
 def _correct(lines: DataFrame, lookups: DataFrame, accounts: DataFrame) -> DataFrame:
-    dated = with_repaired_payments(with_request_date(with_dates(with_hand_corrections(lines, lookups))))
+    dated = with_repaired_payments(with_dates(with_hand_corrections(lines, lookups)))
     sole_owner = F.col("nat_jur").isin(*SINGLE_OWNER_FORMS) & (F.coalesce("socios", F.lit(0)) == 0)
     changes = {
         "socios": F.when(sole_owner, 1).otherwise(F.col("socios")),
         **{name: _if_imputed(supplier_flag, name) for name, supplier_flag in SUPPLIER_FLAG_FOR.items()},
-        "pg_valor_doc": read_amount(F.col("pg_valor_doc")),
     }
     return with_imputed_consultants(dated, accounts).withColumns(changes).drop("nat_jur", "old_pagamento", "rule_no")
 

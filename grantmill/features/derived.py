@@ -1,15 +1,17 @@
 """Features worked out from the corrected lines, and the nulls whose meaning is known."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.features.applications import partners_as_suppliers
-from grantmill.features.indicators import Indicators
+from grantmill.features.indicators import indicator_columns
 from grantmill.features.lines import has_supplier, is_ineligible
 from grantmill.functions.dates import days_between
 from grantmill.functions.flags import flag, flag_or_null
-from grantmill.functions.names import quoted
-from grantmill.operators.joins import attach, mark_matching
+from grantmill.functions.names import label_of, quoted
+from grantmill.operators.joins import attach, mark_matching, stack
 from grantmill.vocabulary import CLAIMED_AMOUNTS, COMPANY, NO_CATEGORY, NO_COMPANY, PROJECT, PROJECT_SUPPLIER, SUPPLIER
 
 YOUNG_SUPPLIER_YEARS = 3
@@ -44,17 +46,23 @@ def payment_delay() -> Column:
     return days_between(F.col("data_fatura"), F.col("data_pagamento"))
 
 
-def with_derived_features(lines: DataFrame, details: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the label, the payment delay, the overlaps between a company's roles, and the supplier's age."""
+def with_derived_features(
+    lines: DataFrame, details: DataFrame, accounts: DataFrame, reviewed: DataFrame | None = None
+) -> DataFrame:
+    """Add the label, the payment delay, the overlaps between a company's roles, and the supplier's age.
+
+    Lines of new requests come with the ``reviewed`` lines, whose projects count too. They get no label.
+    """
     age = F.try_subtract(F.year("data_fatura"), F.col("first_accounts"))
+    label = {"inelegivel": flag(is_ineligible())} if reviewed is None else {}
     features = {
-        "inelegivel": flag(is_ineligible()),
         "dias_entre_data_fat_e_pagam": payment_delay(),
         "anos_ate_fatura": age,
         "fornc_menos_3_anos": flag_or_null(age <= YOUNG_SUPPLIER_YEARS),
     }
-    joined = attach(lines, _party_features(lines, details, accounts), _PARTIES, null_safe=True)
-    return joined.withColumns(features).drop("first_accounts")
+    counted = lines if reviewed is None else stack(side.select(*_PARTIES) for side in (lines, reviewed))
+    joined = attach(lines, _party_features(counted, details, accounts), _PARTIES, null_safe=True)
+    return joined.withColumns(label | features).drop("first_accounts")
 
 
 def _party_features(lines: DataFrame, details: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -82,11 +90,11 @@ def _projects_per_company(parties: DataFrame, role: str) -> DataFrame:
     return parties.where(F.col(role) != NO_COMPANY).groupBy("agency", role).agg(F.count_distinct("n_proj"))
 
 
-def fill_known_values(lines: DataFrame, indicators: Indicators) -> DataFrame:
-    """Absent amounts, flags and indicators become 0, and absent categories get a label."""
+def fill_known_values(lines: DataFrame, owners: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Absent amounts and flags become 0, as do indicators in the agencies that own them; categories get a label."""
     unticked = {
-        name: F.coalesce(F.col(quoted(name)), F.when(F.col("agency").isin(agencies), 0))
-        for name, agencies in indicators.agencies_by_column().items()
+        name: F.coalesce(F.col(quoted(name)), F.when(F.col("agency").isin(owners.get(label_of(name), [])), 0))
+        for name in indicator_columns(lines.columns)
     }
     zeros = {name: F.coalesce(name, F.lit(0)) for name in ZERO_WHEN_ABSENT}
     labels = {name: F.coalesce(F.col(name).cast("string"), F.lit(NO_CATEGORY)) for name in CATEGORIES}

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from grantmill.errors import ColumnLayoutError
 from grantmill.features.accounts import APPLICANT, IDENTITY_FIELDS, LAGS, Role, role_columns
+from grantmill.functions.names import text_array
 from grantmill.operators.columns import measure_columns
-from grantmill.operators.joins import stack
+from grantmill.operators.joins import attach, stack
 from grantmill.operators.nulls import fill_where
-from grantmill.session import for_each
-from grantmill.vocabulary import HISTORY_RATIOS, RATIOS
+from grantmill.vocabulary import AGENCY, HISTORY_RATIOS, RATIOS
 
 MARKER_FILL, ZERO_FILL = FILL_KINDS = ("mean", "zero")
 
@@ -59,16 +59,15 @@ def markers(features: DataFrame, roles: Sequence[Role]) -> DataFrame:
     return measured.selectExpr("agency", "replace(name_pattern, '%s', column_name) AS column_name", "marker")
 
 
-def impute(features: DataFrame, marker_table: DataFrame, roles: Sequence[Role]) -> dict[tuple[str, str], DataFrame]:
-    """The filled rows of each agency and fill kind, given the table's ``markers``."""
+def impute(features: DataFrame, marker_table: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """Each row once per ``fill_kind``, filled with the ``markers`` of its agency or with 0."""
     conditions = fill_conditions(features.columns, roles)
-    zeros = dict.fromkeys(conditions, 0.0)
-    values: dict[tuple[str, str], dict[str, float | None]] = {}
-    for agency, column, marker in marker_table.select("agency", "column_name", "marker").collect():
-        values.setdefault((agency, MARKER_FILL), dict(zeros))[column] = marker
-        values[agency, ZERO_FILL] = zeros
-
-    def fill(part: tuple[str, str]) -> DataFrame:
-        return fill_where(features.where(F.col("agency") == part[0]).drop("agency"), conditions, values[part])
-
-    return for_each(features.sparkSession, fill, values)
+    ratios = [name for name in role_columns(roles, RATIOS) if name in conditions]
+    by_name = marker_table.groupBy("agency").agg(F.expr("map_from_entries(collect_list((column_name, marker))) AS own"))
+    in_order = F.transform(text_array(ratios), lambda name: F.col("own")[name]).alias("_markers")
+    marked = attach(features, by_name.select("agency", in_order), AGENCY)
+    doubled = marked.withColumn("fill_kind", F.explode(F.lit(list(FILL_KINDS))))
+    values = dict.fromkeys(conditions, "0") | {
+        name: f"if(fill_kind = '{MARKER_FILL}', _markers[{place}], 0)" for place, name in enumerate(ratios)
+    }
+    return fill_where(doubled, conditions, values).drop("_markers")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grantmill.features.applications import topic
 from grantmill.functions.flags import flag
 from grantmill.functions.names import storable_names
-from grantmill.operators.encoding import collect_categories, labels, pivot_flags
+from grantmill.operators.encoding import category_values, collect_categories, labels, pivot_flags
 from grantmill.vocabulary import AGENCY
 
 # Each topic's values are in the column of the same name.
@@ -37,7 +37,7 @@ class Indicators:
         own_values = details.where(F.col("topico").isin(*TOPICS)).withColumns(
             {name: F.when(F.col("topico") == name, F.col(name)) for name in TOPICS}
         )
-        found = collect_categories(own_values, AGENCY, TOPICS)
+        found = collect_categories(category_values(own_values, AGENCY, TOPICS))
         column_of = storable_names(label for categories in found.values() for label in labels(categories))
         return cls(
             {
@@ -58,11 +58,3 @@ class Indicators:
             listed = topic(details, name).where((F.col("agency") == agency) & F.col(name).isNotNull())
             tables[agency, name] = pivot_flags(listed, ["n_proj"], name, ticked, columns)
         return tables
-
-    def agencies_by_column(self) -> dict[str, list[str]]:
-        """The agencies that have each indicator."""
-        owners: dict[str, list[str]] = {}
-        for (agency, _), columns in self.names.items():
-            for column in columns.values():
-                owners.setdefault(column, []).append(agency)
-        return owners

@@ -1,7 +1,5 @@
 """Invoice lines: which ones count, and their features before any other table is joined."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +37,9 @@ REFUSING_VERDICTS = ("N", "?")
 HOME_COUNTRY = "PT"
 MISSING_COUNTRIES = ("", "nan", "<NA>")
 
+SAMPLING_FLAGS = ("em_amostra", "amostra_aleatoria", "amostra_outra_razao")
 FLAG_COLUMNS = (
-    "em_amostra",
-    "amostra_aleatoria",
-    "amostra_outra_razao",
+    *SAMPLING_FLAGS,
     "fornec_pt",
     "nif_fornec_valido",
     "tipo_fornec_singular",
@@ -122,16 +119,19 @@ def kept_lines(invoice_lines: DataFrame) -> Resolved:
 
 
 def with_line_flags(lines: DataFrame) -> DataFrame:
-    """Add how each line was sampled and what kind of supplier it has.
+    """Add how each line was sampled and what kind of supplier it has."""
+    conditions = is_sampled(), is_random_sample(), is_sampled() & ~is_random_sample()
+    return with_supplier_flags(lines.withColumns(dict(zip(SAMPLING_FLAGS, map(flag, conditions)))))
+
+
+def with_supplier_flags(lines: DataFrame) -> DataFrame:
+    """Add what kind of supplier each line has.
 
     The country, not the number, tells a foreign supplier, whose number cannot be checked and counts as valid.
     """
     country, kind = F.col("doc_pais"), F.col("supplier_kind")
     at_home = F.when(~country.isin(*MISSING_COUNTRIES), country == HOME_COUNTRY)
     flags = {
-        "em_amostra": flag(is_sampled()),
-        "amostra_aleatoria": flag(is_random_sample()),
-        "amostra_outra_razao": flag(is_sampled() & ~is_random_sample()),
         "fornec_pt": flag_or_null(at_home),
         "nif_fornec_valido": flag(kind.isNotNull() | ~at_home),
         "tipo_fornec_estrangeiro": flag_or_null(~at_home),
@@ -153,26 +153,31 @@ def billings(lines: DataFrame) -> DataFrame:
 
 
 def billing_features(billed: DataFrame) -> DataFrame:
-    """Give each row of ``billings`` the line counts and spend of its request, project and supplier."""
-    n_lines, spend = F.sum("n"), euros(F.sum("cents"))
-    levels: dict[Sequence[str], list[Column]] = {
-        REQUEST: [spend.alias("total_desp_eleg_ppi")],
-        PROJECT: [spend.alias("total_desp_eleg_proj")],
-        PROJECT_SUPPLIER: [n_lines.alias("num_rubricas_fornec_proj"), spend.alias("total_desp_eleg_fornc_proj")],
-        SUPPLIER: [
-            n_lines.alias("num_rubricas_fornec"),
-            spend.alias("total_desp_eleg_fornc"),
-            F.count_distinct("n_proj").alias("projs_fornc_fornece"),
-        ],
-    }
-    in_request = F.col("ppi").isNotNull()
+    """Give each row of ``billings`` the line counts and spend of its request, project and supplier.
+
+    Each coarser total is made from the finer one and joined to it first, so the billings move only twice.
+    """
+    n_lines, cents = F.sum("n"), F.sum("cents")
+    requests = billed.groupBy(*REQUEST).agg(cents.alias("cents"))
+    projects = requests.groupBy(*PROJECT).agg(euros(cents).alias("total_desp_eleg_proj"))
+    supplies = billed.groupBy(*PROJECT_SUPPLIER).agg(n_lines.alias("n"), cents.alias("cents"))
+    suppliers = supplies.groupBy(*SUPPLIER).agg(
+        n_lines.alias("num_rubricas_fornec"),
+        euros(cents).alias("total_desp_eleg_fornc"),
+        F.count("*").alias("projs_fornc_fornece"),
+    )
+    in_request, spend = F.col("ppi").isNotNull(), euros("cents")
+    by_request = requests.select(*REQUEST, F.when(in_request, spend).alias("total_desp_eleg_ppi"))
+    by_supply = supplies.select(
+        *PROJECT_SUPPLIER, F.col("n").alias("num_rubricas_fornec_proj"), spend.alias("total_desp_eleg_fornc_proj")
+    )
     features = billed.select(
         *_BILLING,
         F.when(in_request, F.col("n")).alias("num_rubricas_fornec_ppi"),
-        F.when(in_request, euros("cents")).alias("total_desp_eleg_fornc_ppi"),
+        F.when(in_request, spend).alias("total_desp_eleg_fornc_ppi"),
     )
-    for key, totals in levels.items():
-        features = attach(features, billed.groupBy(*key).agg(*totals), key)
+    features = attach(features, attach(by_request, projects, PROJECT), REQUEST, null_safe=True)
+    features = attach(features, attach(by_supply, suppliers, SUPPLIER), PROJECT_SUPPLIER)
     return features.withColumns(
         {
             "fornc_so_fornece_este_proj": flag(F.col("projs_fornc_fornece") == 1),

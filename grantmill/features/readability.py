@@ -14,6 +14,8 @@ from grantmill.vocabulary import LINE_DATE_TEXTS
 DATE_TEXTS = (*APPLICATION_DATE_TEXTS, "evt_data", *LINE_DATE_TEXTS)
 AMOUNT_TEXT = "pg_valor_doc"
 
+UNREADABLE = "unreadable_texts"
+
 
 def unreadable_cells(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     """One row per text that is present but unreadable: the ``key`` columns, ``column_name`` and ``raw_text``."""
@@ -23,3 +25,18 @@ def unreadable_cells(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     text = F.col("raw_text")
     failed = F.when(F.col("column_name") == AMOUNT_TEXT, read_amount(text).isNull()).otherwise(read_date(text).isNull())
     return cells.where(text.isNotNull() & failed)
+
+
+def with_texts_read(rows: DataFrame) -> DataFrame:
+    """Replace every date and amount text by its value, and list those that fail in the column ``UNREADABLE``."""
+    names = [name for name in (*DATE_TEXTS, AMOUNT_TEXT) if name in rows.columns]
+    values = {name: (read_amount if name == AMOUNT_TEXT else read_date)(F.col(name)) for name in names}
+    failures = (f"if({name} IS NULL, {UNREADABLE}.{name}, NULL) AS {name}" for name in names)
+    read = rows.withColumns(values | {UNREADABLE: F.struct(*names)})
+    return read.withColumn(UNREADABLE, F.expr(f"struct({', '.join(failures)})"))
+
+
+def listed_as_unreadable(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+    """The ``unreadable_cells`` of rows that went through ``with_texts_read``, without reading any text again."""
+    failures = rows.select(*key, f"{UNREADABLE}.*")
+    return failures.unpivot(list(key), None, "column_name", "raw_text").where(F.col("raw_text").isNotNull())

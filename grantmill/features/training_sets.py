@@ -64,6 +64,11 @@ def project_candidates(imputed_with_verdict: DataFrame) -> DataFrame:
     return approved.drop("projs_aprov_prom", *role_columns(PROJECT_ROLES, IDENTITY_FIELDS))
 
 
+def one_set(rows: DataFrame, agency: str, fill_kind: str) -> DataFrame:
+    """The rows of one training set, without the columns that name it."""
+    return rows.where((F.col("agency") == agency) & (F.col("fill_kind") == fill_kind)).drop(*TRAINING_SET)
+
+
 def column_screen(candidates: DataFrame) -> DataFrame:
     """Per training set, its ``sparse_columns``, and as ``foreign_columns`` the indicators of other agencies."""
     name = F.col("column_name")
@@ -80,8 +85,7 @@ def complete_rows(candidates: DataFrame, screen: DataFrame) -> dict[tuple, DataF
     """Each training set without its sparse columns, and then without the rows that still have a null."""
     sets = {}
     for entry in screen.collect():
-        own = candidates.where((F.col("agency") == entry.agency) & (F.col("fill_kind") == entry.fill_kind))
-        dense = own.drop(*TRAINING_SET, *entry.sparse_columns, *entry.foreign_columns)
+        dense = one_set(candidates, entry.agency, entry.fill_kind).drop(*entry.sparse_columns, *entry.foreign_columns)
         has_null = F.array_contains(array_of("isnull({0})", dense.columns), True)
         sets[entry.agency, entry.fill_kind] = dense.where(~has_null)
     return sets

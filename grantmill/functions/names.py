@@ -54,3 +54,11 @@ def storable_names(labels: Iterable[str]) -> dict[str, str]:
 def label_of(name: str) -> str:
     """The exact label that ``storable_names`` made this name from."""
     return re.sub(r"\$~(?=~*\{)", "$", re.sub(r"~[0-9]+\Z", "", name))
+
+
+def labels_where(template: str, columns: Iterable[str]) -> Column:
+    """The exact labels of the columns for which a SQL condition on ``{0}`` holds, in code point order."""
+    ordered = sorted(columns, key=label_of)
+    places = ", ".join(f"if({template.format(quoted(name))}, {place}, NULL)" for place, name in enumerate(ordered))
+    all_labels = text_array(map(label_of, ordered))
+    return F.transform(F.expr(f"array_compact(cast(array({places}) AS array<int>))"), lambda place: all_labels[place])

@@ -3,6 +3,7 @@ WITH texts AS (
     SELECT unnest([nif_promotor, nif_consultora]) AS raw FROM applications
     UNION SELECT nif FROM application_details
     UNION SELECT doc_nif FROM invoice_lines
+    UNION SELECT doc_nif FROM request_lines
     UNION SELECT nif FROM company_accounts
 ), numbers AS (
     SELECT raw, regexp_replace(trim(raw, ' '), '\.0$', '') AS nif FROM texts

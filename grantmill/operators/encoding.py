@@ -6,31 +6,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.errors import ColumnLayoutError
-from grantmill.functions.names import array_of, label_of, quoted, text_array
+from grantmill.functions.names import array_of, label_of, labels_where, quoted, text_array
 from grantmill.operators.joins import attach
 from grantmill.operators.ordering import number_rows
 from grantmill.sources.scratch import materialize
 
-MAX_GENERATED_COLUMNS = 20_000
-
 # The distinct values of each categorical column, in code point order.
 Categories = Mapping[str, Sequence[str]]
 
 
-def collect_categories(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> dict[tuple, Categories]:
-    """The non-null values of text columns, for each combination of ``by``.
+def category_values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The distinct non-null values of text columns in each group, as rows of ``column_name`` and ``value``."""
+    name = text_array(columns)[F.col("position")].alias("column_name")
+    return _distinct_cells(rows, by, columns).select(*by, name, "value")
+
 
-    The values become column names, so they have to be known before a plan can be built. Rather than
-    fetch a number of them that no table could hold, or leave some out, this stops the job.
-    """
-    found = _distinct_cells(rows, by, columns).limit(MAX_GENERATED_COLUMNS + 1).collect()
-    if len(found) > MAX_GENERATED_COLUMNS:
-        raise ColumnLayoutError(f"{list(columns)} would make over {MAX_GENERATED_COLUMNS} columns; use dense codes")
+def collect_categories(values: DataFrame) -> dict[tuple, Categories]:
+    """Fetch ``category_values`` by group, for a table that gets a column per value and so has to know them."""
     categories = defaultdict(lambda: defaultdict(list))
-    for *part, position, value in sorted(found):
-        categories[tuple(part)][columns[position]].append(value)
-    return {part: dict(values) for part, values in categories.items()}
+    for *part, column, value in sorted(values.collect()):
+        categories[tuple(part)][column].append(value)
+    return {part: dict(found) for part, found in categories.items()}
 
 
 def labels(categories: Categories) -> list[str]:
@@ -70,10 +66,7 @@ def flags_by_label(columns: Sequence[str]) -> Column:
 
 def raised_labels(columns: Sequence[str]) -> Column:
     """The exact labels of those generated columns that are 1, in code point order."""
-    ordered = sorted(columns, key=label_of)
-    places = ", ".join(f"if({quoted(name)} = 1, {place}, NULL)" for place, name in enumerate(ordered))
-    all_labels = text_array(map(label_of, ordered))
-    return F.transform(F.expr(f"array_compact(cast(array({places}) AS array<int>))"), lambda place: all_labels[place])
+    return labels_where("{0} = 1", columns)
 
 
 def dense_codes(rows: DataFrame, by: Sequence[str], code_names: Mapping[str, str]) -> DataFrame:
@@ -89,9 +82,10 @@ def dense_codes(rows: DataFrame, by: Sequence[str], code_names: Mapping[str, str
 
 
 def unit_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Divide the columns by their Euclidean norm within each row. A row of zeros stays as it is."""
+    """Divide the columns by their Euclidean norm within each row. Nulls, and a row of zeros, stay as they are."""
     scaled = set(columns)
-    norm = F.expr("sqrt(" + " + ".join(["0D", *(f"{name} * {name}" for name in map(quoted, columns))]) + ")")
+    squares = (f"coalesce({name} * {name}, 0D)" for name in map(quoted, columns))
+    norm = F.expr("sqrt(" + " + ".join(["0D", *squares]) + ")")
     return rows.withColumn("_divisor", F.coalesce(F.nullifzero(norm), F.lit(1.0))).selectExpr(
         *(f"{quoted(name)} / _divisor AS {quoted(name)}" if name in scaled else quoted(name) for name in rows.columns)
     )

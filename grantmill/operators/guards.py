@@ -1,12 +1,15 @@
 """Checks that a stage neither loses nor doubles rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grantmill.errors import RowGuardError
 
+_tallies: WeakKeyDictionary[DataFrame, dict[tuple, Mapping[str, int]]] = WeakKeyDictionary()
+
 
 class Guard:
     """A check around the write of a table. The write is committed only if ``verify`` returns."""
@@ -31,29 +34,37 @@ class UniqueKeys(Guard):
             raise RowGuardError(f"{name} has a repeated key: {repeated.asDict()}")
 
 
+class Inspection(Guard):
+    """Any look at the written rows that raises to refuse them."""
+
+    def __init__(self, look: Callable[[DataFrame], None]):
+        self.look = look
+
+    def verify(self, name: str, stored: DataFrame) -> None:
+        self.look(stored)
+
+
 class SameKeys(Guard):
-    """The table has exactly the keys of ``origin``.
+    """The table has exactly the keys of ``origin``, each ``copies`` times.
 
     Row counts alone would let a lost row hide a doubled one, so the sums of the keys' hashes are compared
-    too. The new table is measured while it is written, and ``origin`` by a scan of its key columns.
+    too. The new table is measured while it is written. So was ``origin`` if it passed this guard itself;
+    otherwise its key columns are scanned.
     """
 
-    def __init__(self, origin: DataFrame, key: Sequence[str]):
+    def __init__(self, origin: DataFrame, key: Sequence[str], copies: int = 1):
         self.origin = origin
-        self.key = key
+        self.key = tuple(key)
+        self.copies = copies
         self.written = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
         return rows.observe(self.written, *_tally(self.key))
 
     def verify(self, name: str, stored: DataFrame) -> None:
-        _compare(name, self.written.get, self.origin.agg(*_tally(self.key)).first(), copies=1)
-
-
-def require_same_keys(name: str, rows: DataFrame, origin: DataFrame, key: Sequence[str], copies: int = 1) -> None:
-    """The check of ``SameKeys`` outside a write: ``rows`` have each key of ``origin`` exactly ``copies`` times."""
-    found, expected = (side.agg(*_tally(key)).first() for side in (rows, origin))
-    _compare(name, found, expected, copies)
+        expected = _tallies.get(self.origin, {}).get(self.key) or self.origin.agg(*_tally(self.key)).first()
+        _compare(name, self.written.get, expected, self.copies)
+        _tallies[stored] = {self.key: self.written.get}
 
 
 def _tally(key: Sequence[str]) -> list[Column]:

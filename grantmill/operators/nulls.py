@@ -41,14 +41,11 @@ def is_sparse(max_null_percent: int = MAX_NULL_PERCENT) -> Column:
     return F.col("n_null") * 100 > F.col("n_rows") * max_null_percent
 
 
-def fill_where(rows: DataFrame, conditions: Mapping[str, str], values: Mapping[str, float | None]) -> DataFrame:
-    """Fill each numeric column's nulls with its value, in the rows where its SQL condition is true."""
+def fill_where(rows: DataFrame, conditions: Mapping[str, str], values: Mapping[str, str]) -> DataFrame:
+    """Fill each column's nulls with its value, in the rows where its condition is true. Both are given in SQL."""
     switches = {condition: f"_fill_{number}" for number, condition in enumerate(dict.fromkeys(conditions.values()))}
-    types = dict(rows.dtypes)
-    columns = {name: quoted(name) for name in types}
+    columns = {name: quoted(name) for name in rows.columns}
     for name, condition in conditions.items():
-        if values[name] is not None:
-            fill = f"if({switches[condition]}, cast(double('{values[name]!r}') AS {types[name]}), NULL)"
-            columns[name] = f"coalesce({quoted(name)}, {fill}) AS {quoted(name)}"
+        columns[name] = f"coalesce({quoted(name)}, if({switches[condition]}, {values[name]}, NULL)) AS {quoted(name)}"
     switched = rows.withColumns({switch: F.expr(condition) for condition, switch in switches.items()})
     return switched.selectExpr(*columns.values())

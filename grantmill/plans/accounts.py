@@ -20,7 +20,12 @@ AUDIT_PARTITIONS = ("agency", "role_name")
 
 def checked_accounts(run: Run) -> DataFrame:
     """The typed accounts, computed once, after checking on clashing years."""
-    return run.settle("company_accounts", rules.typed_accounts(run.extracts["company_accounts"]).materialized())
+    return run.settle("company_accounts", rules.typed_accounts(run.extracts["company_accounts"]))
+
+
+def store_accounts(run: Run) -> DataFrame:
+    """Store the typed accounts, for later starts to use."""
+    return run.store("company_accounts", checked_accounts(run))
 
 
 def lines_and_accounts(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +55,7 @@ def store_audit(run: Run, rows: DataFrame, order: str, accounts: DataFrame, role
 def clean_company_accounts(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store one typed row of accounts per company and year. Years whose rows disagree are reported and left out."""
     with Run(spark, source_dir, **options) as run:
-        return run.store("company_accounts", checked_accounts(run))
+        return store_accounts(run)
 
 
 def line_accounts_table(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantmill.features import applications as form
 from grantmill.features.indicators import TOPICS, Indicators, indicator_columns
 from grantmill.features.reviews import latest_approvals
-from grantmill.functions.names import quoted
+from grantmill.functions.names import label_of, quoted
 from grantmill.operators.encoding import flags_by_label, raised_labels
 from grantmill.operators.guards import UniqueKeys
 from grantmill.plans.run import Run, RunOptions
@@ -18,11 +18,6 @@ from grantmill.sources.extracts import Extracts
 from grantmill.vocabulary import PROJECT
 
 
-def checked_general_features(run: Run) -> DataFrame:
-    """The features of the form, after checking on projects with several forms."""
-    return form.general_features(run.settle("applications", form.sole_applications(run.extracts["applications"])))
-
-
 def checked_main_activity(run: Run) -> DataFrame:
     """Each project's main activity, after checking on unmapped codes."""
     codes = form.main_activity_codes(run.extracts["application_details"], run.extracts["lookup_lists"])
@@ -30,35 +25,47 @@ def checked_main_activity(run: Run) -> DataFrame:
     return form.main_activity(codes)
 
 
-def store_indicators(run: Run) -> Indicators:
-    """Store a wide table per agency and topic, and return which indicators there are."""
+def store_indicators(run: Run) -> DataFrame:
+    """Store a wide table per agency and topic."""
     details = run.extracts["application_details"]
-    indicators = Indicators.found_in(details)
-    common = details.select("agency", "topico", "n_proj").schema
-    run.store_parts("application_indicators", indicators.wide_tables(details), ("agency", "topico"), common)
-    return indicators
+    tables, common = Indicators.found_in(details).wide_tables(details), details.select("agency", "topico", "n_proj")
+    return run.store_parts("application_indicators", tables, ("agency", "topico"), common.schema)
+
+
+def indicator_owners(run: Run) -> dict[str, list[str]]:
+    """The agencies that have each stored indicator, by its exact label."""
+    owners: dict[str, list[str]] = {}
+    for (agency, _), table in run.table("application_indicators").read_parts().items():
+        for name in indicator_columns(table.columns):
+            owners.setdefault(label_of(name), []).append(agency)
+    return owners
+
+
+def store_general_features(run: Run) -> DataFrame:
+    """Store the features of the form, after checking on projects with several forms."""
+    forms = run.settle("applications", form.sole_applications(run.extracts["applications"]))
+    return run.store("application_general_features", form.general_features(forms))
 
 
-def store_application_table(run: Run) -> tuple[DataFrame, Indicators]:
+def store_application_table(run: Run) -> DataFrame:
     """Store each topic's features, then all of them together for every project with a sole application."""
     details = run.extracts["application_details"]
     topics = {
-        "application_general_features": checked_general_features(run),
         "funding_mix": form.funding_mix(run.extracts["funding_lines"]),
         "main_activity": checked_main_activity(run),
         "partner_features": form.partner_features(details),
         "foreign_sales_flag": form.foreign_sales_flag(details),
     }
-    indicators, table, *annexes = together(
-        run.spark, partial(store_indicators, run), *(partial(run.store, *topic) for topic in topics.items())
+    steps = (partial(run.store, *topic) for topic in topics.items())
+    wide, table, *annexes = together(
+        run.spark, partial(store_indicators, run), partial(store_general_features, run), *steps
     )
-    wide = run.load("application_indicators")
     for name in TOPICS:
         annexes.append(form.topic(wide, name).select(*PROJECT, *map(quoted, indicator_columns(wide.columns, [name]))))
     # Every side has one row per project, so no key is hot and plain joins can share one partitioning.
     for annex in annexes:
         table = table.join(annex, list(PROJECT), "left")
-    return run.store("application_table", table, UniqueKeys(PROJECT)), indicators
+    return run.store("application_table", table, UniqueKeys(PROJECT))
 
 
 def store_review_table(run: Run) -> DataFrame:
@@ -70,7 +77,7 @@ def store_review_table(run: Run) -> DataFrame:
 def application_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store one feature row per project. The result lists the raised indicators; the table has a column for each."""
     with Run(spark, source_dir, **options) as run:
-        table, _ = store_application_table(run)
+        table = store_application_table(run)
     columns = indicator_columns(table.columns)
     return table.withColumn("indicators", raised_labels(columns)).drop(*columns)
 
@@ -110,8 +117,7 @@ def foreign_sales_flag(spark: SparkSession, source_dir: str, agency: str | None
 def application_indicators(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store typologies and priority domains as 0/1 columns; return them with one row per project and column."""
     with Run(spark, source_dir, **options) as run:
-        store_indicators(run)
-    wide = run.load("application_indicators")
+        wide = store_indicators(run)
     cells = F.explode(flags_by_label(indicator_columns(wide.columns))).alias("column_name", "flag")
     return wide.select(*PROJECT, cells).where(F.col("flag").isNotNull())
 

@@ -9,7 +9,7 @@ from grantmill.features import corrections as rules
 from grantmill.features.accounts import typed_accounts
 from grantmill.features.applications import sole_applications
 from grantmill.features.investments import current_items, with_items
-from grantmill.features.readability import unreadable_cells
+from grantmill.features.readability import UNREADABLE, listed_as_unreadable
 from grantmill.features.reviews import request_dates
 from grantmill.operators.guards import SameKeys
 from grantmill.operators.joins import attach
@@ -28,7 +28,7 @@ def with_date_texts(extracts: Extracts, lines: DataFrame) -> DataFrame:
 
 def dated_lines(extracts: Extracts) -> DataFrame:
     """The kept lines with their invoice, payment and request dates."""
-    return rules.with_request_date(rules.with_dates(with_date_texts(extracts, read_kept_lines(extracts))))
+    return rules.with_dates(with_date_texts(extracts, read_kept_lines(extracts)))
 
 
 def with_form(extracts: Extracts, lines: DataFrame, *columns: str) -> DataFrame:
@@ -52,9 +52,9 @@ def line_dates(spark: SparkSession, source_dir: str, **options: Unpack[RunOption
     """Store an invoice, payment and request date for every line. Texts that stay unreadable are reported."""
     with Run(spark, source_dir, **options) as run:
         corrected = with_date_texts(run.extracts, read_kept_lines(run.extracts))
-        texts = materialize(corrected.select(*LINE, *LINE_DATE_TEXTS, "evt_data"))
-        run.check("unreadable_line_dates", unreadable_cells(texts, LINE))
-        return run.store("line_dates", rules.with_request_date(rules.with_dates(texts)))
+        dated = materialize(rules.with_dates(corrected.select(*LINE, *LINE_DATE_TEXTS, "evt_data")))
+        run.check("unreadable_line_dates", listed_as_unreadable(dated, LINE))
+        return run.store("line_dates", dated.drop(UNREADABLE))
 
 
 def payment_date_repair(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:

@@ -4,28 +4,28 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple, Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.features import corrections, derived, training_sets
 from grantmill.features.accounts import LINE_ROLES, missing_flags, packed_accounts, role_columns
 from grantmill.features.imputation import FILL_KINDS
-from grantmill.features.indicators import Indicators, indicator_columns
+from grantmill.features.indicators import indicator_columns
 from grantmill.features.lines import LINE_TABLE_COLUMNS, merge_tables
-from grantmill.features.readability import unreadable_cells
-from grantmill.features.supplied import supplied_table
+from grantmill.features.readability import UNREADABLE, listed_as_unreadable
 from grantmill.features.training_sets import TRAINING_SET
-from grantmill.functions.names import array_of, storable_names
+from grantmill.functions.names import array_of, quoted, storable_names
 from grantmill.functions.tax_numbers import KINDS
-from grantmill.operators.encoding import collect_categories, labels, raised_labels
-from grantmill.operators.guards import SameKeys
+from grantmill.operators.encoding import category_values, collect_categories, labels, raised_labels
+from grantmill.operators.guards import Inspection, SameKeys
 from grantmill.operators.joins import attach
 from grantmill.operators.nulls import null_counts
-from grantmill.plans.accounts import checked_accounts, store_line_accounts
-from grantmill.plans.applications import store_application_table, store_review_table
+from grantmill.plans.accounts import store_accounts, store_line_accounts
+from grantmill.plans.applications import indicator_owners, store_application_table, store_review_table
 from grantmill.plans.lines import store_line_table, store_request_table
 from grantmill.plans.preparation import store_complete_rows, store_imputed
 from grantmill.plans.run import Run, RunOptions, resumable
+from grantmill.plans.supplied import store_supplied
 from grantmill.session import for_each, together
 from grantmill.vocabulary import AGENCY, LINE, PROJECT, RATIOS, TEXT_MEASURES
 
@@ -51,6 +51,18 @@ STAGES = (
     MODEL_ROWS,
     MODEL_TABLE,
 )
+ORIGINS = ("text_lines",)
+
+# The tables that are joined into the merged lines: the extracts that each is made from, and the step that stores it.
+MERGED_STAGES = {
+    "invoice_line_table": (["invoice_lines", "expense_reviews", "investment_lines"], store_line_table),
+    "payment_request_table": (["request_events"], store_request_table),
+    "application_review_table": (["application_reviews"], store_review_table),
+    "application_table": (
+        ["applications", "funding_lines", "application_details", "lookup_lists"],
+        store_application_table,
+    ),
+}
 
 # Columns of the feature table that are shown one by one; the other numbers are shown as arrays.
 _NAMED_FEATURES = (
@@ -60,55 +72,54 @@ _NAMED_FEATURES = (
 )
 
 
-def store_merged(run: Run) -> tuple[DataFrame, Indicators]:
+def store_merged(run: Run) -> DataFrame:
     """Store the invoice line, request, review and application tables side by side, and then their join."""
-    steps = (store_line_table, store_request_table, store_review_table, store_application_table)
-    lines, requests, reviews, (applications, indicators) = together(run.spark, *(partial(step, run) for step in steps))
-    merged = merge_tables(lines, requests, reviews, applications)
-    return run.store("merged_line_table", merged, SameKeys(lines, LINE)), indicators
+    lines, *others = together(run.spark, *(partial(run.reuse, stage, *how) for stage, how in MERGED_STAGES.items()))
+    return run.store("merged_line_table", merge_tables(lines, *others), SameKeys(lines, LINE))
 
 
 class Corrected(NamedTuple):
-    """The stored corrected lines, and what later stages need besides them."""
+    """Stored corrected lines, and what later stages need besides them; for new lines also the reviewed ones."""
 
     lines: DataFrame
     accounts: DataFrame
-    indicators: Indicators
+    indicator_owners: dict[str, list[str]]
+    reviewed: DataFrame | None = None
+
+
+def store_corrections(run: Run, merged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Store the merged lines with all corrections. The report of unreadable texts is read off that table."""
+    corrected = corrections.correct_lines(merged, run.extracts["lookup_lists"], accounts)
+    readable = Inspection(lambda written: run.check("unreadable_line_values", listed_as_unreadable(written, LINE)))
+    return run.store("corrected_line_table", corrected, SameKeys(merged, LINE), readable)
 
 
 def store_corrected(run: Run) -> Corrected:
     """Store every stage up to the corrected lines."""
-    (merged, indicators), accounts = together(run.spark, partial(store_merged, run), partial(checked_accounts, run))
-    lookups = run.extracts["lookup_lists"]
-    run.check("unreadable_line_values", unreadable_cells(corrections.with_hand_corrections(merged, lookups), LINE))
-    corrected = corrections.correct_lines(merged, lookups, accounts)
-    lines = run.store("corrected_line_table", corrected, SameKeys(merged, LINE))
-    return Corrected(lines, accounts, indicators)
+    accounts = run.meanwhile(run.reuse, "company_accounts", ["company_accounts"], store_accounts)
+    lines = store_corrections(run, store_merged(run), accounts.result())
+    return Corrected(lines, accounts.result(), indicator_owners(run))
 
 
 def store_derived(run: Run, corrected: Corrected) -> DataFrame:
     """Store the corrected lines with the label and the derived features."""
-    lines = derived.with_derived_features(corrected.lines, run.extracts["application_details"], corrected.accounts)
-    return run.store("derived_line_table", lines, SameKeys(corrected.lines, LINE))
+    details = run.extracts["application_details"]
+    lines = derived.with_derived_features(corrected.lines, details, corrected.accounts, corrected.reviewed)
+    return run.store("derived_line_table", lines.drop(UNREADABLE), SameKeys(corrected.lines, LINE))
 
 
 def store_known_values(run: Run, corrected: Corrected) -> DataFrame:
     """Store the derived lines, and then those with known values filled, with a null report for each."""
     lines = store_derived(run, corrected)
     run.report("nulls_before_known_values", null_counts(lines, AGENCY))
-    known = derived.fill_known_values(lines, corrected.indicators)
+    known = derived.fill_known_values(lines, corrected.indicator_owners)
     filled = run.store("known_values_table", known, SameKeys(lines, LINE))
     run.report("nulls_after_known_values", null_counts(filled, AGENCY))
     return filled
 
 
-@resumable
-def transform(run: Run, ratios: Sequence[str] = RATIOS) -> None:
-    """Store every stage from the extracts to the feature table, with the chosen accounts ``ratios``."""
-    text_measures = run.settle("text_lines", supplied_table(run.extracts["project_features"], "text_lines"))
-    corrected, text_measures = together(
-        run.spark, partial(store_corrected, run), partial(run.store, "text_measures", text_measures)
-    )
+def store_features(run: Run, corrected: Corrected, text_measures: DataFrame, ratios: Sequence[str]) -> None:
+    """Store the stages from the corrected lines to the feature table."""
     lines, accounts = together(
         run.spark,
         partial(store_known_values, run, corrected),
@@ -120,11 +131,24 @@ def transform(run: Run, ratios: Sequence[str] = RATIOS) -> None:
     run.store(FEATURE_TABLE, features, SameKeys(lines, LINE))
 
 
+def store_feature_table(run: Run, ratios: Sequence[str] = RATIOS) -> None:
+    """Store every stage from the extracts to the feature table, with the chosen accounts ``ratios``."""
+    (origin,) = ORIGINS
+    text_measures = run.meanwhile(run.reuse, origin, ["project_features"], partial(store_supplied, origin=origin))
+    store_features(run, store_corrected(run), text_measures.result(), ratios)
+
+
+@resumable
+def transform(run: Run, ratios: Sequence[str] = RATIOS) -> None:
+    """The first step of a run: store the feature table."""
+    store_feature_table(run, ratios)
+
+
 @resumable
 def impute(run: Run) -> None:
     """From the stored feature table, store the imputed tables."""
     features = run.load(FEATURE_TABLE)
-    store_imputed(run, IMPUTED_TABLES, features, LINE_ROLES, features, LINE)
+    store_imputed(run, IMPUTED_TABLES, features, features, LINE_ROLES, LINE)
 
 
 @resumable
@@ -138,8 +162,9 @@ def finish(run: Run) -> None:
     """From the stored imputed tables, store the complete rows, their one-hot form and the normalised model table."""
     choose_rows(run)
     sets, all_rows = run.table(MODEL_ROWS).read_parts(), run.load(MODEL_ROWS)
-    categories = collect_categories(all_rows, TRAINING_SET, derived.CATEGORIES)
-    names = storable_names(label for found in categories.values() for label in labels(found))
+    found = run.store("category_values", category_values(all_rows, TRAINING_SET, derived.CATEGORIES))
+    categories = collect_categories(found)
+    names = storable_names(label for own in categories.values() for label in labels(own))
     common = all_rows.drop(*training_sets.REPLACED_CATEGORIES).schema
 
     def store_encoded(stage: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
@@ -152,25 +177,23 @@ def finish(run: Run) -> None:
     store_encoded(MODEL_TABLE, training_sets.normalised)
 
 
-def model_table_summary(model_table: DataFrame) -> DataFrame:
-    """The stored model table's label and amounts, with its one-hot columns counted and the raised ones named."""
+def one_hot_summary(table: DataFrame) -> list[Column]:
+    """The names of a row's raised one-hot columns, and how many such columns its training set has."""
     prefixes = tuple(f"{name}_" for name in derived.CATEGORIES)
-    hot = [name for name in model_table.columns if name.startswith(prefixes)]
-    return model_table.select(
-        *LINE,
-        "fill_kind",
-        LABEL,
-        "dimensao_emp",
-        raised_labels(hot).alias("hot_columns"),
-        F.size(F.array_compact(array_of("{0}", hot))).alias("n_hot_columns"),
-        *training_sets.AMOUNTS,
-    )
+    hot = [name for name in table.columns if name.startswith(prefixes)]
+    n_hot = F.size(F.array_compact(array_of("{0}", hot)))
+    return [raised_labels(hot).alias("hot_columns"), n_hot.alias("n_hot_columns")]
+
+
+def model_table_summary(table: DataFrame) -> DataFrame:
+    """The stored model table's label and amounts, with its one-hot columns counted and the raised ones named."""
+    return table.select(*LINE, "fill_kind", LABEL, "dimensao_emp", *one_hot_summary(table), *training_sets.AMOUNTS)
 
 
 def merged_line_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store each invoice line joined with its request, review and application; return what the join added."""
     with Run(spark, source_dir, **options) as run:
-        merged, _ = store_merged(run)
+        merged = store_merged(run)
     added = merged.drop(*LINE_TABLE_COLUMNS, *indicator_columns(merged.columns)).columns
     return merged.select(*LINE, "n_doc", "ppi", *added)
 
@@ -220,10 +243,12 @@ def ineligibility_feature_table(spark: SparkSession, source_dir: str, **options:
     with Run(spark, source_dir, **options) as run:
         transform(run)
     table = run.load(FEATURE_TABLE)
-    shown = (*LINE, *_NAMED_FEATURES, *packed_accounts(LINE_ROLES), *missing_flags(LINE_ROLES), *TEXT_MEASURES)
+    measures = [name for name in TEXT_MEASURES if name in table.columns]
+    shown = (*LINE, *_NAMED_FEATURES, *packed_accounts(LINE_ROLES), *missing_flags(LINE_ROLES), *measures)
     others = table.drop(*shown, *role_columns(LINE_ROLES, RATIOS), *indicator_columns(table.columns)).dtypes
     by_type = {kind: sorted(name for name, found in others if found == kind) for kind in ("int", "bigint", "double")}
-    return table.selectExpr(*shown, *(f"array({', '.join(names)}) AS {kind}_values" for kind, names in by_type.items()))
+    arrays = (f"array({', '.join(map(quoted, names))}) AS {kind}_values" for kind, names in by_type.items())
+    return table.selectExpr(*shown, *arrays)
 
 
 def ineligibility_imputed_tables(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

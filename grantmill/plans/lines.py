@@ -4,19 +4,17 @@ from functools import partial
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantmill.features import investments, lines as rules
 from grantmill.features.documents import current_rows
 from grantmill.features.reviews import request_dates
 from grantmill.operators.encoding import dense_codes
 from grantmill.operators.guards import SameKeys, UniqueKeys
-from grantmill.operators.joins import attach, keep_matching, match
 from grantmill.plans.run import Run, RunOptions
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
-from grantmill.vocabulary import AGENCY, LINE, PROJECT, REQUEST
+from grantmill.vocabulary import AGENCY, LINE, PROJECT
 
 CODED_CATEGORIES = {
     "nif_fornecedor": "supplier_code",
@@ -38,7 +36,7 @@ def reusable_lines(extracts: Extracts, *columns: str) -> DataFrame:
 
 def checked_lines(run: Run) -> DataFrame:
     """The kept lines, computed once, after checking on those that clash."""
-    return run.settle("invoice_lines", rules.kept_lines(run.extracts["invoice_lines"]).materialized())
+    return run.settle("invoice_lines", rules.kept_lines(run.extracts["invoice_lines"]))
 
 
 def store_investment(run: Run) -> DataFrame:
@@ -53,16 +51,15 @@ def store_items(run: Run) -> DataFrame:
     return run.store("investment_class_groups", items)
 
 
-def _lines_and_features(run: Run) -> tuple[DataFrame, DataFrame]:
-    lines, investment, items = together(
-        run.spark, partial(checked_lines, run), partial(store_investment, run), partial(store_items, run)
-    )
-    return lines, rules.line_table(lines, run.extracts["expense_reviews"], investment, items)
-
-
 def store_line_table(run: Run) -> DataFrame:
     """Store the line features, provided that every kept line occurs exactly once."""
-    lines, features = _lines_and_features(run)
+    lines, investment, items = together(
+        run.spark,
+        partial(checked_lines, run),
+        partial(run.reuse, "approved_investment", ["expense_reviews"], store_investment),
+        partial(run.reuse, "investment_class_groups", ["investment_lines"], store_items),
+    )
+    features = rules.line_table(lines, run.extracts["expense_reviews"], investment, items)
     return run.store("invoice_line_table", features, SameKeys(lines, LINE), UniqueKeys(LINE))
 
 
@@ -78,24 +75,6 @@ def invoice_line_table(spark: SparkSession, source_dir: str, **options: Unpack[R
         return store_line_table(run)
 
 
-def new_request_features(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
-    """Store, apart from the reviewed lines, the line features of payment requests that await their review.
-
-    A request is new while none of its lines has a verdict or an accepted amount. Its lines get the same
-    features as any other, measured against all of the agency's lines, plus the request's date. The columns
-    that only a review fills are left out.
-    """
-    with Run(spark, source_dir, **options) as run:
-        lines, features = _lines_and_features(run)
-        reviewed = F.col("an_eleg_e").isNotNull() | F.col("an_eleg_v").isNotNull()
-        waiting = lines.groupBy(*REQUEST).agg(F.max(reviewed).alias("reviewed")).where("NOT reviewed").drop("reviewed")
-        dates = run.settle("request_events", request_dates(run.extracts["request_events"])).drop("evt_data")
-        features = match(features, attach(waiting, dates, REQUEST), REQUEST)
-        columns = [name for name in rules.LINE_TABLE_COLUMNS if name not in ("an_eleg_e", "an_eleg_v")]
-        guard = SameKeys(keep_matching(lines, waiting, REQUEST), LINE)
-        return run.store("new_request_features", features.select(*columns, "data_ppi"), guard)
-
-
 def payment_request_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store the date of each payment request, taken from its last handling step."""
     with Run(spark, source_dir, **options) as run:

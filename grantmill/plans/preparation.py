@@ -1,28 +1,29 @@
 """The stages after the feature table that both targets share: imputing, and dropping what stays incomplete."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from grantmill.features import imputation, training_sets
 from grantmill.features.accounts import Role
 from grantmill.features.training_sets import TRAINING_SET
-from grantmill.operators.guards import require_same_keys
+from grantmill.operators.guards import SameKeys
 from grantmill.operators.nulls import null_counts
 from grantmill.plans.run import Run
 from grantmill.vocabulary import AGENCY
 
 
 def store_imputed(
-    run: Run, stage: str, features: DataFrame, roles: Sequence[Role], origin: DataFrame, key: Sequence[str]
+    run: Run, stage: str, features: DataFrame, explained: DataFrame, roles: Sequence[Role], key: Sequence[str]
 ) -> None:
-    """Store each row of ``origin`` once per fill kind, with null reports from before and after."""
+    """Store each row of the stored ``features`` once per fill kind, with null reports from before and after.
+
+    ``explained`` is the same rows with every column that can explain a gap.
+    """
     run.report("nulls_before_imputation", null_counts(features, AGENCY))
     markers = run.store("fill_markers", imputation.markers(features, roles))
-    common = features.selectExpr("*", "'' AS fill_kind").schema
-    check = partial(require_same_keys, stage, origin=origin, key=key, copies=len(imputation.FILL_KINDS))
-    imputed = run.store_parts(stage, imputation.impute(features, markers, roles), TRAINING_SET, common, check)
+    guard = SameKeys(features, key, copies=len(imputation.FILL_KINDS))
+    imputed = run.store(stage, imputation.impute(explained, markers, roles), guard, partition_by=TRAINING_SET)
     run.report("nulls_after_imputation", null_counts(imputed, TRAINING_SET))
 
 

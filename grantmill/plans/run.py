@@ -1,21 +1,25 @@
 """One start of a job: where its extracts are, where its stages go, and how it treats bad data."""
 
+import inspect
+import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+from copy import copy
 from functools import partial, wraps
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from grantmill.errors import DataCheckError
+from grantmill.errors import DataCheckError, RunSettingsError
 from grantmill.operators.guards import Guard
 from grantmill.operators.keys import Resolved
 from grantmill.session import for_each, submit
 from grantmill.sources.extracts import Extracts
-from grantmill.sources.scratch import output_folder
-from grantmill.sources.stored_table import Check, StoredTable
+from grantmill.sources.scratch import output_folder, passing_scratch
+from grantmill.sources.stored_table import StoredTable
 from grantmill.sources.versions import partition_name
 from grantmill.vocabulary import AGENCY, INELIGIBILITY, TARGETS
 
@@ -29,19 +33,22 @@ class RunOptions(TypedDict, total=False):
     :param agency: the only agency to read and replace; without it, all.
     :param strict: whether clashing keys, unmapped codes and unreadable values stop the run or are only reported.
     :param run_name: starts with the same name and ``output_dir`` skip the steps that any of them has finished.
+        A start whose source or settings differ from those of a finished step is refused.
+    :param supplied_dir: a folder of other teams' CSV files, with any columns, to use instead of ``project_features``.
     """
 
     output_dir: str | None
     agency: str | None
     strict: bool
     run_name: str | None
+    supplied_dir: str | None
 
 
 class Run:
     """Stores stages under ``<output_dir>/<target>/<stage>`` and reports under ``<output_dir>/<target>/reports``.
 
     Use it as a context manager. Reports are written while later stages go on, and leaving the block waits
-    for them.
+    for them and frees all intermediate results. Only what the run stored can be read afterwards.
     """
 
     def __init__(
@@ -54,27 +61,40 @@ class Run:
         agency: str | None = None,
         strict: bool = False,
         run_name: str | None = None,
+        supplied_dir: str | None = None,
     ):
         if target not in TARGETS:
             raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
         self.spark = spark
         self.extracts = Extracts(spark, source_dir, agency)
         self.root = output_folder(spark, output_dir)
+        self.folder = self.root / target
         self.target = target
         self.agency = agency
         self.strict = strict
         self.run_name = run_name
+        self.supplied_dir = supplied_dir and str(supplied_dir)
+        self.digests: dict[str, str] = {}
+        self._scratch = ExitStack()
         self._pool = ThreadPoolExecutor()
         self._pending: list[Future] = []
 
     def __enter__(self) -> "Run":
+        self._scratch.enter_context(passing_scratch())
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        self._pool.shutdown(cancel_futures=error is not None)
+        with self._scratch:
+            self._pool.shutdown(cancel_futures=error is not None)
         if error is None:
             self.wait()
 
+    def branch(self, name: str) -> "Run":
+        """The same run, storing its stages and reports in a subfolder."""
+        branch = copy(self)
+        branch.folder = self.folder / name
+        return branch
+
     def wait(self) -> None:
         """Wait for everything started with ``meanwhile``, and raise its first error."""
         for future in self._pending:
@@ -87,7 +107,7 @@ class Run:
         return future
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.root / self.target / name, self.agency)
+        return StoredTable(self.folder / name, self.agency)
 
     def load(self, stage: str) -> DataFrame:
         """A stage that this or an earlier start finished."""
@@ -96,6 +116,15 @@ class Run:
     def load_report(self, name: str) -> DataFrame:
         return self.load(f"reports/{name}")
 
+    def is_current(self, stage: str, sources: Iterable[str]) -> bool:
+        """Whether the stage was stored when its ``sources`` had the ``digests`` that this run knows them to have."""
+        writes = [version.facts.get("digests", {}) for version in self.table(stage).in_force().values()]
+        return bool(writes and self.digests) and all(then.get(s) == self.digests[s] for then in writes for s in sources)
+
+    def reuse(self, stage: str, sources: Iterable[str], build: Callable[["Run"], DataFrame]) -> DataFrame:
+        """Load a stage if it is current, and otherwise have ``build`` store it."""
+        return self.load(stage) if self.is_current(stage, sources) else build(self)
+
     def store(self, stage: str, rows: DataFrame, *guards: Guard, partition_by: Sequence[str] = AGENCY) -> DataFrame:
         """Write a stage, commit it if the guards agree, and return it as read back, which also cuts its lineage."""
 
@@ -104,20 +133,15 @@ class Run:
 
         for guard in guards:
             rows = guard.watch(rows)
-        stored = self.table(stage).replace(rows, partition_by, verify)
+        stored = self.table(stage).replace(rows, partition_by, verify, digests=self.digests)
         log.info("stored %s/%s", self.target, stage)
         return stored
 
     def store_parts(
-        self,
-        stage: str,
-        parts: Mapping[tuple, DataFrame],
-        partition_by: Sequence[str],
-        common: StructType,
-        check: Check | None = None,
+        self, stage: str, parts: Mapping[tuple, DataFrame], partition_by: Sequence[str], common: StructType
     ) -> DataFrame:
         """Write a stage whose partitions have different columns, and return it as read back."""
-        self.table(stage).replace_parts(parts, partition_by, common, check)
+        self.table(stage).replace_parts(parts, partition_by, common)
         log.info("stored %s/%s", self.target, stage)
         return self.load(stage)
 
@@ -138,7 +162,8 @@ class Run:
             raise DataCheckError(f"{name}: found {example.asDict()}; see {self.table('reports').folder.path}")
 
     def settle(self, source: str, resolved: Resolved) -> DataFrame:
-        """The rows whose keys do not clash, after checking on those that do."""
+        """The rows whose keys do not clash, after checking on those that do. Both come from one reduction."""
+        resolved = resolved.materialized()
         self.check(f"clashing_{source}", resolved.clashes)
         return resolved.rows
 
@@ -151,14 +176,26 @@ def resumable(step: Callable[..., None]) -> Callable[..., None]:
         if run.run_name is None:
             step(run, *arguments)
             return
-        finished = run.root / run.target / "finished_steps" / partition_name("run", run.run_name)
+        finished = run.folder / "finished_steps" / partition_name("run", run.run_name)
         if run.agency is not None:
             finished /= partition_name("agency", run.agency)
-        if (finished / step.__name__).exists():
-            log.info("%s of %s was finished by an earlier start", step.__name__, run.target)
-            return
-        step(run, *arguments)
-        run.wait()
-        finished.publish(step.__name__, "")
+        marker, settings = finished / step.__name__, _settings(step, run, arguments)
+        if not marker.exists():
+            step(run, *arguments)
+            run.wait()
+            finished.publish(marker.name, settings)
+        elif (earlier := marker.read_text()) != settings:
+            raise RunSettingsError(f"the run {run.run_name} finished {marker.name} with {earlier}, not {settings}")
+        else:
+            log.info("%s of %s was finished by an earlier start", marker.name, run.target)
 
     return unless_finished
+
+
+def _settings(step: Callable[..., None], run: Run, arguments: Sequence[Any]) -> str:
+    """Everything but the data that decides what a step stores."""
+    call = inspect.signature(step).bind(run, *arguments)
+    call.apply_defaults()
+    source_dir = run.extracts.folder.path.rstrip("/")
+    of_run = {"source_dir": source_dir, "supplied_dir": run.supplied_dir, "strict": run.strict}
+    return json.dumps(call.arguments | {"run": of_run})

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -27,8 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def submit(spark: SparkSession, pool: Executor, step: Callable[[], Any]) -> Future:
-    """Run ``step`` on ``pool`` under the caller's job group and tags, so that cancelling reaches it."""
-    return pool.submit(inheritable_thread_target(spark)(step))
+    """Run ``step`` on ``pool`` as part of the caller's work: with its job group, tags and scratch space."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:

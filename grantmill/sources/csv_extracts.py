@@ -2,30 +2,26 @@
 
 Extracts lie in ``<agency>/<table>``, one level deeper for tables that come in several files, and the shared
 lists in ``<list>``. Folders may be named ``appi`` or ``familia=appi``. All files of a folder have the same
-header, with the wanted columns in any order among others.
+header and line end, with the wanted columns in any order among others.
 
-Values may span lines, so one task reads a whole file: deliver a large extract as many files. In a file whose
-lines end in CR LF, Spark's reader turns a CR LF within a value into LF.
+Values may span lines, so one task reads a whole file: deliver a large extract as many files.
 """
 
-import csv
-import io
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from grantmill.errors import ExtractLayoutError
 from grantmill.operators.joins import stack
 from grantmill.operators.profiling import value_counts
 from grantmill.session import for_each
+from grantmill.sources.csv_files import CsvFolder, named_subfolders
 from grantmill.sources.extracts import without_non_numbers
 from grantmill.sources.locations import Location
-from grantmill.sources.schemas import AGENCY_EXTRACTS, SCHEMAS, SHARED_LISTS, TEXT
+from grantmill.sources.schemas import AGENCY_EXTRACTS, SCHEMAS, SHARED_LISTS
 from grantmill.sources.scratch import output_folder
 from grantmill.sources.stored_table import StoredTable
 from grantmill.vocabulary import AGENCY, AGENCY_A
@@ -43,24 +39,6 @@ TOPIC_COLUMNS = {
 # Headings that agencies other than a use in place of the column's name.
 OTHER_HEADINGS = {"request_events": {"n_doc": "n_doc_a"}}
 
-# RFC 4180 text, taken as it stands. Each file's header is checked, and a malformed row stops the load.
-CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "multiLine": True,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "nanValue": "nan",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-}
-
-_HEADER_BYTES = 1 << 16
-
 
 @dataclass(frozen=True)
 class CsvExtract:
@@ -68,29 +46,21 @@ class CsvExtract:
 
     table: str
     folder: Location
-    constants: Mapping[str, str]
+    constants: Mapping[str, str | None]
 
     def read(self) -> DataFrame:
         """The rows with the table's declared columns and types. Raises if the header lacks one of them."""
         declared = SCHEMAS[self.table]
         renamed = {} if self.constants.get("agency") == AGENCY_A else OTHER_HEADINGS.get(self.table, {})
         wanted = {renamed.get(field.name, field.name): field for field in declared if field.name not in self.constants}
-        header = self._header()
-        if absent := [heading for heading in wanted if heading not in header]:
-            raise ExtractLayoutError(f"the files in {self.folder.path} lack the columns {absent}")
-        layout = StructType([StructField(name, wanted[name].dataType if name in wanted else TEXT) for name in header])
         rows = (
-            self.folder.spark.read.options(**CSV_OPTIONS)
-            .csv(self.folder.path, schema=layout)
+            CsvFolder(self.folder)
+            .read({heading: field.dataType for heading, field in wanted.items()})
             .selectExpr(*(f"{heading} AS {field.name}" for heading, field in wanted.items()))
-            .withColumns({name: F.lit(value) for name, value in self.constants.items()})
+            .withColumns({name: F.lit(value).cast("string") for name, value in self.constants.items()})
         )
         return rows.select(*declared.names)
 
-    def _header(self) -> list[str]:
-        beginning = next(self.folder.entries()).read_text(_HEADER_BYTES)
-        return next(csv.reader(io.StringIO(beginning, newline="")), [])
-
 
 def find_extracts(folder: Location, agency: str | None = None) -> Iterator[CsvExtract]:
     """The folders under ``folder`` that hold files of a known table, of one agency or of all."""
@@ -98,26 +68,22 @@ def find_extracts(folder: Location, agency: str | None = None) -> Iterator[CsvEx
 
 
 def _extract_folders(folder: Location, agency: str | None) -> Iterator[CsvExtract]:
-    for name, top in _subfolders(folder):
+    for name, top in named_subfolders(folder):
         if name in SHARED_LISTS:
             yield CsvExtract(name, top, {})
-        elif agency in (None, name):
-            yield from _agency_folders(name, top)
+        elif agency in (None, name or ""):
+            yield from _agency_folders(name or "", top)
 
 
 def _agency_folders(agency: str, folder: Location) -> Iterator[CsvExtract]:
-    for table, files in _subfolders(folder):
+    for table, files in named_subfolders(folder):
         if table in TOPIC_COLUMNS:
-            for topic, topic_files in _subfolders(files):
+            for topic, topic_files in named_subfolders(files):
                 yield CsvExtract(table, topic_files, {"agency": agency, TOPIC_COLUMNS[table]: topic})
         elif table in AGENCY_EXTRACTS:
             yield CsvExtract(table, files, {"agency": agency})
 
 
-def _subfolders(folder: Location) -> list[tuple[str, Location]]:
-    return [(unquote(child.name.split("=", 1)[-1]), child) for child in folder.children() if child.is_folder()]
-
-
 def ingest_csv_extracts(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, agency: str | None = None
 ) -> DataFrame:
@@ -136,7 +102,7 @@ def ingest_csv_extracts(
     destination = output_folder(spark, output_dir)
 
     def store(table: str) -> DataFrame:
-        rows = without_non_numbers(tables[table], table)
+        rows = without_non_numbers(tables[table])
         if table in SHARED_LISTS:
             return StoredTable(destination / table).replace(rows)
         return StoredTable(destination / table, agency).replace(rows, AGENCY)

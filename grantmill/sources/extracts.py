@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.errors import ExtractLayoutError
+from grantmill.functions.names import quoted
 from grantmill.functions.numbers import finite
 from grantmill.sources.locations import Location
-from grantmill.sources.schemas import AGENCY_EXTRACTS, DOUBLE, SCHEMAS, columns_of_type
+from grantmill.sources.schemas import AGENCY_EXTRACTS, SCHEMAS
 from grantmill.sources.stored_table import StoredTable
 
 DEFAULT_BYTES_PER_BATCH = 8 << 30
 
 
-def without_non_numbers(rows: DataFrame, table: str) -> DataFrame:
+def without_non_numbers(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null on the way in, so that "no value" has one spelling."""
-    return rows.withColumns({name: finite(F.col(name)) for name in columns_of_type(table, DOUBLE)})
+    floating = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    return rows.withColumns({name: finite(F.col(quoted(name))).cast(kind) for name, kind in floating.items()})
 
 
 class Extracts:
@@ -37,9 +39,23 @@ class Extracts:
             raise ExtractLayoutError(f"{self.folder.path} has no table {table}")
         return self._tidy(rows, table)
 
+    def __contains__(self, table: str) -> bool:
+        return self._parquet(table).exists() or self._ingested(table).exists()
+
     def agency_tables(self) -> list[str]:
         """The names of the agencies' extracts that the folder holds."""
-        return [name for name in AGENCY_EXTRACTS if self._parquet(name).exists() or self._ingested(name).exists()]
+        return [name for name in AGENCY_EXTRACTS if name in self]
+
+    def all_tables(self) -> list[str]:
+        """The names of all tables in the folder, declared or not."""
+        names = {entry.name.removesuffix(".parquet") for entry in self.folder.entries()}
+        return sorted(name for name in names if name in self)
+
+    def as_found(self, table: str) -> DataFrame:
+        """All rows of any table, with the columns and types that its files have."""
+        files = self._parquet(table)
+        rows = self.spark.read.parquet(files.path, mergeSchema=True) if files.exists() else self._ingested(table).read()
+        return without_non_numbers(rows)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the Parquet files of a table as they arrive, in batches of a bounded size."""
@@ -65,4 +81,4 @@ class Extracts:
     def _tidy(self, rows: DataFrame, table: str) -> DataFrame:
         if self.agency is not None and table in AGENCY_EXTRACTS:
             rows = rows.where(F.col("agency") == self.agency)
-        return without_non_numbers(rows, table)
+        return without_non_numbers(rows)

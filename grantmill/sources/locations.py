@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: local disks, HDFS or object stores."""
 
+import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -43,13 +44,16 @@ class Location:
         """The folder's entries by name; none if it does not exist."""
         return sorted(self.entries(), key=lambda entry: entry.name)
 
-    def read_text(self, max_bytes: int | None = None) -> str:
-        """The file's UTF-8 text, or only its beginning."""
+    def read_text(self) -> str:
+        """The file's UTF-8 text."""
+        return "".join(self.lines())
+
+    def lines(self) -> Iterator[str]:
+        """The lines of a UTF-8 file with their own line ends, read only as far as the caller goes."""
         files, path = self.hadoop()
         stream = files.open(path)
         try:
-            content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
-            return bytes(content).decode("utf-8-sig", errors="replace")
+            yield from io.TextIOWrapper(_HadoopReader(stream), "utf-8-sig", errors="replace", newline="")
         finally:
             stream.close()
 
@@ -68,3 +72,14 @@ class Location:
         """The JVM's ``FileSystem`` and ``Path`` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class _HadoopReader(io.RawIOBase):
+    def __init__(self, stream):
+        self.stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        return bytes(self.stream.readNBytes(size))

@@ -33,6 +33,14 @@ def _project_table(**columns: DataType) -> StructType:
     return _table(n_proj=LONG, agency=TEXT, **columns)
 
 
+# What an applicant states about a claimed invoice line.
+_CLAIM = {
+    **_all(LONG, ("n_linha", "ppi", "n_ordem")),
+    **_all(TEXT, ("tipo", "c_an", "doc_nif", "doc_pais", *LINE_DATE_TEXTS)),
+    **_all(DOUBLE, CLAIMED_AMOUNTS),
+    **_all(TEXT, ("pg_valor_doc", "poc_conta", "cert_sn")),
+}
+
 # Extracts that each agency delivers for itself.
 AGENCY_EXTRACTS = {
     "applications": _project_table(
@@ -66,24 +74,14 @@ AGENCY_EXTRACTS = {
     "invoice_lines": _project_table(
         familia=TEXT,
         n_doc=TEXT,
-        n_linha=LONG,
-        ppi=LONG,
-        n_ordem=LONG,
-        tipo=TEXT,
-        c_an=TEXT,
-        doc_nif=TEXT,
-        doc_pais=TEXT,
-        **_all(TEXT, LINE_DATE_TEXTS),
-        **_all(DOUBLE, CLAIMED_AMOUNTS),
-        pg_valor_doc=TEXT,
-        poc_conta=TEXT,
-        cert_sn=TEXT,
+        **_CLAIM,
         amostra=TEXT,
         an_vd_v=TEXT,
         an_eleg_e=TEXT,
         an_eleg_v=DOUBLE,
         loaded_at=TIME,
     ),
+    "request_lines": _project_table(**_CLAIM, loaded_at=TIME),
     "company_accounts": _table(nif=TEXT, agency=TEXT, ficheiro=TEXT, ano=INT, cae=TEXT, **_all(TEXT, RATIOS)),
     "project_features": _project_table(
         origem=TEXT,

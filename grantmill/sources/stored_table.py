@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +20,29 @@ Check = Callable[[DataFrame], None]
 
 
 class StoredTable:
-    """The table in ``folder``. With ``agency``, only that agency's rows are read and replaced."""
+    """The table in ``folder``. With ``agency``, only that agency's rows are read and replaced.
 
-    def __init__(self, folder: Location, agency: str | None = None):
+    With ``before``, the name of one of its writes, the table is read as it was until then.
+    """
+
+    def __init__(self, folder: Location, agency: str | None = None, before: str | None = None):
         self.folder = folder
         self.agency = agency
+        self.before = before
         self.versions = Versions(folder)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> DataFrame:
-        """Store ``rows`` and return them as read back. If ``check`` raises, the table stays as it was."""
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None, **facts: Any
+    ) -> DataFrame:
+        """Store ``rows`` and ``facts``, and return the rows as read back. If ``check`` raises, nothing changes."""
         version = self.versions.draft(rows, partition_by)
         stored = version.read()
         if check:
             check(stored)
-        self.versions.commit(version, agency=self.agency)
+        self.versions.commit(version, agency=self.agency, **facts)
         return stored
 
-    def replace_parts(
-        self,
-        parts: Mapping[tuple, DataFrame],
-        partition_by: Sequence[str],
-        common: StructType,
-        check: Check | None = None,
-    ) -> None:
+    def replace_parts(self, parts: Mapping[tuple, DataFrame], partition_by: Sequence[str], common: StructType) -> None:
         """Store one frame per combination of partition values, the agency first, each with columns of its own.
 
         Read as a whole, the table has the ``common`` columns and those of every part, null where a part lacks them.
@@ -51,8 +52,6 @@ class StoredTable:
         version = self.versions.reserve(StructType(list(fields.values())), partition_by)
         for_each(self.folder.spark, lambda values: write_parquet(parts[values], version.partition(values).path), parts)
         version.folder.publish("_SUCCESS", "")
-        if check:
-            check(version.read())
         layout = [{"values": values, "columns": part.columns} for values, part in parts.items()]
         self.versions.commit(version, agency=self.agency, parts=layout)
 
@@ -69,6 +68,10 @@ class StoredTable:
         rows = frames[0] if len(frames) == 1 else _union_by_label(frames)
         return rows if self.agency is None else rows.where(F.col("agency") == self.agency)
 
+    def previous(self) -> "StoredTable":
+        """The table as it was before its last write."""
+        return StoredTable(self.folder, self.agency, before=next(iter(self._required().values())).folder.name)
+
     def read_parts(self) -> dict[tuple, DataFrame]:
         """The frames that ``replace_parts`` stored, each with exactly its own columns."""
         in_force = self._required()
@@ -84,6 +87,8 @@ class StoredTable:
         """The writes to read, newest first, by the agency they were for; ``None`` stands for all."""
         found: dict[str | None, Version] = {}
         for version in self.versions.newest_first():
+            if self.before is not None and version.folder.name >= self.before:
+                continue
             written_for = version.facts["agency"]
             if self.agency is None or written_for in (None, self.agency):
                 found.setdefault(written_for, version)

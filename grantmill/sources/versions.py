@@ -13,8 +13,10 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import count
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantmill.sources.locations import Location
@@ -34,6 +36,12 @@ def partition_name(column: str, value: str) -> str:
     return f"{column}={escaped or _EMPTY_PARTITION}"
 
 
+def partition_value(name: str) -> str | None:
+    """The value that a folder's name stands for, with or without ``column=`` before it."""
+    value = unquote(name.split("=", 1)[-1])
+    return None if value in ("", _EMPTY_PARTITION) else value
+
+
 @dataclass(frozen=True)
 class Version:
     """One folder of Parquet files, with the facts that its marker records."""
@@ -49,7 +57,7 @@ class Version:
             return rows
         # Spark returns partition columns last, and an empty partition value as null.
         if (self.folder / partition_name(self.partition_by[0], "")).exists():
-            rows = rows.fillna("", subset=self.partition_by[0])
+            rows = rows.withColumn(self.partition_by[0], F.coalesce(self.partition_by[0], F.lit("")))
         return rows.selectExpr(*self.partition_by, f"* EXCEPT ({', '.join(self.partition_by)})")
 
     def read_partition(self, values: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -95,7 +103,7 @@ class Versions:
     def newest_first(self) -> Iterator[Version]:
         """The committed writes. Their markers are read only as far back as the caller goes."""
         for entry in reversed(self.folder.children()):
-            if entry.name.endswith(".json"):
+            if entry.name.endswith(".json") and is_version_name(entry.name.removesuffix(".json")):
                 marker = json.loads(entry.read_text())
                 folder = self.folder / entry.name.removesuffix(".json")
                 yield Version(folder, StructType.fromJson(marker["schema"]), marker["partition_by"], marker["facts"])

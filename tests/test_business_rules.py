@@ -3,11 +3,14 @@
 import random
 from datetime import datetime
 
+from grantmill.audits.documents import document_disagreements, version_order_audit
 from grantmill.audits.lists import cell_patch_audit
+from grantmill.networks.suppliers import supplier_rings
 from grantmill.plain_sql import plain_sql
 from grantmill.plans.applications import funding_mix, main_activity
 from grantmill.plans.corrections import consultant_imputation, payment_date_repair
 from grantmill.plans.lines import current_invoice_lines, line_spend_shares, payment_request_table
+from grantmill.plans.new_requests import new_request_features
 from tests.support import assert_same_table, run_sql, tuples, write_extracts
 
 
@@ -135,6 +138,42 @@ def test_every_outcome_of_a_cell_patch(spark, tmp_path):
     ]
 
 
+def test_documents_that_differ_only_in_their_second_level_disagree_outside_agency_a(spark, tmp_path):
+    older, newer = ([{"agency": agency, "n_doc": number} for agency in "ab"] for number in ("3_1", "3_2"))
+    source = write_extracts(tmp_path, expense_reviews=older, investment_lines=newer, invoice_lines=older + newer)
+    assert tuples(document_disagreements(spark, source)) == [("b", 1, "appi/3_1", "appi/3_2", "appi/3_2")]
+
+
+def test_text_order_loses_the_lines_of_the_tenth_document(spark, tmp_path):
+    lines = [{"agency": "b", "n_doc": number, "n_linha": line} for number, line in [("9", 1), ("10", 1), ("10", 2)]]
+    source = write_extracts(tmp_path, invoice_lines=lines)
+    assert tuples(version_order_audit(spark, source)) == [("b", 1, "9_0", "10_0", 1, 2, 1)]
+
+
+def test_a_request_that_any_document_lists_or_whose_project_closes_is_not_new(spark, tmp_path):
+    submitted = [(1, 1, 1), (1, 2, 2), (1, 3, 3), (1, 3, 3), (1, 3, 4), (1, 4, 4), (2, 1, 1), (3, 1, 1)]
+    source = write_extracts(
+        tmp_path,
+        invoice_lines=[{"n_doc": "1", "n_linha": 1, "ppi": 1, "an_eleg_e": "N"}, {"n_doc": "2", "ppi": 2, "c_an": "X"}],
+        expense_reviews=[{"n_proj": 2, "familia": "facie"}],
+        request_lines=[{"n_proj": project, "ppi": ppi, "n_linha": line} for project, ppi, line in submitted],
+    )
+    waiting = new_request_features(spark, source)
+    assert tuples(waiting, "n_proj", "ppi", "n_linha") == [(1, 3, 3), (3, 1, 1)]
+    assert not {"em_amostra", "amostra_aleatoria", "an_eleg_e", "n_doc"} & set(waiting.columns)
+
+
+def test_a_ring_needs_two_shared_projects_and_a_fifth_of_each_suppliers_work(spark, tmp_path):
+    projects = {"A": [1, 2], "B": [1, 2, 3, 4], "C": range(3, 13), "D": [1, 2, *range(20, 29)], "E": [1], "0": [1, 2]}
+    lines = [
+        {"n_proj": project, "n_doc": "1", "n_linha": ord(supplier), "doc_nif": supplier}
+        for supplier, own in projects.items()
+        for project in own
+    ]
+    found = supplier_rings(spark, write_extracts(tmp_path, invoice_lines=lines)).drop("agency")
+    assert tuples(found) == [("A", 1, "A", 3, 4), ("B", 2, "A", 3, 4), ("C", 1, "A", 3, 4)]
+
+
 def test_randomly_mistyped_dates_are_read_as_plain_sql_reads_them(spark, tmp_path):
     dice = random.Random(10)
 

@@ -1,25 +1,17 @@
 """Loading CSV extracts. The files are made up for the tests."""
 
-import csv
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from grantmill.errors import ExtractLayoutError
 from grantmill.sources.csv_extracts import ingest_csv_extracts
 from grantmill.sources.extracts import Extracts
-from tests.support import tuples
+from tests.support import tuples, write_csv
 
 EVENT_HEADER = ["n_proj", "n_doc", "n_linha", "evt_data", "loaded_at"]
 
 
-def write_csv(path: Path, rows: list, encoding: str = "utf-8", line_end: str = "\n") -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", encoding=encoding, newline="") as file:
-        csv.writer(file, lineterminator=line_end).writerows(rows)
-
-
 @pytest.fixture
 def load(spark, tmp_path):
     def ingest(agency: str | None = None) -> Extracts:
@@ -29,18 +21,35 @@ def load(spark, tmp_path):
     return ingest
 
 
-def test_every_text_survives(tmp_path, load):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_text_survives(tmp_path, load, line_end):
     texts = [' say "x", ', "a\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", " ", "#", "null", "ç😀", "x" * 9_000, "#"]
     rows = [[1, 1, 1, text, "2020-01-02 03:04:05.000006"] for text in [*texts, ""]]
-    write_csv(tmp_path / "csv/a/request_events/1.csv", [EVENT_HEADER, *rows])
+    write_csv(tmp_path / "csv/a/request_events/1.csv", [EVENT_HEADER, *rows], line_end=line_end)
     stored = tuples(load()["request_events"], "evt_data", "loaded_at")
     assert stored == [(text, datetime(2020, 1, 2, 3, 4, 5, 6)) for text in [None, *sorted(texts)]]
 
 
-def test_line_breaks_in_windows_files_are_read_as_line_feeds(tmp_path, load):
-    rows = [[1, 1, 1, text, "2020-01-02"] for text in ("cr\r\nlf", "lone\rcr", "two\nlines")]
-    write_csv(tmp_path / "csv/a/request_events/1.csv", [EVENT_HEADER, *rows], line_end="\r\n")
-    assert tuples(load()["request_events"], "evt_data") == [("cr\nlf",), ("lone\rcr",), ("two\nlines",)]
+def test_the_last_value_of_a_windows_line_survives_too(tmp_path, load):
+    texts = [" padded ", "cr\r\nlf\r\n", "lone\rcr", 'say "x"', "two\nlines"]
+    rows = [[1, 1, 1, "2020-01-02", text] for text in [*texts, ""]]
+    header = ["n_proj", "n_doc", "n_linha", "loaded_at", "evt_data"]
+    write_csv(tmp_path / "csv/a/request_events/1.csv", [header, *rows], line_end="\r\n")
+    assert tuples(load()["request_events"], "evt_data") == [(text,) for text in [None, *texts]]
+
+
+def test_a_very_long_header_is_read_to_its_end(tmp_path, load):
+    unwanted = [f"{'long ' * 40}\n{number}" for number in range(400)]
+    rows = [[*unwanted, *EVENT_HEADER], [*unwanted, 7, 1, 1, "x", "2020-01-02"]]
+    write_csv(tmp_path / "csv/a/request_events/1.csv", rows)
+    assert tuples(load()["request_events"], "n_proj", "evt_data") == [(7, "x")]
+
+
+def test_the_folder_of_an_empty_topic_stands_for_null(tmp_path, load):
+    rows = [["n_proj", "n_doc", "elegivel"], [1, 1, 1]]
+    for family in ("__HIVE_DEFAULT_PARTITION__", "appi"):
+        write_csv(tmp_path / f"csv/a/expense_reviews/familia={family}/1.csv", rows)
+    assert tuples(load()["expense_reviews"], "familia") == [(None,), ("appi",)]
 
 
 def test_columns_are_found_by_heading_and_constants_by_folder(tmp_path, load):

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantmill.errors import ColumnLayoutError
 from grantmill.functions.names import storable_names
 from grantmill.operators import encoding
 from grantmill.operators.distributions import PERCENTILES, describe
@@ -16,9 +15,10 @@ from grantmill.operators.graphs import connected_components, nearest_sources
 from grantmill.operators.joins import attach, drop_matching, keep_matching, mark_matching
 from grantmill.operators.keys import agreeing_rows, latest_rows, sole_rows
 from grantmill.operators.nulls import is_sparse, null_counts
-from grantmill.operators.ordering import rank_descending, running_totals
-from grantmill.operators.pairs import companion_counts, first_companions, repeated_pairs, shared_group_counts
+from grantmill.operators.ordering import number_rows, rank_descending, running_totals
+from grantmill.operators.pairs import Links, companion_counts, first_companions, shared_group_counts
 from grantmill.operators.periods import exact_lags, latest_lags
+from grantmill.sources.scratch import shared_folder
 from tests.support import frame, tuples
 
 
@@ -56,6 +56,8 @@ def test_running_totals_and_ranks_across_slices(spark, many_partitions):
     for row in running_totals(rows, ["g"], ["place"], {"w": F.col("w")}).collect():
         assert row.running_w == sum(w for g, place, w in data if g == row.g and place <= row.place)
         assert row.group_w == sum(w for g, _, w in data if g == row.g)
+    for row in number_rows(rows, ["g"], [F.desc("place")], "number").collect():
+        assert row.number == sum(g == row.g and place >= row.place for g, place, _ in data)
     for row in rank_descending(rows.dropna(), ["g"], "w", "rank").collect():
         assert row.rank == 1 + sum(g == row.g and w > row.w for g, _, w in data)
 
@@ -102,9 +104,27 @@ def test_blocks_yield_every_pair_once(memberships, shared):
     assert tuples(found, "x", "y", "n_shared") == sorted((*pair, n) for pair, n in shared.items())
 
 
-def test_prefix_filtering_misses_no_repeated_pair(memberships, shared):
-    found = sorted((*sorted((row.x, row.y)), row.n_shared) for row in repeated_pairs(memberships, ["scope"]).collect())
-    assert found == sorted((*pair, n) for pair, n in shared.items() if n > 1)
+@pytest.mark.parametrize("block_size", [3, 256])
+@pytest.mark.parametrize("one_in", [None, 2])
+def test_classes_and_prefix_filtering_miss_no_link(groups, memberships, shared, one_in, block_size):
+    n_groups = Counter(member for members in groups.values() for member in members)
+    linked = defaultdict(dict)
+    for (x, y), n in shared.items():
+        if n > 1 and (not one_in or n * one_in >= max(n_groups[x], n_groups[y])):
+            linked[x][y] = linked[y][x] = n
+    links = Links.among(memberships, ["scope"], one_in, block_size)
+    assert tuples(links.per_member()) == sorted(("s", x, len(own), sum(own.values())) for x, own in linked.items())
+    assert all(linked[x][y] == n for x, y, n in tuples(links.pairs, "x", "y", "n_shared"))
+    spanning = tuples(links.spanning_edges(), "source", "target")
+    assert components_of(spanning) == components_of([(x, y) for x, own in linked.items() for y in own])
+
+
+def components_of(edges: list[tuple]) -> list[list]:
+    components: list[set] = []
+    for edge in edges:
+        touched = [component for component in components if component & set(edge)]
+        components = [component for component in components if component not in touched] + [set(edge).union(*touched)]
+    return sorted(map(sorted, components))
 
 
 def test_companions_without_forming_all_pairs(memberships, shared):
@@ -140,8 +160,10 @@ def test_search_matches_a_level_by_level_walk_on_a_deep_graph_with_cycles(spark)
 
     edges = frame(spark, "scope string, source int, target int", [("s", *link) for link in links])
     sources = frame(spark, "scope string, node int", [("s", 0), ("s", -30), ("s", -30), ("t", 10)])
+    n_folders = len(shared_folder(spark).children())
     found = tuples(nearest_sources(edges, sources, ["scope"]), "scope", "node", "n_hops", "origin")
     assert found == [*(("s", node, *expected[node]) for node in sorted(expected)), ("t", 10, 0, 10)]
+    assert len(shared_folder(spark).children()) == n_folders + 1
 
 
 def test_exact_and_latest_earlier_years(spark):
@@ -166,19 +188,23 @@ def test_null_counts_over_several_strips_and_the_five_percent_limit(spark):
 
 def test_one_hot_keeps_values_apart_that_differ_in_case(spark):
     rows = frame(spark, "id int, place string", [(1, "Foz"), (2, "FOZ"), (3, "a.b"), (4, None)])
-    categories = encoding.collect_categories(rows, [], ["place"])[()]
+    categories = encoding.collect_categories(encoding.category_values(rows, [], ["place"]))[()]
     encoded = encoding.one_hot(rows, categories, storable_names(encoding.labels(categories)))
     assert encoded.columns[2:] == ["place_FOZ", "place_Foz~2", "place_a.b"]
     raised = encoded.select("id", encoding.raised_labels(encoded.columns[2:]))
     assert tuples(raised) == [(1, ["place_Foz"]), (2, ["place_FOZ"]), (3, ["place_a.b"]), (4, [])]
 
 
-def test_too_many_categories_stop_the_job(spark):
-    rows = spark.range(encoding.MAX_GENERATED_COLUMNS + 1).selectExpr("string(id) AS code")
-    with pytest.raises(ColumnLayoutError):
-        encoding.collect_categories(rows, [], ["code"])
+def test_each_agency_is_encoded_with_all_its_values_however_many_the_others_have(spark):
+    sets = "explode(array('a', 'b')) AS agency", "explode(array('mean', 'zero')) AS fill_kind"
+    rows = spark.range(5_001).selectExpr("id", *sets).selectExpr("*", "agency || id AS code")
+    found = encoding.collect_categories(encoding.category_values(rows, ["agency", "fill_kind"], ["code"]))
+    assert [len(categories["code"]) for categories in found.values()] == [5_001] * 4
+    categories = found["b", "zero"]
+    encoded = encoding.one_hot(rows.where("code = 'b5000'"), categories, storable_names(encoding.labels(categories)))
+    assert [name for name, value in encoded.first().asDict().items() if value == 1] == ["code_b5000"]
 
 
 def test_rows_are_scaled_to_unit_length_unless_they_are_zero(spark):
-    rows = frame(spark, "id int, a double, b double", [(1, 3.0, -4.0), (2, 0.0, 0.0)])
-    assert tuples(encoding.unit_rows(rows, ["a", "b"])) == [(1, 0.6, -0.8), (2, 0.0, 0.0)]
+    rows = frame(spark, "id int, a double, b double", [(1, 3.0, -4.0), (2, 0.0, 0.0), (3, None, 2.0)])
+    assert tuples(encoding.unit_rows(rows, ["a", "b"])) == [(1, 0.6, -0.8), (2, 0.0, 0.0), (3, None, 1.0)]

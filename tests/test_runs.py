@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from grantmill.audits.keys import join_row_guard
-from grantmill.errors import ColumnLayoutError, DataCheckError, MissingTableError
+from grantmill.errors import ColumnLayoutError, DataCheckError, MissingTableError, RunSettingsError
 from grantmill.features.indicators import indicator_columns
 from grantmill.functions.names import label_of
 from grantmill.plain_sql import plain_sql
@@ -16,6 +16,7 @@ from grantmill.plans.corrections import line_dates
 from grantmill.plans.full_run import Steps, full_run, run_targets
 from grantmill.plans.run import Run
 from grantmill.profiles.dictionary import add_stage, stored_dictionary
+from grantmill.sources.scratch import shared_folder
 from grantmill.vocabulary import ANNULMENT, INELIGIBILITY, LINE
 from tests.support import assert_same_table, run_sql, tuples, write_extracts
 
@@ -44,12 +45,29 @@ def test_later_starts_for_one_agency_need_no_extracts_and_change_nothing_else(sp
     assert_same_table(model_table.toArrow(), run_sql(awkward, plain_sql("ineligibility_model_table")))
 
 
-def test_a_named_run_does_not_repeat_finished_steps(spark, finished_run):
+def test_a_named_run_does_not_repeat_finished_steps(spark, awkward, finished_run):
     before = files_under(finished_run["output_dir"])
-    run_targets(spark, "gone", **finished_run)
+    run_targets(spark, awkward, **finished_run)
     assert files_under(finished_run["output_dir"]) == before
 
 
+@pytest.mark.parametrize("change", [{"ratios": ["mscore"]}, {"source_dir": "other"}, {"supplied_dir": "other"}])
+def test_a_named_run_refuses_other_settings(spark, awkward, finished_run, change):
+    with pytest.raises(RunSettingsError, match="finished transform with"):
+        run_targets(spark, **{"source_dir": awkward} | finished_run | change)
+
+
+def test_a_strict_start_does_not_take_over_the_steps_of_a_lenient_one(spark, awkward, finished_run):
+    with pytest.raises(RunSettingsError):
+        ineligibility.ineligibility_feature_table(spark, awkward, strict=True, **finished_run)
+
+
+def test_a_run_frees_its_intermediate_results(spark, awkward, tmp_path):
+    before = shared_folder(spark).children()
+    stored = application_review_table(spark, awkward, output_dir=str(tmp_path))
+    assert shared_folder(spark).children() == before and not stored.isEmpty()
+
+
 def test_an_unfinished_stage_is_not_resumed_from(spark, finished_run, tmp_path):
     features = Run(spark, "gone", **finished_run).load(ineligibility.FEATURE_TABLE)
     Run(spark, "gone", str(tmp_path)).table(ineligibility.FEATURE_TABLE).versions.draft(features.select(*LINE))
