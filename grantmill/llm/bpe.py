@@ -2,6 +2,8 @@
 
 Supported are byte-level vocabularies, either with spaces inside the tokens or with a mark for the end of a word.
 The vocabulary has a fixed size and goes to every task. Texts are not shuffled.
+
+The ids are those of the ``tokenizers`` library, except around letters and accents too new for its Unicode tables.
 """
 
 import json
@@ -101,7 +103,7 @@ class BytePairCodec:
 
         @lru_cache(_CACHED_WORDS)
         def encode_chunk(chunk: bytes) -> bytes:
-            return b"".join(map(encode_part, self.specials.split(chunk.decode())))
+            return b"".join(map(encode_part, self.specials.split(chunk.decode(errors="replace"))))
 
         def encode_texts(texts: pa.Array) -> pa.ListArray:
             chunks, first_chunks = _chunks(texts)

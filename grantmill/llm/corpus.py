@@ -40,8 +40,8 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each identity in ``chosen``."""
-    rows = texts_of(docs, row=F.struct("*")).drop("text")
-    return rows.join(chosen.select(*IDENTITY), IDENTITY, "left_semi").dropDuplicates(IDENTITY).select("row.*")
+    rows = texts_of(docs, row=F.struct("*")).drop("text").dropDuplicates(IDENTITY)
+    return rows.join(chosen.select(*IDENTITY), IDENTITY, "left_semi").select("row.*")
 
 
 @contextmanager

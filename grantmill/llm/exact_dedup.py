@@ -13,7 +13,7 @@ from grantmill.llm.corpus import IDENTITY, keep_documents, store, texts_of, work
 from grantmill.llm.words import WHITESPACE
 from grantmill.operators.joins import attach, match
 
-_SPLITTER_BYTES = 16
+_SPLITTER_BYTES = 64
 _CARRIED = ["doc_id", "text_hash", "text_sha256", "place"]
 _SCANNED = "doc_id long, text_hash int, text_sha256 string, place long, run long, edge binary"
 

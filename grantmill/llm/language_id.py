@@ -90,7 +90,7 @@ class LanguageModel:
 
     def verdict(self, text: Column) -> Column:
         """A struct of the three columns that ``identify_languages`` describes, for a text that is not null."""
-        return map_blocks(text, self._judge, _VERDICT, _BLOCK_BYTES)
+        return map_blocks(F.make_valid_utf8(text), self._judge, _VERDICT, _BLOCK_BYTES)
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         names = np.array([*self.automata, UNDETERMINED])
@@ -132,9 +132,8 @@ def learn_languages(
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     share = F.ceil(F.lit(budget) / F.least("n_docs", F.lit(sample_docs))).cast("int")
     drawn = match(texts, F.broadcast(labelled.sparkSession.createDataFrame(sizes)), ["lang"])
-    excerpts = drawn.where(lot * F.col("n_docs") <= 2 * sample_docs).select(
-        "lang", lot.alias("lot"), F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), share).alias("text")
-    )
+    excerpt = F.make_valid_utf8(F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), share)).alias("text")
+    excerpts = drawn.where(lot * F.col("n_docs") <= 2 * sample_docs).select("lang", lot.alias("lot"), excerpt)
     samples = top_rows(excerpts, ["lang"], ["lot", "text"], sample_docs).groupBy("lang")
     built = sorted(samples.applyInArrow(build, "lang string, size long, arcs binary").collect())
     return LanguageModel(

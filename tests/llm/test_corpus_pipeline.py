@@ -62,3 +62,11 @@ def test_later_stages_take_rows_that_the_first_would_have_dropped(spark, folder,
 def test_every_stage_takes_a_table_without_rows(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, read_table(spark, folder, "documents").limit(0), folder).collect() == []
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder):
+    # Deliberately corrupted: the byte FF never occurs in UTF-8.
+    docs = read_table(spark, folder, "documents").where("doc_id = 1")
+    damaged = docs.withColumn("text", F.expr("string(X'FF20') || text || string(X'C3')"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert tuples(stage(spark, damaged, folder), "doc_id") == [(1,)]

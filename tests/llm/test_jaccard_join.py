@@ -63,7 +63,7 @@ def test_a_large_family_and_common_boilerplate_are_not_compared_pair_by_pair(spa
     rng = random.Random(3)
     base, notice, long_text = prose(rng, 60), prose(rng, 30), prose(rng, 100_000)
     family = [f"{base} v{n} v{n // 2}" for n in range(10_000)]
-    others = [f"{notice} {prose(rng, 6)}" for _ in range(10_000)]
+    others = [f"{notice} {prose(rng, 1)} own{n} {prose(rng, 4)}" for n in range(10_000)]
     found = near_duplicate_groups(documents(spark, numbered([*family, *others, long_text, long_text[50_000:]])))
     expected = [0] * 10_000 + list(range(10_000, 20_001)) + [20_000]
     assert tuples(found, "doc_id", "component_id") == numbered(expected)
