@@ -57,7 +57,7 @@ def rings(memberships: DataFrame) -> DataFrame:
     """Each linked supplier with its number of links, and its ring's smallest supplier, size and joint projects."""
     links = Links.among(memberships, AGENCY, RING_SHARE)
     links = replace(links, pairs=materialize(links.pairs))
-    members = materialize(connected_components(links.spanning_edges(), AGENCY).withColumnRenamed("node", "member"))
+    members = connected_components(links.spanning_edges(), AGENCY).withColumnRenamed("node", "member")
     member, ring = ["agency", "member"], ["agency", "component"]
     sizes = members.groupBy(*ring).agg(F.min("member").alias("ring_nif"), F.count("*").alias("ring_size"))
     presence = match(memberships, members, member).groupBy(*ring, "group").agg(F.count("*").alias("n_present"))

@@ -25,19 +25,20 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     with the least hash, and the graph is rewritten under the new names. It shrinks by a constant factor
     in expectation, so even a chain takes only logarithmically many steps.
     """
-    renamings = []
-    remaining, n_edges = materialize_counted(_undirected(edges, scope))
-    while n_edges:
-        names = materialize(_least_neighbours(remaining, scope, seed=len(renamings)))
-        renamings.append(names)
-        renamed = _rename(_rename(remaining, names, scope, "source"), names, scope, "target")
-        contracted, n_edges = materialize_counted(_undirected(renamed, scope))
-        release(remaining)
-        remaining = contracted
-    labels = renamings.pop() if renamings else remaining.toDF(*scope, "node", "component")
-    for earlier in reversed(renamings):
-        labels = _rename(earlier, labels, scope, "component")
-    return labels.select(*scope, "node", "component")
+    with passing_scratch() as keep:
+        renamings = []
+        remaining, n_edges = materialize_counted(_undirected(edges, scope))
+        while n_edges:
+            names = materialize(_least_neighbours(remaining, scope, seed=len(renamings)))
+            renamings.append(names)
+            renamed = _rename(_rename(remaining, names, scope, "source"), names, scope, "target")
+            contracted, n_edges = materialize_counted(_undirected(renamed, scope))
+            release(remaining)
+            remaining = contracted
+        labels = renamings.pop() if renamings else remaining.toDF(*scope, "node", "component")
+        for earlier in reversed(renamings):
+            labels = _rename(earlier, labels, scope, "component")
+        return keep(materialize(labels.select(*scope, "node", "component")))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, scope: Sequence[str]) -> DataFrame:
