@@ -8,6 +8,12 @@ from grantmill.plans.full_run import run_targets
 from grantmill.session import build_session
 from tests.awkward_extracts import write_awkward_copy
 
+# The tests run thousands of tiny plans once each, for which the JVM's optimising compiler never pays off.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -Xms3g"
+    " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=500m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +22,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -Xms3g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
