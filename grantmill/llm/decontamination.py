@@ -130,9 +130,13 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, *, part_bytes: int =
         found = []
         for items in _parts(benchmark, part_bytes):
             by_shard = texts.mapInArrow(partial(_longest_in_shards, items=items), _MATCHES)
-            best = F.min(F.struct((-F.col("n_words")).alias("rank"), "n_words", "doc_id", "doc_word")).alias("best")
-            found.append(store(by_shard.groupBy("item_id", "item_word").agg(best)))
-        return result(stack(found).select("item_id", "item_word", "best.*").drop("rank"))
+            found.append(store(_best_per_suffix(by_shard)))
+        return result(_best_per_suffix(stack(found)))
+
+
+def _best_per_suffix(matches: DataFrame) -> DataFrame:
+    best = F.min(F.struct((-F.col("n_words")).alias("rank"), "n_words", "doc_id", "doc_word")).alias("best")
+    return matches.groupBy("item_id", "item_word").agg(best).select("item_id", "item_word", "best.*").drop("rank")
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[_Items]:
@@ -141,13 +145,19 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[_Items]:
     items = named.where("text != ''").distinct()
     size = F.octet_length("item_id") + F.octet_length("text")
     total = items.agg(F.sum(size)).first()[0] or 0
-    parts = [items]
-    if total > part_bytes:
-        lined_up = store(running_totals(items, [], ["item_id", "text"], {"bytes": size}))
-        parts = [lined_up.where(f"(running_bytes - 1) DIV {part_bytes} = {n}") for n in range(-(-total // part_bytes))]
-    for part in parts:
-        rows = part.toArrow()
-        yield _Items(rows["item_id"].combine_chunks(), split_words(rows["text"], NOT_ALPHANUMERIC))
+    if total <= part_bytes:
+        yield _fetch(items)
+        return
+    with workspace(benchmark.sparkSession) as result:
+        lined_up = result(running_totals(items, [], ["item_id", "text"], {"bytes": size}))
+    for part in range(-(-total // part_bytes)):
+        yield _fetch(lined_up.where(f"(running_bytes - 1) DIV {part_bytes} = {part}"))
+    release(lined_up)
+
+
+def _fetch(items: DataFrame) -> _Items:
+    rows = items.toArrow()
+    return _Items(rows["item_id"].combine_chunks(), split_words(rows["text"], NOT_ALPHANUMERIC))
 
 
 def _judge(texts: DataFrame, benchmark: DataFrame, window: int, min_percent: int, part_bytes: int) -> DataFrame:

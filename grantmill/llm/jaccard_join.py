@@ -78,21 +78,23 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent
 
 
 def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
-    """Every link between two different sets: ``doc_id`` < ``other_id``, ``n_shared`` and ``n_union``.
+    """The links themselves, as ``doc_id`` < ``other_id``, ``n_shared`` and ``n_union``.
 
-    A set is named by its smallest ``doc_id``. The result itself grows with the square of a family of near
-    copies; ``near_duplicate_groups`` does not.
+    Documents with the same shingles are each paired with the smallest ``doc_id`` among them, which alone stands
+    for them in links to other sets. The result grows with the square of a family of near copies;
+    ``near_duplicate_groups`` does not.
     """
     with workspace(docs.sparkSession) as result:
-        members = _grouped_sets(_profiles(docs, shingle_words, min_percent, BLOCK_BYTES), min_percent)
-        return result(
-            _links(members, min_percent, within_groups=True).selectExpr(
-                "least(query.doc_id, member.doc_id) AS doc_id",
-                "greatest(query.doc_id, member.doc_id) AS other_id",
-                "n_shared",
-                "query.size + member.size - n_shared AS n_union",
-            )
+        profiles = _profiles(docs, shingle_words, min_percent, BLOCK_BYTES)
+        links = _links(_grouped_sets(profiles, min_percent), min_percent, within_groups=True).selectExpr(
+            "least(query.doc_id, member.doc_id) AS doc_id",
+            "greatest(query.doc_id, member.doc_id) AS other_id",
+            "n_shared",
+            "query.size + member.size - n_shared AS n_union",
         )
+        members = profiles.selectExpr("set", "doc_id AS other_id", "size AS n_shared", "size AS n_union").distinct()
+        copies = match(members, profiles.groupBy("set").agg(F.min("doc_id").alias("doc_id")), ["set"])
+        return result(links.unionByName(copies.where("doc_id < other_id").drop("set")))
 
 
 def _profiles(docs: DataFrame, shingle_words: int, percent: int, block_bytes: int) -> DataFrame:

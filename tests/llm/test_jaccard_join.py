@@ -50,13 +50,15 @@ def test_components_agree_with_brute_force(spark, width, percent):
 def test_no_link_is_lost(spark, width, percent):
     rows = drifting_families(percent)
     first_with = {shingles(text, width): doc_id for doc_id, text in sorted(rows, key=lambda row: -row[0])}
-    expected = sorted(
+    expected = [
         (*sorted((first_with[one], first_with[other])), len(one & other), len(one | other))
         for one, other in combinations(first_with, 2)
         if is_linked(one, other, percent)
-    )
+    ]
+    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
+    expected += [(first_with[own], at, len(own), len(own)) for at, own in sets.items() if own and first_with[own] < at]
     assert any(100 * n_shared == percent * n_union for _, _, n_shared, n_union in expected)
-    assert tuples(similar_pairs(documents(spark, rows), shingle_words=width, min_percent=percent)) == expected
+    assert tuples(similar_pairs(documents(spark, rows), shingle_words=width, min_percent=percent)) == sorted(expected)
 
 
 def test_a_large_family_and_common_boilerplate_are_not_compared_pair_by_pair(spark):
