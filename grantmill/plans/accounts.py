@@ -30,20 +30,29 @@ def store_accounts(run: Run) -> DataFrame:
 
 def lines_and_accounts(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
     """The kept lines with the company and year of each role, and the typed accounts; both computed once."""
+    return _with_roles(extracts, *_dated_lines_and_accounts(extracts))
+
+
+def _dated_lines_and_accounts(extracts: Extracts) -> list[DataFrame]:
     needed = ("n_doc", "n_ordem", "nif_fornecedor", "poc_conta", "data_ppi")
-    lines, accounts = together(
+    return together(
         extracts.spark,
         lambda: materialize(dated_lines(extracts).select(*LINE, *needed)),
         lambda: materialize(rules.typed_accounts(extracts["company_accounts"]).rows),
     )
+
+
+def _with_roles(extracts: Extracts, lines: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     companies = (role.company for role in LINE_ROLES)
     return with_companies(extracts, lines, accounts).select(*LINE, "ano_cand", "data_ppi", *companies), accounts
 
 
-def store_line_accounts(run: Run, lines: DataFrame, accounts: DataFrame, ratios: Sequence[str] = RATIOS) -> DataFrame:
-    """Store the earlier accounts of each line's three companies."""
+def store_line_accounts(
+    run: Run, origin: DataFrame, lines: DataFrame, accounts: DataFrame, ratios: Sequence[str] = RATIOS
+) -> DataFrame:
+    """Store the earlier accounts of each line's three companies, for exactly the lines of the stored ``origin``."""
     features = rules.accounts_features(lines, LINE, accounts, LINE_ROLES, ratios)
-    return run.store("line_accounts_table", features, SameKeys(lines, LINE))
+    return run.store("line_accounts_table", features, SameKeys(origin, LINE))
 
 
 def store_audit(run: Run, rows: DataFrame, order: str, accounts: DataFrame, roles: Sequence[rules.Role]) -> DataFrame:
@@ -66,8 +75,8 @@ def line_accounts_table(
     The table has a column per ratio; the result shows each year's ratios as one array.
     """
     with Run(spark, source_dir, **options) as run:
-        lines, accounts = lines_and_accounts(run.extracts)
-        table = store_line_accounts(run, materialize(lines), accounts, ratios)
+        lines, accounts = _dated_lines_and_accounts(run.extracts)
+        table = store_line_accounts(run, lines, *_with_roles(run.extracts, lines, accounts), ratios)
     return table.selectExpr(*LINE, *rules.packed_accounts(LINE_ROLES, ratios=ratios), *rules.missing_flags(LINE_ROLES))
 
 

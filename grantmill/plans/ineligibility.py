@@ -123,7 +123,7 @@ def store_features(run: Run, corrected: Corrected, text_measures: DataFrame, rat
     lines, accounts = together(
         run.spark,
         partial(store_known_values, run, corrected),
-        partial(store_line_accounts, run, corrected.lines, corrected.accounts, ratios),
+        partial(store_line_accounts, run, corrected.lines, corrected.lines, corrected.accounts, ratios),
     )
     # With one row per line on every side, no key is hot and each wide table is shuffled only once.
     line_measures = attach(lines.select(*LINE), text_measures, PROJECT)
