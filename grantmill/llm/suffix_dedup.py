@@ -67,8 +67,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, *, bucket_piece
         pending = texts.select(*IDENTITY, F.lit(0).alias("start"), F.col("text").cast("binary"))
         found = []
         for gram_bytes in _gram_lengths(min_bytes):
-            pieces, n_pieces = _pieces_with_company(pending, min_bytes, gram_bytes, bucket_pieces)
-            found.append(_sorted_out(pieces.where("NOT crowded"), min_bytes, 1 + n_pieces // (2 * bucket_pieces)))
+            pieces = _pieces_with_company(pending, min_bytes, gram_bytes, bucket_pieces)
+            found.append(_sorted_out(pieces.where("NOT crowded"), min_bytes, 2 * bucket_pieces))
             crowded = pieces.where("crowded")
             distinct, n_distinct = store_counted(
                 crowded.groupBy("text").agg(F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("n_copies"))
@@ -76,7 +76,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, *, bucket_piece
             if not n_distinct:
                 break
             copies = keep_matching(crowded, distinct.where("n_copies > 1"), ["text"])
-            found.append(copies.selectExpr(*_PLACE, "start + length(text) AS end"))
+            found.append(store(copies.selectExpr(*_PLACE, "start + length(text) AS end")))
+            release(pieces)
             pending = distinct.select("place.*", "text")
         spans = result(spans_by_document(stack(found)))
     return cut_spans(texts, spans)
@@ -91,21 +92,22 @@ def _gram_lengths(min_bytes: int) -> Iterator[int]:
     yield min_bytes
 
 
-def _pieces_with_company(texts: DataFrame, min_bytes: int, gram_bytes: int, limit: int) -> tuple[DataFrame, int]:
-    """The stored pieces whose q-gram occurs more than once, and their number."""
+def _pieces_with_company(texts: DataFrame, min_bytes: int, gram_bytes: int, limit: int) -> DataFrame:
+    """The stored pieces whose q-gram occurs more than once."""
     cuts = store(texts.mapInArrow(partial(_find_cuts, min_bytes=min_bytes, gram_bytes=gram_bytes), _CUTS))
     sizes = cuts.groupBy("bucket").agg(F.sum("n_grams").alias("n")).where("n > 1")
     shared = match(cuts, sizes.select("bucket", (F.col("n") > limit).alias("crowded")), ["bucket"])
     listed = F.collect_set(F.struct("first", "last", "bucket", "crowded")).alias("cuts")
     wanted = store(shared.groupBy(*_PLACE).agg(listed))
     release(cuts)
-    return store_counted(texts.join(wanted, _PLACE).mapInArrow(_copy_pieces, _PIECES))
+    return store(texts.join(wanted, _PLACE).mapInArrow(_copy_pieces, _PIECES))
 
 
-def _sorted_out(pieces: DataFrame, min_bytes: int, n_lots: int) -> DataFrame:
-    """The repeated spans of the pieces. Buckets are small, so many of them are sorted together as one lot."""
+def _sorted_out(pieces: DataFrame, min_bytes: int, lot_pieces: int) -> DataFrame:
+    """The stored repeated spans of the pieces. Buckets are small, so many of them are sorted together as one lot."""
+    n_lots = 1 + pieces.count() // lot_pieces
     lots = pieces.select(*_PLACE, "text", F.pmod(F.xxhash64("bucket"), F.lit(n_lots)).alias("lot")).groupBy("lot")
-    return lots.applyInArrow(lambda lot: _repeats_in_lot(lot, min_bytes), _SPANS)
+    return store(lots.applyInArrow(lambda lot: _repeats_in_lot(lot, min_bytes), _SPANS))
 
 
 def _find_cuts(batches: Iterable[pa.RecordBatch], min_bytes: int, gram_bytes: int) -> Iterator[pa.RecordBatch]:
