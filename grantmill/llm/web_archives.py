@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from grantmill.llm.corpus import workspace
+from grantmill.llm.corpus import store, workspace
 from grantmill.llm.warc_records import format_record, parse_record
 from grantmill.llm.zip_directory import (
     STORED,
@@ -115,12 +115,15 @@ def write_packages(
 
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload")
     rows = rows.withColumn("content", F.sha2("payload", 256))
-    originals = (
-        rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
+    repeated = (
+        rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"))
+        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+        .where("n > 1 AND original.page_id IS NOT NULL")
     )
     with workspace(pages.sparkSession) as result:
+        # Once stored, the originals have a known size. If Spark finds them small, the pages are not shuffled.
+        originals = store(repeated.drop("n"))
         return result(attach(rows, originals, ["content"]).mapInArrow(write, "package string, n_records long"))
 
 
