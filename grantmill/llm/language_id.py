@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.llm.arrays import flat_bytes, map_blocks, owners
+from grantmill.llm.arrays import flat_bytes, map_blocks, owners, run_starts
 from grantmill.llm.corpus import texts_of
 from grantmill.operators.joins import match
 from grantmill.operators.ordering import top_rows
@@ -23,12 +23,28 @@ UNDETERMINED = "und"
 
 _BLOCK_BYTES = 4 << 20
 _LANE_BYTES = 512
+_LEAD_BYTES = 64
 _MIN_SAMPLE_BYTES = 1024
 _PADDING = 0xFF  # No UTF-8 text has this byte.
 _LETTERS_OR_SPACE = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 _VERDICT = "struct<lang_pred: string, score: double, fit: double>"
 
 
+class Lanes(NamedTuple):
+    """Texts cut into padded columns of equal length, so that a long text takes no more steps than a short one."""
+
+    letters: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def of(cls, letters: np.ndarray, lengths: np.ndarray) -> "Lanes":
+        n_lanes = -(-lengths // _LANE_BYTES)
+        text_and_padding = np.column_stack((lengths, -lengths % _LANE_BYTES)).ravel()
+        padded = np.full(n_lanes.sum() * _LANE_BYTES, _PADDING, np.uint8)
+        padded[np.repeat(np.tile([True, False], len(lengths)), text_and_padding)] = letters
+        return cls(np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T), owners(n_lanes))
+
+
 class SuffixAutomaton(NamedTuple):
     """The automaton that accepts exactly the substrings of a sample, as rows of state, byte and next state."""
 
@@ -61,25 +77,67 @@ class SuffixAutomaton(NamedTuple):
         rows = [(state, byte, target) for state, leaving in enumerate(arcs) for byte, target in leaving.items()]
         return cls(len(sample), np.array(rows, np.int32).reshape(-1, 3))
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """Parse all columns of a byte matrix side by side. A byte that the sample lacks is a phrase of its own."""
-        source, byte, target = self.arcs.T
+    def count_phrases(self, lanes: Lanes) -> np.ndarray:
+        """The number of phrases in each text. A byte that the sample lacks is a phrase of its own.
+
+        All lanes are parsed side by side. Parses from different places soon fall into step, so a lane guesses
+        the state it begins in from the last bytes before it. Where the lane before ends in another state, as in
+        periodic text, it is parsed again from that one. So the count is that of one pass over the whole text.
+        """
+        parser, continues = _Parser.of(self), ~run_starts(lanes.text)
+        guessed, _ = parser.read_lanes(np.full(len(continues), parser.start), lanes.letters[-_LEAD_BYTES:])
+        begun = np.where(continues, np.roll(guessed, 1), parser.start)
+        ended, phrases = parser.read_lanes(begun, lanes.letters)
+        for lane in np.flatnonzero(continues & (begun != np.roll(ended, 1))):
+            while lane < len(continues) and continues[lane] and begun[lane] != ended[lane - 1]:
+                begun[lane] = ended[lane - 1]
+                ended[lane], phrases[lane] = parser.read(int(begun[lane]), lanes.letters[:, lane])
+                lane += 1
+        return np.bincount(lanes.text, phrases)
+
+
+class _Parser(NamedTuple):
+    """A suffix automaton that begins the next phrase wherever a match ends.
+
+    A state is the start of its row in ``table``, and ``column`` gives each byte's place in a row. An entry is
+    twice the next state, plus one if a phrase begins.
+    """
+
+    table: np.ndarray
+    column: np.ndarray
+    start: np.int32
+
+    @classmethod
+    def of(cls, automaton: SuffixAutomaton) -> "_Parser":
+        source, byte, target = automaton.arcs.T
         alphabet = byte[source == 0]
         column = np.full(256, len(alphabet), np.int32)
         column[alphabet], column[_PADDING] = np.arange(len(alphabet)), len(alphabet) + 1
         width, stuck = len(alphabet) + 2, int(target.max()) + 1
 
-        # An entry is twice the start of the next state's row, plus one if the match ends and a phrase begins.
         restart = np.full(width, 2 * stuck * width + 1, np.int32)
         restart[column[alphabet]], restart[-1] = 2 * target[source == 0] * width + 1, 2 * stuck * width
         table = np.tile(restart, stuck + 1)
         table[source * width + column[byte]] = 2 * target * width
-
-        entries, phrases = np.full(lanes.shape[1], restart[-1]), np.zeros(lanes.shape[1], np.int32)
-        for step in lanes:
-            entries = table.take((entries >> 1) + column.take(step))
+        return cls(table, column, np.int32(stuck * width))
+
+    def read_lanes(self, states: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``read`` for all columns of a matrix at once."""
+        phrases = np.zeros(len(states), np.int32)
+        for step in letters:
+            entries = self.table.take(states + self.column.take(step))
+            states = entries >> 1
             phrases += entries & 1
-        return phrases
+        return states, phrases
+
+    def read(self, state: int, letters: np.ndarray) -> tuple[int, int]:
+        """The state after some bytes, and the number of phrases that begin among them."""
+        table, phrases = memoryview(self.table), 0
+        for column in self.column[letters].tolist():
+            entry = table[state + column]
+            state = entry >> 1
+            phrases += entry & 1
+        return state, phrases
 
 
 @dataclass(frozen=True)
@@ -98,8 +156,8 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.automata and has_letter.any():
             letters, lengths = _letters(texts.filter(has_letter))
-            lanes, text = _lanes(letters, lengths)
-            phrases = np.array([np.bincount(text, one.count_phrases(lanes)) for one in self.automata.values()])
+            lanes = Lanes.of(letters, lengths)
+            phrases = np.array([one.count_phrases(lanes) for one in self.automata.values()])
             # A phrase costs a place in the sample and a byte for its length.
             bits = phrases * np.array([[np.log2(one.sample_bytes) + 8] for one in self.automata.values()])
             winner[has_letter] = best = bits.argmin(axis=0)
@@ -166,16 +224,3 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     surplus = is_space & np.roll(is_space, 1)
     surplus[offsets[:-1]] = False
     return data[~surplus], np.diff(offsets - np.searchsorted(np.flatnonzero(surplus), offsets))
-
-
-def _lanes(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the texts into padded columns of equal length, and tell the text of each.
-
-    Each cut adds at most one phrase, in every language alike. In return a long text takes no more steps than a
-    short one.
-    """
-    n_lanes = -(-lengths // _LANE_BYTES)
-    text_and_padding = np.column_stack((lengths, -lengths % _LANE_BYTES)).ravel()
-    padded = np.full(n_lanes.sum() * _LANE_BYTES, _PADDING, np.uint8)
-    padded[np.repeat(np.tile([True, False], len(lengths)), text_and_padding)] = letters
-    return np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T), owners(n_lanes)

@@ -1,12 +1,14 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantmill.llm.corpus import read_table
-from grantmill.llm.language_id import SuffixAutomaton, drop_unidentified, identify_languages, learn_languages
+from grantmill.llm.language_id import Lanes, SuffixAutomaton, drop_unidentified, identify_languages, learn_languages
 from grantmill.llm.queries import document_languages
-from tests.llm.support import documents, numbered
+from tests.llm.support import documents, numbered, prose
 from tests.support import frame, tuples
 
 LABELLED = "doc_id long, text string, lang string"
@@ -14,15 +16,36 @@ ENGLISH = "The weather was fine, and the children went down to the river with th
 GREEK = "Ο καιρός ήταν καλός και τα παιδιά κατέβηκαν στο ποτάμι με τον πατέρα τους. "
 
 
+def phrases_by_search(sample: str, text: str) -> int:
+    n_phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        n_phrases, start = n_phrases + 1, end
+    return n_phrases
+
+
+def assert_parsed_into_longest_matches(sample: str, texts: list[str]) -> None:
+    lanes = Lanes.of(np.frombuffer("".join(texts).encode(), np.uint8), np.array([len(text) for text in texts]))
+    expected = [phrases_by_search(sample, text) for text in texts]
+    assert list(SuffixAutomaton.of(sample.encode()).count_phrases(lanes)) == expected
+
+
 @settings(deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", min_size=1, max_size=60))
-def test_the_automaton_parses_into_longest_matches(sample, text):
-    n_phrases, rest = 0, text
-    while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in sample)
-        n_phrases, rest = n_phrases + 1, rest[max(longest, 1) :]
-    lane = np.frombuffer(text.encode(), np.uint8).reshape(-1, 1)
-    assert list(SuffixAutomaton.of(sample.encode()).count_phrases(lane)) == [n_phrases]
+@given(
+    st.text("abc", min_size=1, max_size=60),
+    st.lists(st.tuples(st.text("abcd", min_size=1, max_size=60), st.integers(1, 300)), min_size=1, max_size=4),
+)
+def test_the_automaton_parses_into_longest_matches(sample, periods):
+    assert_parsed_into_longest_matches(sample, [period * times for period, times in periods])
+
+
+def test_phrases_run_on_from_lane_to_lane_but_not_from_text_to_text():
+    rng = random.Random(1)
+    sample = prose(rng, 1000)
+    assert_parsed_into_longest_matches(sample, [sample, sample[:512], sample[512:2048], prose(rng, 2000), "w"])
+    assert_parsed_into_longest_matches("a" * 7, ["a" * length for length in (511, 512, 513, 1024, 20_000)])
 
 
 def test_held_out_documents_are_named_correctly(spark, data_dir):
