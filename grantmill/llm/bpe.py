@@ -3,14 +3,15 @@
 Supported are byte-level vocabularies, either with spaces inside the tokens or with a mark for the end of a word.
 The vocabulary has a fixed size and goes to every task. Texts are not shuffled.
 
-The ids are those of the ``tokenizers`` library, except around letters and accents too new for its Unicode tables.
+Merging and decoding are done here. Only the normalising and splitting into words is left to ``tokenizers``: what
+counts as a letter or an accent depends on the Unicode tables, and the ids must be those that the library gives.
 """
 
 import json
-import unicodedata
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
 from pathlib import Path
@@ -18,15 +19,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from grantmill.llm.arrays import binary_column, block_slices, flat_bytes, list_column, text_blocks
 from grantmill.llm.corpus import texts_of
 
-# How a byte-level tokenizer splits a text into words unless its file gives another pattern.
-_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The normalising steps that give the same result when a text is cut before its spaces.
+_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 _BLOCK_BYTES = 4 << 20
 _CACHED_WORDS = 300_000
@@ -41,18 +47,17 @@ class BytePairCodec:
         _check_supported(spec)
         vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         alphabet = _byte_alphabet()
-        self.byte_ids = [vocabulary[letter] for letter in alphabet]
-        self.last_byte_ids = [vocabulary[letter + suffix] for letter in alphabet]
+        self.byte_ids = {letter: vocabulary[letter] for letter in alphabet}
+        self.last_byte_ids = {letter: vocabulary[letter + suffix] for letter in alphabet}
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         self.ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
         self.merged_ids = [vocabulary[left + right] for left, right in merges]
 
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self.specials = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
-        self.normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
-        *splits, _ = _steps(spec["pre_tokenizer"], "pretokenizers")
-        self.words = regex.compile(splits[0]["pattern"]["Regex"] if splits else _BYTE_LEVEL_WORDS)
+        self.specials = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
+        rules = Tokenizer.from_file(str(path))
+        self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
 
         self.restores_bytes = spec["decoder"] is not None
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
@@ -64,16 +69,16 @@ class BytePairCodec:
         self.strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 1)])
 
     def encode_word(self, word: str) -> bytes:
-        """The ids of one word, packed. Takes ``n log n`` steps for ``n`` bytes, however long the word is.
+        """The packed ids of a word with one letter per byte. Takes ``n log n`` steps, however long the word is.
 
         The symbols form a doubly linked list, and a priority queue holds the rank of each neighbouring pair
         that can merge; the leftmost of equal pairs comes first. A merge does not search the queue for the
         entries that it spoils. They are recognised and skipped when they come up.
         """
-        data, rank_of = word.encode(), self.ranks.get
+        rank_of = self.ranks.get
         # One extra symbol that merges with nothing stands both after the last and, as index -1, before the first.
-        symbols = [*map(self.byte_ids.__getitem__, data[:-1]), self.last_byte_ids[data[-1]], _GONE]
-        before, after = list(range(-1, len(data))), list(range(1, len(data) + 2))
+        symbols = [*map(self.byte_ids.__getitem__, word[:-1]), self.last_byte_ids[word[-1]], _GONE]
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
         queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
         heapify(queue)
         while queue:
@@ -93,13 +98,13 @@ class BytePairCodec:
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to their lists of ids, which remembers a bounded number of recent words."""
         encode_word = lru_cache(_CACHED_WORDS)(self.encode_word)
+        normalize = str if self.normalizer is None else self.normalizer.normalize_str
+        split = self.splitter.pre_tokenize_str
 
         def encode_part(text: str) -> bytes:
             if text in self.special_ids:
                 return array("i", [self.special_ids[text]]).tobytes()
-            for normalize in self.normalizers:
-                text = normalize(text)
-            return b"".join(map(encode_word, self.words.findall(text)))
+            return b"".join([encode_word(word) for word, _ in split(normalize(text))])
 
         @lru_cache(_CACHED_WORDS)
         def encode_chunk(chunk: bytes) -> bytes:
@@ -195,17 +200,6 @@ def _steps(component: dict | None, plural: str) -> list[dict]:
     return component[plural] if component["type"] == "Sequence" else [component]
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
-    if step["type"] in ("NFC", "NFD"):
-        return partial(unicodedata.normalize, step["type"])
-    if step["type"] == "Lowercase":
-        # Each letter is lowered on its own, so a capital sigma never takes its word-final form.
-        return lambda text: text.replace("Σ", "σ").lower()
-    if step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-        return partial(regex.compile(r"\s+").sub, " ")
-    raise ValueError(f"the normalizer {step} is not supported")
-
-
 def _check_supported(spec: dict) -> None:
     model, steps = spec["model"], _steps(spec["pre_tokenizer"], "pretokenizers")
     layout = [(step["type"], step.get("use_regex"), step.get("behavior"), step.get("invert")) for step in steps]
@@ -213,6 +207,7 @@ def _check_supported(spec: dict) -> None:
     variants = "dropout", "continuing_subword_prefix", "ignore_merges"
     unsupported = {
         "model": model["type"] != "BPE" or any(map(model.get, variants)),
+        "normalizer": any(step not in _NORMALIZERS for step in _steps(spec["normalizer"], "normalizers")),
         "pre_tokenizer": layout not in layouts or steps[-1]["add_prefix_space"],
         "decoder": spec["decoder"] is not None and spec["decoder"]["type"] != "ByteLevel",
         "added_tokens": any(
