@@ -13,8 +13,9 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import count, pairwise
+from itertools import count
 from pathlib import Path
+from string import punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from grantmill.llm.arrays import binary_column, block_slices, flat_bytes, list_column, text_blocks
-from grantmill.llm.corpus import texts_of
+from grantmill.llm.corpus import once_per_worker, texts_of
 
 # The normalising steps that give the same result when a text is cut before its spaces.
 _NORMALIZERS = (
@@ -35,7 +36,7 @@ _NORMALIZERS = (
 )
 
 _BLOCK_BYTES = 4 << 20
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 600_000
 _GONE = -1
 
 
@@ -50,14 +51,21 @@ class BytePairCodec:
         self.byte_ids = {letter: vocabulary[letter] for letter in alphabet}
         self.last_byte_ids = {letter: vocabulary[letter + suffix] for letter in alphabet}
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
-        self.ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
+        self.ranks: dict[int, dict[int, int]] = {symbol: {} for symbol in (*vocabulary.values(), _GONE)}
+        for rank, (left, right) in enumerate(merges):
+            self.ranks[vocabulary[left]][vocabulary[right]] = rank
         self.merged_ids = [vocabulary[left + right] for left, right in merges]
 
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self.specials = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
+        self.lowers_case = {"type": "Lowercase"} in _steps(spec["normalizer"], "normalizers")
         rules = Tokenizer.from_file(str(path))
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
+        self.ends_word = np.zeros(256, bool)
+        for mark in set(punctuation + whitespace).difference(*self.special_ids):
+            (first_word, _), *_ = self.splitter.pre_tokenize_str(f"a{mark}s")
+            self.ends_word[ord(mark)] = first_word == "a"
 
         self.restores_bytes = spec["decoder"] is not None
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
@@ -75,24 +83,28 @@ class BytePairCodec:
         that can merge; the leftmost of equal pairs comes first. A merge does not search the queue for the
         entries that it spoils. They are recognised and skipped when they come up.
         """
-        rank_of = self.ranks.get
+        n, ranks = len(word), self.ranks
         # One extra symbol that merges with nothing stands both after the last and, as index -1, before the first.
         symbols = [*map(self.byte_ids.__getitem__, word[:-1]), self.last_byte_ids[word[-1]], _GONE]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        before, after = [*range(-1, n)], [*range(1, n + 1)]
+        rank_at = [*map(dict.get, map(ranks.__getitem__, symbols), symbols[1:]), None]
+        queue = [rank * n + left for left, rank in enumerate(rank_at) if rank is not None]
         heapify(queue)
         while queue:
-            rank, left = heappop(queue)
-            right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            entry = heappop(queue)
+            rank, left = entry // n, entry % n
+            if rank_at[left] != rank:
                 continue
-            symbols[left], symbols[right] = self.merged_ids[rank], _GONE
-            previous, following = before[left], after[right]
-            after[left], before[following] = following, left
-            if (rank := rank_of((symbols[previous], symbols[left]))) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := rank_of((symbols[left], symbols[following]))) is not None:
-                heappush(queue, (rank, left))
+            previous, right = before[left], after[left]
+            following = after[left] = after[right]
+            merged = symbols[left] = self.merged_ids[rank]
+            before[following], symbols[right], rank_at[right] = left, _GONE, None
+            rank_at[previous] = rank = ranks[symbols[previous]].get(merged)
+            if rank is not None:
+                heappush(queue, rank * n + previous)
+            rank_at[left] = rank = ranks[merged].get(symbols[following])
+            if rank is not None:
+                heappush(queue, rank * n + left)
         return array("i", [symbol for symbol in symbols if symbol != _GONE]).tobytes()
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
@@ -108,10 +120,15 @@ class BytePairCodec:
 
         @lru_cache(_CACHED_WORDS)
         def encode_chunk(chunk: bytes) -> bytes:
-            return b"".join(map(encode_part, self.specials.split(chunk.decode(errors="replace"))))
+            parts = self.specials.split(chunk.decode(errors="replace"))
+            # A capitalised word is usually known already in lower case.
+            if self.lowers_case and len(parts) == 1 and chunk.isascii() and (lowered := chunk.lower()) != chunk:
+                if not self.specials.search(lowered.decode()):
+                    return encode_chunk(lowered)
+            return b"".join(map(encode_part, parts))
 
         def encode_texts(texts: pa.Array) -> pa.ListArray:
-            chunks, first_chunks = _chunks(texts)
+            chunks, first_chunks = _chunks(texts, self.ends_word)
             packed = pa.array(map(encode_chunk, chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
             ids, offsets = flat_bytes(packed.take(chunks.indices))
             return list_column(ids.view(np.int32), np.diff(offsets[first_chunks]) // 4)
@@ -167,22 +184,26 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 def _encoded(
     docs: DataFrame, codec: BytePairCodec, columns: Callable[[pa.ListArray], dict[str, pa.Array]], schema: str
 ) -> DataFrame:
+    encoder = once_per_worker(docs.sparkSession, codec.encoder)
+
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = codec.encoder()
+        encode_texts = encoder()
         for block in text_blocks(batches, _BLOCK_BYTES):
             yield pa.record_batch({"doc_id": block["doc_id"]} | columns(encode_texts(block["text"])))
 
     return texts_of(docs).drop("text_hash").mapInArrow(encode_batches, f"doc_id long, {schema}")
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut the texts wherever a space follows a visible ASCII character, which no word reaches across.
+def _chunks(texts: pa.Array, ends_word: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut the texts where a space follows a visible ASCII character, or a byte that ``ends_word`` an ASCII letter.
 
     Returns the chunks, so that each distinct one is encoded once, and the offsets of the texts among them.
     """
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
+    lowered = data[:-1] | 0x20
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[1:-1] |= ends_word[data[1:]] & (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_column(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)

@@ -44,6 +44,22 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen.select(*IDENTITY), IDENTITY, "left_semi").select("row.*")
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns what ``build`` made when it was first called in the same Python worker.
+
+    Spark keeps a broadcast's value in a worker from task to task and drops it when other work comes. This suits a
+    cache: a worker that replaces a lost one just builds its own.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def built() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return built
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free each step's shuffle files when it is stored, and the stored steps when the block ends.
