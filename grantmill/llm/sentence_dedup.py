@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,15 @@ from grantmill.llm.corpus import IDENTITY, store, texts_of, workspace
 from grantmill.llm.spans import cut_spans, spans_by_document
 from grantmill.operators.joins import match
 
-_SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode())
+# Marks that end a sentence before white space, the quotes and markup that may stand in between, and marks
+# that end one whatever follows.
+_STOPS = ".!?…؟।"
+_CLOSERS = [mark for mark in punctuation + "“”‘’«»" if mark not in _STOPS]
+_BREAKS = "\n。！？"
+
+_THEN_SPACE = rf"(?:{'|'.join(map(re.escape, _CLOSERS))})*?\s"
+_ENDINGS = [*(re.escape(stop) + _THEN_SPACE for stop in _STOPS), *_BREAKS]
+_SENTENCE_END = re.compile(rf"(?:{'|'.join(_ENDINGS)})\s*".encode())
 _BLOCK_BYTES = 2 << 20
 _HASH = ["hash_high", "hash_low"]
 _RUNS = "doc_id long, text_hash int, hash_high long, hash_low long, start int, end int, said_before boolean"
@@ -59,8 +68,8 @@ class RunRule:
 def remove_repeated_sentences(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """Remove every sentence that lies in a run which also occurs earlier: in a smaller ``doc_id``, or further left.
 
-    A sentence ends at a line break, or at a full stop, question or exclamation mark, and includes the white
-    space after it. Runs are compared without regard to white space and the case of A to Z.
+    A sentence ends at a line break, or at a full stop, question or exclamation mark, and includes the closing
+    quotes, markup and white space after it. Runs are compared without regard to white space and the case of A to Z.
 
     Returns for each row ``doc_id``, ``n_bytes``, ``n_removed`` (bytes), the ``removed`` byte spans and the
     remaining ``text``, which may be empty. A text too short for one run stays as it is. Rows with the same

@@ -47,6 +47,22 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark):
     assert tuples(remove_repeated_sentences(documents(spark, numbered(texts))), "doc_id", "text") == numbered(expected)
 
 
+def test_quotes_and_markup_after_a_stop_do_not_hide_the_end_of_a_sentence(spark):
+    rng, texts, expected = random.Random(4), [], []
+    for ending in (".” ", "!» ", ".“ ", ".** ", '?")_ ', "… ", "। ", "؟ "):
+        passage = "".join(prose(rng, 11) + ending for _ in range(5))
+        first, second, last = (prose(rng, 6) + ending for _ in range(3))
+        texts += [first + passage, second + passage + last]
+        expected += [first + passage, second + last]
+    assert tuples(remove_repeated_sentences(documents(spark, numbered(texts))), "doc_id", "text") == numbered(expected)
+
+
+@pytest.mark.parametrize("filler", ["3.14", "a.b/c", ".", ".*", "*"])
+def test_a_stop_without_white_space_after_it_ends_no_sentence(filler):
+    text = f"See.{filler * 200_000}x".encode()
+    assert [run[1:] for run in RunRule(1, 1).runs(text)] == [(0, len(text))]
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     long_text = "".join(f"{prose(rng, 10)}. " for _ in range(30_000))
