@@ -1,7 +1,7 @@
 """Finding the texts of a benchmark in a training corpus, with suffix arrays over the corpus.
 
 Every few megabytes of training text form a *shard* with a suffix array of its own, built where the text is read.
-Every suffix of every benchmark item is searched in every shard, so the corpus is never shuffled.
+Every suffix of every benchmark item is searched in every shard, so the search needs no shuffle.
 
 Words are the runs of digits, letters and non-ASCII characters, with A to Z in lower case. The benchmark has the
 columns ``item_id`` and ``text``. Rows with the same ``item_id`` are one item, and a null id counts as ``""``.
@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.llm.arrays import list_column, map_blocks, offsets_of, owner_at, owners, ranges, text_blocks
-from grantmill.llm.corpus import store, texts_of, workspace
+from grantmill.llm.corpus import IDENTITY, store, texts_of, workspace
 from grantmill.llm.suffix_sorting import sort_suffixes
 from grantmill.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from grantmill.operators.joins import stack
+from grantmill.operators.joins import attach, stack
 from grantmill.operators.ordering import running_totals
 from grantmill.sources.scratch import release
 
@@ -106,6 +106,7 @@ def find_contamination(
     ``min_percent`` of all are hit. Texts and items without words hit nothing.
 
     A benchmark of more than ``part_bytes`` is searched part by part, with one pass over the corpus for each.
+    Only the hits are stored between passes, never the texts.
     """
     judged = _judge(texts_of(docs), benchmark, window, min_percent, part_bytes)
     return judged.select("doc_id", "hits.*", "contaminated")
@@ -164,22 +165,33 @@ def _judge(texts: DataFrame, benchmark: DataFrame, window: int, min_percent: int
     """Add the struct ``hits`` and the flag ``contaminated``."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    stored: list[DataFrame] = []
-    for part, items in enumerate(_parts(benchmark, part_bytes)):
-        hits = map_blocks(F.col("text"), partial(_hits_in_shard, items=items, window=window), _HITS, _SHARD_BYTES)
-        if part:
-            texts = store(texts)
-            release(*stored)
-            stored, texts = [texts], texts.withColumn("more", hits)
-            hits = F.struct(
-                "hits.n_words",
-                F.sort_array(F.array_union("hits.hit_words", "more.hit_words")).alias("hit_words"),
-                F.sort_array(F.array_union("hits.items", "more.items")).alias("items"),
-                F.greatest("hits.longest_match", "more.longest_match").alias("longest_match"),
-            )
-        texts = texts.withColumn("hits", hits).drop("more")
+    searches = (
+        map_blocks(F.col("text"), partial(_hits_in_shard, items=items, window=window), _HITS, _SHARD_BYTES)
+        for items in _parts(benchmark, part_bytes)
+    )
+    judged = texts.withColumn("hits", next(searches))
+    # Behind ``inline``, the search is not copied into the filter and so runs once.
+    later = [store(texts.select(*IDENTITY, F.inline(F.array(hits))).where("longest_match > 0")) for hits in searches]
+    if later:
+        judged = _with_more_hits(judged, stack(later))
+        release(*later)
     n_hit = F.size("hits.hit_words").cast("long")
-    return texts.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("hits.n_words")))
+    return judged.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("hits.n_words")))
+
+
+def _with_more_hits(judged: DataFrame, more: DataFrame) -> DataFrame:
+    """Merge into ``hits`` what other parts of the benchmark found: a row for each part and text that it hits."""
+    lists = "hit_words", "items"
+    gathered = F.struct(
+        *(F.flatten(F.collect_set(name)).alias(name) for name in lists), F.max("longest_match").alias("longest_match")
+    )
+    merged = F.struct(
+        "hits.n_words",
+        *(F.sort_array(F.array_union(f"hits.{name}", f"more.{name}")).alias(name) for name in lists),
+        F.greatest("hits.longest_match", "more.longest_match").alias("longest_match"),
+    )
+    joined = attach(judged, store(more.groupBy(*IDENTITY).agg(gathered.alias("more"))), IDENTITY)
+    return joined.withColumn("hits", F.when(F.col("more").isNull(), F.col("hits")).otherwise(merged)).drop("more")
 
 
 def _hits_in_shard(texts: pa.Array, items: _Items, window: int) -> pa.StructArray:

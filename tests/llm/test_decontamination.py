@@ -73,6 +73,17 @@ def test_a_twentieth_of_the_words_is_the_threshold(spark):
     assert tuples(kept, "doc_id") == [(1,), (2,), (3,)]
 
 
+def test_hits_of_several_parts_add_up_without_a_stored_copy_of_the_corpus(spark):
+    items = [(n, " ".join(f"q{n}x{at}" for at in range(13))) for n in range(3)]
+    clean = [prose(random.Random(n), 500) for n in range(50)]
+    rows = numbered([*clean, f"{clean[0]} {items[2][1]}", " ".join([clean[0], *(text for _, text in items)])])
+    docs = documents(spark, [*rows, rows[-2], rows[-1]]).selectExpr("*", "'own' AS more", "0 AS hits")
+    kept = drop_contaminated(docs, frame(spark, BENCHMARK, items), part_bytes=70)
+    assert tuples(kept) == [(*row, "own", 0) for row in [*rows[:-1], rows[-2]]]
+    stored = spark.read.parquet(*kept.inputFiles())
+    assert tuples(stored, "doc_id") == [(50,), (51,)] and "text" not in stored.columns
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b"), (2, None)]), frame(spark, BENCHMARK, []))
     assert tuples(found) == [(1, 2, [], [], 0, False), (2, 0, [], [], 0, False)]
