@@ -8,7 +8,27 @@ from pyspark.sql import functions as F
 from grantmill.operators.joins import attach
 from grantmill.sources.scratch import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
+
+
+def range_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the rows into slices of similar size along the order. Returns them with their ``SLICE``, and the totals.
+
+    The totals have one row per group and slice. For each weight they hold its sum in the slice (``slice_<name>``),
+    in the group's earlier slices (``before_<name>``) and in the whole group (``group_<name>``). The slices are
+    stored first because their bounds come from a sample and must not change between the two readings.
+    """
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+    whole_group = Window.partitionBy(*group)
+    earlier = whole_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*group, SLICE).agg(*(F.sum(w).alias(f"slice_{name}") for name, w in weights.items()))
+    return sliced, totals.select(
+        "*",
+        *(F.coalesce(F.sum(f"slice_{name}").over(earlier), F.lit(0)).alias(f"before_{name}") for name in weights),
+        *(F.sum(f"slice_{name}").over(whole_group).alias(f"group_{name}") for name in weights),
+    )
 
 
 def running_totals(
@@ -16,30 +36,18 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<name>`` (up to and including the row) and ``group_<name>`` for each weight.
 
-    A window over ``group`` would sort each group in one task. Here the rows are cut into slices of
-    similar size along the order. Each slice is summed on its own and shifted by the total of the slices
-    before it, of which there is one row per slice and group. The slices are stored first because their
-    bounds come from a sample and must not change between the two readings.
+    A window over ``group`` would sort each group in one task. Here each of the ``range_slices`` is summed on
+    its own and shifted by the total of the slices before it.
 
     ``order`` must have no ties within a group.
     """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    whole_group = Window.partitionBy(*group)
-    earlier_slices = whole_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    within_slice = Window.partitionBy(*group, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    slice_totals = sliced.groupBy(*group, _SLICE).agg(*(F.sum(w).alias(f"_{name}") for name, w in weights.items()))
-    offsets = slice_totals.select(
-        *group,
-        _SLICE,
-        *(F.coalesce(F.sum(f"_{name}").over(earlier_slices), F.lit(0)).alias(f"_{name}") for name in weights),
-        *(F.sum(f"_{name}").over(whole_group).alias(f"group_{name}") for name in weights),
-    )
+    sliced, totals = range_slices(rows, group, order, weights)
+    within_slice = Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumns({f"running_{name}": F.sum(w).over(within_slice) for name, w in weights.items()})
     return (
-        attach(local, offsets, [*group, _SLICE], null_safe=True)
-        .withColumns({f"running_{name}": F.col(f"running_{name}") + F.col(f"_{name}") for name in weights})
-        .drop(_SLICE, *(f"_{name}" for name in weights))
+        attach(local, totals, [*group, SLICE], null_safe=True)
+        .withColumns({f"running_{name}": F.col(f"running_{name}") + F.col(f"before_{name}") for name in weights})
+        .drop(SLICE, *(f"{total}_{name}" for total in ("slice", "before") for name in weights))
     )
 
 
@@ -49,11 +57,11 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     This works like ``running_totals``, but a slice counts its rows as it is written, so they are shuffled once.
     """
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    ends = sliced.groupBy(*group, _SLICE).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
-    shift = F.sum("_rows").over(Window.partitionBy(*group).orderBy(_SLICE)) - F.col("_last")
-    shifted = attach(sliced, ends.select(*group, _SLICE, shift.alias("_shift")), [*group, _SLICE], null_safe=True)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+    sliced = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    ends = sliced.groupBy(*group, SLICE).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    shift = F.sum("_rows").over(Window.partitionBy(*group).orderBy(SLICE)) - F.col("_last")
+    shifted = attach(sliced, ends.select(*group, SLICE, shift.alias("_shift")), [*group, SLICE], null_safe=True)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

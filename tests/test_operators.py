@@ -79,6 +79,16 @@ def test_exact_statistics_match_numpy(spark, many_partitions):
         assert found[name] == pytest.approx(expected, rel=1e-7)
 
 
+@pytest.mark.parametrize("n_values", [38, 1000])
+def test_percentiles_are_exact_when_most_slices_hold_none(spark, many_partitions, configure, n_values):
+    # With 38 values each has a slice of its own, so the two neighbours of a percentile lie in different ones.
+    configure({"spark.sql.shuffle.partitions": "50"})
+    values = [float(n * n) for n in range(n_values) for _ in range(1 + n % 2)]
+    (found,) = describe(frame(spark, "g int, v double", [(None, value) for value in values]), ["g"], "v").collect()
+    expected = (np.mean(values), np.std(values, ddof=1), 0, max(values), *np.percentile(values, PERCENTILES))
+    assert found[1:] == pytest.approx(expected)
+
+
 @pytest.fixture(scope="module")
 def groups():
     """Members by group: two groups hold most of them, one member is nearly everywhere, and one is alone."""
