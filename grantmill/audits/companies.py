@@ -8,6 +8,7 @@ from grantmill.features.applications import topic
 from grantmill.functions.tax_numbers import is_valid, read_tax_number, valid_kind
 from grantmill.operators.joins import stack
 from grantmill.plans.accounts import lines_and_accounts
+from grantmill.plans.lines import read_kept_lines
 from grantmill.sources.extracts import Extracts
 from grantmill.vocabulary import AGENCY, COMPANY, NO_COMPANY, PROJECT
 
@@ -33,7 +34,8 @@ def tax_number_register(spark: SparkSession, source_dir: str, agency: str | None
 
 def accounts_coverage(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
     """By role and reference year, how many lines and companies lack the accounts that the features need."""
-    lines, accounts = lines_and_accounts(Extracts(spark, source_dir, agency))
+    extracts = Extracts(spark, source_dir, agency)
+    lines, accounts = lines_and_accounts(extracts, read_kept_lines(extracts))
     needs = by_role(lines, AGENCY, LINE_ROLES).groupBy(*COMPANY, "role_name", "ano").count()
     is_company = F.col("nif") != NO_COMPANY
     lacks_t1, lacks_t2 = F.col("ano_t1").isNull(), F.col("ano_t2").isNull()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from grantmill.features import accounts as rules
 from grantmill.features.accounts import LINE_ROLES
 from grantmill.operators.guards import SameKeys
-from grantmill.plans.corrections import dated_lines, with_companies
+from grantmill.plans.corrections import with_companies, with_line_dates
+from grantmill.plans.lines import starting_lines
 from grantmill.plans.run import Run, RunOptions
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
@@ -28,16 +29,16 @@ def store_accounts(run: Run) -> DataFrame:
     return run.store("company_accounts", checked_accounts(run))
 
 
-def lines_and_accounts(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
-    """The kept lines with the company and year of each role, and the typed accounts; both computed once."""
-    return _with_roles(extracts, *_dated_lines_and_accounts(extracts))
+def lines_and_accounts(extracts: Extracts, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``kept`` lines with the company and year of each role, and the typed accounts; both computed once."""
+    return _with_roles(extracts, *_dated_lines_and_accounts(extracts, kept))
 
 
-def _dated_lines_and_accounts(extracts: Extracts) -> list[DataFrame]:
+def _dated_lines_and_accounts(extracts: Extracts, kept: DataFrame) -> list[DataFrame]:
     needed = ("n_doc", "n_ordem", "nif_fornecedor", "poc_conta", "data_ppi")
     return together(
         extracts.spark,
-        lambda: materialize(dated_lines(extracts).select(*LINE, *needed)),
+        lambda: materialize(with_line_dates(extracts, kept).select(*LINE, *needed)),
         lambda: materialize(rules.typed_accounts(extracts["company_accounts"]).rows),
     )
 
@@ -75,7 +76,7 @@ def line_accounts_table(
     The table has a column per ratio; the result shows each year's ratios as one array.
     """
     with Run(spark, source_dir, **options) as run:
-        lines, accounts = _dated_lines_and_accounts(run.extracts)
+        lines, accounts = _dated_lines_and_accounts(run.extracts, starting_lines(run))
         table = store_line_accounts(run, lines, *_with_roles(run.extracts, lines, accounts), ratios)
     return table.selectExpr(*LINE, *rules.packed_accounts(LINE_ROLES, ratios=ratios), *rules.missing_flags(LINE_ROLES))
 
@@ -83,7 +84,7 @@ def line_accounts_table(
 def accounts_audit_table(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store which accounts were found for each company of each project, per role, so that auditors can trace them."""
     with Run(spark, source_dir, **options) as run:
-        lines, accounts = lines_and_accounts(run.extracts)
+        lines, accounts = lines_and_accounts(run.extracts, starting_lines(run))
         return store_audit(run, lines, "n_linha", accounts, LINE_ROLES)
 
 
@@ -91,6 +92,7 @@ def accounts_as_of(spark: SparkSession, source_dir: str, **options: Unpack[RunOp
     """Store for each line its supplier's latest accounts that are at least one, and two, years before its request."""
     with Run(spark, source_dir, **options) as run:
         accounts = run.meanwhile(materialize, rules.typed_accounts(run.extracts["company_accounts"]).rows)
-        lines = materialize(dated_lines(run.extracts).select(*LINE, "nif_fornecedor", "data_ppi"))
+        dated = with_line_dates(run.extracts, starting_lines(run))
+        lines = materialize(dated.select(*LINE, "nif_fornecedor", "data_ppi"))
         features = rules.latest_accounts_features(lines, LINE, accounts.result(), rules.LINE_SUPPLIER)
         return run.store("accounts_as_of", features, SameKeys(lines, LINE))

@@ -13,7 +13,7 @@ from grantmill.features.readability import UNREADABLE, listed_as_unreadable
 from grantmill.features.reviews import request_dates
 from grantmill.operators.guards import SameKeys
 from grantmill.operators.joins import attach
-from grantmill.plans.lines import read_kept_lines, reusable_lines
+from grantmill.plans.lines import read_kept_lines, reusable_starting_lines, starting_lines
 from grantmill.plans.run import Run, RunOptions
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
@@ -26,9 +26,14 @@ def with_date_texts(extracts: Extracts, lines: DataFrame) -> DataFrame:
     return rules.with_hand_corrections(attach(lines, requests, REQUEST), extracts["lookup_lists"])
 
 
+def with_line_dates(extracts: Extracts, lines: DataFrame) -> DataFrame:
+    """Lines with their invoice, payment and request dates."""
+    return rules.with_dates(with_date_texts(extracts, lines))
+
+
 def dated_lines(extracts: Extracts) -> DataFrame:
-    """The kept lines with their invoice, payment and request dates."""
-    return rules.with_dates(with_date_texts(extracts, read_kept_lines(extracts)))
+    """The kept lines with their dates."""
+    return with_line_dates(extracts, read_kept_lines(extracts))
 
 
 def with_form(extracts: Extracts, lines: DataFrame, *columns: str) -> DataFrame:
@@ -51,7 +56,7 @@ def with_companies(extracts: Extracts, lines: DataFrame, accounts: DataFrame) ->
 def line_dates(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Store an invoice, payment and request date for every line. Texts that stay unreadable are reported."""
     with Run(spark, source_dir, **options) as run:
-        corrected = with_date_texts(run.extracts, read_kept_lines(run.extracts))
+        corrected = with_date_texts(run.extracts, starting_lines(run))
         dated = materialize(rules.with_dates(corrected.select(*LINE, *LINE_DATE_TEXTS, "evt_data")))
         run.check("unreadable_line_dates", listed_as_unreadable(dated, LINE))
         return run.store("line_dates", dated.drop(UNREADABLE))
@@ -68,7 +73,7 @@ def consultant_imputation(spark: SparkSession, source_dir: str, **options: Unpac
     with Run(spark, source_dir, **options) as run:
         accounts = typed_accounts(run.extracts["company_accounts"]).rows
         activities = run.meanwhile(materialize, accounts.select("agency", "nif", "cae"))
-        lines = reusable_lines(run.extracts, "n_doc", "n_ordem", "nif_fornecedor", "poc_conta")
+        lines = reusable_starting_lines(run, "n_doc", "n_ordem", "nif_fornecedor", "poc_conta")
         imputed = with_companies(run.extracts, lines, activities.result())
         consultants = imputed.select(*LINE, "consultor_imputado", "nif_consultora")
         return run.store("consultant_imputation", consultants, SameKeys(lines, LINE))

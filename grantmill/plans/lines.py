@@ -10,12 +10,13 @@ from grantmill.features.documents import current_rows
 from grantmill.features.reviews import request_dates
 from grantmill.operators.encoding import dense_codes
 from grantmill.operators.guards import SameKeys, UniqueKeys
-from grantmill.plans.run import Run, RunOptions
+from grantmill.plans.run import Run, RunOptions, resumable
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import AGENCY, LINE, PROJECT
 
+KEPT_LINES = "kept_lines"
 CODED_CATEGORIES = {
     "nif_fornecedor": "supplier_code",
     "doc_pais": "doc_pais_code",
@@ -34,6 +35,26 @@ def reusable_lines(extracts: Extracts, *columns: str) -> DataFrame:
     return materialize(read_kept_lines(extracts).select(*LINE, *columns))
 
 
+@resumable
+def store_kept_lines(run: Run) -> None:
+    """Store the kept lines, for the single jobs of a named run to start from."""
+    run.store(KEPT_LINES, read_kept_lines(run.extracts))
+
+
+def starting_lines(run: Run) -> DataFrame:
+    """The kept lines of a single job. In a named run the first job stores them and all others read that stage."""
+    if run.run_name is None:
+        return read_kept_lines(run.extracts)
+    store_kept_lines(run)
+    return run.load(KEPT_LINES)
+
+
+def reusable_starting_lines(run: Run, *columns: str) -> DataFrame:
+    """The key and some columns of the ``starting_lines``, for a plan that uses them several times."""
+    lines = starting_lines(run).select(*LINE, *columns)
+    return materialize(lines) if run.run_name is None else lines
+
+
 def checked_lines(run: Run) -> DataFrame:
     """The kept lines, computed once, after checking on those that clash."""
     return run.settle("invoice_lines", rules.kept_lines(run.extracts["invoice_lines"]))
@@ -119,7 +140,7 @@ def line_spend_shares(spark: SparkSession, source_dir: str, **options: Unpack[Ru
 
 
 def _store_billing_columns(run: Run, stage: str, *columns: str) -> DataFrame:
-    lines = reusable_lines(run.extracts, "n_doc", "ppi", "nif_fornecedor", "desp_eleg")
+    lines = reusable_starting_lines(run, "n_doc", "ppi", "nif_fornecedor", "desp_eleg")
     features = rules.with_billing_features(lines, rules.billing_features(rules.billings(lines)))
     return run.store(stage, features.select(*LINE, *columns), SameKeys(lines, LINE))
 

@@ -11,14 +11,16 @@ from grantmill.features.indicators import indicator_columns
 from grantmill.functions.names import label_of
 from grantmill.plain_sql import plain_sql
 from grantmill.plans import annulments, ineligibility
+from grantmill.plans.accounts import accounts_as_of, line_accounts_table
 from grantmill.plans.applications import application_review_table, main_activity
-from grantmill.plans.corrections import line_dates
+from grantmill.plans.corrections import consultant_imputation, line_dates
 from grantmill.plans.full_run import Steps, full_run, run_targets
+from grantmill.plans.lines import line_spend_shares
 from grantmill.plans.run import Run
 from grantmill.profiles.dictionary import add_stage, stored_dictionary
 from grantmill.sources.scratch import shared_folder
 from grantmill.vocabulary import ANNULMENT, INELIGIBILITY, LINE
-from tests.support import assert_same_table, run_sql, tuples, write_extracts
+from tests.support import assert_same_table, run_sql, tuples, write_extracts, write_rows
 
 
 def files_under(folder) -> dict[Path, int]:
@@ -62,6 +64,14 @@ def test_a_strict_start_does_not_take_over_the_steps_of_a_lenient_one(spark, awk
         ineligibility.ineligibility_feature_table(spark, awkward, strict=True, **finished_run)
 
 
+def test_single_jobs_of_a_named_run_read_the_invoice_extract_only_once(spark, awkward, tmp_path):
+    source = shutil.copytree(awkward, tmp_path / "source")
+    for job in (line_dates, line_spend_shares, consultant_imputation, accounts_as_of, line_accounts_table):
+        result = job(spark, str(source), output_dir=str(tmp_path / "stages"), run_name="month")
+        assert_same_table(result.toArrow(), run_sql(awkward, plain_sql(job.__name__)))
+        write_rows(source / "invoice_lines.parquet", "invoice_lines", [])
+
+
 def test_a_run_frees_its_intermediate_results(spark, awkward, tmp_path):
     before = shared_folder(spark).children()
     stored = application_review_table(spark, awkward, output_dir=str(tmp_path))
