@@ -4,8 +4,9 @@ A join with one row per n-gram would shuffle many times the corpus. Here texts a
 block sends the 64-bit hashes of its distinct n-grams, sorted and already counted, to the *shards* that own
 their ranges. A shard adds the counts up and answers with the totals in the order asked, so no hash travels back.
 
-However frequent an n-gram is, it costs one entry per block. The number of shards follows the size of the corpus,
-and no task or machine ever holds all counts.
+The shards form a tree. Each serves one *cohort* of about ``FAN_IN`` blocks at most, and asks the shards above it
+for the totals over all cohorts in the same way. So however frequent an n-gram is and however large the corpus,
+a task gets a bounded number of entries for it, and no task or machine ever holds all counts.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,17 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from grantmill.llm.arrays import binary_column, flat_bytes, list_column, run_starts, text_blocks
+from grantmill.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, run_starts, text_blocks
 from grantmill.llm.corpus import store
 from grantmill.llm.words import WHITESPACE, split_words
 from grantmill.operators.joins import stack
+from grantmill.sources.scratch import release
 
 BLOCK_BYTES = 3 << 20
 WORDS_PER_SHARD = 500_000
+FAN_IN = 16_384
+
+_QUESTIONS = "asker long, shard long, hashes binary, counts binary"
+_ANSWERS = "asker long, shard long, totals binary, n_counted long, n_distinct long"
 
 
 class Block(NamedTuple):
@@ -35,26 +42,56 @@ class Block(NamedTuple):
     lengths: np.ndarray
 
 
+class _Level(NamedTuple):
+    """The shards at one height of the tree: for each cohort, one per range of hashes."""
+
+    n_cohorts: int
+    n_ranges: int
+    count_type: np.dtype
+
+    def questions(self, asker: int, lot: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Deal sorted hashes and their counts to the shards of the cohort that ``lot`` picks."""
+        shards = (((hashes >> 32) * self.n_ranges) >> 32).astype(np.int64) + lot % self.n_cohorts * self.n_ranges
+        offsets = np.append(np.flatnonzero(run_starts(shards)), len(shards))
+        return pa.record_batch(
+            {
+                "asker": np.full(len(offsets) - 1, asker),
+                "shard": shards[offsets[:-1]],
+                "hashes": binary_column(hashes, offsets),
+                "counts": binary_column(counts.astype(self.count_type), offsets),
+            }
+        )
+
+    def add_up(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes that a shard was asked for, their sums, and which of them each entry is."""
+        hashes, gram = np.unique(flat_bytes(asked["hashes"])[0].view(np.uint64), return_inverse=True)
+        return hashes, np.bincount(gram, flat_bytes(asked["counts"])[0].view(self.count_type)), gram
+
+
 @dataclass(frozen=True)
 class BlockedCorpus:
     """Texts split at white space and stored in blocks."""
 
     blocks: DataFrame
+    n_blocks: int
     n_shards: int
     count_type: np.dtype
+    fan_in: int
 
     @classmethod
-    def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "BlockedCorpus":
+    def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN) -> "BlockedCorpus":
         """Pack the column ``text``. All other columns come back as a block's ``documents``."""
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         others = texts.drop("text").schema.simpleString()
         packed = texts.mapInArrow(
             lambda batches: map(_pack, text_blocks(batches, block_bytes)),
             f"documents array<{others}>, lengths array<long>, n_entries long, vocabulary binary, ids binary",
         )
         blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
-        n_entries = blocks.agg(F.sum("n_entries")).first()[0] or 0
+        n_blocks, n_entries = blocks.selectExpr("count(*)", "coalesce(sum(n_entries), 0)").first()
         n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, n_entries // WORDS_PER_SHARD)
-        return cls(blocks, n_shards, np.min_scalar_type(n_entries))
+        return cls(blocks, n_blocks, n_shards, np.min_scalar_type(n_entries), fan_in)
 
     def count(self, grams: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Add up over all blocks what ``grams`` finds in each: distinct hashes in order, and their counts.
@@ -62,19 +99,15 @@ class BlockedCorpus:
         A block may count one n-gram per word and one more per text. The stored answers are for ``map``.
         The sums of their columns ``n_counted`` and ``n_distinct`` describe the whole corpus.
         """
-        n_shards, count_type = self.n_shards, self.count_type
+        lowest = self._level_above(self.n_blocks, np.dtype(np.uint32))
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
-                    yield _questions(row["block"].as_py(), *grams(_unpack(row)), n_shards)
+                    block = row["block"].as_py()
+                    yield lowest.questions(block, xxh3_64_intdigest(block.to_bytes(8)), *grams(_unpack(row)))
 
-        questions = self.blocks.mapInArrow(ask, "block long, shard long, hashes binary, counts binary")
-        answers = questions.groupBy("shard").applyInArrow(
-            lambda asked: _answers(asked, count_type),
-            "block long, shard long, totals binary, n_counted long, n_distinct long",
-        )
-        return store(answers)
+        return self._answer(self.blocks.mapInArrow(ask, _QUESTIONS), lowest)
 
     def map(
         self, function: Callable[[Block, list[np.ndarray]], pa.Table], answers: Sequence[DataFrame], schema: str
@@ -89,9 +122,40 @@ class BlockedCorpus:
             return function(_unpack(block.to_struct_array()[0]), totals)
 
         tagged = stack(
-            rows.select("block", "shard", "totals", F.lit(kind).alias("kind")) for kind, rows in enumerate(answers)
+            rows.select("asker", "shard", "totals", F.lit(kind).alias("kind")) for kind, rows in enumerate(answers)
         )
-        return self.blocks.groupBy("block").cogroup(tagged.groupBy("block")).applyInArrow(apply, schema)
+        return self.blocks.groupBy("block").cogroup(tagged.groupBy("asker")).applyInArrow(apply, schema)
+
+    def _level_above(self, n_sources: int, count_type: np.dtype) -> _Level:
+        n_cohorts = max(1, -(-n_sources // self.fan_in))
+        return _Level(n_cohorts, -(-self.n_shards // n_cohorts), count_type)
+
+    def _answer(self, questions: DataFrame, level: _Level) -> DataFrame:
+        """The stored answers of one level of shards, which first asks the levels above it."""
+        count_type, above = self.count_type, self._level_above(level.n_cohorts, self.count_type)
+
+        def settle(asked: pa.Table) -> pa.Table:
+            _, totals, gram = level.add_up(asked)
+            return _answers(asked, totals.astype(count_type)[gram], int(totals.sum()), np.count_nonzero(totals))
+
+        def pass_up(asked: pa.Table) -> pa.Table:
+            shard, (hashes, sums, _) = asked["shard"][0].as_py(), level.add_up(asked)
+            return pa.table(above.questions(shard, shard // level.n_ranges, hashes, sums))
+
+        def pass_down(asked: pa.Table, received: pa.Table) -> pa.Table:
+            totals = flat_bytes(received.sort_by("shard")["totals"])[0].view(count_type)
+            tallies = (received[name].to_numpy().sum() for name in ("n_counted", "n_distinct"))
+            _, _, gram = level.add_up(asked)
+            return _answers(asked, totals[gram], *tallies)
+
+        if level.n_cohorts == 1:
+            return store(questions.groupBy("shard").applyInArrow(settle, _ANSWERS))
+        questions = store(questions)
+        from_above = self._answer(questions.groupBy("shard").applyInArrow(pass_up, _QUESTIONS), above)
+        both = questions.groupBy("shard").cogroup(from_above.groupBy("asker"))
+        answers = store(both.applyInArrow(pass_down, _ANSWERS))
+        release(questions, from_above)
+        return answers
 
 
 def _pack(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,30 +179,15 @@ def _unpack(row: pa.StructScalar) -> Block:
     return Block(pa.RecordBatch.from_struct_array(row["documents"].values), words, row["lengths"].values.to_numpy())
 
 
-def _questions(block: int, hashes: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    shards = (((hashes >> 32) * n_shards) >> 32).astype(np.int64)
-    offsets = np.append(np.flatnonzero(run_starts(shards)), len(shards))
-    return pa.record_batch(
-        {
-            "block": np.full(len(offsets) - 1, block),
-            "shard": shards[offsets[:-1]],
-            "hashes": binary_column(hashes, offsets),
-            "counts": binary_column(counts.astype(np.uint32), offsets),
-        }
-    )
-
-
-def _answers(asked: pa.Table, count_type: np.dtype) -> pa.Table:
-    hashes, offsets = flat_bytes(asked["hashes"])
-    _, gram = np.unique(hashes.view(np.uint64), return_inverse=True)
-    totals = np.bincount(gram, flat_bytes(asked["counts"])[0].view(np.uint32)).astype(count_type)
+def _answers(asked: pa.Table, totals: np.ndarray, n_counted: int, n_distinct: int) -> pa.Table:
+    """Cut the totals of all entries into one row per question. The first row alone carries the two tallies."""
     once = np.arange(len(asked)) == 0
     return pa.table(
         {
-            "block": asked["block"],
+            "asker": asked["asker"],
             "shard": asked["shard"],
-            "totals": binary_column(totals[gram], offsets // 8),
-            "n_counted": once * int(totals.sum()),
-            "n_distinct": once * int(np.count_nonzero(totals)),
+            "totals": binary_column(totals, offsets_of(pc.binary_length(asked["hashes"]).to_numpy() // 8)),
+            "n_counted": once * int(n_counted),
+            "n_distinct": once * int(n_distinct),
         }
     )
