@@ -22,6 +22,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
+    def qualified_path(self) -> str:
+        """The path from the root of its file system, with that system's scheme."""
+        files, path = self.hadoop()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self.hadoop()
         return files.exists(path)

@@ -2,17 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
-) -> None:
-    """Write to a folder that does not exist yet.
+def parquet_writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrameWriter:
+    """A writer that dictionary-encodes only text.
 
-    Only text is dictionary-encoded. On tables of hundreds of numbers, dictionaries take a third of the
-    time of writing and reading them.
+    On tables of hundreds of numbers, dictionaries take a third of the time of writing and reading them.
     """
     dictionaries = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
     writer = rows.write.option("parquet.enable.dictionary", False).options(**{**dictionaries, **(options or {})})
-    writer.partitionBy(*partition_by).parquet(path)
+    return writer.format("parquet").partitionBy(*partition_by)
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> None:
+    """Write to a folder that does not exist yet."""
+    parquet_writer(rows, partition_by, options).save(path)
