@@ -1,8 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
-They read a table of *documents* with an integer ``doc_id`` and a ``text``, and share these rules:
+They read a table of *documents* with an integer ``doc_id`` and a ``text``, or one of *embeddings* with a ``vec_id``
+and an ``embedding``, and share these rules:
 
-- A null text counts as empty. A row without a ``doc_id`` cannot be referred to and is left out.
+- A null text counts as empty. A row without an id cannot be referred to and is left out.
 - Other columns are ignored, whatever their names. Filters return them unchanged.
 - A table without rows gives a result without rows.
 - A text is never shortened. Tasks work on blocks of a few megabytes, or on one text if that is longer.

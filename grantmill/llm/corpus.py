@@ -14,7 +14,7 @@ IDENTITY = ["doc_id", "text_hash"]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row may hold megabytes, so the writer must look at its buffers more often than it usually does.
-_LARGE_ROWS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+LARGE_ROWS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,9 +77,9 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step to shared storage, where a lost executor does not take it along, and read it back."""
-    return materialize(rows, _LARGE_ROWS)
+    return materialize(rows, LARGE_ROWS)
 
 
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``store``, with the number of rows."""
-    return materialize_counted(rows, _LARGE_ROWS)
+    return materialize_counted(rows, LARGE_ROWS)

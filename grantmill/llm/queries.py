@@ -1,9 +1,10 @@
 """Each operator applied to a whole table of a source folder, with its usual settings.
 
-The folder holds ``documents``, ``pages`` and ``benchmark`` as ``<table>.parquet``. Bulky outputs are reduced to
-counts and digests, so that two runs can be compared row by row.
+The folder holds ``documents``, ``pages``, ``benchmark`` and ``embeddings`` as ``<table>.parquet``. Bulky outputs are
+reduced to counts and digests, so that two runs can be compared row by row.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -11,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.llm.bpe import BytePairCodec, encode_and_decode
+from grantmill.llm.clustering import cluster_vectors
 from grantmill.llm.corpus import in_fold, read_table, store, texts_of
 from grantmill.llm.decontamination import find_contamination
 from grantmill.llm.exact_dedup import group_copies
 from grantmill.llm.jaccard_join import near_duplicate_groups
 from grantmill.llm.language_id import identify_languages, learn_languages
 from grantmill.llm.language_model import score_texts
+from grantmill.llm.licence_notices import BASE_NOTICES, LICENCE_NOTICES
+from grantmill.llm.licences import scan_licences
 from grantmill.llm.sentence_dedup import remove_repeated_sentences
 from grantmill.llm.sharding import links_between_copies, shard_by_links
 from grantmill.llm.suffix_dedup import remove_repeated_bytes
+from grantmill.llm.vector_codes import encode_vectors, learn_codebooks
 from grantmill.llm.web_archives import read_packages, with_originals, write_packages
+from grantmill.operators.joins import attach
 from grantmill.sources.scratch import output_folder
 
 
@@ -117,3 +123,40 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, source_dir, "documents"), in_fold(2, 4)
     named = identify_languages(docs, learn_languages(docs.where(~held_out)))
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fit")
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's licence labels, and how often and where it has one of the three base phrases."""
+    scanned = scan_licences(read_table(spark, source_dir, "documents"), (*BASE_NOTICES, *LICENCE_NOTICES))
+    return scanned.withColumn("base", F.filter("matches", lambda match: match.notice < len(BASE_NOTICES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.word)) AS first_word",
+        "bigint(array_max(base.word)) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16, its distance, the inertias, and a digest of its centroid."""
+    clustered = cluster_vectors(read_table(spark, source_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's code of eight bytes, its error and that of its ``label``, and a digest of the codebooks.
+
+    Rows without a label count as one label.
+    """
+    embeddings = read_table(spark, source_dir, "embeddings")
+    codebooks = learn_codebooks(embeddings)
+    coded = store(encode_vectors(embeddings, codebooks, label=F.col("label")))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return attach(coded, by_label, ["label"], null_safe=True).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )

@@ -1,9 +1,11 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import math
 import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import frame
 
@@ -32,3 +34,42 @@ def spans_of(flags: list[bool]) -> list[tuple[int, int]]:
     """The maximal runs of true flags."""
     edges = [at for at, (before, now) in enumerate(zip([False, *flags], [*flags, False])) if before != now]
     return list(zip(edges[::2], edges[1::2]))
+
+
+def random_embeddings(rng: random.Random, n_rows: int, dimensions: int) -> list[tuple]:
+    """Rows of ``vec_id``, ``embedding`` and ``label``: a third are one vector, and some are repeated or unusable."""
+    vectors = [[rng.gauss(0, 0.3) for _ in range(dimensions)] for _ in range(n_rows)]
+    rows = [(number - 5, vectors[number if number % 3 else 0], rng.choice([1, 2, None])) for number in range(n_rows)]
+    spoilt = [[bad, *vectors[1][1:]] for bad in (None, math.nan, math.inf, -math.inf)]
+    unusable = [(-100 - number, vector, 1) for number, vector in enumerate([None, *spoilt])]
+    return [*rows, *rows[-3:], (rows[1][0], vectors[2], 1), (None, vectors[1], 1), *unusable]
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of embeddings in several partitions, with extra columns that are named like the operators' own."""
+    clashing = dict.fromkeys(["vector", "cluster", "distance", "code", "error", "count", "others"], F.lit("x"))
+    return frame(spark, "vec_id long, embedding array<double>, label int", rows).withColumns(clashing).repartition(3)
+
+
+def whole_vectors(rows: Iterable[tuple], scale: int) -> list[tuple]:
+    """The usable rows, with their components scaled and rounded down."""
+    return [
+        (vec_id, [math.floor(scale * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if vec_id is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+
+def nearest(point: list[int], centres: list[list[int]]) -> tuple[int, int]:
+    """The squared distance to the nearest centre, and its number."""
+    return min((sum((a - b) ** 2 for a, b in zip(point, centre)), number) for number, centre in enumerate(centres))
+
+
+def lloyd(points: list[list[int]], centres: list[list[int]], n_rounds: int) -> list[list[int]]:
+    """The centres after some rounds of k-means, one point at a time."""
+    for _ in range(n_rounds):
+        members = [[] for _ in centres]
+        for point in points:
+            members[nearest(point, centres)[1]].append(point)
+        centres = [[sum(values) // len(own) for values in zip(*own)] or old for own, old in zip(members, centres)]
+    return centres

@@ -8,7 +8,7 @@ from grantmill.llm.corpus import read_table
 from grantmill.plain_sql import plain_sql
 from tests.support import assert_same_table, tuples
 
-TABLES = ("documents", "pages", "benchmark")
+TABLES = ("documents", "pages", "benchmark", "embeddings")
 QUERIES = [
     queries.repeated_sentences,
     queries.document_shards,
@@ -20,6 +20,9 @@ QUERIES = [
     queries.benchmark_overlap,
     queries.near_copies,
     queries.document_languages,
+    queries.document_licences,
+    queries.embedding_clusters,
+    queries.embedding_codes,
 ]
 
 
