@@ -41,7 +41,7 @@ def text_order() -> Column:
     return F.concat_ws(" ", major(), minor())
 
 
-def _precedence() -> Column:
+def precedence() -> Column:
     """Text that is greatest for a project's current document, and null for one that can never be current."""
     family = F.col("familia")
     family_first = F.when(family == CLOSING, "1").when(family == INTERIM, "0")
@@ -51,7 +51,7 @@ def _precedence() -> Column:
 
 def current_documents(rows: DataFrame) -> DataFrame:
     """The current documents among those that ``rows`` belong to. Numbers are parsed per document, not per row."""
-    return greatest_rows(rows.select(*DOCUMENT).distinct(), PROJECT, _precedence())
+    return greatest_rows(rows.select(*DOCUMENT).distinct(), PROJECT, precedence())
 
 
 def in_current_documents(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A table that is updated batch by batch without being rewritten."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,7 @@ class ChangeLog:
 
     ``bucket`` is an integer expression with few values. If given, rows are stored by it, so that a reader
     who needs only some keys can skip the other buckets. ``fold`` must not combine rows of different buckets.
+    Within a bucket they are sorted by ``order``, so that a filter on those columns skips most of a large one.
 
     When a bucket has more than ``compact_after`` parts of one level, they are folded into one of the next.
     So a bucket that no batch touches is never rewritten, and any row only a logarithmic number of times.
@@ -46,11 +47,13 @@ class ChangeLog:
         fold: Callable[[DataFrame], DataFrame] = lambda changes: changes,
         bucket: Column | None = None,
         compact_after: int = DEFAULT_COMPACT_AFTER,
+        order: Sequence[str] = (),
     ):
         self.folder = folder
         self.fold = fold
         self.bucket = bucket
         self.compact_after = compact_after
+        self.order = order
         self.versions = Versions(folder)
         self._written: Version | None = None
 
@@ -117,7 +120,8 @@ class ChangeLog:
             draft, buckets = self.versions.draft(rows), [""]
         else:
             # Rebalancing gives each bucket few files, yet spreads a hot one over many tasks.
-            draft = self.versions.draft(rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET), [_BUCKET])
+            dealt = rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+            draft = self.versions.draft(dealt.sortWithinPartitions(_BUCKET, *self.order), [_BUCKET])
             buckets = [entry.name for entry in draft.folder.entries()]
         parts = self._parts()
         for bucket, folded in replaced.items():

@@ -1,5 +1,10 @@
-"""The current invoice lines as review documents arrive, and the totals that depend on them."""
+"""The current invoice lines as review documents arrive, and the totals that depend on them.
 
+State is kept by line, beside a small table of each project's current document. A batch therefore costs what it
+changes: it looks up only the lines that it names, however many their project has, and totals move by differences.
+"""
+
+from functools import partial
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,50 +12,80 @@ from pyspark.sql import functions as F
 
 from grantmill.features.documents import (
     DOCUMENT,
-    current_documents,
     current_rows,
     in_current_documents,
+    precedence,
+    version,
     with_fingerprint,
 )
 from grantmill.features.lines import is_claim, is_ineligible, is_sampled
 from grantmill.functions.numbers import euros, sum_cents, sum_money
 from grantmill.functions.tax_numbers import read_company
-from grantmill.operators.joins import drop_matching, keep_matching
-from grantmill.operators.keys import CLASH, FINGERPRINT, agreeing_rows
+from grantmill.operators.joins import attach, drop_matching, match
+from grantmill.operators.keys import FINGERPRINT
+from grantmill.operators.ordering import greatest_rows
 from grantmill.sources.change_log import BATCH
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.locations import Location
-from grantmill.sources.scratch import output_folder
-from grantmill.streaming.feed import Feed, FeedOptions
+from grantmill.sources.scratch import materialize, output_folder, passing_scratch
+from grantmill.streaming.feed import Feed, FeedOptions, add_up
 from grantmill.streaming.project_log import ProjectLog
-from grantmill.vocabulary import SUPPLIER
+from grantmill.vocabulary import LINE, PROJECT, PROJECT_SUPPLIER, SUPPLIER
+
+# A project's current document. Several spellings of its number may tie in ``rank``; ``n_doc`` is their version.
+_RANKED_DOCUMENT = (*DOCUMENT, "rank")
 
 
 class CurrentLines:
     """A stored table of the invoice rows in each project's current document.
 
     Merging writes only the rows that are new and current. Rows of a document that they supersede stop
-    being read at once, and leave storage when both are compacted together.
+    being read at once, and leave storage when their bucket is compacted.
+
+    The ``log`` of rows alone decides what the table holds. ``documents`` is an index of it, with the ``rank`` of
+    each project's current document before the last batch; the next merge begins by bringing it up to date.
     """
 
     def __init__(self, folder: Location):
-        self.log = ProjectLog(folder, in_current_documents)
+        self.log = ProjectLog(folder / "rows", self._not_superseded, LINE)
+        self.documents = ProjectLog(folder / "documents", _highest_ranks)
 
     def merge(self, delivery: DataFrame, batch: int | None = None) -> None:
         """Take in a delivery of invoice rows. Repeats and late rows of superseded documents change nothing."""
-        rows = with_fingerprint(delivery).drop("loaded_at")
+        rows = in_current_documents(with_fingerprint(delivery).drop("loaded_at")).distinct()
         if not self.log.exists():
-            self.log.append(in_current_documents(rows).distinct(), batch)
-            return
-        stored = self.log.for_projects_in(rows)
-        current = current_documents(stored.select(*DOCUMENT).unionByName(rows.select(*DOCUMENT)))
-        candidates = keep_matching(rows, current, DOCUMENT).distinct()
-        self.log.append(drop_matching(candidates, stored, [*DOCUMENT, "n_linha", FINGERPRINT], null_safe=True), batch)
+            self.log.append(rows, batch)
+        elif batch is None or not self.log.has_batch(batch):
+            with passing_scratch():
+                last = self.log.last_changes().withColumn("rank", precedence())
+                self.documents.append(_highest_ranks(last), self.log.last_batch())
+                candidates = self._not_superseded(materialize(rows))
+                stored, same_row = self.log.for_keys_in(candidates), [*DOCUMENT, "n_linha", FINGERPRINT]
+                self.log.append(drop_matching(candidates, stored, same_row, null_safe=True), batch)
 
     def read(self) -> DataFrame:
         """The current rows of everything merged so far, with ``n_doc`` as the version."""
         return current_rows(self.log.changes()).drop(BATCH, FINGERPRINT).distinct()
 
+    def touched_rows(self) -> DataFrame:
+        """All current rows of the lines that the last batch added to, with their ``rank`` and whether each ``is_new``."""
+        rows = added = self.log.last_changes().withColumn("rank", precedence())
+        if self.documents.exists():
+            ranked = self.log.for_keys_in(added).withColumn("rank", precedence())
+            rows = match(ranked, added.select(*PROJECT, "rank").distinct(), [*PROJECT, "rank"])
+        return rows.withColumns({"n_doc": version(), "is_new": F.col(BATCH) == self.log.last_batch()}).drop(BATCH)
+
+    def superseded_projects(self) -> DataFrame:
+        """The projects in which the last batch, which must not be the first, replaced the current document."""
+        ranked = self._with_known_rank(self.log.last_changes().select(*DOCUMENT).distinct())
+        return ranked.where(precedence() > F.col("rank")).select(*PROJECT)
+
+    def _not_superseded(self, rows: DataFrame) -> DataFrame:
+        return self._with_known_rank(rows).where(F.isnull("rank") | (precedence() >= F.col("rank"))).drop("rank")
+
+    def _with_known_rank(self, rows: DataFrame) -> DataFrame:
+        return attach(rows, _highest_ranks(self.documents.for_projects_in(rows)).drop(BATCH), PROJECT)
+
 
 def document_totals(current: DataFrame) -> DataFrame:
     """Per project, its current document with the number of rows and the amount claimed in them."""
@@ -71,32 +106,47 @@ def stream_current_lines(spark: SparkSession, source_dir: str, **options: Unpack
     feed = Feed(spark, source_dir, "current_lines", **options)
     lines = CurrentLines(feed.folder / "lines")
 
-    def changed_projects(rows: DataFrame, batch: int) -> DataFrame:
+    def differences(rows: DataFrame, batch: int) -> DataFrame:
         lines.merge(rows, batch)
-        kept = F.col("is_kept")
-        return _judged_lines(lines.log.for_last_changed_projects()).groupBy(*DOCUMENT).agg(
-            F.count_if(kept).alias("n_lines"),
-            F.count_if(kept & F.col("is_sampled")).alias("n_sampled"),
-            F.count_if(kept & F.col("is_ineligible")).alias("n_ineligible"),
-            sum_money(F.when(kept, F.col("desp_eleg"))).alias("total_desp_eleg"),
+        sign = F.col("sign")
+        return _line_changes(lines).groupBy(*_RANKED_DOCUMENT).agg(
+            F.count("*").alias("n_touched"),
+            F.sum(sign).alias("n_lines"),
+            F.sum(sign * F.col("is_sampled").cast("int")).alias("n_sampled"),
+            F.sum(sign * F.col("is_ineligible").cast("int")).alias("n_ineligible"),
+            sum_cents(sign * F.col("desp_eleg")).alias("cents"),
         )
 
-    return feed.follow(_line_facts(feed), feed.project_table("projects"), changed_projects)
+    def of_current_documents(changes: DataFrame) -> DataFrame:
+        return greatest_rows(add_up(changes, _RANKED_DOCUMENT), PROJECT, F.col("rank"))
+
+    totals = feed.follow(_line_facts(feed), ProjectLog(feed.folder / "projects", of_current_documents), differences)
+    return totals.select(*DOCUMENT, "n_lines", "n_sampled", "n_ineligible", euros("cents").alias("total_desp_eleg"))
 
 
 def stream_supplier_totals(spark: SparkSession, source_dir: str, **options: Unpack[FeedOptions]) -> DataFrame:
     """Keep each supplier's lines, projects and spend up to date, taking back what superseded documents added.
 
-    A batch stores, per supplier, what its changed projects contribute now less what they did before. Even
-    the largest supplier is never totalled again from its lines.
+    What each supplier has in each project is kept too. It tells when a supplier enters or leaves a project, and
+    what a superseded document has to give back, so that no line of that document is read again.
     """
     feed = Feed(spark, source_dir, "supplier_totals", **options)
     lines = CurrentLines(feed.folder / "lines")
+    supplies = ProjectLog(feed.folder / "supplies", partial(add_up, key=PROJECT_SUPPLIER), PROJECT_SUPPLIER)
 
     def differences(rows: DataFrame, batch: int) -> DataFrame:
         lines.merge(rows, batch)
-        now = lines.log.for_last_changed_projects()
-        return _contributions(now, 1).unionByName(_contributions(now.where(F.col(BATCH) < batch), -1))
+        is_first = not lines.documents.exists()
+        if not supplies.has_batch(batch):
+            moved = _line_changes(lines).where("sign != 0").groupBy(*PROJECT_SUPPLIER).agg(
+                F.sum("sign").alias("n_lines"), sum_cents(F.col("sign") * F.col("desp_eleg")).alias("cents")
+            )
+            if not is_first:
+                ended = supplies.fold(supplies.for_projects_in(lines.superseded_projects()))
+                moved = moved.union(ended.selectExpr(*PROJECT_SUPPLIER, "-n_lines", "-cents"))
+            supplies.append(moved, batch)
+        last = supplies.last_changes()
+        return _supplier_differences(last if is_first else supplies.for_keys_in(last), batch)
 
     totals = feed.follow(_line_facts(feed), feed.totals_table("suppliers", SUPPLIER), differences)
     return totals.select(
@@ -107,6 +157,10 @@ def stream_supplier_totals(spark: SparkSession, source_dir: str, **options: Unpa
     )
 
 
+def _highest_ranks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PROJECT).agg(F.max("rank").alias("rank"), F.max(BATCH).alias(BATCH))
+
+
 def _line_facts(feed: Feed) -> DataFrame:
     """The arriving invoice rows, narrowed to the little that has to be kept of them."""
     return with_fingerprint(feed.stream("invoice_lines")).select(
@@ -121,15 +175,28 @@ def _line_facts(feed: Feed) -> DataFrame:
     )
 
 
-def _judged_lines(facts: DataFrame) -> DataFrame:
-    """The lines of current documents, with ``is_kept`` for the claims that do not clash."""
-    lines = agreeing_rows(current_rows(facts.drop(BATCH)), [*DOCUMENT, "n_linha", "is_claim"]).table
-    return lines.withColumn("is_kept", F.col("is_claim") & ~F.col(CLASH))
+def _line_changes(lines: CurrentLines) -> DataFrame:
+    """The lines that the last batch touched. ``sign`` is 1 if one is now kept, -1 if it no longer is, and otherwise 0.
+
+    A document only gains rows. So a line is kept from its first claim until a different one comes, and in either
+    case the values that count are those of that first claim.
+    """
+    content, earlier = F.col(FINGERPRINT), F.when(~F.col("is_new"), F.col(FINGERPRINT))
+    is_kept, was_kept = ((F.min(rows) == F.max(rows)).eqNullSafe(True).cast("int") for rows in (content, earlier))
+    first_claim = F.min_by(F.struct("is_sampled", "is_ineligible", "nif_fornecedor", "desp_eleg"), "is_new")
+    judged = lines.touched_rows().groupBy(*_RANKED_DOCUMENT, "n_linha", "is_claim").agg(
+        (F.col("is_claim").cast("int") * (is_kept - was_kept)).alias("sign"), first_claim.alias("first_claim")
+    )
+    return judged.select(*_RANKED_DOCUMENT, "sign", "first_claim.*")
 
 
-def _contributions(facts: DataFrame, sign: int) -> DataFrame:
-    return _judged_lines(facts).where("is_kept").groupBy(*SUPPLIER).agg(
-        (F.count("*") * sign).alias("n_lines"),
-        (F.count_distinct("n_proj") * sign).alias("n_projects"),
-        (sum_cents("desp_eleg") * sign).alias("cents"),
+def _supplier_differences(supplies: DataFrame, batch: int) -> DataFrame:
+    """What a batch adds to each supplier, from all differences so far of the supplies that it changed."""
+    n_lines, is_new = F.col("n_lines"), F.col(BATCH) == batch
+    now, added = F.sum(n_lines), F.sum(F.when(is_new, n_lines))
+    changed = supplies.groupBy(*PROJECT_SUPPLIER).agg(
+        added.alias("n_lines"),
+        ((now > 0).cast("int") - (now > added).cast("int")).alias("n_projects"),
+        F.sum(F.when(is_new, F.col("cents"))).alias("cents"),
     )
+    return changed.groupBy(*SUPPLIER).agg(*(F.sum(name).alias(name) for name in ("n_lines", "n_projects", "cents")))

@@ -1,6 +1,7 @@
 """What every streaming job needs: its source, its checkpoint and its stored tables."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,15 @@ class FeedOptions(TypedDict, total=False):
     every: str | None
 
 
+def add_up(differences: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Fold the rows of a change log by summing all columns but the key. A key whose totals are all 0 disappears."""
+    amounts = differences.drop(*key, BATCH).dtypes
+    totals = differences.groupBy(*key).agg(
+        *(F.sum(name).cast(kind).alias(name) for name, kind in amounts), F.max(BATCH).alias(BATCH)
+    )
+    return totals.where(" OR ".join(f"{name} != 0" for name, _ in amounts))
+
+
 class Feed:
     """One streaming job, whose checkpoint and tables are kept under ``<output_dir>/<name>``."""
 
@@ -59,16 +69,8 @@ class Feed:
         return ProjectLog(self.folder / name, lambda changes: last_per_key(changes, PROJECT, BATCH))
 
     def totals_table(self, name: str, key: Sequence[str]) -> ChangeLog:
-        """A table whose batches hold differences, which add up per key. A key whose totals are all 0 disappears."""
-
-        def add_up(changes: DataFrame) -> DataFrame:
-            amounts = changes.drop(*key, BATCH).dtypes
-            totals = changes.groupBy(*key).agg(
-                *(F.sum(name).cast(kind).alias(name) for name, kind in amounts), F.max(BATCH).alias(BATCH)
-            )
-            return totals.where(" OR ".join(f"{name} != 0" for name, _ in amounts))
-
-        return ChangeLog(self.folder / name, add_up)
+        """A table whose batches hold differences, which ``add_up`` per key."""
+        return ChangeLog(self.folder / name, partial(add_up, key=key))
 
     def follow(self, stream: DataFrame, table: ChangeLog, changes_of: ChangesOfBatch) -> DataFrame:
         """Append to ``table`` the changes that each batch of ``stream`` makes, exactly once; return the table."""

@@ -1,8 +1,8 @@
 """Stored rows that each batch has to look up by project."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import drop_matching, keep_matching
@@ -11,22 +11,34 @@ from grantmill.sources.locations import Location
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import PROJECT
 
-# Projects with neighbouring numbers are active at the same time, so they share a bucket.
+# Projects with neighbouring numbers are active at the same time, so they share a bucket. So do neighbouring lines.
 NEIGHBOURS = 4096
 N_BUCKETS = 512
 
 
 class ProjectLog(ChangeLog):
-    """A change log that can return the rows of some projects without reading or shuffling all the others."""
+    """A change log that can return the rows of some keys without reading or shuffling all the others.
 
-    def __init__(self, folder: Location, fold: Callable[[DataFrame], DataFrame] = lambda changes: changes):
-        super().__init__(folder, fold, F.expr(f"pmod(n_proj div {NEIGHBOURS}, {N_BUCKETS})"))
+    A ``key`` is a project, or something within one. If it has ``n_linha``, a large project lies in many buckets.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        fold: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+        key: Sequence[str] = PROJECT,
+    ):
+        block = f"zeroifnull(n_linha) div {NEIGHBOURS}" if "n_linha" in key else "0"
+        super().__init__(folder, fold, F.expr(f"pmod(n_proj div {NEIGHBOURS} + {block}, {N_BUCKETS})"), order=key[1:])
+        self.key = key
+
+    def for_keys_in(self, rows: DataFrame) -> DataFrame:
+        """The unfolded rows of the keys that occur in ``rows``. Null is a value like any other."""
+        return self._matching(rows, self.key)
 
     def for_projects_in(self, rows: DataFrame) -> DataFrame:
-        """The unfolded rows of the projects that occur in ``rows``."""
-        # Stored first, the projects have a known size, and Spark can broadcast them if they are few.
-        projects = materialize(rows.select(*PROJECT).distinct())
-        return keep_matching(self.changes(near=projects), projects, PROJECT)
+        """The unfolded rows of the projects that occur in ``rows``, from a log whose key is not a line."""
+        return self._matching(rows, PROJECT)
 
     def for_last_changed_projects(self) -> DataFrame:
         """The unfolded rows of the projects that the last batch added to."""
@@ -44,3 +56,13 @@ class ProjectLog(ChangeLog):
         if not self.has_batch(batch):
             self.append(self.unseen(rows), batch)
         return self.last_changes().drop(BATCH)
+
+    def _matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        # Stored first, the keys have a known size, and Spark can broadcast them if they are few.
+        ranges = Observation()
+        ends = (F.struct(F.min(name), F.max(name)).alias(name) for name in key[1:])
+        wanted = materialize(rows.select(*key).distinct().observe(ranges, *ends))
+        near = self.changes(near=wanted)
+        for name, (least, greatest) in ranges.get.items():
+            near = near.where(F.isnull(name) | F.col(name).between(F.lit(least), F.lit(greatest)))
+        return keep_matching(near, wanted, key, null_safe=True)

@@ -22,6 +22,7 @@ from grantmill.streaming.current_lines import (
 )
 from grantmill.streaming.project_log import ProjectLog
 from grantmill.streaming.requests import stream_request_activity, stream_request_dates, stream_reviews_with_requests
+from grantmill.vocabulary import LINE
 from tests.support import assert_same_table, frame, run_sql, tuples, write_extracts, write_rows
 
 FEEDS = ("request_events", "invoice_lines")
@@ -121,3 +122,42 @@ def test_a_lookup_reads_only_the_buckets_of_its_projects(spark, tmp_path):
     wanted = frame(spark, schema, [("a", 1), ("a", -(10**6))])
     assert tuples(log.changes(near=wanted), "n_proj") == [(-(10**6),), (1,), (1,), (2,)]
     assert tuples(log.for_projects_in(wanted), "agency", "n_proj") == tuples(wanted)
+
+
+@pytest.mark.parametrize("job", [stream_current_lines, stream_supplier_totals])
+def test_differences_add_up_over_clashes_ties_and_superseded_documents(spark, tmp_path, job):
+    dice = random.Random(7)
+    choices = {
+        "agency": "ab",
+        "n_proj": range(25),
+        "familia": ["appi"] * 30 + ["facie"],
+        "n_doc": ["1", "2", "2", "2", "02", "2_0", "2_0", "2_0", "2_1", None] * 4 + ["10"],
+        "n_linha": [None, 1, 2, 3, 4, 5000, 10**6],
+        "doc_nif": ["1", "1", "1", "2", None],
+        "tipo": ["FT"] * 5 + ["NC"],
+        "desp_eleg": [1.5] * 5 + [None],
+    }
+    for number in range(4):
+        rows = [{name: dice.choice(values) for name, values in choices.items()} for _ in range(150)]
+        write_rows(tmp_path / "invoice_lines.parquet" / f"{number}.parquet", "invoice_lines", rows)
+    for table in ("applications", "application_details", "company_accounts", "request_lines"):
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    found = job(spark, str(tmp_path), files_per_batch=1)
+    assert_same_table(found.toArrow(), run_sql(str(tmp_path), plain_sql(job.__name__)))
+
+
+def test_one_new_line_of_a_million_reads_only_its_neighbours(spark, tmp_path):
+    table = CurrentLines(Location(spark, str(tmp_path)))
+    document = "'a' AS agency", "1L AS n_proj", "'appi' AS familia", "'1' AS n_doc"
+    table.merge(spark.range(10**6).selectExpr(*document, "id AS n_linha"))
+    table.merge(spark.range(0).selectExpr(*document, "id AS n_linha"))
+    new_line = spark.range(10**6 - 1, 10**6 + 1).selectExpr(*document, "id AS n_linha")
+    needed = table.log.changes(near=new_line)
+    assert needed.count() < 5000
+
+    # Any attempt to read one of the other files now fails.
+    for path in set(tmp_path.glob("rows/**/*.parquet")) - set(map(Path.from_uri, needed.inputFiles())):
+        path.write_bytes(b"made-up damage")
+    table.merge(new_line)
+    assert tuples(table.touched_rows(), *LINE, "is_new") == [("a", 1, 10**6, True)]
+    assert table.superseded_projects().isEmpty()
