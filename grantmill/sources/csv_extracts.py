@@ -1,14 +1,12 @@
 """Load the agencies' CSV extracts into stored source tables.
 
 Extracts lie in ``<agency>/<table>``, one level deeper for tables that come in several files, and the shared
-lists in ``<list>``. Folders may be named ``appi`` or ``familia=appi``. All files of a folder have the same
-header and line end, with the wanted columns in any order among others.
-
-Values may span lines, so one task reads a whole file: deliver a large extract as many files.
+lists in ``<list>``. Folders may be named ``appi`` or ``familia=appi``. Each file has the wanted columns in
+any order among others. It may be of any size, and its values may span lines.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +16,11 @@ from grantmill.errors import ExtractLayoutError
 from grantmill.operators.joins import stack
 from grantmill.operators.profiling import value_counts
 from grantmill.session import for_each
-from grantmill.sources.csv_files import CsvFolder, named_subfolders
+from grantmill.sources.csv_files import CsvFolders, named_subfolders
 from grantmill.sources.extracts import without_non_numbers
 from grantmill.sources.locations import Location
 from grantmill.sources.schemas import AGENCY_EXTRACTS, SCHEMAS, SHARED_LISTS
-from grantmill.sources.scratch import output_folder
+from grantmill.sources.scratch import output_folder, passing_scratch
 from grantmill.sources.stored_table import StoredTable
 from grantmill.vocabulary import AGENCY, AGENCY_A
 
@@ -48,14 +46,13 @@ class CsvExtract:
     folder: Location
     constants: Mapping[str, str | None]
 
-    def read(self) -> DataFrame:
-        """The rows with the table's declared columns and types. Raises if the header lacks one of them."""
+    def read(self, files: CsvFolders) -> DataFrame:
+        """The rows with the table's declared columns and types. Raises if a header lacks one of them."""
         declared = SCHEMAS[self.table]
         renamed = {} if self.constants.get("agency") == AGENCY_A else OTHER_HEADINGS.get(self.table, {})
         wanted = {renamed.get(field.name, field.name): field for field in declared if field.name not in self.constants}
         rows = (
-            CsvFolder(self.folder)
-            .read({heading: field.dataType for heading, field in wanted.items()})
+            files.read(self.folder, {heading: field.dataType for heading, field in wanted.items()})
             .selectExpr(*(f"{heading} AS {field.name}" for heading, field in wanted.items()))
             .withColumns({name: F.lit(value).cast("string") for name, value in self.constants.items()})
         )
@@ -97,8 +94,6 @@ def ingest_csv_extracts(
         by_table[extract.table].append(extract)
     if not by_table.keys() & AGENCY_EXTRACTS.keys():
         raise ExtractLayoutError(f"{csv_dir} holds no agency's extracts")
-    # All headers are checked before anything is written.
-    tables = for_each(spark, lambda table: stack(extract.read() for extract in by_table[table]), by_table)
     destination = output_folder(spark, output_dir)
 
     def store(table: str) -> DataFrame:
@@ -107,10 +102,18 @@ def ingest_csv_extracts(
             return StoredTable(destination / table).replace(rows)
         return StoredTable(destination / table, agency).replace(rows, AGENCY)
 
-    stored = for_each(spark, store, tables)
+    with passing_scratch():
+        # All files are checked before any table is written.
+        tables = for_each(spark, lambda table: _read_table(by_table[table]), by_table)
+        stored = for_each(spark, store, tables)
     return _control_totals({table: rows for table, rows in stored.items() if table in AGENCY_EXTRACTS})
 
 
+def _read_table(extracts: Sequence[CsvExtract]) -> DataFrame:
+    files = CsvFolders([extract.folder for extract in extracts])
+    return stack(extract.read(files) for extract in extracts)
+
+
 def _control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     counts = stack(value_counts(rows, AGENCY).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     text, n_rows = F.col("value_text"), F.col("n_rows")

@@ -1,67 +1,177 @@
-"""Folders of CSV files with a header, read without changing any value."""
+"""CSV files with a header: which of them can be read, what they are headed, and their rows."""
 
-import csv
-from collections.abc import Mapping
-from contextlib import closing
-from itertools import islice, tee
+import re
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 from grantmill.errors import ExtractLayoutError
-from grantmill.functions.names import quoted
+from grantmill.functions.names import text_array
+from grantmill.operators.joins import attach, match, stack
+from grantmill.sources.csv_records import MAX_RECORD_BYTES, cell_value, split_records, text_lines
 from grantmill.sources.locations import Location
 from grantmill.sources.schemas import TEXT
+from grantmill.sources.scratch import materialize
 from grantmill.sources.versions import partition_value
 
-# RFC 4180 text, taken as it stands. Each file's header is checked, and a malformed row stops the load.
-CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "multiLine": True,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "nanValue": "nan",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-}
-
-
-class CsvFolder:
-    """Files that share their header and their line end."""
-
-    def __init__(self, folder: Location):
-        self.folder = folder
-        with closing(next(folder.entries()).lines()) as lines:
-            parsed, raw = tee(lines)
-            records = csv.reader(parsed)
-            self.headings = next(records, [])
-            self._header_text = "".join(islice(raw, records.line_num))
-
-    def read(self, types: Mapping[str, DataType]) -> DataFrame:
-        """All columns: those in ``types``, which the header must have, with their type, and the others as text.
-
-        Told that lines end in CR LF, Spark would also rewrite each CR LF inside a value. So lines are split at
-        LF, and the CR that stays on the last value is taken off. Only if that value is quoted and itself ends
-        in a lone CR does it lose a character.
+# The names of CSV files among others, as a pattern for Spark's readers. A compressed file is read by one task.
+CSV_NAMES = "*.[cC][sS][vV]{,.gz}"
+NO_HEADER = "the file is empty"
+
+_OPENING_BYTES = 1 << 20
+
+
+class CsvFiles:
+    """The files in or below some ``places``, or those whose names fit a ``pattern``. A place may be a file itself.
+
+    Every record of every file is judged. The stored table ``files`` then has each file's ``place`` by number, its
+    ``path``, ``headings`` and ``n_rows``, and as ``problem`` the first reason why it cannot be read, or null.
+
+    An empty heading becomes ``unnamed``; it and a repeated one get their position from 1, as in ``name.3``. A blank
+    line is a row only in a file with one column. Any other row must have as many values as the header.
+    """
+
+    def __init__(
+        self, places: Sequence[Location], pattern: str | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+    ):
+        spark = places[0].spark
+        self.places = list(places)
+        ends = list(map(self.line_end, places))
+        scans = [
+            spark.read.text(place.path, lineSep=end, pathGlobFilter=pattern, recursiveFileLookup=True)
+            for place, end in zip(places, ends)
+        ]
+        # A scan's rows name a local file without the two slashes that its listing has.
+        listed = {re.sub(r"\A(\w+):///", r"\1:/", uri): n for n, scan in enumerate(scans) for uri in scan.inputFiles()}
+        self.n_files = len(listed)
+        self._listing = spark.createDataFrame(
+            pa.table([list(listed.values()), list(listed), list(map(unquote, listed))], ["place", "file", "path"]),
+            "place int, file string, path string",
+        )
+        self._lines = stack(text_lines(scan, number, ends[number]) for number, scan in enumerate(scans))
+        self._max_record_bytes = max_record_bytes
+
+    def line_end(self, place: Location) -> str:
+        """The character at which the lines of a place's files are cut."""
+        return "\n"
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The ``split_records`` of all files."""
+        return split_records(self._lines, self._max_record_bytes)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        judged = attach(self._listing, _judge_files(self.records), ["file"])
+        problem = F.when(F.isnull("n_rows"), NO_HEADER).otherwise(F.col("problem"))
+        return materialize(judged.withColumn("problem", problem))
+
+    def rows(self, files: DataFrame) -> DataFrame:
+        """The ``line`` and ``cells`` of each row of some readable ``files``, with that table's other columns."""
+        described = files.withColumn("has_one_column", F.size("headings") == 1).drop("headings")
+        rows = match(self.records.where("NOT is_header"), described, ["place", "file"])
+        return rows.where("has_one_column OR NOT is_blank").drop("is_header", "is_blank", "fault", "has_one_column")
+
+
+class CsvFolders(CsvFiles):
+    """Folders whose files must all be readable, unless they are empty. Their columns may be in any order.
+
+    If the lines of a folder's first file end in CR alone, those of all its files must.
+    """
+
+    def line_end(self, place: Location) -> str:
+        first = next((entry for entry in place.entries() if not entry.is_folder()), None)
+        opening = first.read_opening(_OPENING_BYTES) if first else b""
+        return "\r" if re.match(rb'(?:"[^"]*+"|[^"\r\n]++)*+\r(?!\n)', opening) else "\n"
+
+    def headings(self, folder: Location) -> list[str]:
+        """The headings that any of a folder's files has."""
+        return list(dict.fromkeys(heading for header in self._headers[folder].values() for heading in header))
+
+    def read(self, folder: Location, types: Mapping[str, DataType], optional: Sequence[str] = ()) -> DataFrame:
+        """The columns in ``types``, which every file must have, and then the ``optional`` ones as text.
+
+        A value that is not of its column's type stops the job with a message that names its file and line.
         """
-        if absent := [heading for heading in types if heading not in self.headings]:
-            raise ExtractLayoutError(f"the files in {self.folder.path} lack the columns {absent}")
-        *fields, last = (StructField(heading, types.get(heading, TEXT)) for heading in self.headings)
-        reader = self.folder.spark.read.options(**CSV_OPTIONS, lineSep="\r" if self._header_text[-1] == "\r" else "\n")
-        if not self._header_text.endswith("\r\n"):
-            return reader.csv(self.folder.path, StructType([*fields, last]))
-        as_read = last.name if self._header_text.endswith('"\r\n') else f"{last.name}\r"
-        rows = reader.csv(self.folder.path, StructType([*fields, StructField(as_read, TEXT)]))
-        value = F.nullif(F.regexp_replace(F.col(quoted(as_read)), r"\r\z", ""), F.lit(""))
-        return rows.withColumn(as_read, value.cast(last.dataType)).toDF(*self.headings)
+        for path, header in self._headers[folder].items():
+            if absent := [heading for heading in types if heading not in header]:
+                raise ExtractLayoutError(f"{path} lacks the columns {absent}")
+        wanted = {**types, **dict.fromkeys(optional, TEXT)}
+        positions = F.transform(text_array(wanted), lambda heading: F.array_position("headings", heading) - 1)
+        own = self.files.where(F.col("place") == self.places.index(folder))
+        rows = self.rows(own.withColumn("positions", positions.cast("array<int>")))
+        cells = rows.selectExpr("path", "line", *(f"get(cells, positions[{n}]) AS _{n}" for n in range(len(wanted))))
+        values = (_typed(cell_value(F.col(f"_{n}")), kind) for n, kind in enumerate(wanted.values()))
+        return cells.select(*values).toDF(*wanted)
+
+    @cached_property
+    def _headers(self) -> dict[Location, dict[str, list[str]]]:
+        """Each folder's different headers, by the first file that has them."""
+        if unreadable := self.files.where(F.col("problem") != NO_HEADER).orderBy("path").first():
+            raise ExtractLayoutError(f"{unreadable.path} cannot be read: {unreadable.problem}")
+        headers = {folder: {} for folder in self.places}
+        different = self.files.where("problem IS NULL").groupBy("place", "headings").agg(F.min("path").alias("path"))
+        for place, header, path in sorted(different.collect(), key=lambda row: row.path):
+            headers[self.places[place]][path] = header
+        return headers
 
 
 def named_subfolders(folder: Location) -> list[tuple[str | None, Location]]:
     """Each subfolder with the value that its name stands for; that of an empty value is None."""
     return [(partition_value(child.name), child) for child in folder.children() if child.is_folder()]
+
+
+def agency_folders(folder: Location, agency: str | None = None) -> dict[tuple[str, str], Location]:
+    """The folders ``<agency>/<name>`` that hold anything, by both names, for one agency or for all."""
+    return {
+        (owner or "", name): files
+        for owner, own in named_subfolders(folder)
+        for name, files in named_subfolders(own)
+        if agency in (None, owner or "") and any(files.entries())
+    }
+
+
+def _judge_files(records: DataFrame) -> DataFrame:
+    """Records of one shape are counted where they are read, so only a few rows for each file are shuffled."""
+    header = F.when(F.col("is_header"), F.col("cells")).alias("header")
+    shapes = records.groupBy("file", "fault", "is_blank", F.size("cells").alias("n_cells"), header).agg(
+        F.min("line").alias("line"), F.count_if(~F.col("is_header")).alias("n_records")
+    )
+    headed = shapes.withColumn("headings", F.max(_distinct_headings(F.col("header"))).over(Window.partitionBy("file")))
+    n_columns = F.size("headings")
+    is_row = ~F.col("is_blank") | (n_columns == 1)
+    uneven = F.format_string("the row has %d values, the header %d", "n_cells", n_columns)
+    fault = F.coalesce(
+        "fault",
+        F.when(F.size(F.array_distinct("headings")) < n_columns, "the headings cannot be told apart"),
+        F.when(is_row & (F.col("n_cells") != n_columns), uneven),
+    )
+    problem = F.concat(F.lit("line "), "line", F.lit(": "), fault)
+    return headed.groupBy("file").agg(
+        F.first("headings").alias("headings"),
+        F.sum(F.when(is_row, F.col("n_records"))).alias("n_rows"),
+        F.min_by(problem, F.when(fault.isNotNull(), F.col("line"))).alias("problem"),
+    )
+
+
+def _distinct_headings(header: Column) -> Column:
+    def told_apart(headings: Column) -> Column:
+        def numbered(heading: Column, at: Column) -> Column:
+            stand_in = F.concat_ws(".", F.coalesce(heading, F.lit("unnamed")), at + 1)
+            return F.when(F.array_position(headings, heading) > at, heading).otherwise(stand_in)
+
+        return F.transform(headings, numbered)
+
+    return F.transform(F.array(F.transform(header, cell_value)), told_apart)[0]
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    if kind == TEXT:
+        return text
+    refusal = F.format_string(f"%s, line %d: '%s' is no {kind.simpleString()}", "path", "line", text)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), F.raise_error(refusal)))

@@ -1,12 +1,13 @@
 """Paths on any file system that Spark can reach: local disks, HDFS or object stores."""
 
-import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+_LONGEST_ARRAY = (1 << 31) - 1
+
 
 @dataclass(frozen=True)
 class Location:
@@ -51,14 +52,14 @@ class Location:
 
     def read_text(self) -> str:
         """The file's UTF-8 text."""
-        return "".join(self.lines())
+        return self.read_opening(_LONGEST_ARRAY).decode()
 
-    def lines(self) -> Iterator[str]:
-        """The lines of a UTF-8 file with their own line ends, read only as far as the caller goes."""
+    def read_opening(self, n_bytes: int) -> bytes:
+        """The first bytes of the file, or all if it has fewer."""
         files, path = self.hadoop()
         stream = files.open(path)
         try:
-            yield from io.TextIOWrapper(_HadoopReader(stream), "utf-8-sig", errors="replace", newline="")
+            return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
@@ -77,14 +78,3 @@ class Location:
         """The JVM's ``FileSystem`` and ``Path`` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-class _HadoopReader(io.RawIOBase):
-    def __init__(self, stream):
-        self.stream = stream
-
-    def readable(self) -> bool:
-        return True
-
-    def read(self, size: int) -> bytes:
-        return bytes(self.stream.readNBytes(size))

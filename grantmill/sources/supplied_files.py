@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from grantmill.functions.names import quoted
 from grantmill.operators.columns import measure_columns
 from grantmill.operators.joins import stack
-from grantmill.sources.csv_files import CsvFolder, named_subfolders
+from grantmill.sources.csv_files import CsvFolders, named_subfolders
 from grantmill.sources.extracts import without_non_numbers
 from grantmill.sources.locations import Location
 from grantmill.sources.schemas import INT, LONG, TEXT
@@ -26,7 +26,7 @@ class SuppliedFiles:
         self.spark = folder.spark
         self.known = {"n_proj": LONG, "anulado": INT} if origin == "annulments" else {"n_proj": LONG}
         self.by_agency = {
-            owner or "": CsvFolder(files)
+            owner or "": CsvFolders([files])
             for owner, origins in named_subfolders(folder)
             for name, files in named_subfolders(origins)
             if agency in (None, owner or "") and name == origin and any(files.entries())
@@ -35,12 +35,19 @@ class SuppliedFiles:
     def read(self) -> DataFrame:
         """All rows. A column that only another agency's files have is null."""
         fields = [StructField(name, kind) for name, kind in {"agency": TEXT, **self.known}.items()]
-        own = (files.read(self.known).withColumn("agency", F.lit(agency)) for agency, files in self.by_agency.items())
+        own = (self._read(agency).withColumn("agency", F.lit(agency)) for agency in self.by_agency)
         rows = stack([self.spark.createDataFrame([], StructType(fields)).limit(0), *own], allow_missing=True)
         types = _number_types(rows, rows.columns[len(fields) :])
         numbers = {name: F.col(quoted(name)).cast(kind) for name, kind in types.items()}
         return without_non_numbers(rows.withColumns(numbers))
 
+    def headings(self, agency: str) -> list[str]:
+        return self.by_agency[agency].headings(*self.by_agency[agency].places)
+
+    def _read(self, agency: str) -> DataFrame:
+        unknown = [heading for heading in self.headings(agency) if heading not in self.known]
+        return self.by_agency[agency].read(*self.by_agency[agency].places, self.known, unknown)
+
 
 def _number_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
     """The narrowest type of each text column that holds nothing but numbers."""

@@ -21,7 +21,7 @@ def load(spark, tmp_path):
     return ingest
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_every_text_survives(tmp_path, load, line_end):
     texts = [' say "x", ', "a\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", " ", "#", "null", "ç😀", "x" * 9_000, "#"]
     rows = [[1, 1, 1, text, "2020-01-02 03:04:05.000006"] for text in [*texts, ""]]
@@ -31,7 +31,7 @@ def test_every_text_survives(tmp_path, load, line_end):
 
 
 def test_the_last_value_of_a_windows_line_survives_too(tmp_path, load):
-    texts = [" padded ", "cr\r\nlf\r\n", "lone\rcr", 'say "x"', "two\nlines"]
+    texts = [" padded ", "cr\r\nlf\r\n", "ends in\r", "lone\rcr", 'say "x"', "two\nlines"]
     rows = [[1, 1, 1, "2020-01-02", text] for text in [*texts, ""]]
     header = ["n_proj", "n_doc", "n_linha", "loaded_at", "evt_data"]
     write_csv(tmp_path / "csv/a/request_events/1.csv", [header, *rows], line_end="\r\n")
@@ -90,6 +90,6 @@ def test_one_bad_file_among_good_ones_stores_nothing(spark, tmp_path, load, rows
     for name in "13":
         write_csv(tmp_path / f"csv/a/request_events/{name}.csv", [EVENT_HEADER, [1, 1, 1, "", "2020-01-01"]])
     write_csv(tmp_path / "csv/a/request_events/2.csv", rows)
-    with pytest.raises(Exception, match=r"2\.csv|lack the columns"):
+    with pytest.raises(Exception, match=r"2\.csv"):
         load()
     assert Extracts(spark, str(tmp_path / "stored")).agency_tables() == []
