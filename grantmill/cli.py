@@ -22,7 +22,7 @@ from grantmill.sources.retention import superseded_folders
 from grantmill.vocabulary import RATIOS, TARGETS
 
 JOB_PACKAGES = ("audits", "models", "networks", "plans", "profiles", "reports", "streaming")
-JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "supplied_dir", "every", "files_per_batch")
+JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "supplied_dir", "docs_dir", "every", "files_per_batch")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -67,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=find_jobs(), metavar="NAME")
     job.add_argument("source_dir")
     job.add_argument("--output-dir", help="where a job that stores tables keeps them")
+    job.add_argument("--docs-dir", help="the source folder whose field_docs describe undeclared CSV extracts")
     job.add_argument("--every", help="keep a streaming job running with this interval, such as '5 minutes'")
     job.add_argument("--files-per-batch", type=int, help="the most files in one batch of a streaming job")
 

@@ -31,6 +31,19 @@ def number_array(numbers: Iterable[float | None]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<double>")
 
 
+def folded(name: str) -> str:
+    """What two names have in common if Spark takes them for the same."""
+    return name.upper().casefold()
+
+
+def free_name(name: str, suffix: str, taken: Iterable[str]) -> str:
+    """The name, with the suffix added as often as it takes to differ from all those ``taken``."""
+    used = set(map(folded, taken))
+    while folded(name) in used:
+        name += suffix
+    return name
+
+
 def storable_names(labels: Iterable[str]) -> dict[str, str]:
     """Map labels that come from the data to column names; ``label_of`` maps them back.
 
@@ -43,10 +56,10 @@ def storable_names(labels: Iterable[str]) -> dict[str, str]:
     for label in sorted(set(labels)):
         name = stem = re.sub(r"\$(?=~*\{)", "$~", label)
         copy = 1
-        while name.upper().casefold() in used or label_of(name) != label:
+        while folded(name) in used or label_of(name) != label:
             copy += 1
             name = f"{stem}~{copy}"
-        used.add(name.upper().casefold())
+        used.add(folded(name))
         names[label] = name
     return names
 

@@ -15,7 +15,7 @@ from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,12 @@ def partition_value(name: str) -> str | None:
     return None if value in ("", _EMPTY_PARTITION) else value
 
 
+def partition_values(names: Column) -> Column:
+    """``partition_value`` for a column of names, but with an empty text for an empty value."""
+    escaped = F.regexp_replace(names, rf"\A([^=]*=)?({_EMPTY_PARTITION}\z)?", "")
+    return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), escaped)
+
+
 @dataclass(frozen=True)
 class Version:
     """One folder of Parquet files, with the facts that its marker records."""

@@ -12,7 +12,7 @@ from grantmill.plans import ineligibility
 from grantmill.plans.full_run import supplied_feature_values
 from grantmill.plans.run import Run
 from grantmill.plans.supplied import store_supplied
-from grantmill.profiles.dictionary import profile_folder
+from grantmill.profiles.undeclared import profile_folder
 from tests.small_agency import write_small_agency
 from tests.support import tuples, write_csv
 
@@ -54,6 +54,8 @@ def test_any_table_in_a_folder_can_be_profiled(spark, tmp_path):
     columns = {"value": pa.array([0.0, -0.0, math.nan, 3.0], pa.float32()), "a.b c": ["1", "1", "01", None]}
     pq.write_table(pa.table(columns | {"agency": instants, "raw": [b"\xfe", b"\xff"] * 2}), tmp_path / "new.parquet")
     pq.write_table(pa.table({"n": pa.array([], pa.int64())}), tmp_path / "empty.parquet")
+    write_csv(tmp_path / "raw/deep/1.csv", [["n"], [1], ["1.0"], [4]])
+    write_csv(tmp_path / "raw.csv", [["n"]])
     (tmp_path / "notes.txt").write_text("not a table")
     shown = "table_name", "column_name", "n_null", "n_distinct", "pct_top", "mean_value", "p75"
     assert tuples(profile_folder(spark, str(tmp_path)), *shown) == [
@@ -62,6 +64,29 @@ def test_any_table_in_a_folder_can_be_profiled(spark, tmp_path):
         ("new", "agency", 0, 2, 75, None, None),
         ("new", "raw", 0, 2, 50, None, None),
         ("new", "value", 1, 2, 50, 1, 1.5),
+        ("raw.csv", "n", 0, 0, None, None, None),
+        ("raw/deep/1.csv", "n", 0, 2, 66.67, 2, 2.5),
     ]
+    assert tuples(profile_folder(spark, str(tmp_path), ["raw.csv"]), "table_name") == [("raw.csv",)]
     with pytest.raises(ExtractLayoutError, match="absent"):
         profile_folder(spark, str(tmp_path), ["absent"])
+
+
+def test_nested_values_are_kept_apart_and_fields_get_entries_of_their_own(spark, tmp_path):
+    entries = [("a", 1), ("b", 2)]
+    columns = {
+        "tags": [["a, b"], ["a", "b"], [None], ["null"]],
+        "by_name": pa.array([entries, entries[::-1], [], None], pa.map_(pa.string(), pa.int8())),
+        "at": [{"x": 0.0, "in": {"n": 1}}, {"x": -0.0, "in": {"n": 1}}, {"x": math.inf, "in": {"n": 4}}, None],
+        "at.x": [7] * 4,
+    }
+    pq.write_table(pa.table(columns), tmp_path / "nested.parquet")
+    assert tuples(profile_folder(spark, str(tmp_path)), "column_name", "n_null", "n_distinct", "top_count", "p50") == [
+        ("at", 1, 2, 2, None),
+        ("at.in", 1, 2, 2, None),
+        ("at.in.n", 1, 2, 2, 1),
+        ("at.x", 0, 1, 4, 7),
+        ("at.x~", 2, 1, 2, 0),
+        ("by_name", 1, 2, 2, None),
+        ("tags", 0, 4, 1, None),
+    ]
