@@ -1,7 +1,5 @@
 """Suppliers that turn up in the same projects."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def supplier_pair_flags(spark: SparkSession, source_dir: str, agency: str | None
         "first_companion",
         "n_companions",
         "pares_fornc_dif_projs",
-        flag(F.col("n_repeated") > 0).alias("any_repeated"),
+        flag(F.col("has_repeated")).alias("any_repeated"),
     )
 
 
@@ -56,12 +54,11 @@ def supplier_rings(spark: SparkSession, source_dir: str, agency: str | None = No
 def rings(memberships: DataFrame) -> DataFrame:
     """Each linked supplier with its number of links, and its ring's smallest supplier, size and joint projects."""
     links = Links.among(memberships, AGENCY, RING_SHARE)
-    links = replace(links, pairs=materialize(links.pairs))
-    members = connected_components(links.spanning_edges(), AGENCY).withColumnRenamed("node", "member")
+    members = connected_components(links.spanning_edges, AGENCY).withColumnRenamed("node", "member")
     member, ring = ["agency", "member"], ["agency", "component"]
     sizes = members.groupBy(*ring).agg(F.min("member").alias("ring_nif"), F.count("*").alias("ring_size"))
     presence = match(memberships, members, member).groupBy(*ring, "group").agg(F.count("*").alias("n_present"))
     projects = presence.groupBy(*ring).agg(F.count_if(F.col("n_present") > 1).alias("ring_projects"))
-    return attach(attach(members, links.per_member(), member), attach(sizes, projects, ring), ring).selectExpr(
+    return attach(attach(members, links.per_member, member), attach(sizes, projects, ring), ring).selectExpr(
         "agency", "member AS nif_fornecedor", "n_links", "ring_nif", "ring_size", "ring_projects"
     )

@@ -50,6 +50,11 @@ def stack(frames: Iterable[DataFrame], *, allow_missing: bool = False) -> DataFr
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=allow_missing), frames)
 
 
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply. Spark may not merge these partitions for looking small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     for name in on:
         if left.schema[name].dataType != right.schema[name].dataType:

@@ -5,14 +5,15 @@ Members of different scopes never meet.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from grantmill.operators.joins import attach, mark_matching, match
+from grantmill.operators.bitmaps import LargeGroups
+from grantmill.operators.joins import attach, keep_matching, match, spread, stack
 from grantmill.operators.ordering import top_rows
-from grantmill.sources.scratch import materialize, materialize_counted
+from grantmill.sources.scratch import materialize
 
 BLOCK_SIZE = 256
 
@@ -34,35 +35,51 @@ def first_companions(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def companion_counts(memberships: DataFrame, scope: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Per member, ``n_companions`` (distinct others in its groups) and ``n_repeated`` (those met twice or more).
+    """Per member, ``n_companions`` (distinct others in its groups) and ``has_repeated`` (any met twice or more).
 
-    Group sizes count every meeting. Only pairs that meet repeatedly are counted too often, so only they
-    have to be found.
+    Large groups are united as bitmaps. The sizes of the small ones count every further meeting, so only those
+    pairs have to be found that are counted more than once.
     """
-    sized = _with_group_size(memberships, scope)
-    meetings = sized.selectExpr(*scope, "member", "group_size - 1 AS met", "0 AS n_links")
-    repeated = Links.among(memberships, scope, block_size=block_size).per_member()
-    surplus = repeated.selectExpr(*scope, "member", "n_links - n_meetings AS met", "n_links")
-    return meetings.unionByName(surplus).groupBy(*scope, "member").agg(
-        F.sum("met").alias("n_companions"), F.sum("n_links").alias("n_repeated")
+    meetings = _Meetings(memberships, scope, None, block_size)
+    in_small = meetings.memberships.selectExpr(*scope, "member", "if(is_large, 0, group_size - 1) AS n")
+    surplus = meetings.repeated_pairs().selectExpr(
+        *scope, "explode(array(x, y)) AS member", "int(n_large = 0) - n_small AS n", "true AS has_repeated"
     )
+    parts = [in_small, surplus]
+    if meetings.has_large:
+        parts.append(LargeGroups(meetings.in_large, scope).companions())
+        parts.append(repeatedly_met(meetings.in_large, scope).withColumn("has_repeated", F.lit(True)))
+    return stack(parts, allow_missing=True).groupBy(*scope, "member").agg(
+        F.sum("n").alias("n_companions"), (F.count("has_repeated") > 0).alias("has_repeated")
+    )
+
+
+def repeatedly_met(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The members that share two groups with another: those on a cycle of two members and two groups.
+
+    Each cycle is sought from its largest vertex (Chiba and Nishizeki, 1985). So a few huge groups are paired
+    through their members, and a few busy members through their groups, and a membership costs only the smaller of
+    its group's size and its member's number of groups.
+    """
+    sized = _with_group_size(memberships.select(*scope, "group", "member"), scope)
+    n_groups = memberships.groupBy(*scope, "member").agg(F.count("*").alias("member_size"))
+    edges = materialize(attach(sized, n_groups, [*scope, "member"]).where("least(group_size, member_size) > 1"))
+    ends = [*scope, "start", "other"]
+    by_group, by_member = _cycle_paths(edges, scope, "member", "group"), _cycle_paths(edges, scope, "group", "member")
+    member_pairs, group_pairs = (paths.groupBy(*ends).count().where("count > 1") for paths in (by_group, by_member))
+    at_ends = member_pairs.selectExpr(*scope, "explode(array(start, other)) AS member")
+    return at_ends.unionByName(keep_matching(by_member, group_pairs, ends).select(*scope, "member")).distinct()
 
 
-@dataclass(frozen=True)
-class Links:
+class Links(NamedTuple):
     """The pairs of members that share enough groups, in a form that large groups do not blow up.
 
-    Members that are in the very same large groups form a *class*, which is paired as if it were one member.
-    ``class_links`` has, in both directions, each ``class`` and a member of each ``other`` class whose ``n_shared``
-    large groups link all their members; ``n_others`` is the number of links that this gives each member.
-    ``pairs`` has the linked members ``x`` and ``y`` that share a small group, with all their ``n_shared``
-    groups, and as ``n_by_class`` those that ``class_links`` already stands for.
+    ``per_member`` has each linked ``member`` with its ``n_links``. ``spanning_edges`` has few edges from ``source``
+    to ``target`` that connect the same members as all the links would.
     """
 
-    scope: Sequence[str]
-    classes: DataFrame
-    class_links: DataFrame
-    pairs: DataFrame
+    per_member: DataFrame
+    spanning_edges: DataFrame
 
     @classmethod
     def among(
@@ -70,53 +87,71 @@ class Links:
     ) -> "Links":
         """Link the members that share at least two groups and, if given, ``one_in`` so many of each one's groups.
 
-        This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Of two shared groups, the smaller is
-        the largest group of neither member. So each member's largest group is set aside while candidates
-        are formed. Of the two groups set aside for a pair only the smaller can be shared, and one lookup
-        tells whether it is. A group is large if it has more than ``block_size`` members.
+        Bitmaps give the links for which large groups suffice. Any other pair also shares a small group.
         """
-        rest = materialize(_without_largest(memberships, scope, one_in, block_size))
-        in_large = rest.where("is_large").select(*scope, "group", "member.class", "member")
-        classes = in_large.select(*scope, "member.member", "class").distinct()
-        delegates = in_large.groupBy(*scope, "group", "class").agg(
-            F.min("member").withField("class_size", F.count("*")).alias("member")
-        )
-        class_pairs = _class_pairs(delegates, memberships, scope)
-
-        by_class = [*scope, "x_class", "y_class"]
-        known = class_pairs.selectExpr(*by_class, "n_shared AS n_large", "if(is_linked, n_all, 0) AS n_by_class")
-        candidates = _candidates(shared_group_counts(rest.where("NOT is_large"), scope, block_size))
-        counted = attach(candidates, known, by_class).withColumn("n_shared", F.expr("n_shared + zeroifnull(n_large)"))
-        pairs = _with_largest(counted, memberships, scope).where("is_linked").selectExpr(
-            *scope, "x.member AS x", "y.member AS y", "n_all AS n_shared", "zeroifnull(n_by_class) AS n_by_class"
-        )
-        sides = "if(x = y, array(struct(x, y)), array(struct(x, y), struct(y AS x, x AS y)))"
-        class_links = class_pairs.where("is_linked").selectExpr(*scope, "n_all", f"inline({sides})").selectExpr(
-            *scope, "x.class", "y.member AS other", "n_all AS n_shared", "y.class_size - int(x = y) AS n_others"
-        )
-        return cls(scope, classes, class_links.where("n_others > 0"), pairs)
+        meetings = _Meetings(memberships, scope, one_in, block_size)
+        further = meetings.repeated_pairs().where("n_large < needs AND needs <= n_large + n_small")
+        edges = materialize(further.selectExpr(*scope, "x AS source", "y AS target"))
+        counts = edges.selectExpr(*scope, "explode(array(source, target)) AS member", "1L AS n")
+        if meetings.has_large:
+            large_counts, large_edges = LargeGroups(meetings.in_large, scope).links()
+            counts, edges = counts.unionByName(large_counts), edges.unionByName(large_edges)
+        return cls(counts.groupBy(*scope, "member").agg(F.sum("n").alias("n_links")), edges)
 
-    def per_member(self) -> DataFrame:
-        """Each linked ``member`` with its ``n_links`` and the ``n_meetings`` that they stand for."""
-        of_class = self.class_links.groupBy(*self.scope, "class").agg(
-            F.sum("n_others").alias("n_links"), F.sum(F.col("n_others") * F.col("n_shared")).alias("n_meetings")
-        )
-        beyond_class = self.pairs.selectExpr(
-            *self.scope,
-            "explode(array(x, y)) AS member",
-            "int(n_by_class = 0) AS n_links",
-            "n_shared - n_by_class AS n_meetings",
+
+class _Meetings:
+    """Stored ``memberships`` that describe their member as ``LargeGroups`` wants it, and say if the group ``is_large``.
+
+    A group is large if it has more than ``block_size`` members.
+    """
+
+    def __init__(self, memberships: DataFrame, scope: Sequence[str], one_in: int | None, block_size: int):
+        sized = _with_group_size(memberships, scope).withColumn("is_large", F.col("group_size") > block_size)
+        n_groups, is_large = F.count("*"), F.col("is_large")
+        largest = F.max(F.struct("group_size", "group"))
+        traits = sized.groupBy(*scope, "member").agg(
+            n_groups.alias("n_groups"),
+            (F.greatest(F.lit(2), F.ceil(n_groups / one_in)) if one_in else F.lit(2)).alias("needs"),
+            F.count_if(is_large).alias("n_large"),
+            F.bit_xor(F.when(is_large, F.xxhash64("group")).otherwise(0)).alias("class"),
+            largest["group"].alias("largest"),
+            largest["group_size"].alias("largest_size"),
         )
-        both = match(self.classes, of_class, [*self.scope, "class"]).drop("class").unionByName(beyond_class)
-        return both.groupBy(*self.scope, "member").agg(*(F.sum(name).alias(name) for name in ("n_links", "n_meetings")))
+        seen = Observation()
+        self.scope = scope
+        self.memberships = materialize(attach(sized, traits, [*scope, "member"]).observe(seen, F.count_if(is_large)))
+        self.has_large = any(seen.get.values())
+        self.in_large = self.memberships.where(is_large)
+
+    def repeated_pairs(self) -> DataFrame:
+        """The members ``x`` and ``y`` that share ``n_small`` groups, at least one, and with ``n_large`` at least two.
 
-    def spanning_edges(self) -> DataFrame:
-        """Few edges from ``source`` to ``target`` that connect the same members as all the links would."""
-        by_class = [*self.scope, "class"]
-        hubs = self.class_links.groupBy(*by_class).agg(F.min("other").alias("target"))
-        ends = self.classes.unionByName(self.class_links.selectExpr(*by_class, "other AS member"))
-        to_hubs = match(ends, hubs, by_class).selectExpr(*self.scope, "member AS source", "target")
-        return to_hubs.unionByName(self.pairs.selectExpr(*self.scope, "x AS source", "y AS target"))
+        ``needs`` is what the more demanding of them needs. Pairs of which one has too few groups for that are left out.
+        """
+        scope, described = self.scope, F.struct("n_large", "class", "member", "needs", "n_groups")
+        in_small = spread(self.memberships.where("NOT is_large AND n_groups > 1"), [*scope, "group"])
+        met = (
+            in_small.groupBy(*scope, "group")
+            .agg(F.collect_list(described).alias("members"))
+            .withColumn("one", F.explode("members"))
+            .withColumn("other", F.explode("members"))
+            .where("one < other AND one.needs <= other.n_groups AND other.needs <= one.n_groups")
+            .selectExpr(
+                *scope,
+                *("one.member AS x", "other.member AS y", "one.class AS x_class", "other.class AS y_class"),
+                "greatest(one.needs, other.needs) AS needs",
+            )
+        )
+        pairs = met.groupBy(*met.columns).agg(F.count("*").alias("n_small"))
+        if not self.has_large:
+            return pairs.where("n_small > 1").withColumn("n_large", F.lit(0))
+        # Of two classes, that of ``x`` has fewer large groups, so it is the one whose groups are tried.
+        pairs, classes = materialize(pairs), [*scope, "x_class", "y_class"]
+        groups = self.in_large.select(*scope, "class", "group").distinct()
+        tried = match(pairs.select(*classes).distinct(), groups.toDF(*scope, "x_class", "group"), [*scope, "x_class"])
+        shared = keep_matching(tried, groups.toDF(*scope, "y_class", "group"), [*scope, "y_class", "group"])
+        counted = attach(pairs, shared.groupBy(*classes).agg(F.count("*").alias("n_large")), classes)
+        return counted.fillna(0, ["n_large"]).where("n_small + n_large > 1")
 
 
 def shared_group_counts(memberships: DataFrame, scope: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -134,12 +169,9 @@ def shared_group_counts(memberships: DataFrame, scope: Sequence[str], block_size
         .agg(F.collect_list("member").alias("members"))
     )
     tile = [*scope, "group", "low", "high"]
-    # A fixed number of partitions keeps Spark from merging tiles because they look small before they are expanded.
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     tiles = (
-        blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(partitions, *tile)
+        spread(paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}), tile)
         .groupBy(*tile)
         .agg(
             F.first(F.when(F.col("block") == F.col("low"), F.col("members")), ignorenulls=True).alias("lows"),
@@ -160,45 +192,16 @@ def _with_group_size(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
     return attach(memberships, sizes, [*scope, "group"])
 
 
-def _without_largest(memberships: DataFrame, scope: Sequence[str], one_in: int | None, block_size: int) -> DataFrame:
-    """All memberships but each member's largest, with ``is_large``, and ``member`` as a struct that describes it."""
-    sized = _with_group_size(memberships, scope).withColumns(
-        {"rank": F.struct("group_size", "group"), "is_large": F.col("group_size") > block_size}
-    )
-    n_groups = F.count("*")
-    needed = F.greatest(F.lit(2), F.ceil(n_groups / one_in)) if one_in else F.lit(2)
-    large_groups = F.bit_xor(F.when(F.col("is_large"), F.xxhash64("group")))
-    traits = sized.groupBy(*scope, "member").agg(
-        F.max("rank").alias("largest"),
-        F.xxhash64(needed, large_groups).alias("class"),
-        needed.alias("needed"),
-        n_groups.alias("n_groups"),
-    )
-    described = F.struct("largest", "class", "member", "needed", "n_groups").alias("member")
-    rest = attach(sized, traits, [*scope, "member"]).where("rank != largest")
-    return rest.select(*scope, "group", "is_large", described)
-
+def _cycle_paths(edges: DataFrame, scope: Sequence[str], end: str, middle: str) -> DataFrame:
+    """The paths from a ``start`` through a ``middle`` to an ``other`` of the kind ``end``, if the start outranks both.
 
-def _class_pairs(delegates: DataFrame, memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each class with itself and with those it shares a large group with, judged by large groups alone."""
-    delegates, n_delegates = materialize_counted(delegates)
-    within = delegates.groupBy(*scope, "member").count()
-    met = shared_group_counts(delegates, scope).unionByName(
-        within.selectExpr(*scope, "member AS x", "member AS y", "count AS n_shared")
+    A larger vertex outranks a smaller one. The neighbours of a large middle are met in blocks, by several tasks.
+    """
+    via, n_blocks = [*scope, middle, "block"], F.ceil(F.col(f"{middle}_size") / BLOCK_SIZE)
+    rank = F.struct(F.col(f"{end}_size").alias("size"), F.col(end).alias("id"))
+    starts = edges.where(F.col(f"{end}_size") >= F.col(f"{middle}_size")).select(
+        *scope, middle, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), rank.alias("start")
     )
-    judged = _with_largest(met.selectExpr("*", "x.class AS x_class", "y.class AS y_class"), memberships, scope)
-    return materialize(judged) if n_delegates else judged.limit(0)
-
-
-def _candidates(met: DataFrame) -> DataFrame:
-    """Drop the pairs in which one member has too few groups for the other. Spark does so before it shuffles them."""
-    possible = met.where("x.needed <= y.n_groups AND y.needed <= x.n_groups")
-    return possible.selectExpr("*", "x.class AS x_class", "y.class AS y_class")
-
-
-def _with_largest(met: DataFrame, memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add ``n_all``, which also counts the group that was set aside if it is shared, and ``is_linked``."""
-    asked = met.selectExpr("*", "x.largest.group", "y.member")
-    checked = mark_matching(asked, memberships, [*scope, "group", "member"], "shares_largest")
-    counted = checked.withColumn("n_all", F.expr("n_shared + int(shares_largest)"))
-    return counted.withColumn("is_linked", F.expr("n_all >= greatest(x.needed, y.needed)"))
+    others = edges.select(*scope, middle, F.pmod(F.xxhash64(end), n_blocks).alias("block"), rank.alias("other"))
+    paths = spread(starts, via).join(spread(others, via), via).where("other < start")
+    return paths.selectExpr(*scope, middle, "start.id AS start", "other.id AS other")

@@ -95,7 +95,10 @@ def groups():
     dice = random.Random(3)
     members = [f"m{number}" for number in range(60)]
     small = {group: {"m7", *dice.sample(members, dice.randint(1, 4))} for group in range(2, 40)}
-    return {0: set(members), 1: set(members[20:]), 99: {"alone"}, **small}
+    # Enough members for bitmaps of several chunks, and two that share more groups than a narrow counter holds.
+    crowd = [f"c{number}" for number in range(4000)]
+    wide = {group: {"p", "q", *dice.sample(crowd, dice.randint(2, 90))} for group in range(100, 220)}
+    return {0: set(members), 1: set(members[20:]), 99: {"alone"}, **small, **wide}
 
 
 @pytest.fixture(scope="module")
@@ -116,16 +119,15 @@ def test_blocks_yield_every_pair_once(memberships, shared):
 
 @pytest.mark.parametrize("block_size", [3, 256])
 @pytest.mark.parametrize("one_in", [None, 2])
-def test_classes_and_prefix_filtering_miss_no_link(groups, memberships, shared, one_in, block_size):
+def test_bitmaps_and_pairs_together_miss_no_link(groups, memberships, shared, one_in, block_size):
     n_groups = Counter(member for members in groups.values() for member in members)
     linked = defaultdict(dict)
     for (x, y), n in shared.items():
         if n > 1 and (not one_in or n * one_in >= max(n_groups[x], n_groups[y])):
             linked[x][y] = linked[y][x] = n
     links = Links.among(memberships, ["scope"], one_in, block_size)
-    assert tuples(links.per_member()) == sorted(("s", x, len(own), sum(own.values())) for x, own in linked.items())
-    assert all(linked[x][y] == n for x, y, n in tuples(links.pairs, "x", "y", "n_shared"))
-    spanning = tuples(links.spanning_edges(), "source", "target")
+    assert tuples(links.per_member) == sorted(("s", x, len(own)) for x, own in linked.items())
+    spanning = tuples(links.spanning_edges, "source", "target")
     assert components_of(spanning) == components_of([(x, y) for x, own in linked.items() for y in own])
 
 
@@ -137,14 +139,15 @@ def components_of(edges: list[tuple]) -> list[list]:
     return sorted(map(sorted, components))
 
 
-def test_companions_without_forming_all_pairs(memberships, shared):
+@pytest.mark.parametrize("block_size", [0, 3, 256])
+def test_companions_without_forming_all_pairs(memberships, shared, block_size):
     met = defaultdict(dict, alone={})
     for (x, y), n in shared.items():
         met[x][y] = met[y][x] = n
     first = {member: min(others.items(), default=(None, 0)) for member, others in met.items()}
-    counts = {member: (len(others), sum(n > 1 for n in others.values())) for member, others in met.items()}
+    counts = {member: (len(others), any(n > 1 for n in others.values())) for member, others in met.items()}
     assert {row[1]: row[2:] for row in first_companions(memberships, ["scope"]).collect()} == first
-    assert {row[1]: row[2:] for row in companion_counts(memberships, ["scope"]).collect()} == counts
+    assert {row[1]: row[2:] for row in companion_counts(memberships, ["scope"], block_size).collect()} == counts
 
 
 def test_components_of_a_long_chain_a_star_and_separate_scopes(spark):

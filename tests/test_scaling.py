@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from grantmill.networks.suppliers import rings
 from grantmill.operators.joins import attach
 from grantmill.operators.ordering import greatest_rows, running_totals, top_rows
-from grantmill.operators.pairs import companion_counts
+from grantmill.operators.pairs import Links, companion_counts
 from grantmill.plans.applications import funding_mix
 from grantmill.plans.lines import line_flags
 from tests.support import tuples
@@ -60,20 +62,51 @@ def test_top_rows_are_cut_before_the_shuffle(hot_rows, plan_of):
 def test_a_group_of_all_members_forms_no_pairs(spark):
     # Pairing within group -1 would take five billion rows.
     members = spark.range(100_000).selectExpr("'s' AS scope", "explode(array(-1L, id div 2)) AS group", "id AS member")
-    counts = companion_counts(members, ["scope"]).groupBy("n_companions", "n_repeated").count()
-    assert tuples(counts) == [(99_999, 1, 100_000)]
+    counts = companion_counts(members, ["scope"]).groupBy("n_companions", "has_repeated").count()
+    assert tuples(counts) == [(99_999, True, 100_000)]
+    assert tuples(Links.among(members, ["scope"]).per_member.groupBy("n_links").count()) == [(1, 100_000)]
 
 
 def test_two_hot_projects_with_the_same_suppliers_form_no_pairs(spark):
     # Each of 100,000 suppliers is in both hot projects, and in a small one with one other supplier.
     projects = "explode(array(-1L, -2L, id div 2)) AS group"
     members = spark.range(100_000).selectExpr("'a' AS agency", projects, "id AS member")
-    counts = companion_counts(members, ["agency"]).groupBy("n_companions", "n_repeated").count()
-    assert tuples(counts) == [(99_999, 99_999, 100_000)]
+    counts = companion_counts(members, ["agency"]).groupBy("n_companions", "has_repeated").count()
+    assert tuples(counts) == [(99_999, True, 100_000)]
     circles = rings(members).groupBy("n_links", "ring_nif", "ring_size", "ring_projects").count()
     assert tuples(circles) == [(99_999, 0, 100_000, 50_002, 100_000)]
 
 
+@pytest.fixture(scope="module")
+def projects_of() -> np.ndarray:
+    """For each of 50,000 suppliers, a bit for each of 20 large projects that it was put in at random."""
+    return (np.random.default_rng(1).random((50_000, 20)) < 0.3) @ (1 << np.arange(20, dtype=np.int32))
+
+
+@pytest.fixture(scope="module")
+def overlapping_projects(spark, projects_of) -> DataFrame:
+    members, groups = np.nonzero(projects_of[:, None] >> np.arange(20) & 1)
+    return spark.createDataFrame(pa.table({"group": groups, "member": members})).selectExpr("'a' AS agency", "*")
+
+
+def test_companions_in_large_projects_that_overlap_at_random(projects_of, overlapping_projects):
+    # Listing the meetings would take over two billion rows.
+    expected = []
+    for member in np.flatnonzero(projects_of):
+        n_shared = np.bitwise_count(projects_of & projects_of[member])
+        expected.append(("a", member, np.count_nonzero(n_shared) - 1, np.count_nonzero(n_shared > 1) > 1))
+    assert tuples(companion_counts(overlapping_projects, ["agency"])) == expected
+
+
+def test_rings_in_large_projects_that_overlap_at_random(projects_of, overlapping_projects):
+    needs, expected = np.maximum(2, (np.bitwise_count(projects_of) + 4) // 5), []
+    for member, own in enumerate(projects_of):
+        n_links = np.count_nonzero(np.bitwise_count(projects_of & own) >= np.maximum(needs, needs[member])) - 1
+        expected += [(member, n_links)] if n_links > 0 else []
+    found = tuples(rings(overlapping_projects), "nif_fornecedor", "n_links", "ring_size", "ring_projects")
+    assert found == [(*row, len(expected), 20) for row in expected]
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward, plan_of):
     plan = plan_of(funding_mix(spark, awkward, agency="a"), "formatted")
     assert "EqualTo(agency,a)" in plan and "In(rubrica" in plan
