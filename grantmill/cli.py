@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 import grantmill
 from grantmill.errors import GrantmillError
 from grantmill.plans.full_run import Steps, full_run
+from grantmill.plans.run import RunOptions
 from grantmill.session import build_session
 from grantmill.sources.csv_extracts import ingest_csv_extracts
 from grantmill.sources.locations import Location
@@ -22,7 +23,7 @@ from grantmill.sources.retention import superseded_folders
 from grantmill.vocabulary import RATIOS, TARGETS
 
 JOB_PACKAGES = ("audits", "models", "networks", "plans", "profiles", "reports", "streaming")
-JOB_OPTIONS = ("output_dir", "agency", "strict", "run_name", "supplied_dir", "docs_dir", "every", "files_per_batch")
+JOB_OPTIONS = (*RunOptions.__annotations__, "docs_dir", "every", "files_per_batch")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -46,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     staged.add_argument("--strict", action="store_true", default=None, help="stop on bad data instead of reporting it")
     staged.add_argument("--run-name", help="skip the steps that an earlier start under this name has finished")
     staged.add_argument("--supplied-dir", help="take other teams' per-project files, with any columns, from here")
+    staged.add_argument("--lists-dir", help="take lists of ratios, consultants and closing projects from here")
 
     parser = argparse.ArgumentParser(prog="grantmill", description=grantmill.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -124,6 +126,7 @@ def _start(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         strict=bool(arguments.strict),
         run_name=arguments.run_name,
         supplied_dir=arguments.supplied_dir,
+        lists_dir=arguments.lists_dir,
         steps=Steps(**{step.name: getattr(arguments, step.name) for step in fields(Steps)}),
         ratios=arguments.ratios,
     ).orderBy("agency", "target_name", "stage_name")

@@ -131,6 +131,11 @@ def role_columns(roles: Sequence[Role], fields: Sequence[str]) -> list[str]:
     return [name for role in roles for name in role.columns(fields)]
 
 
+def ratios_in(columns: Sequence[str]) -> list[str]:
+    """The ratios that a feature table has."""
+    return [ratio for ratio in RATIOS if APPLICANT.column(ratio, LAGS[0]) in columns]
+
+
 def missing_flags(roles: Sequence[Role]) -> list[str]:
     """The columns that flag a year without accounts."""
     return [name for role in roles for name in role.missing_flags]

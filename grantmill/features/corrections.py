@@ -12,7 +12,7 @@ from grantmill.functions.numbers import without_float_suffix
 from grantmill.functions.tax_numbers import KINDS
 from grantmill.operators.columns import on_columns
 from grantmill.operators.joins import attach, mark_matching
-from grantmill.vocabulary import AGENCY_A, LINE_DATE_TEXTS, NO_COMPANY, SUPPLIER
+from grantmill.vocabulary import AGENCY_A, COMPANY, LINE_DATE_TEXTS, NO_COMPANY, SUPPLIER
 
 # Date columns in which agency a's listed typos are replaced.
 TYPO_PRONE_DATES = ("poc_data", "quit_data")
@@ -85,9 +85,13 @@ def with_repaired_payments(lines: DataFrame) -> DataFrame:
     return judged.withColumn("data_pagamento", F.when(chosen.isNull(), paid).otherwise(in_year(paid, new_year)))
 
 
-def with_imputed_consultants(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def consultancies_by_activity(accounts: DataFrame) -> DataFrame:
+    """The companies whose accounts of any year name a consultant's activity."""
+    return accounts.where(F.col("cae").isin(*CONSULTANCY_ACTIVITIES)).select(*COMPANY)
+
+
+def with_imputed_consultants(lines: DataFrame, consultancies: DataFrame) -> DataFrame:
     """Where no consultant is named, take the supplier of a consultancy invoice as that line's consultant."""
-    consultancies = accounts.where(F.col("cae").isin(*CONSULTANCY_ACTIVITIES))
     marked = mark_matching(lines, consultancies.withColumnRenamed("nif", "nif_fornecedor"), SUPPLIER, "is_consultancy")
     classe = F.col("classe")
     is_imputed = (
@@ -103,10 +107,11 @@ def with_imputed_consultants(lines: DataFrame, accounts: DataFrame) -> DataFrame
     return flagged.withColumn("nif_consultora", _if_imputed("nif_fornecedor", "nif_consultora"))
 
 
-def correct_lines(merged: DataFrame, lookups: DataFrame, accounts: DataFrame) -> DataFrame:
+def correct_lines(merged: DataFrame, lookups: DataFrame, consultancies: DataFrame) -> DataFrame:
     """The merged lines with all corrections applied. A patch names a version, so it misses lines that have none."""
     if "n_doc" not in merged.columns:
-        return correct_lines(merged.withColumn("n_doc", F.lit(None).cast("long")), lookups, accounts).drop("n_doc")
+        versioned = merged.withColumn("n_doc", F.lit(None).cast("long"))
+        return correct_lines(versioned, lookups, consultancies).drop("n_doc")
     needed = (
         *lists.PATCHED_LINE,
         *LINE_DATE_TEXTS,
@@ -115,17 +120,18 @@ def correct_lines(merged: DataFrame, lookups: DataFrame, accounts: DataFrame) ->
         *SUPPLIER_FLAG_FOR.keys(),
         *SUPPLIER_FLAG_FOR.values(),
     )
-    return on_columns(merged, needed, lambda lines: _correct(lines, lookups, accounts))
+    return on_columns(merged, needed, lambda lines: _correct(lines, lookups, consultancies))
 
 
-def _correct(lines: DataFrame, lookups: DataFrame, accounts: DataFrame) -> DataFrame:
+def _correct(lines: DataFrame, lookups: DataFrame, consultancies: DataFrame) -> DataFrame:
     dated = with_repaired_payments(with_dates(with_hand_corrections(lines, lookups)))
     sole_owner = F.col("nat_jur").isin(*SINGLE_OWNER_FORMS) & (F.coalesce("socios", F.lit(0)) == 0)
     changes = {
         "socios": F.when(sole_owner, 1).otherwise(F.col("socios")),
         **{name: _if_imputed(supplier_flag, name) for name, supplier_flag in SUPPLIER_FLAG_FOR.items()},
     }
-    return with_imputed_consultants(dated, accounts).withColumns(changes).drop("nat_jur", "old_pagamento", "rule_no")
+    imputed = with_imputed_consultants(dated, consultancies)
+    return imputed.withColumns(changes).drop("nat_jur", "old_pagamento", "rule_no")
 
 
 def _if_imputed(supplier_column: str, consultant_column: str) -> Column:

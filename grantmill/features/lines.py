@@ -141,9 +141,14 @@ def with_supplier_flags(lines: DataFrame) -> DataFrame:
     return classed.withColumns(flags).drop("supplier_kind")
 
 
-def with_closing_flag(rows: DataFrame, expense_reviews: DataFrame) -> DataFrame:
-    """Add whether the project has any closing review, even one that does not count as current."""
-    marked = mark_matching(rows, expense_reviews.where(F.col("familia") == CLOSING), PROJECT, "em_encerramento")
+def reviewed_for_closing(expense_reviews: DataFrame) -> DataFrame:
+    """The projects with any closing review, even one that does not count as current."""
+    return expense_reviews.where(F.col("familia") == CLOSING).select(*PROJECT)
+
+
+def with_closing_flag(rows: DataFrame, closing: DataFrame) -> DataFrame:
+    """Add whether the project is among those that are ``closing``."""
+    marked = mark_matching(rows, closing, PROJECT, "em_encerramento")
     return marked.withColumn("em_encerramento", flag(F.col("em_encerramento")))
 
 
@@ -208,10 +213,10 @@ def first_companion_flags(memberships: DataFrame) -> DataFrame:
     )
 
 
-def line_table(lines: DataFrame, expense_reviews: DataFrame, investment: DataFrame, items: DataFrame) -> DataFrame:
+def line_table(lines: DataFrame, closing: DataFrame, investment: DataFrame, items: DataFrame) -> DataFrame:
     """Kept lines with all their features. Lookups meet at the billing level, so the wide lines move only twice."""
     billed = billings(lines)
-    billing = with_closing_flag(billing_features(billed), expense_reviews)
+    billing = with_closing_flag(billing_features(billed), closing)
     billing = attach(billing, investment, (*PROJECT, "n_doc"))
     billing = attach(billing, first_companion_flags(supplier_memberships(billed)), SUPPLIER)
     return with_line_flags(with_billing_features(with_items(lines, items), billing)).select(*LINE_TABLE_COLUMNS)

@@ -1,11 +1,21 @@
 """Work on tables with many columns without paying for each of them at every step."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, LongType
 
-from grantmill.functions.names import array_of, text_array
+from grantmill.functions.names import array_of, folded, free_name, label_of, storable_names, text_array
+from grantmill.operators.joins import stack
+
+# Where a table has a column of the same name as one that is added to it, both stay, with these suffixes.
+OWN_SUFFIX, ADDED_SUFFIX = "_x", "_y"
+
+# Number types, and the other types whose every value they hold.
+_HOLDS = {LongType(): {IntegerType()}, DoubleType(): {IntegerType()}, DecimalType(38): {IntegerType(), LongType()}}
 
 
 def measure_columns(
@@ -29,3 +39,43 @@ def on_columns(rows: DataFrame, needed: Iterable[str], change: Callable[[DataFra
     needed = list(dict.fromkeys(needed))
     packed = rows.selectExpr(*needed, f"struct(* EXCEPT ({', '.join(needed)})) AS _others")
     return change(packed).selectExpr("* EXCEPT (_others)", "_others.*")
+
+
+def names_kept_apart(own: Sequence[str], added: Sequence[str], key: Sequence[str] = ()) -> list[str]:
+    """The names of a table's ``own`` columns and then of those ``added``, with suffixes on those that both have.
+
+    Names that differ in case alone count as the same. If a name with its suffix is taken too, it gains another.
+    The table's ``key`` columns keep their names.
+    """
+    shared = set(map(folded, own)) & set(map(folded, added))
+    names = []
+    for side, suffix, fixed in ((own, OWN_SUFFIX, key), (added, ADDED_SUFFIX, ())):
+        for name in side:
+            is_taken = folded(name) in shared and name not in fixed
+            names.append(free_name(name, suffix, [*own, *added, *names]) if is_taken else name)
+    return names
+
+
+def stack_by_label(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of frames that each named and typed their columns without knowing the others.
+
+    Columns are lined up by their exact label. No value is changed: if a label has types none of which holds the
+    others, such as numbers in one frame and text in another, each type gets a column, the second with ``~2``.
+    """
+    if len(frames) == 1:
+        return frames[0]
+    types = defaultdict(dict)
+    for column in (column for rows in frames for column in rows.schema.toNullable()):
+        types[label_of(column.name)].setdefault(column.dataType)
+    names = storable_names(types)
+    taken = set(map(folded, names.values()))
+    homes: dict[tuple[str, DataType], str] = {}
+    for label, (first, *others) in types.items():
+        can_share = any({first, *others} <= {kind, *held} for kind, held in _HOLDS.items())
+        homes[label, first] = names[label]
+        for kind in others:
+            spare = (f"{names[label]}~{n}" for n in count(2) if folded(f"{names[label]}~{n}") not in taken)
+            homes[label, kind] = names[label] if can_share else next(spare)
+            taken.add(folded(homes[label, kind]))
+    renamed = (rows.toDF(*(homes[label_of(c.name), c.dataType] for c in rows.schema.toNullable())) for rows in frames)
+    return stack(renamed, allow_missing=True)

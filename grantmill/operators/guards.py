@@ -58,6 +58,10 @@ class SameKeys(Guard):
         self.copies = copies
         self.written = Observation()
 
+    def where(self, condition: Column) -> "SameKeys":
+        """The same guard for a part of the table that is written on its own."""
+        return SameKeys(self.origin.where(condition), self.key, self.copies)
+
     def watch(self, rows: DataFrame) -> DataFrame:
         return rows.observe(self.written, *_tally(self.key))
 

@@ -11,6 +11,7 @@ from grantmill.operators.guards import SameKeys
 from grantmill.plans.corrections import with_companies, with_line_dates
 from grantmill.plans.lines import starting_lines
 from grantmill.plans.run import Run, RunOptions
+from grantmill.plans.supplied import wanted_ratios
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import materialize
@@ -76,6 +77,7 @@ def line_accounts_table(
     The table has a column per ratio; the result shows each year's ratios as one array.
     """
     with Run(spark, source_dir, **options) as run:
+        ratios = wanted_ratios(run, ratios)
         lines, accounts = _dated_lines_and_accounts(run.extracts, starting_lines(run))
         table = store_line_accounts(run, lines, *_with_roles(run.extracts, lines, accounts), ratios)
     return table.selectExpr(*LINE, *rules.packed_accounts(LINE_ROLES, ratios=ratios), *rules.missing_flags(LINE_ROLES))

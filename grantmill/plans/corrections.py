@@ -16,6 +16,7 @@ from grantmill.operators.joins import attach
 from grantmill.plans.lines import read_kept_lines, reusable_starting_lines, starting_lines
 from grantmill.plans.run import Run, RunOptions
 from grantmill.sources.extracts import Extracts
+from grantmill.sources.kept_lists import CONSULTANTS
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import LINE, LINE_DATE_TEXTS, PROJECT, REQUEST
 
@@ -46,11 +47,16 @@ def repaired_lines(extracts: Extracts) -> DataFrame:
     return rules.with_repaired_payments(with_form(extracts, dated_lines(extracts), "ano_cand"))
 
 
+def consultancies(extracts: Extracts, accounts: DataFrame) -> DataFrame:
+    """The companies that may be a project's consultant: those that the agency lists, or else by their activity."""
+    return extracts.lists.instead_of(rules.consultancies_by_activity(accounts), CONSULTANTS)
+
+
 def with_companies(extracts: Extracts, lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Lines with their applicant, the application year, and their named or imputed consultant."""
     classed = with_items(lines, current_items(extracts["investment_lines"]).rows)
     named = with_form(extracts, classed, "ano_cand", "nif_promotor", "nif_consultora")
-    return rules.with_imputed_consultants(named, accounts)
+    return rules.with_imputed_consultants(named, consultancies(extracts, accounts))
 
 
 def line_dates(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.features import corrections, derived, training_sets
-from grantmill.features.accounts import LINE_ROLES, missing_flags, packed_accounts, role_columns
+from grantmill.features.accounts import LINE_ROLES, missing_flags, packed_accounts, ratios_in, role_columns
 from grantmill.features.imputation import FILL_KINDS
 from grantmill.features.indicators import indicator_columns
 from grantmill.features.lines import LINE_TABLE_COLUMNS, merge_tables
@@ -22,11 +22,14 @@ from grantmill.operators.joins import attach
 from grantmill.operators.nulls import null_counts
 from grantmill.plans.accounts import store_accounts, store_line_accounts
 from grantmill.plans.applications import indicator_owners, store_application_table, store_review_table
+from grantmill.plans.corrections import consultancies
 from grantmill.plans.lines import store_line_table, store_request_table
 from grantmill.plans.preparation import store_complete_rows, store_imputed
 from grantmill.plans.run import Run, RunOptions, resumable
-from grantmill.plans.supplied import store_supplied
+from grantmill.plans.supplied import store_supplied, store_with_supplied, wanted_ratios, working_features
 from grantmill.session import for_each, together
+from grantmill.sources.kept_lists import CLOSING_PROJECTS
+from grantmill.sources.stored_table import StoredTable
 from grantmill.vocabulary import AGENCY, LINE, PROJECT, RATIOS, TEXT_MEASURES
 
 LABEL = "inelegivel"
@@ -55,7 +58,10 @@ ORIGINS = ("text_lines",)
 
 # The tables that are joined into the merged lines: the extracts that each is made from, and the step that stores it.
 MERGED_STAGES = {
-    "invoice_line_table": (["invoice_lines", "expense_reviews", "investment_lines"], store_line_table),
+    "invoice_line_table": (
+        ["invoice_lines", "expense_reviews", "investment_lines", CLOSING_PROJECTS],
+        store_line_table,
+    ),
     "payment_request_table": (["request_events"], store_request_table),
     "application_review_table": (["application_reviews"], store_review_table),
     "application_table": (
@@ -89,7 +95,7 @@ class Corrected(NamedTuple):
 
 def store_corrections(run: Run, merged: DataFrame, accounts: DataFrame) -> DataFrame:
     """Store the merged lines with all corrections. The report of unreadable texts is read off that table."""
-    corrected = corrections.correct_lines(merged, run.extracts["lookup_lists"], accounts)
+    corrected = corrections.correct_lines(merged, run.extracts["lookup_lists"], consultancies(run.extracts, accounts))
     readable = Inspection(lambda written: run.check("unreadable_line_values", listed_as_unreadable(written, LINE)))
     return run.store("corrected_line_table", corrected, SameKeys(merged, LINE), readable)
 
@@ -118,24 +124,31 @@ def store_known_values(run: Run, corrected: Corrected) -> DataFrame:
     return filled
 
 
-def store_features(run: Run, corrected: Corrected, text_measures: DataFrame, ratios: Sequence[str]) -> None:
+def store_features(run: Run, corrected: Corrected, text_measures: StoredTable, ratios: Sequence[str]) -> None:
     """Store the stages from the corrected lines to the feature table."""
+    wanted = wanted_ratios(run, ratios)
     lines, accounts = together(
         run.spark,
         partial(store_known_values, run, corrected),
-        partial(store_line_accounts, run, corrected.lines, corrected.lines, corrected.accounts, ratios),
+        partial(store_line_accounts, run, corrected.lines, corrected.lines, corrected.accounts, wanted),
     )
     # With one row per line on every side, no key is hot and each wide table is shuffled only once.
-    line_measures = attach(lines.select(*LINE), text_measures, PROJECT)
-    features = lines.join(line_measures, list(LINE), "left").join(accounts, list(LINE), "left")
-    run.store(FEATURE_TABLE, features, SameKeys(lines, LINE))
+    features, supplied = lines.join(accounts, list(LINE), "left"), dict.fromkeys(ORIGINS, text_measures)
+    store_with_supplied(run, FEATURE_TABLE, features, supplied, ratios, SameKeys(lines, LINE), partial(_join, lines))
+
+
+def _join(lines: DataFrame, features: DataFrame, by_project: DataFrame) -> DataFrame:
+    return features.join(attach(lines.select(*LINE), by_project, PROJECT), list(LINE), "left")
 
 
 def store_feature_table(run: Run, ratios: Sequence[str] = RATIOS) -> None:
     """Store every stage from the extracts to the feature table, with the chosen accounts ``ratios``."""
     (origin,) = ORIGINS
+    wanted_ratios(run, ratios)  # A faulty list stops the run before its first stage.
     text_measures = run.meanwhile(run.reuse, origin, ["project_features"], partial(store_supplied, origin=origin))
-    store_features(run, store_corrected(run), text_measures.result(), ratios)
+    corrected = store_corrected(run)
+    text_measures.result()
+    store_features(run, corrected, run.table(origin), ratios)
 
 
 @resumable
@@ -147,7 +160,7 @@ def transform(run: Run, ratios: Sequence[str] = RATIOS) -> None:
 @resumable
 def impute(run: Run) -> None:
     """From the stored feature table, store the imputed tables."""
-    features = run.load(FEATURE_TABLE)
+    features = working_features(run, FEATURE_TABLE)
     store_imputed(run, IMPUTED_TABLES, features, features, LINE_ROLES, LINE)
 
 
@@ -242,9 +255,10 @@ def ineligibility_feature_table(spark: SparkSession, source_dir: str, **options:
     """
     with Run(spark, source_dir, **options) as run:
         transform(run)
-    table = run.load(FEATURE_TABLE)
+    table = working_features(run, FEATURE_TABLE)
     measures = [name for name in TEXT_MEASURES if name in table.columns]
-    shown = (*LINE, *_NAMED_FEATURES, *packed_accounts(LINE_ROLES), *missing_flags(LINE_ROLES), *measures)
+    accounts = packed_accounts(LINE_ROLES, ratios=ratios_in(table.columns))
+    shown = (*LINE, *_NAMED_FEATURES, *accounts, *missing_flags(LINE_ROLES), *measures)
     others = table.drop(*shown, *role_columns(LINE_ROLES, RATIOS), *indicator_columns(table.columns)).dtypes
     by_type = {kind: sorted(name for name, found in others if found == kind) for kind in ("int", "bigint", "double")}
     arrays = (f"array({', '.join(map(quoted, names))}) AS {kind}_values" for kind, names in by_type.items())

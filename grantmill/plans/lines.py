@@ -13,6 +13,7 @@ from grantmill.operators.guards import SameKeys, UniqueKeys
 from grantmill.plans.run import Run, RunOptions, resumable
 from grantmill.session import together
 from grantmill.sources.extracts import Extracts
+from grantmill.sources.kept_lists import CLOSING_PROJECTS
 from grantmill.sources.scratch import materialize
 from grantmill.vocabulary import AGENCY, LINE, PROJECT
 
@@ -30,6 +31,11 @@ def read_kept_lines(extracts: Extracts) -> DataFrame:
     return rules.kept_lines(extracts["invoice_lines"]).rows
 
 
+def closing_projects(extracts: Extracts) -> DataFrame:
+    """The projects that the agency lists as closing, or else those with a closing review."""
+    return extracts.lists.instead_of(rules.reviewed_for_closing(extracts["expense_reviews"]), CLOSING_PROJECTS)
+
+
 def reusable_lines(extracts: Extracts, *columns: str) -> DataFrame:
     """The key and some columns of the kept lines, computed once for a plan that uses them several times."""
     return materialize(read_kept_lines(extracts).select(*LINE, *columns))
@@ -80,7 +86,7 @@ def store_line_table(run: Run) -> DataFrame:
         partial(run.reuse, "approved_investment", ["expense_reviews"], store_investment),
         partial(run.reuse, "investment_class_groups", ["investment_lines"], store_items),
     )
-    features = rules.line_table(lines, run.extracts["expense_reviews"], investment, items)
+    features = rules.line_table(lines, closing_projects(run.extracts), investment, items)
     return run.store("invoice_line_table", features, SameKeys(lines, LINE), UniqueKeys(LINE))
 
 
@@ -123,7 +129,7 @@ def investment_class_groups(spark: SparkSession, source_dir: str, **options: Unp
 def line_flags(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
     """How each line was sampled, what kind of supplier it has, and whether its project is closing."""
     extracts = Extracts(spark, source_dir, agency)
-    flagged = rules.with_closing_flag(rules.with_line_flags(read_kept_lines(extracts)), extracts["expense_reviews"])
+    flagged = rules.with_closing_flag(rules.with_line_flags(read_kept_lines(extracts)), closing_projects(extracts))
     return flagged.select(*LINE, "nif_fornecedor", *rules.FLAG_COLUMNS)
 
 

@@ -35,6 +35,7 @@ class RunOptions(TypedDict, total=False):
     :param run_name: starts with the same name and ``output_dir`` skip the steps that any of them has finished.
         A start whose source or settings differ from those of a finished step is refused.
     :param supplied_dir: a folder of other teams' CSV files, with any columns, to use instead of ``project_features``.
+    :param lists_dir: a folder of the agencies' hand-kept lists of ratios, consultants and closing projects.
     """
 
     output_dir: str | None
@@ -42,6 +43,7 @@ class RunOptions(TypedDict, total=False):
     strict: bool
     run_name: str | None
     supplied_dir: str | None
+    lists_dir: str | None
 
 
 class Run:
@@ -62,11 +64,12 @@ class Run:
         strict: bool = False,
         run_name: str | None = None,
         supplied_dir: str | None = None,
+        lists_dir: str | None = None,
     ):
         if target not in TARGETS:
             raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
         self.spark = spark
-        self.extracts = Extracts(spark, source_dir, agency)
+        self.extracts = Extracts(spark, source_dir, agency, lists_dir)
         self.root = output_folder(spark, output_dir)
         self.folder = self.root / target
         self.target = target
@@ -74,6 +77,7 @@ class Run:
         self.strict = strict
         self.run_name = run_name
         self.supplied_dir = supplied_dir and str(supplied_dir)
+        self.lists_dir = lists_dir and str(lists_dir)
         self.digests: dict[str, str] = {}
         self._scratch = ExitStack()
         self._pool = ThreadPoolExecutor()
@@ -127,16 +131,22 @@ class Run:
 
     def store(self, stage: str, rows: DataFrame, *guards: Guard, partition_by: Sequence[str] = AGENCY) -> DataFrame:
         """Write a stage, commit it if the guards agree, and return it as read back, which also cuts its lineage."""
-
-        def verify(written: DataFrame) -> None:
-            for_each(self.spark, lambda guard: guard.verify(stage, written), guards)
-
         for guard in guards:
             rows = guard.watch(rows)
-        stored = self.table(stage).replace(rows, partition_by, verify, digests=self.digests)
+        stored = self.table(stage).replace(rows, partition_by, partial(self._verify, stage, guards), digests=self.digests)
         log.info("stored %s/%s", self.target, stage)
         return stored
 
+    def store_by_agency(
+        self, stage: str, tables: Mapping[str, DataFrame], common: StructType, guard_for: Callable[[str], Guard]
+    ) -> None:
+        """Write a stage in which each agency has its own columns and types, and commit it if every guard agrees."""
+        guards = {agency: guard_for(agency) for agency in tables}
+        watched = {agency: guard.watch(tables[agency]) for agency, guard in guards.items()}
+        checks = {agency: partial(guard.verify, stage) for agency, guard in guards.items()}
+        self.table(stage).replace_by_agency(watched, common, checks, digests=self.digests)
+        log.info("stored %s/%s", self.target, stage)
+
     def store_parts(
         self, stage: str, parts: Mapping[tuple, DataFrame], partition_by: Sequence[str], common: StructType
     ) -> DataFrame:
@@ -167,6 +177,9 @@ class Run:
         self.check(f"clashing_{source}", resolved.clashes)
         return resolved.rows
 
+    def _verify(self, stage: str, guards: Sequence[Guard], written: DataFrame) -> None:
+        for_each(self.spark, lambda guard: guard.verify(stage, written), guards)
+
 
 def resumable(step: Callable[..., None]) -> Callable[..., None]:
     """Have a named run carry out ``step(run, ...)`` only once. It counts as finished when its reports are too."""
@@ -197,5 +210,5 @@ def _settings(step: Callable[..., None], run: Run, arguments: Sequence[Any]) ->
     call = inspect.signature(step).bind(run, *arguments)
     call.apply_defaults()
     source_dir = run.extracts.folder.path.rstrip("/")
-    of_run = {"source_dir": source_dir, "supplied_dir": run.supplied_dir, "strict": run.strict}
-    return json.dumps(call.arguments | {"run": of_run})
+    folders = {"source_dir": source_dir, "supplied_dir": run.supplied_dir, "lists_dir": run.lists_dir}
+    return json.dumps(call.arguments | {"run": folders | {"strict": run.strict}})

@@ -1,13 +1,45 @@
-"""Other teams' per-project files as stored stages: from ``project_features``, or from the run's ``supplied_dir``."""
+"""Other teams' per-project files, and the feature tables to which their columns are added.
+
+The files come from ``project_features`` or from the run's ``supplied_dir``. With that folder, or with hand-kept
+lists of ratios, agencies may differ in their columns and types, so each is stored with exactly its own.
+
+Where a supplied name is taken, both columns stay: the table's gains ``_x`` and the supplied one ``_y``. Later steps
+know the library's columns by their usual names, so they open a feature table with ``working_features``.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from grantmill.features.accounts import LINE_ROLES, role_columns
+from grantmill.features.derived import CATEGORIES
+from grantmill.features.indicators import TOPICS
 from grantmill.features.supplied import supplied_table
-from grantmill.operators.keys import agreeing_rows
+from grantmill.functions.names import folded, free_name
+from grantmill.operators.columns import names_kept_apart
+from grantmill.operators.guards import Guard, SameKeys
+from grantmill.operators.joins import attach, stack
+from grantmill.operators.keys import Resolved, agreeing_rows
 from grantmill.plans.run import Run
+from grantmill.session import for_each
 from grantmill.sources.locations import Location
+from grantmill.sources.schemas import TEXT
+from grantmill.sources.stored_table import StoredTable
 from grantmill.sources.supplied_files import SuppliedFiles
-from grantmill.vocabulary import PROJECT
+from grantmill.vocabulary import LINE, PROJECT, RATIOS
+
+# What a stored column's metadata can say: the file that supplied it, and the name by which later steps know it.
+SUPPLIED_BY, WORKING_NAME = "supplied_by", "working_name"
+
+# The names that later steps give to columns, and the beginnings of those that they make from values.
+_LATER_NAMES = ("fill_kind", "null_columns", "projs_aprov_prom", "survives")
+_LATER_NAMES += ("emp_recente", "emp_menos_4_anos_cand", "nif_prom_valido", "nif_consul_valido")
+_LATER_PREFIXES = ("_", *(f"{name}_" for name in (*CATEGORIES, *TOPICS)))
+
+# Adds the columns of a table with one row per project to each of the project's rows.
+Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def supplied_files(run: Run, origin: str) -> SuppliedFiles | None:
@@ -17,8 +49,89 @@ def supplied_files(run: Run, origin: str) -> SuppliedFiles | None:
 
 def store_supplied(run: Run, origin: str) -> DataFrame:
     """Store one file with a row per project, under the name of its origin, after checking on projects that clash."""
-    if files := supplied_files(run, origin):
-        resolved = agreeing_rows(files.read(), PROJECT)
-    else:
-        resolved = supplied_table(run.extracts["project_features"], origin)
-    return run.store(origin, run.settle(origin, resolved))
+    if not (files := supplied_files(run, origin)):
+        return run.store(origin, run.settle(origin, supplied_table(run.extracts["project_features"], origin)))
+    tables = files.read()
+    known = StructType([StructField(name, kind) for name, kind in {"agency": TEXT, **files.known}.items()])
+
+    def resolve(agency: str) -> Resolved:
+        rows = tables[agency].select(F.lit(agency).alias("agency"), "*")
+        return agreeing_rows(_numbered(rows, origin), PROJECT).materialized()
+
+    resolved = for_each(run.spark, resolve, tables)
+    no_clashes = run.spark.createDataFrame([], known).select(*PROJECT).limit(0)
+    run.check(f"clashing_{origin}", stack([no_clashes, *(own.clashes for own in resolved.values())]))
+    settled = {agency: own.rows.toDF("agency", *tables[agency].columns) for agency, own in resolved.items()}
+    run.store_by_agency(origin, settled, known, lambda _: Guard())
+    return run.load(origin)
+
+
+def wanted_ratios(run: Run, ratios: Sequence[str]) -> list[str]:
+    """The ``ratios`` of the agencies that list none, and all that the others list."""
+    listed = (ratio for own in run.extracts.lists.ratios.values() for ratio in own)
+    return list(dict.fromkeys([*ratios, *listed]))
+
+
+def store_with_supplied(
+    run: Run,
+    stage: str,
+    features: DataFrame,
+    supplied: Mapping[str, StoredTable],
+    ratios: Sequence[str],
+    guard: SameKeys,
+    join: Join = lambda rows, columns: attach(rows, columns, PROJECT),
+) -> None:
+    """Store ``features``, which have all ``wanted_ratios``, with the columns of the ``supplied`` stages added.
+
+    An agency that lists ratios keeps only those, and any other keeps ``ratios``.
+    """
+    listed = run.extracts.lists.ratios
+    agencies = (run.supplied_dir or listed) and [name for (name,) in guard.origin.select("agency").distinct().collect()]
+    if not agencies:
+        run.store(stage, _with_columns(features, {name: own.read() for name, own in supplied.items()}, join), guard)
+        return
+
+    def own_table(agency: str) -> DataFrame:
+        unwanted = role_columns(LINE_ROLES, [name for name in RATIOS if name not in listed.get(agency, ratios)])
+        rows = features.where(F.col("agency") == agency).drop(*unwanted)
+        return _with_columns(rows, {name: table.of(agency).read() for name, table in supplied.items()}, join)
+
+    tables = for_each(run.spark, own_table, agencies)
+    run.store_by_agency(stage, tables, features.schema, lambda agency: guard.where(F.col("agency") == agency))
+
+
+def working_features(run: Run, stage: str) -> DataFrame:
+    """A stored feature table in which the library's columns have their usual names.
+
+    A supplied column that a later step would take for one of its own begins with ``supplied_``.
+    """
+    return run.table(stage).read(
+        lambda rows: rows.withColumnsRenamed(
+            {column.name: column.metadata[WORKING_NAME] for column in rows.schema if WORKING_NAME in column.metadata}
+        )
+    )
+
+
+def _with_columns(features: DataFrame, supplied: Mapping[str, DataFrame], join: Join) -> DataFrame:
+    """Add each file's columns, and note in the metadata where they came from and what later steps call them."""
+    rows, names = features, features.columns
+    usual, notes = dict(enumerate(names)), [{} for _ in names]
+    for origin, table in supplied.items():
+        added = table.drop(*PROJECT).columns
+        if origin == "annulments":
+            usual[len(names)] = added[0]
+        rows, names = join(rows, _numbered(table, origin)), names_kept_apart(names, added, LINE)
+        notes += [{SUPPLIED_BY: origin} for _ in added]
+    taken = {*map(folded, usual.values()), *_LATER_NAMES}
+    for place, name in enumerate(names):
+        if place not in usual and (folded(name) in taken or folded(name).startswith(_LATER_PREFIXES)):
+            notes[place][WORKING_NAME] = free_name(f"supplied_{name}", "_", names)
+        elif usual.get(place, name) != name:
+            notes[place][WORKING_NAME] = usual[place]
+    named = rows.toDF(*names)
+    return named.to(StructType([StructField(c.name, c.dataType, True, own) for c, own in zip(named.schema, notes)]))
+
+
+def _numbered(table: DataFrame, origin: str) -> DataFrame:
+    """The table with stand-in names after its key, so that no heading can be taken for a column of the library."""
+    return table.toDF(*PROJECT, *(f"_{origin}_{place}" for place in range(len(PROJECT), len(table.columns))))

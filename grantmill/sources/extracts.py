@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantmill.errors import ExtractLayoutError
 from grantmill.functions.names import quoted
 from grantmill.functions.numbers import finite
+from grantmill.sources.kept_lists import KeptLists
 from grantmill.sources.locations import Location
 from grantmill.sources.schemas import AGENCY_EXTRACTS, SCHEMAS
 from grantmill.sources.stored_table import StoredTable
@@ -23,12 +24,14 @@ class Extracts:
     """A folder of source tables, optionally narrowed to one agency.
 
     A table is either Parquet data at ``<table>.parquet`` or what the CSV ingestion stored at ``<table>``.
+    The agencies' hand-kept ``lists``, if any, lie in ``lists_dir``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, agency: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, agency: str | None = None, lists_dir: str | None = None):
         self.spark = spark
         self.folder = Location(spark, str(folder))
         self.agency = agency
+        self.lists = KeptLists(Location(spark, str(lists_dir)) if lists_dir else None, agency)
 
     def __getitem__(self, table: str) -> DataFrame:
         if self._parquet(table).exists():

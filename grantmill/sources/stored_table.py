@@ -1,7 +1,6 @@
 """A table that a run replaces as a whole, for one agency or for all."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantmill.errors import MissingTableError
-from grantmill.functions.names import label_of, storable_names
+from grantmill.operators.columns import stack_by_label
 from grantmill.session import for_each
 from grantmill.sources.locations import Location
 from grantmill.sources.parquet import write_parquet
@@ -55,18 +54,44 @@ class StoredTable:
         layout = [{"values": values, "columns": part.columns} for values, part in parts.items()]
         self.versions.commit(version, agency=self.agency, parts=layout)
 
+    def replace_by_agency(
+        self, tables: Mapping[str, DataFrame], common: StructType, checks: Mapping[str, Check], **facts: Any
+    ) -> None:
+        """Store each agency's rows with columns and types of its own, and commit them together if all ``checks`` pass.
+
+        Narrowed to an agency, the table has exactly its columns, or the ``common`` ones if nothing was stored for it.
+        """
+        version = self.versions.reserve(common, ["agency"])
+
+        def write(agency: str) -> None:
+            write_parquet(tables[agency].drop("agency"), version.partition([agency]).path)
+            checks[agency](version.read_agency(agency, tables[agency].schema))
+
+        for_each(self.folder.spark, write, tables)
+        version.folder.publish("_SUCCESS", "")
+        schemas = {agency: tables[agency].schema.jsonValue() for agency in sorted(tables)}
+        self.versions.commit(version, agency=self.agency, schemas=schemas, **facts)
+
     def exists(self) -> bool:
         return bool(self.in_force())
 
-    def read(self) -> DataFrame:
-        """Each agency's rows from the last finished write that covered it."""
-        in_force = self._required()
-        frames = [version.read() for version in in_force.values()]
+    def of(self, agency: str) -> "StoredTable":
+        """The same table, narrowed to one agency."""
+        return StoredTable(self.folder, agency, self.before)
+
+    def read(self, each: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Each agency's rows from the last finished write that covered it.
+
+        Rows that were stored with different columns go through ``each`` apart, and are then stacked by label.
+        """
+        in_force, frames = self._required(), []
         rewritten = [agency for agency in in_force if agency is not None]
-        if None in in_force and rewritten:
-            frames[-1] = frames[-1].where(~F.col("agency").isin(rewritten))
-        rows = frames[0] if len(frames) == 1 else _union_by_label(frames)
-        return rows if self.agency is None else rows.where(F.col("agency") == self.agency)
+        for written_for, version in in_force.items():
+            for rows in self._frames(version):
+                if written_for is None and rewritten:
+                    rows = rows.where(~F.col("agency").isin(rewritten))
+                frames.append(each(rows if self.agency is None else rows.where(F.col("agency") == self.agency)))
+        return stack_by_label(frames)
 
     def previous(self) -> "StoredTable":
         """The table as it was before its last write."""
@@ -96,16 +121,16 @@ class StoredTable:
                 break
         return found
 
+    def _frames(self, version: Version) -> list[DataFrame]:
+        if "schemas" not in version.facts:
+            return [version.read()]
+        own = {agency: schema for agency, schema in version.facts["schemas"].items() if self.agency in (None, agency)}
+        frames = [version.read_agency(agency, StructType.fromJson(schema)) for agency, schema in own.items()]
+        return frames or [self.folder.spark.createDataFrame([], version.schema).limit(0)]
+
     def _required(self) -> dict[str | None, Version]:
         in_force = self.in_force()
         if not in_force:
             scope = "" if self.agency is None else f" for agency {self.agency}"
             raise MissingTableError(f"{self.folder.path} has no finished write{scope}; run its stage first")
         return in_force
-
-
-def _union_by_label(frames: Sequence[DataFrame]) -> DataFrame:
-    """Combine writes of separate runs, each of which named its generated columns without knowing the others."""
-    names = storable_names(label_of(name) for rows in frames for name in rows.columns)
-    renamed = (rows.toDF(*(names[label_of(name)] for name in rows.columns)) for rows in frames)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), renamed)

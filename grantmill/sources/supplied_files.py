@@ -1,22 +1,19 @@
 """The per-project CSV files that other teams supply, with whatever columns they hold.
 
 They lie in ``<agency>/<origin>``. Only ``n_proj``, and the label ``anulado`` of the annulment file, are known
-beforehand. Every other column keeps its heading as its name and gets the narrowest type that fits its values.
+beforehand. Every other column keeps its heading as its name, and gets the narrowest type that loses nothing of its
+values in that agency's files. So what one agency supplies never changes another's values.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from grantmill.functions.names import quoted
-from grantmill.operators.columns import measure_columns
-from grantmill.operators.joins import stack
-from grantmill.sources.csv_files import CsvFolders, named_subfolders
-from grantmill.sources.extracts import without_non_numbers
-from grantmill.sources.locations import Location
-from grantmill.sources.schemas import INT, LONG, TEXT
 
-_NUMBER_TYPES = ("int", "bigint", "double")
+from grantmill.functions.names import folded, free_name, storable_names
+from grantmill.operators.column_types import with_lossless_types
+from grantmill.operators.columns import ADDED_SUFFIX
+from grantmill.session import for_each
+from grantmill.sources.csv_files import CsvFolders, agency_folders
+from grantmill.sources.locations import Location
+from grantmill.sources.schemas import INT, LONG
 
 
 class SuppliedFiles:
@@ -25,34 +22,20 @@ class SuppliedFiles:
     def __init__(self, folder: Location, origin: str, agency: str | None = None):
         self.spark = folder.spark
         self.known = {"n_proj": LONG, "anulado": INT} if origin == "annulments" else {"n_proj": LONG}
-        self.by_agency = {
-            owner or "": CsvFolders([files])
-            for owner, origins in named_subfolders(folder)
-            for name, files in named_subfolders(origins)
-            if agency in (None, owner or "") and name == origin and any(files.entries())
-        }
-
-    def read(self) -> DataFrame:
-        """All rows. A column that only another agency's files have is null."""
-        fields = [StructField(name, kind) for name, kind in {"agency": TEXT, **self.known}.items()]
-        own = (self._read(agency).withColumn("agency", F.lit(agency)) for agency in self.by_agency)
-        rows = stack([self.spark.createDataFrame([], StructType(fields)).limit(0), *own], allow_missing=True)
-        types = _number_types(rows, rows.columns[len(fields) :])
-        numbers = {name: F.col(quoted(name)).cast(kind) for name, kind in types.items()}
-        return without_non_numbers(rows.withColumns(numbers))
-
-    def headings(self, agency: str) -> list[str]:
-        return self.by_agency[agency].headings(*self.by_agency[agency].places)
-
-    def _read(self, agency: str) -> DataFrame:
-        unknown = [heading for heading in self.headings(agency) if heading not in self.known]
-        return self.by_agency[agency].read(*self.by_agency[agency].places, self.known, unknown)
-
-
-def _number_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
-    """The narrowest type of each text column that holds nothing but numbers."""
-    if not columns:
-        return {}
-    fits = {f"is_{kind}": f"count({{0}}) = count(try_cast({{0}} AS {kind}))" for kind in _NUMBER_TYPES}
-    found = measure_columns(rows, [], columns, fits).collect()
-    return {name: _NUMBER_TYPES[fitting.index(True)] for name, *fitting in found if any(fitting)}
+        self.folders = {owner: own for (owner, name), own in agency_folders(folder, agency).items() if name == origin}
+
+    def read(self) -> dict[str, DataFrame]:
+        """Each agency's rows, with the known columns first. A heading that would stand for ``agency`` gains ``_y``."""
+        if not self.folders:
+            return {}
+        files = CsvFolders(list(self.folders.values()))
+        return for_each(self.spark, lambda agency: self._read(files, self.folders[agency]), self.folders)
+
+    def _read(self, files: CsvFolders, folder: Location) -> DataFrame:
+        headings = [heading for heading in files.headings(folder) if heading not in self.known]
+        name_of = storable_names(headings)
+        names = [
+            free_name(name, ADDED_SUFFIX, name_of.values()) if folded(name) in ("agency", *self.known) else name
+            for name in map(name_of.get, headings)
+        ]
+        return with_lossless_types(files.read(folder, self.known, headings).toDF(*self.known, *names), names)

@@ -71,6 +71,12 @@ class Version:
         schema = StructType([self.schema[name] for name in columns])
         return self.folder.spark.read.schema(schema).parquet(self.partition(values).path)
 
+    def read_agency(self, agency: str, schema: StructType) -> DataFrame:
+        """One agency's rows, for versions in which each agency has a ``schema`` of its own."""
+        in_files = StructType([column for column in schema if column.name != "agency"])
+        rows = self.folder.spark.read.schema(in_files).parquet(self.partition([agency]).path)
+        return rows.select(F.lit(agency).alias("agency"), "*")
+
     def partition(self, values: Sequence[str]) -> Location:
         """The subfolder for one combination of partition values."""
         folder = self.folder
