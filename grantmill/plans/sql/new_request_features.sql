@@ -21,7 +21,7 @@ WITH lines AS (
            1 - fornec_pt AS tipo_fornec_estrangeiro,
            (supplier_kind IS NOT DISTINCT FROM 'coletivo')::INT AS tipo_fornec_coletivo,
            (supplier_kind IS NOT DISTINCT FROM 'outro')::INT AS tipo_fornec_outro,
-           0 AS em_encerramento,
+           ((agency, n_proj) IN (SELECT (agency, n_proj) FROM expense_reviews WHERE familia = 'facie'))::INT AS em_encerramento,
            count(*) OVER supplier AS num_rubricas_fornec,
            count(*) OVER supply AS num_rubricas_fornec_proj,
            count(*) OVER billing AS num_rubricas_fornec_ppi,

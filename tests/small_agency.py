@@ -64,7 +64,7 @@ TABLES = {
     "request_lines": [
         {"n_linha": 4, "ppi": 3, "n_ordem": 1, "doc_nif": SUPPLIER, "doc_pais": "PT"}
         | {"desp_eleg": 30.0, "cert_sn": "Q"},
-        *rows("n_proj n_linha ppi", (1, 3, 2), (1, 5, None), (2, 3, 2)),
+        *rows("n_proj n_linha ppi", (1, 3, 2), (1, 5, None), (2, 3, 1)),
     ],
     "company_accounts": [
         {"nif": COMPANY, "ano": 2015, "mscore": "1", "volume_negocios": "300", "autonomia_financeira": "0.5"},

@@ -150,7 +150,7 @@ def test_text_order_loses_the_lines_of_the_tenth_document(spark, tmp_path):
     assert tuples(version_order_audit(spark, source)) == [("b", 1, "9_0", "10_0", 1, 2, 1)]
 
 
-def test_a_request_that_any_document_lists_or_whose_project_closes_is_not_new(spark, tmp_path):
+def test_a_request_that_any_document_lists_is_not_new_but_one_of_a_closing_project_is(spark, tmp_path):
     submitted = [(1, 1, 1), (1, 2, 2), (1, 3, 3), (1, 3, 3), (1, 3, 4), (1, 4, 4), (2, 1, 1), (3, 1, 1)]
     source = write_extracts(
         tmp_path,
@@ -159,7 +159,7 @@ def test_a_request_that_any_document_lists_or_whose_project_closes_is_not_new(sp
         request_lines=[{"n_proj": project, "ppi": ppi, "n_linha": line} for project, ppi, line in submitted],
     )
     waiting = new_request_features(spark, source)
-    assert tuples(waiting, "n_proj", "ppi", "n_linha") == [(1, 3, 3), (3, 1, 1)]
+    assert tuples(waiting, "n_proj", "ppi", "n_linha", "em_encerramento") == [(1, 3, 3, 0), (2, 1, 1, 1), (3, 1, 1, 0)]
     assert not {"em_amostra", "amostra_aleatoria", "an_eleg_e", "n_doc"} & set(waiting.columns)
 
 
