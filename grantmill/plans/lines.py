@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.features import investments, lines as rules
 from grantmill.features.documents import current_rows
+from grantmill.features.history import line_spells, supplier_history
 from grantmill.features.reviews import request_dates
 from grantmill.operators.encoding import dense_codes
 from grantmill.operators.guards import SameKeys, UniqueKeys
@@ -151,6 +152,18 @@ def _store_billing_columns(run: Run, stage: str, *columns: str) -> DataFrame:
     return run.store(stage, features.select(*LINE, *columns), SameKeys(lines, LINE))
 
 
+def supplier_history_features(spark: SparkSession, source_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Store each line's supplier's reach, spend and refusals as they were known when the line first arrived.
+
+    Earlier lines count with the supplier, amounts and verdict that they had then, and only if they were kept lines
+    then. Nothing that was loaded at that moment or later counts, so these features cannot give away a label.
+    """
+    with Run(spark, source_dir, **options) as run:
+        rows = run.extracts["invoice_lines"]
+        features = supplier_history(rows, materialize(line_spells(rows)))
+        return run.store("supplier_history_features", features, SameKeys(starting_lines(run), LINE))
+
+
 def category_codes(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:
     """Each line's supplier, country, ledger account and certification as dense codes in sorted order; null is -1."""
     lines = reusable_lines(Extracts(spark, source_dir, agency), *CODED_CATEGORIES)
