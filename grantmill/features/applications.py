@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from grantmill.features import lookups as lists
 from grantmill.functions.dates import read_date
 from grantmill.functions.flags import flag, flag_or_null
-from grantmill.functions.numbers import percent, sum_cents
+from grantmill.functions.money import sum_cents
+from grantmill.functions.numbers import percent
 from grantmill.functions.tax_numbers import KINDS, read_company, read_tax_number, valid_kind
 from grantmill.operators.joins import attach
 from grantmill.operators.keys import Resolved, sole_rows

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.features import lookups as lists
+from grantmill.features.line_joins import changed
 from grantmill.features.lines import has_supplier
 from grantmill.features.readability import with_texts_read
 from grantmill.functions.dates import in_year
 from grantmill.functions.flags import flag
 from grantmill.functions.numbers import without_float_suffix
 from grantmill.functions.tax_numbers import KINDS
-from grantmill.operators.columns import on_columns
 from grantmill.operators.joins import attach, mark_matching
 from grantmill.vocabulary import AGENCY_A, COMPANY, LINE_DATE_TEXTS, NO_COMPANY, SUPPLIER
 
@@ -120,7 +120,7 @@ def correct_lines(merged: DataFrame, lookups: DataFrame, consultancies: DataFram
         *SUPPLIER_FLAG_FOR.keys(),
         *SUPPLIER_FLAG_FOR.values(),
     )
-    return on_columns(merged, needed, lambda lines: _correct(lines, lookups, consultancies))
+    return changed(merged, needed, lambda lines: _correct(lines, lookups, consultancies))
 
 
 def _correct(lines: DataFrame, lookups: DataFrame, consultancies: DataFrame) -> DataFrame:

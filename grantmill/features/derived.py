@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantmill.features.applications import partners_as_suppliers
 from grantmill.features.indicators import indicator_columns
+from grantmill.features.line_joins import looked_up
 from grantmill.features.lines import has_supplier, is_ineligible
 from grantmill.functions.dates import days_between
 from grantmill.functions.flags import flag, flag_or_null
@@ -61,12 +62,13 @@ def with_derived_features(
         "fornc_menos_3_anos": flag_or_null(age <= YOUNG_SUPPLIER_YEARS),
     }
     counted = lines if reviewed is None else stack(side.select(*_PARTIES) for side in (lines, reviewed))
-    joined = attach(lines, _party_features(counted, details, accounts), _PARTIES, null_safe=True)
+    by_parties = _party_features(counted, details, accounts)
+    joined = looked_up(lines, _PARTIES, lambda keys: attach(keys, by_parties, _PARTIES, null_safe=True))
     return joined.withColumns(label | features).drop("first_accounts")
 
 
 def _party_features(lines: DataFrame, details: DataFrame, accounts: DataFrame) -> DataFrame:
-    """What depends only on a line's three companies. Joining it here keeps the wide lines to one shuffle."""
+    """What depends only on a line's three companies."""
     parties = lines.select(*_PARTIES).distinct()
     advised, supplied = (_projects_per_company(parties, role) for role in ("nif_consultora", "nif_fornecedor"))
     lookups = (

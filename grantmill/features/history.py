@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantmill.features.documents import precedence, with_fingerprint
 from grantmill.features.lines import is_claim, is_ineligible, is_sampled
-from grantmill.functions.numbers import euros, sum_cents
+from grantmill.functions.money import euros, sum_cents
 from grantmill.functions.tax_numbers import read_company
 from grantmill.operators.joins import attach, stack
 from grantmill.operators.keys import FINGERPRINT

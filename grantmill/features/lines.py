@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from grantmill.features.documents import current_rows, with_fingerprint
 from grantmill.features.investments import with_items
+from grantmill.features.line_joins import looked_up
 from grantmill.functions.flags import flag, flag_or_null
-from grantmill.functions.numbers import euros, sum_cents
+from grantmill.functions.money import in_euros, tally, tally_of_tallies
 from grantmill.functions.tax_numbers import read_company, valid_kind
 from grantmill.operators.joins import attach, mark_matching
 from grantmill.operators.keys import Resolved, agreeing_rows
@@ -154,7 +155,7 @@ def with_closing_flag(rows: DataFrame, closing: DataFrame) -> DataFrame:
 
 def billings(lines: DataFrame) -> DataFrame:
     """The lines and eligible spend of each supplier in each request, computed once for the totals built on it."""
-    return materialize(lines.groupBy(*_BILLING).agg(F.count("*").alias("n"), sum_cents("desp_eleg").alias("cents")))
+    return materialize(lines.groupBy(*_BILLING).agg(F.count("*").alias("n"), tally("desp_eleg").alias("cents")))
 
 
 def billing_features(billed: DataFrame) -> DataFrame:
@@ -162,16 +163,16 @@ def billing_features(billed: DataFrame) -> DataFrame:
 
     Each coarser total is made from the finer one and joined to it first, so the billings move only twice.
     """
-    n_lines, cents = F.sum("n"), F.sum("cents")
+    n_lines, cents = F.sum("n"), tally_of_tallies("cents")
     requests = billed.groupBy(*REQUEST).agg(cents.alias("cents"))
-    projects = requests.groupBy(*PROJECT).agg(euros(cents).alias("total_desp_eleg_proj"))
+    projects = requests.groupBy(*PROJECT).agg(in_euros(cents).alias("total_desp_eleg_proj"))
     supplies = billed.groupBy(*PROJECT_SUPPLIER).agg(n_lines.alias("n"), cents.alias("cents"))
     suppliers = supplies.groupBy(*SUPPLIER).agg(
         n_lines.alias("num_rubricas_fornec"),
-        euros(cents).alias("total_desp_eleg_fornc"),
+        in_euros(cents).alias("total_desp_eleg_fornc"),
         F.count("*").alias("projs_fornc_fornece"),
     )
-    in_request, spend = F.col("ppi").isNotNull(), euros("cents")
+    in_request, spend = F.col("ppi").isNotNull(), in_euros(F.col("cents"))
     by_request = requests.select(*REQUEST, F.when(in_request, spend).alias("total_desp_eleg_ppi"))
     by_supply = supplies.select(
         *PROJECT_SUPPLIER, F.col("n").alias("num_rubricas_fornec_proj"), spend.alias("total_desp_eleg_fornc_proj")
@@ -225,4 +226,5 @@ def line_table(lines: DataFrame, closing: DataFrame, investment: DataFrame, item
 def merge_tables(lines: DataFrame, requests: DataFrame, reviews: DataFrame, applications: DataFrame) -> DataFrame:
     """One row per line with the date text of its request and the review and application of its project."""
     projects = reviews.join(applications, list(PROJECT), "full")
-    return attach(attach(lines, requests.select(*REQUEST, "evt_data"), REQUEST), projects, PROJECT)
+    dates = requests.select(*REQUEST, "evt_data")
+    return looked_up(lines, REQUEST, lambda keys: attach(attach(keys, dates, REQUEST), projects, PROJECT))

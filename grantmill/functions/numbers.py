@@ -1,7 +1,6 @@
-"""Numbers written as text, exact sums of money, shares and percents."""
+"""Numbers written as text, and percents."""
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +9,6 @@ _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DECIMAL_CHARACTERS = r"^ *+[-+.0-9eE]++ *+\z"
 _CODE = r"^[0-9]{1,9}\z"
 
-# Amounts are below this many euros, which leaves the 38 digits of a total room for ten billion of the largest.
-MONEY_LIMIT = 1e26
-
 
 def finite(value: Column) -> Column:
     """The value, with NaN and infinities as null.
@@ -45,29 +41,6 @@ def without_float_suffix(text: Column) -> Column:
     return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
 
 
-def sum_cents(amount: Column | str) -> Column:
-    """Aggregate: the exact total of amounts in euros, each taken to the nearest cent; 0 if all are null.
-
-    An amount is rounded as it is written, with half a cent going away from zero: 1.005 counts as 1.01.
-    One of ``MONEY_LIMIT`` or more cannot be money and stops the job with a message that names it.
-    """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    refusal = F.format_string(f"the amount %s is not money: it must be below {MONEY_LIMIT:g} euros", amount)
-    checked = F.when(F.abs(amount) >= MONEY_LIMIT, F.raise_error(refusal)).otherwise(amount)
-    return F.coalesce(F.sum((checked.cast("decimal(28,2)") * 100).cast("decimal(38,0)")), F.lit(0))
-
-
-def euros(total_cents: Column | str) -> Column:
-    """Cents as the nearest double in euros."""
-    total_cents = F.col(total_cents) if isinstance(total_cents, str) else total_cents
-    return (total_cents * F.lit(Decimal("0.01"))).cast("double")
-
-
-def sum_money(amount: Column | str) -> Column:
-    """Aggregate: the total in euros, exact to the cent; 0 if all amounts are null."""
-    return euros(sum_cents(amount))
-
-
 def percent(part: Column, whole: Column) -> Column:
     """One whole number as percent of another, to two decimals with halves to even; null if ``whole`` is 0.
 

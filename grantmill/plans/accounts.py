@@ -49,14 +49,6 @@ def _with_roles(extracts: Extracts, lines: DataFrame, accounts: DataFrame) -> tu
     return with_companies(extracts, lines, accounts).select(*LINE, "ano_cand", "data_ppi", *companies), accounts
 
 
-def store_line_accounts(
-    run: Run, origin: DataFrame, lines: DataFrame, accounts: DataFrame, ratios: Sequence[str] = RATIOS
-) -> DataFrame:
-    """Store the earlier accounts of each line's three companies, for exactly the lines of the stored ``origin``."""
-    features = rules.accounts_features(lines, LINE, accounts, LINE_ROLES, ratios)
-    return run.store("line_accounts_table", features, SameKeys(origin, LINE))
-
-
 def store_audit(run: Run, rows: DataFrame, order: str, accounts: DataFrame, roles: Sequence[rules.Role]) -> DataFrame:
     """Store the accounts found for each project and company, apart per agency and role."""
     audit = rules.accounts_audit(rows, order, accounts, roles)
@@ -79,7 +71,9 @@ def line_accounts_table(
     with Run(spark, source_dir, **options) as run:
         ratios = wanted_ratios(run, ratios)
         lines, accounts = _dated_lines_and_accounts(run.extracts, starting_lines(run))
-        table = store_line_accounts(run, lines, *_with_roles(run.extracts, lines, accounts), ratios)
+        with_roles, _ = _with_roles(run.extracts, lines, accounts)
+        features = rules.accounts_features(with_roles, LINE, accounts, LINE_ROLES, ratios)
+        table = run.store("line_accounts_table", features, SameKeys(lines, LINE))
     return table.selectExpr(*LINE, *rules.packed_accounts(LINE_ROLES, ratios=ratios), *rules.missing_flags(LINE_ROLES))
 
 

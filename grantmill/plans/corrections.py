@@ -11,7 +11,7 @@ from grantmill.features.applications import sole_applications
 from grantmill.features.investments import current_items, with_items
 from grantmill.features.readability import UNREADABLE, listed_as_unreadable
 from grantmill.features.reviews import request_dates
-from grantmill.operators.guards import SameKeys
+from grantmill.operators.guards import Inspection, SameKeys
 from grantmill.operators.joins import attach
 from grantmill.plans.lines import read_kept_lines, reusable_starting_lines, starting_lines
 from grantmill.plans.run import Run, RunOptions
@@ -63,9 +63,9 @@ def line_dates(spark: SparkSession, source_dir: str, **options: Unpack[RunOption
     """Store an invoice, payment and request date for every line. Texts that stay unreadable are reported."""
     with Run(spark, source_dir, **options) as run:
         corrected = with_date_texts(run.extracts, starting_lines(run))
-        dated = materialize(rules.with_dates(corrected.select(*LINE, *LINE_DATE_TEXTS, "evt_data")))
-        run.check("unreadable_line_dates", listed_as_unreadable(dated, LINE))
-        return run.store("line_dates", dated.drop(UNREADABLE))
+        dated = rules.with_dates(corrected.select(*LINE, *LINE_DATE_TEXTS, "evt_data"))
+        readable = Inspection(lambda written: run.check("unreadable_line_dates", listed_as_unreadable(written, LINE)))
+        return run.store("line_dates", dated, readable).drop(UNREADABLE)
 
 
 def payment_date_repair(spark: SparkSession, source_dir: str, agency: str | None = None) -> DataFrame:

@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.features import corrections, derived, training_sets
-from grantmill.features.accounts import LINE_ROLES, missing_flags, packed_accounts, ratios_in, role_columns
+from grantmill.features.accounts import (
+    LINE_ROLES,
+    accounts_features,
+    missing_flags,
+    packed_accounts,
+    ratios_in,
+    role_columns,
+)
 from grantmill.features.imputation import FILL_KINDS
 from grantmill.features.indicators import indicator_columns
+from grantmill.features.line_joins import beside
 from grantmill.features.lines import LINE_TABLE_COLUMNS, merge_tables
 from grantmill.features.readability import UNREADABLE, listed_as_unreadable
 from grantmill.features.training_sets import TRAINING_SET
@@ -20,7 +28,7 @@ from grantmill.operators.encoding import category_values, collect_categories, la
 from grantmill.operators.guards import Inspection, SameKeys
 from grantmill.operators.joins import attach
 from grantmill.operators.nulls import null_counts
-from grantmill.plans.accounts import store_accounts, store_line_accounts
+from grantmill.plans.accounts import store_accounts
 from grantmill.plans.applications import indicator_owners, store_application_table, store_review_table
 from grantmill.plans.corrections import consultancies
 from grantmill.plans.lines import store_line_table, store_request_table
@@ -81,7 +89,7 @@ _NAMED_FEATURES = (
 def store_merged(run: Run) -> DataFrame:
     """Store the invoice line, request, review and application tables side by side, and then their join."""
     lines, *others = together(run.spark, *(partial(run.reuse, stage, *how) for stage, how in MERGED_STAGES.items()))
-    return run.store("merged_line_table", merge_tables(lines, *others), SameKeys(lines, LINE))
+    return run.store_lines("merged_line_table", merge_tables(lines, *others), lines)
 
 
 class Corrected(NamedTuple):
@@ -97,7 +105,7 @@ def store_corrections(run: Run, merged: DataFrame, accounts: DataFrame) -> DataF
     """Store the merged lines with all corrections. The report of unreadable texts is read off that table."""
     corrected = corrections.correct_lines(merged, run.extracts["lookup_lists"], consultancies(run.extracts, accounts))
     readable = Inspection(lambda written: run.check("unreadable_line_values", listed_as_unreadable(written, LINE)))
-    return run.store("corrected_line_table", corrected, SameKeys(merged, LINE), readable)
+    return run.store_lines("corrected_line_table", corrected, merged, readable)
 
 
 def store_corrected(run: Run) -> Corrected:
@@ -111,7 +119,7 @@ def store_derived(run: Run, corrected: Corrected) -> DataFrame:
     """Store the corrected lines with the label and the derived features."""
     details = run.extracts["application_details"]
     lines = derived.with_derived_features(corrected.lines, details, corrected.accounts, corrected.reviewed)
-    return run.store("derived_line_table", lines.drop(UNREADABLE), SameKeys(corrected.lines, LINE))
+    return run.store_lines("derived_line_table", lines.drop(UNREADABLE), corrected.lines)
 
 
 def store_known_values(run: Run, corrected: Corrected) -> DataFrame:
@@ -119,26 +127,27 @@ def store_known_values(run: Run, corrected: Corrected) -> DataFrame:
     lines = store_derived(run, corrected)
     run.report("nulls_before_known_values", null_counts(lines, AGENCY))
     known = derived.fill_known_values(lines, corrected.indicator_owners)
-    filled = run.store("known_values_table", known, SameKeys(lines, LINE))
+    filled = run.store_lines("known_values_table", known, lines)
     run.report("nulls_after_known_values", null_counts(filled, AGENCY))
     return filled
 
 
+def store_line_accounts(run: Run, corrected: Corrected, ratios: Sequence[str]) -> DataFrame:
+    """Store the earlier accounts of each line's three companies."""
+    features = accounts_features(corrected.lines, LINE, corrected.accounts, LINE_ROLES, wanted_ratios(run, ratios))
+    return run.store_lines("line_accounts_table", features, corrected.lines)
+
+
 def store_features(run: Run, corrected: Corrected, text_measures: StoredTable, ratios: Sequence[str]) -> None:
-    """Store the stages from the corrected lines to the feature table."""
-    wanted = wanted_ratios(run, ratios)
-    lines, accounts = together(
-        run.spark,
-        partial(store_known_values, run, corrected),
-        partial(store_line_accounts, run, corrected.lines, corrected.lines, corrected.accounts, wanted),
-    )
-    # With one row per line on every side, no key is hot and each wide table is shuffled only once.
-    features, supplied = lines.join(accounts, list(LINE), "left"), dict.fromkeys(ORIGINS, text_measures)
+    """Store the stages from the corrected lines to the feature table, whose two wide halves meet bucket by bucket."""
+    halves = partial(store_known_values, run, corrected), partial(store_line_accounts, run, corrected, ratios)
+    lines, accounts = together(run.spark, *halves)
+    features, supplied = beside(lines, accounts), dict.fromkeys(ORIGINS, text_measures)
     store_with_supplied(run, FEATURE_TABLE, features, supplied, ratios, SameKeys(lines, LINE), partial(_join, lines))
 
 
 def _join(lines: DataFrame, features: DataFrame, by_project: DataFrame) -> DataFrame:
-    return features.join(attach(lines.select(*LINE), by_project, PROJECT), list(LINE), "left")
+    return beside(features, attach(lines.select(*LINE), by_project, PROJECT))
 
 
 def store_feature_table(run: Run, ratios: Sequence[str] = RATIOS) -> None:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from grantmill.features import investments, lines as rules
 from grantmill.features.documents import current_rows
 from grantmill.features.history import line_spells, supplier_history
+from grantmill.features.line_joins import BUCKETED_BY
 from grantmill.features.reviews import request_dates
 from grantmill.operators.encoding import dense_codes
 from grantmill.operators.guards import SameKeys, UniqueKeys
-from grantmill.plans.run import Run, RunOptions, resumable
+from grantmill.plans.run import LINE_TABLE, Run, RunOptions, resumable
 from grantmill.session import together
+from grantmill.sources.buckets import Buckets
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.kept_lists import CLOSING_PROJECTS
 from grantmill.sources.scratch import materialize
@@ -80,7 +82,7 @@ def store_items(run: Run) -> DataFrame:
 
 
 def store_line_table(run: Run) -> DataFrame:
-    """Store the line features, provided that every kept line occurs exactly once."""
+    """Store the line features in buckets that later stages share, provided that every kept line occurs exactly once."""
     lines, investment, items = together(
         run.spark,
         partial(checked_lines, run),
@@ -88,7 +90,8 @@ def store_line_table(run: Run) -> DataFrame:
         partial(run.reuse, "investment_class_groups", ["investment_lines"], store_items),
     )
     features = rules.line_table(lines, closing_projects(run.extracts), investment, items)
-    return run.store("invoice_line_table", features, SameKeys(lines, LINE), UniqueKeys(LINE))
+    buckets = Buckets.sized_for(lines, BUCKETED_BY)
+    return run.store(LINE_TABLE, features, SameKeys(lines, LINE), UniqueKeys(LINE), buckets=buckets)
 
 
 def store_request_table(run: Run) -> DataFrame:

@@ -14,17 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grantmill.errors import DataCheckError, RunSettingsError
-from grantmill.operators.guards import Guard
+from grantmill.operators.guards import Guard, SameKeys
 from grantmill.operators.keys import Resolved
 from grantmill.session import for_each, submit
+from grantmill.sources.buckets import Buckets
 from grantmill.sources.extracts import Extracts
 from grantmill.sources.scratch import output_folder, passing_scratch
 from grantmill.sources.stored_table import StoredTable
 from grantmill.sources.versions import partition_name
-from grantmill.vocabulary import AGENCY, INELIGIBILITY, TARGETS
+from grantmill.vocabulary import AGENCY, INELIGIBILITY, LINE, TARGETS
 
 log = logging.getLogger(__name__)
 
+LINE_TABLE = "invoice_line_table"
+
 
 class RunOptions(TypedDict, total=False):
     """The options of every job that stores tables.
@@ -121,22 +124,41 @@ class Run:
         return self.load(f"reports/{name}")
 
     def is_current(self, stage: str, sources: Iterable[str]) -> bool:
-        """Whether the stage was stored when its ``sources`` had the ``digests`` that this run knows them to have."""
-        writes = [version.facts.get("digests", {}) for version in self.table(stage).in_force().values()]
-        return bool(writes and self.digests) and all(then.get(s) == self.digests[s] for then in writes for s in sources)
+        """Whether the stage was stored when its ``sources`` had the ``digests`` that this run knows them to have.
+
+        A strict run trusts only what a strict one stored.
+        """
+        writes = [version.facts for version in self.table(stage).in_force().values()]
+        if not (writes and self.digests) or (self.strict and not all(facts.get("strict") for facts in writes)):
+            return False
+        return all(facts.get("digests", {}).get(name) == self.digests[name] for facts in writes for name in sources)
 
     def reuse(self, stage: str, sources: Iterable[str], build: Callable[["Run"], DataFrame]) -> DataFrame:
         """Load a stage if it is current, and otherwise have ``build`` store it."""
         return self.load(stage) if self.is_current(stage, sources) else build(self)
 
-    def store(self, stage: str, rows: DataFrame, *guards: Guard, partition_by: Sequence[str] = AGENCY) -> DataFrame:
+    def store(
+        self,
+        stage: str,
+        rows: DataFrame,
+        *guards: Guard,
+        partition_by: Sequence[str] = AGENCY,
+        buckets: Buckets | None = None,
+        **facts: Any,
+    ) -> DataFrame:
         """Write a stage, commit it if the guards agree, and return it as read back, which also cuts its lineage."""
         for guard in guards:
             rows = guard.watch(rows)
-        stored = self.table(stage).replace(rows, partition_by, partial(self._verify, stage, guards), digests=self.digests)
+        check = partial(self._verify, stage, guards)
+        stored = self.table(stage).replace(rows, partition_by, check, buckets, **self._circumstances(), **facts)
         log.info("stored %s/%s", self.target, stage)
         return stored
 
+    def store_lines(self, stage: str, rows: DataFrame, origin: DataFrame, *guards: Guard) -> DataFrame:
+        """Store a stage that has exactly the lines of ``origin``, each in its bucket of the invoice line table."""
+        buckets = self.table(LINE_TABLE).last_write().buckets
+        return self.store(stage, rows, SameKeys(origin, LINE), *guards, buckets=buckets)
+
     def store_by_agency(
         self, stage: str, tables: Mapping[str, DataFrame], common: StructType, guard_for: Callable[[str], Guard]
     ) -> None:
@@ -144,7 +166,7 @@ class Run:
         guards = {agency: guard_for(agency) for agency in tables}
         watched = {agency: guard.watch(tables[agency]) for agency, guard in guards.items()}
         checks = {agency: partial(guard.verify, stage) for agency, guard in guards.items()}
-        self.table(stage).replace_by_agency(watched, common, checks, digests=self.digests)
+        self.table(stage).replace_by_agency(watched, common, checks, **self._circumstances())
         log.info("stored %s/%s", self.target, stage)
 
     def store_parts(
@@ -177,6 +199,9 @@ class Run:
         self.check(f"clashing_{source}", resolved.clashes)
         return resolved.rows
 
+    def _circumstances(self) -> dict[str, Any]:
+        return {"digests": self.digests, "strict": self.strict}
+
     def _verify(self, stage: str, guards: Sequence[Guard], written: DataFrame) -> None:
         for_each(self.spark, lambda guard: guard.verify(stage, written), guards)
 

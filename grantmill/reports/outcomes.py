@@ -8,7 +8,7 @@ from grantmill.features.applications import general_features, sole_applications
 from grantmill.features.investments import current_items, with_items
 from grantmill.features.lines import is_ineligible, is_random_sample, is_sampled, refused_amount
 from grantmill.features.supplied import supplied_table
-from grantmill.functions.numbers import euros, sum_cents, sum_money
+from grantmill.functions.money import euros, sum_cents, sum_money
 from grantmill.operators.distributions import describe
 from grantmill.operators.joins import attach, match
 from grantmill.plans.lines import read_kept_lines

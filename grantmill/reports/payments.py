@@ -9,7 +9,7 @@ from grantmill.features.investments import approved_investment
 from grantmill.features.lines import has_supplier
 from grantmill.features.reviews import request_dates
 from grantmill.functions.dates import read_date
-from grantmill.functions.numbers import euros, sum_cents, sum_money
+from grantmill.functions.money import euros, sum_cents, sum_money
 from grantmill.operators.distributions import describe_frequencies
 from grantmill.operators.joins import attach, match
 from grantmill.operators.ordering import running_totals

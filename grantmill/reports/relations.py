@@ -7,7 +7,7 @@ from grantmill.features.applications import partners_as_suppliers, sole_applicat
 from grantmill.features.lines import has_supplier
 from grantmill.features.reviews import approvals
 from grantmill.features.supplied import annulled_projects
-from grantmill.functions.numbers import euros
+from grantmill.functions.money import euros
 from grantmill.operators.joins import attach, mark_matching, match
 from grantmill.reports.suppliers import supplier_spend
 from grantmill.sources.extracts import Extracts

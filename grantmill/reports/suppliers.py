@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantmill.features.accounts import typed_accounts
 from grantmill.features.lines import has_supplier, is_ineligible, is_sampled, refused_amount
 from grantmill.functions.dates import read_date
-from grantmill.functions.numbers import euros, sum_cents, sum_money
+from grantmill.functions.money import euros, sum_cents, sum_money
 from grantmill.operators.joins import attach, match
 from grantmill.operators.ordering import rank_descending
 from grantmill.plans.corrections import dated_lines, with_form

@@ -4,6 +4,7 @@ Spark knows about buckets only through its catalog. An entry is made just for th
 opening a folder. It is always that of an external table, so dropping it leaves the files alone.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ from grantmill.functions.names import quoted
 from grantmill.sources.locations import Location
 from grantmill.sources.parquet import parquet_writer
 
+# A bucket is one task's work. It is made smaller than the most only to give idle cores something to do.
+FEWEST_ROWS, MOST_ROWS = 5_000, 250_000
+
 
 class Buckets(NamedTuple):
     """The hash of ``columns`` decides in which of ``n`` buckets a row lies."""
@@ -23,8 +27,16 @@ class Buckets(NamedTuple):
     columns: Sequence[str]
     n: int
 
+    @classmethod
+    def sized_for(cls, rows: DataFrame, columns: Sequence[str]) -> "Buckets":
+        """Buckets for the stored ``rows``, as far as Spark allows that many."""
+        spark, n_rows = rows.sparkSession, rows.count()
+        for_cores = min(spark.sparkContext.defaultParallelism, n_rows // FEWEST_ROWS)
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return cls(columns, min(allowed, max(1, for_cores, math.ceil(n_rows / MOST_ROWS))))
+
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each task holds one bucket."""
+        """Have each task hold one bucket. Spark leaves out the shuffle if the rows lie that way already."""
         return rows.repartition(self.n, *self.columns)
 
     def write(

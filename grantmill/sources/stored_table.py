@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from grantmill.errors import MissingTableError
 from grantmill.operators.columns import stack_by_label
 from grantmill.session import for_each
+from grantmill.sources.buckets import Buckets
 from grantmill.sources.locations import Location
 from grantmill.sources.parquet import write_parquet
 from grantmill.sources.versions import Version, Versions
@@ -31,10 +32,15 @@ class StoredTable:
         self.versions = Versions(folder)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None, **facts: Any
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
+        buckets: Buckets | None = None,
+        **facts: Any,
     ) -> DataFrame:
         """Store ``rows`` and ``facts``, and return the rows as read back. If ``check`` raises, nothing changes."""
-        version = self.versions.draft(rows, partition_by)
+        version = self.versions.draft(rows, partition_by, buckets)
         stored = version.read()
         if check:
             check(stored)
@@ -93,9 +99,12 @@ class StoredTable:
                 frames.append(each(rows if self.agency is None else rows.where(F.col("agency") == self.agency)))
         return stack_by_label(frames)
 
+    def last_write(self) -> Version:
+        return next(iter(self._required().values()))
+
     def previous(self) -> "StoredTable":
         """The table as it was before its last write."""
-        return StoredTable(self.folder, self.agency, before=next(iter(self._required().values())).folder.name)
+        return StoredTable(self.folder, self.agency, before=self.last_write().folder.name)
 
     def read_parts(self) -> dict[tuple, DataFrame]:
         """The frames that ``replace_parts`` stored, each with exactly its own columns."""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantmill.sources.buckets import Buckets
 from grantmill.sources.locations import Location
 from grantmill.sources.parquet import write_parquet
 
@@ -56,9 +57,13 @@ class Version:
     schema: StructType
     partition_by: Sequence[str] = ()
     facts: Mapping[str, Any] = field(default_factory=dict)
+    buckets: Buckets | None = None
 
     def read(self) -> DataFrame:
-        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        if self.buckets:
+            rows = self.buckets.read(self.folder, self.schema)
+        else:
+            rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
         if not self.partition_by:
             return rows
         # Spark returns partition columns last, and an empty partition value as null.
@@ -100,16 +105,19 @@ class Versions:
         """Name the folder of the next write."""
         return Version(self.folder / f"{next(self._numbers):08d}-{uuid.uuid4().hex[:8]}", schema, tuple(partition_by))
 
-    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None) -> Version:
         """Write rows that nobody sees until they are committed."""
         version = self.reserve(rows.schema, partition_by)
-        write_parquet(rows, version.folder.path, partition_by)
-        return version
+        if buckets:
+            buckets.write(buckets.spread(rows), version.folder, partition_by)
+        else:
+            write_parquet(rows, version.folder.path, partition_by)
+        return replace(version, buckets=buckets)
 
     def commit(self, version: Version, **facts: Any) -> Version:
         """Make a finished write part of the table, recording ``facts`` about it."""
         marker = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "facts": facts}
-        self.folder.publish(f"{version.folder.name}.json", json.dumps(marker))
+        self.folder.publish(f"{version.folder.name}.json", json.dumps(marker | {"buckets": version.buckets}))
         return replace(version, facts=facts)
 
     def newest_first(self) -> Iterator[Version]:
@@ -118,4 +126,5 @@ class Versions:
             if entry.name.endswith(".json") and is_version_name(entry.name.removesuffix(".json")):
                 marker = json.loads(entry.read_text())
                 folder = self.folder / entry.name.removesuffix(".json")
-                yield Version(folder, StructType.fromJson(marker["schema"]), marker["partition_by"], marker["facts"])
+                schema, buckets = StructType.fromJson(marker["schema"]), marker.get("buckets")
+                yield Version(folder, schema, marker["partition_by"], marker["facts"], buckets and Buckets(*buckets))

@@ -19,7 +19,7 @@ from grantmill.features.documents import (
     with_fingerprint,
 )
 from grantmill.features.lines import is_claim, is_ineligible, is_sampled
-from grantmill.functions.numbers import euros, sum_cents, sum_money
+from grantmill.functions.money import euros, sum_cents, sum_money
 from grantmill.functions.tax_numbers import read_company
 from grantmill.operators.joins import attach, drop_matching, match
 from grantmill.operators.keys import FINGERPRINT

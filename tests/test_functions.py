@@ -1,15 +1,19 @@
 """Reading raw values. The tax numbers and mistyped texts are made up for the tests."""
 
 import math
+import random
 from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from grantmill.functions.dates import days_between, in_year, read_date
+from grantmill.functions.money import in_cents, in_euros, sum_money, tally, tally_of_tallies
 from grantmill.functions.names import label_of, storable_names
-from grantmill.functions.numbers import finite, percent, read_amount, read_code, read_decimal, sum_money
+from grantmill.functions.numbers import finite, percent, read_amount, read_code, read_decimal
 from grantmill.functions.tax_numbers import is_valid, read_tax_number, valid_kind
+from tests.support import frame, tuples
 
 
 @pytest.fixture
@@ -103,6 +107,17 @@ def test_half_a_cent_rounds_away_from_zero_at_every_size(spark):
     assert dict(amounts.groupBy("amount").agg(sum_money("amount")).collect()) == expected
 
 
+def test_tallies_round_and_add_as_decimals_do(spark):
+    rng = random.Random(1)
+    halves = [(rng.randrange(10 ** rng.randrange(1, 14)) + 0.5) / 100 * rng.choice([1, -1]) for _ in range(3_000)]
+    amounts = [*halves, *(math.nextafter(half, side) for half in halves for side in (0, 1e30)), 1e7, -9e25, 9999999.995]
+    cents = [Decimal(repr(amount)).scaleb(2).to_integral_value(ROUND_HALF_UP) for amount in amounts]
+    tallies = frame(spark, "id int, amount double", enumerate(amounts)).groupBy("id").agg(tally("amount").alias("own"))
+    found = tuples(tallies.select("id", in_cents(F.col("own")), in_euros(F.col("own"))))
+    assert found == [(number, own, float(own.scaleb(-2))) for number, own in enumerate(cents)]
+    assert tallies.agg(in_cents(tally_of_tallies("own"))).first()[0] == sum(map(int, cents))
+
+
 def test_an_amount_that_cannot_be_money_is_named(spark):
     with pytest.raises(Exception, match="the amount 1.0E33 is not money"):
         spark.createDataFrame([(1.0,), (1e33,)], "amount double").agg(sum_money("amount")).collect()
