@@ -45,6 +45,13 @@ class Extracts:
     def __contains__(self, table: str) -> bool:
         return self._parquet(table).exists() or self._ingested(table).exists()
 
+    def location(self, table: str) -> Location:
+        """The file or folder under which all of a table lies."""
+        return self._ingested(table).folder if self.is_ingested(table) else self._parquet(table)
+
+    def is_ingested(self, table: str) -> bool:
+        return not self._parquet(table).exists() and self._ingested(table).exists()
+
     def agency_tables(self) -> list[str]:
         """The names of the agencies' extracts that the folder holds."""
         return [name for name in AGENCY_EXTRACTS if name in self]

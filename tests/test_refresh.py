@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from grantmill.operators.changes import compare_states
-from grantmill.plans import ineligibility
+from grantmill.plans import ineligibility, refresh
+from grantmill.plans.ineligibility import FEATURE_TABLE
 from grantmill.plans.refresh import refresh_feature_table
 from grantmill.plans.run import Run
 from tests.small_agency import TABLES, write_small_agency
-from tests.support import frame, tuples
+from tests.support import frame, spoil_unseen, tuples
 
 
 def test_a_delivery_changes_other_projects_reuses_stages_and_counts_once(spark, tmp_path, monkeypatch):
@@ -28,7 +29,7 @@ def test_a_delivery_changes_other_projects_reuses_stages_and_counts_once(spark,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(ineligibility, "store_corrections", lambda *_: 1 / 0)
         refresh_feature_table(spark, source, output_dir=output)
-    table = Run(spark, source, output).table(ineligibility.FEATURE_TABLE)
+    table = Run(spark, source, output).table(FEATURE_TABLE)
     assert table.read().count() == 5
 
     changes = refresh_feature_table(spark, source, output_dir=output)
@@ -53,6 +54,39 @@ def test_a_delivery_changes_other_projects_reuses_stages_and_counts_once(spark,
     assert tuples(refresh_feature_table(spark, source, output_dir=output)) == tuples(changes)
     assert writes("*") == n_writes
 
+    spoil_unseen(*Path(source).glob("*.parquet"))
+    assert tuples(refresh_feature_table(spark, source, output_dir=output)) == tuples(changes)
+    assert writes("*") == n_writes
+
+
+def test_changes_that_a_stopped_refresh_never_listed_are_in_the_next_list(spark, tmp_path, monkeypatch):
+    source, output = tmp_path / "source", str(tmp_path / "output")
+
+    def refresh_to(*lines: int) -> list[tuple]:
+        """Refresh with a stand-in for the stages, which stores just these lines."""
+        schema = "agency string, n_proj long, n_linha long, n_doc long, inelegivel int, total_desp_eleg_fornc double"
+        rows = frame(spark, schema, [("a", 1, line, 1, 0, 0.0) for line in lines])
+        monkeypatch.setattr(refresh, "_digest", lambda *_: str(lines))
+        monkeypatch.setattr(ineligibility, "store_feature_table", lambda run: run.store(FEATURE_TABLE, rows))
+        return tuples(refresh_feature_table(spark, str(source), output_dir=output), "n_linha", "change_kind")
+
+    assert refresh_to(1) == [(1, "added")]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(refresh, "compare_states", lambda *_: 1 / 0)
+        refresh_to(1, 2)
+    assert refresh_to(1, 2, 3) == [(1, "same"), (2, "added"), (3, "added")]
+    assert refresh_to(2, 3) == [(1, "removed"), (2, "same"), (3, "same")]
+
+
+def test_a_strict_run_reuses_only_what_a_strict_one_stored(spark, tmp_path):
+    lenient, strict = (Run(spark, "", str(tmp_path), strict=strict) for strict in (False, True))
+    lenient.digests = strict.digests = {"source": "same"}
+    rows = frame(spark, "agency string, x int", [("a", 1)])
+    lenient.store("stage", rows)
+    assert lenient.is_current("stage", ["source"]) and not strict.is_current("stage", ["source"])
+    strict.store("stage", rows)
+    assert lenient.is_current("stage", ["source"]) and strict.is_current("stage", ["source"])
+
 
 def test_null_equals_only_null_and_doubles_may_differ_by_rounding(spark):
     schema = "k int, x double, `a.b` string"
