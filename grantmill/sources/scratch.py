@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantmill.errors import GrantmillError
 from grantmill.sources.locations import Location
@@ -86,15 +87,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, str(output_dir)) if output_dir else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage; ``options`` go to the Parquet writer.
+def materialize(
+    rows: DataFrame, options: Mapping[str, str] | None = None, read_as: StructType | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage; ``options`` go to the Parquet writer, ``read_as`` to the reader.
 
     Unlike a checkpoint, Parquet lets each later reader prune columns and tells Spark the true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     write_parquet(rows, (folder / "rows").path, options=options)
-    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    stored = spark.read.schema(read_as or rows.schema).parquet((folder / "rows").path)
     _folder_of[stored] = folder
     return stored
 
