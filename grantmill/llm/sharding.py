@@ -1,29 +1,39 @@
-"""Even shards that keep linked documents together: balanced label propagation (Ugander and Backstrom, 2013)."""
+"""Even shards that keep linked documents together: balanced label propagation (Ugander and Backstrom, 2013).
 
-from collections.abc import Mapping
-from itertools import accumulate
+1. A document's *leader* is the best linked of itself and its neighbours. The leaders alone start with a shard as
+   their label, spaced so that each shard has room for their followers.
+2. The labels propagate. A document asks for the shard that holds most of its neighbours, if that beats its own.
+3. Moves are granted under quotas: into the room that a shard has, and round any cycle of full shards.
+4. This goes on until no move is granted. Unlinked documents then fill the room that is left.
+
+Once every document has a label, each step cuts fewer links than the one before, so the steps come to an end by
+themselves. Only a count for each pair of shards leaves the executors.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.llm.corpus import store, store_counted, texts_of, workspace
-from grantmill.operators.joins import attach, drop_matching, keep_matching, match
-from grantmill.operators.ordering import number_rows
+from grantmill.operators.joins import attach, drop_matching, keep_matching, mark_matching, match
+from grantmill.operators.ordering import number_rows, running_totals
 from grantmill.sources.scratch import release
 
 Route = tuple[int, int]
 
+# The label of a document that no shard has taken yet.
+_OUTSIDE = -1
 
-def shard_by_links(docs: DataFrame, links: DataFrame, n_shards: int = 16, *, max_steps: int = 10) -> DataFrame:
+
+def shard_by_links(docs: DataFrame, links: DataFrame, n_shards: int = 16) -> DataFrame:
     """Give each ``doc_id`` a ``shard`` and a ``slot`` within it, both from 0, so that few links are cut.
 
     ``links`` has the columns ``source`` and ``target``; their direction does not matter. The numbers of
-    documents in any two shards are at most one apart, so a linked group larger than a shard is split.
-
-    Linked documents start evenly spread. In each step, one asks for the shard with most of its neighbours if
-    that beats its own. Of two neighbours that ask, one waits, so every move really lowers the cut. Moves are
-    granted, greatest gain first, as far as the target has room or sends as many documents back. Unlinked
-    documents then fill the room that is left. Only a count per pair of shards leaves the executors.
+    documents in any two shards are at most one apart, so a linked group larger than a shard is split. In the end,
+    no document could cut fewer links by taking the place of an unlinked one.
 
     Rows with the same ``doc_id`` are one document. Repeated links count once; loops and links to null or
     unknown ids are ignored. Ties go by hash and ``doc_id``, so the result is the same in every run.
@@ -32,27 +42,13 @@ def shard_by_links(docs: DataFrame, links: DataFrame, n_shards: int = 16, *, max
         raise ValueError("n_shards must be at least 1")
     with workspace(docs.sparkSession) as result:
         nodes, n_nodes = store_counted(docs.select(F.col("doc_id").cast("long")).dropna().distinct())
-        edges = store(_both_ways(links, nodes))
-        linked = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
-        dealt = number_rows(linked, [], _shuffled(), "place").withColumn("shard", (F.col("place") - 1) % n_shards)
-        labels, n_linked = store_counted(dealt.selectExpr("doc_id", "degree", "int(shard) AS shard"))
-        room = [capacity - load for capacity, load in zip(_shares(n_nodes, n_shards), _shares(n_linked, n_shards))]
-
-        for _ in range(max_steps):
-            requests = _requests(edges, labels, room)
-            asked = {(shard, target): n for shard, target, n in requests.groupBy("shard", "target").count().collect()}
-            quotas, room = _grant(asked, room)
-            if not any(quotas.values()):
-                break
-            moves = requests if quotas == asked else _within_quotas(requests, quotas)
-            moved = attach(labels, moves.select("doc_id", "target"), ["doc_id"])
-            labels, earlier = store(moved.selectExpr("doc_id", "degree", "coalesce(target, shard) AS shard")), labels
-            release(earlier, requests)
-
-        fillers = number_rows(drop_matching(nodes, labels, ["doc_id"]), [], _shuffled(), "place")
-        n_filled = F.size(F.filter(F.lit(list(accumulate(room))), lambda places: places < F.col("place")))
-        placed = labels.drop("degree").unionByName(fillers.select("doc_id", n_filled.alias("shard")))
-        numbered = number_rows(placed, ["shard"], ["doc_id"], "place")
+        propagation = _Propagation(store(_both_ways(links, nodes)), _shares(n_nodes, n_shards))
+        propagation.label_followers()
+        while propagation.step():
+            pass
+        labels = propagation.labels.select("doc_id", "shard")
+        fillers = _fill(drop_matching(nodes, labels, ["doc_id"]), [F.xxhash64("doc_id"), "doc_id"], propagation.room)
+        numbered = number_rows(labels.unionByName(fillers), ["shard"], ["doc_id"], "place")
         return result(numbered.selectExpr("doc_id", "shard", "place - 1 AS slot"))
 
 
@@ -64,12 +60,115 @@ def links_between_copies(docs: DataFrame) -> DataFrame:
         return result(match(digests, firsts, ["digest"]).where("source != target").select("source", "target"))
 
 
+def grant_moves(asked: Mapping[Route, int], room: Sequence[int]) -> tuple[dict[Route, int], list[int]]:
+    """How many of the documents that ``asked`` may move from shard to shard, and the room that is left then.
+
+    Requests are followed from one shard to the next. If they lead back to an earlier one, as many go round that
+    cycle as its weakest route has. If they end, as many go along the path as its last shard has room for.
+    """
+    waiting, quotas, free = defaultdict(dict), Counter(), Counter(dict(enumerate(room)))
+    for (shard, target), n_asked in sorted(asked.items()):
+        waiting[shard][target] = n_asked
+    for start in list(waiting):
+        while waiting[start]:
+            place_of, end = {}, start
+            while waiting[end] and end not in place_of:
+                place_of[end] = len(place_of)
+                end = next(iter(waiting[end]))
+            path = [*place_of, end][place_of.get(end, 0) :]
+            n_moving = min(waiting[shard][target] for shard, target in pairwise(path))
+            if end not in place_of and not (n_moving := min(n_moving, free[end])):
+                del waiting[path[-2]][end]
+                continue
+            free[end] -= n_moving
+            free[path[0]] += n_moving
+            for shard, target in pairwise(path):
+                quotas[shard, target] += n_moving
+                waiting[shard][target] -= n_moving
+                if not waiting[shard][target]:
+                    del waiting[shard][target]
+    return dict(quotas), [free[shard] for shard in range(len(room))]
+
+
+class _Propagation:
+    """The stored ``labels`` of the linked documents (``doc_id``, ``leader``, ``shard``), and each shard's ``room``."""
+
+    def __init__(self, edges: DataFrame, capacities: Sequence[int]):
+        self.edges, self.capacities = edges, capacities
+        followers, self.n_linked = store_counted(_with_leaders(edges))
+        lined_up = running_totals(followers.groupBy("leader").count(), [], ["leader.doc_id"], {"n": F.col("count")})
+        shard = _share_at(F.expr("running_n - count div 2"), _shares(self.n_linked, len(capacities)))
+        seeded = attach(followers, lined_up.select("leader.doc_id", shard.alias("shard")), ["doc_id"])
+        self.labels = store(seeded.fillna({"shard": _OUTSIDE}))
+        self.room = self._counted_room()
+
+    def label_followers(self) -> None:
+        """The first step, in which only those without a label ask. Any that are refused go where there is room."""
+        self._move(self._wishes(self.labels.where(F.col("shard") == _OUTSIDE)))
+        if sum(self.capacities) - sum(self.room) < self.n_linked:
+            refused = _fill(self.labels.where(F.col("shard") == _OUTSIDE), ["leader", "doc_id"], self.room)
+            self._relabel(self.labels.where(F.col("shard") != _OUTSIDE).unionByName(refused))
+            self.room = self._counted_room()
+
+    def step(self) -> bool:
+        """Move all documents that gain by it and are granted it, and tell whether there were any."""
+        wishes = self._wishes(self.labels)
+        if not grant_moves(_asked(wishes), self.room)[0]:
+            return False
+        requests = store(_unopposed(wishes, self.edges))
+        release(wishes)
+        return self._move(requests)
+
+    def _wishes(self, askers: DataFrame) -> DataFrame:
+        """The stored ``askers`` that would gain by a move, with their best ``target``: one with room if there is any."""
+        neighbours = self.labels.where(F.col("shard") != _OUTSIDE).selectExpr("doc_id AS neighbour", "shard AS target")
+        votes = match(self.edges, neighbours, ["neighbour"]).groupBy("doc_id", "target").agg(F.count("*").alias("n"))
+        has_room = F.lit([places > 0 for places in self.room])[F.col("target")]
+        # Followers of one leader draw the same lots, so they agree on one of several equally good shards.
+        offer = F.struct("n", F.xxhash64("leader.doc_id", "target").alias("lot"), "target", has_room.alias("has_room"))
+        tallies = match(votes, askers, ["doc_id"]).groupBy("doc_id", "leader", "shard").agg(
+            F.max(offer).alias("best"),
+            F.max(F.when(has_room, offer)).alias("open"),
+            F.sum(F.when(F.col("target") == F.col("shard"), F.col("n")).otherwise(0)).alias("at_home"),
+        )
+        gaining = tallies.withColumn("best", F.expr("if(open.n > at_home, open, best)")).where("best.n > at_home")
+        # Among equal gains small groups come first, each as a whole, so that a full shard splits few of them.
+        claim = "struct(best.has_room, best.n - at_home AS gain, -leader.degree AS smallness, best.lot, doc_id) AS claim"
+        return store(gaining.selectExpr("doc_id", "shard", "best.target", claim))
+
+    def _move(self, requests: DataFrame) -> bool:
+        asked = _asked(requests)
+        quotas, self.room = grant_moves(asked, self.room)
+        if quotas:
+            moves = requests if quotas == asked else _within_quotas(requests, quotas)
+            moved = attach(self.labels, moves.select("doc_id", "target"), ["doc_id"])
+            self._relabel(moved.selectExpr("doc_id", "leader", "coalesce(target, shard) AS shard"))
+        release(requests)
+        return bool(quotas)
+
+    def _relabel(self, labels: DataFrame) -> None:
+        self.labels, earlier = store(labels), self.labels
+        release(earlier)
+
+    def _counted_room(self) -> list[int]:
+        loads = dict(self.labels.groupBy("shard").count().collect())
+        return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(self.capacities)]
+
+
 def _shares(total: int, n_shards: int) -> list[int]:
     return [len(range(shard, total, n_shards)) for shard in range(n_shards)]
 
 
-def _shuffled() -> list[Column]:
-    return [F.xxhash64("doc_id"), F.col("doc_id")]
+def _share_at(place: Column, sizes: Sequence[int]) -> Column:
+    """In which of several consecutive shares a place lies that is counted from 1."""
+    return F.size(F.filter(F.lit(list(accumulate(sizes))), lambda end: end < place))
+
+
+def _fill(rows: DataFrame, order: Sequence[Column | str], room: Sequence[int]) -> DataFrame:
+    """Give the rows a ``shard``, in their order and beginning with the one that has most room."""
+    shards = sorted(range(len(room)), key=lambda shard: -room[shard])
+    share = _share_at(F.col("place"), [room[shard] for shard in shards])
+    return number_rows(rows, [], order, "place").withColumn("shard", F.lit(shards)[share]).drop("place")
 
 
 def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -80,41 +179,29 @@ def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return known.selectExpr(f"inline(array({ends}))").distinct()
 
 
-def _requests(edges: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame:
-    """The stored documents that would gain by a move to ``target`` and have no neighbour with a better claim."""
-    neighbours = labels.selectExpr("doc_id AS neighbour", "shard AS target")
-    votes = match(edges, neighbours, ["neighbour"]).groupBy("doc_id", "target").agg(F.count("*").alias("n"))
-    has_room = F.lit([places > 0 for places in room])[F.col("target")]
-    tallies = (
-        match(votes, labels, ["doc_id"])
-        .groupBy("doc_id", "degree", "shard")
-        .agg(
-            F.max(F.struct("n", has_room.alias("has_room"), "target")).alias("best"),
-            F.sum(F.when(F.col("target") == F.col("shard"), F.col("n")).otherwise(0)).alias("at_home"),
-        )
-        .withColumn("gain", F.col("best.n") - F.col("at_home"))
-    )
-    claim = F.struct("best.has_room", "gain", "degree", F.xxhash64("doc_id").alias("lot"), "doc_id").alias("claim")
-    wishes, n_wishes = store_counted(tallies.where("gain > 0").select("doc_id", "shard", "best.target", claim))
-    if not n_wishes:
-        return wishes
-    rivals = match(edges, wishes.selectExpr("doc_id AS neighbour", "claim"), ["neighbour"])
-    strongest = rivals.groupBy("doc_id").agg(F.max("claim").alias("rival"))
-    requests = store(attach(wishes, strongest, ["doc_id"]).where("rival IS NULL OR rival < claim").drop("rival"))
-    release(wishes)
-    return requests
-
-
-def _grant(asked: Mapping[Route, int], room: list[int]) -> tuple[dict[Route, int], list[int]]:
-    """How many documents may move along each route, and the room that the shards have afterwards."""
-    quotas, room = {}, list(room)
-    for (shard, target), n_asked in sorted(asked.items()):
-        exchanged = min(n_asked, asked.get((target, shard), 0))
-        admitted = min(n_asked - exchanged, room[target])
-        room[target] -= admitted
-        room[shard] += admitted
-        quotas[shard, target] = exchanged + admitted
-    return quotas, room
+def _with_leaders(edges: DataFrame) -> DataFrame:
+    """Each linked document with its ``leader``: a ``degree`` and a ``doc_id``. One that leads others is its own."""
+    standings = edges.groupBy("doc_id").agg(F.struct(F.count("*").alias("degree"), "doc_id").alias("own"))
+    nearby = match(edges, standings.toDF("neighbour", "near"), ["neighbour"]).drop("neighbour")
+    seen = nearby.unionByName(standings, allowMissingColumns=True).groupBy("doc_id")
+    chosen = store(seen.agg(F.max("own").alias("own"), F.max(F.coalesce("near", "own")).alias("leader")))
+    marked = mark_matching(chosen, chosen.select("leader.doc_id"), ["doc_id"], "leads")
+    return marked.selectExpr("doc_id", "if(leads, own, leader) AS leader")
+
+
+def _asked(requests: DataFrame) -> dict[Route, int]:
+    return {(shard, target): n for shard, target, n in requests.groupBy("shard", "target").count().collect()}
+
+
+def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The wishes that can be met together without any gaining less than it expects.
+
+    That could happen only to one that goes where a neighbour is leaving. Of two such, the weaker claim waits.
+    """
+    coming = match(edges, wishes.select("doc_id", "target", "claim"), ["doc_id"])
+    leaving = wishes.selectExpr("doc_id AS neighbour", "shard AS target", "claim AS rival")
+    waiting = match(coming, leaving, ["neighbour", "target"]).selectExpr("if(claim < rival, doc_id, neighbour) AS doc_id")
+    return drop_matching(wishes, waiting.distinct(), ["doc_id"])
 
 
 def _within_quotas(requests: DataFrame, quotas: Mapping[Route, int]) -> DataFrame:

@@ -1,15 +1,21 @@
-from collections import defaultdict
-from itertools import combinations
+import random
+from collections import Counter, defaultdict
+from graphlib import TopologicalSorter
+from itertools import batched, combinations, pairwise, permutations
 
-from grantmill.llm.sharding import links_between_copies, shard_by_links
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from grantmill.llm import sharding
+from grantmill.llm.sharding import grant_moves, links_between_copies, shard_by_links
 from tests.llm.support import documents, numbered
 from tests.support import frame, tuples
 
 
-def dealt(spark, ids, links, n_shards, **options) -> dict[int, int]:
+def dealt(spark, ids, links, n_shards) -> dict[int, int]:
     """Each document's shard, after checking that shards are even and slots have no gaps."""
     docs = frame(spark, "doc_id long", [(doc_id,) for doc_id in ids])
-    rows = tuples(shard_by_links(docs, frame(spark, "source long, target long", links), n_shards, **options))
+    rows = tuples(shard_by_links(docs, frame(spark, "source long, target long", links), n_shards))
     assert [doc_id for doc_id, _, _ in rows] == sorted(set(ids) - {None})
     slots = defaultdict(list)
     for _, shard, slot in rows:
@@ -34,10 +40,67 @@ def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark, many_parti
     assert n_cut(dealt(spark, range(160), links, 8), links) == 60 - 20
 
 
-def test_full_shards_exchange_documents(spark):
-    links = [pair for first in range(0, 240, 4) for pair in combinations(range(first, first + 4), 2)]
-    before, after = (n_cut(dealt(spark, range(240), links, 2, max_steps=steps), links) for steps in (0, 2))
-    assert after < before / 2
+def cliques(n_documents: int, n_cliques: int, size: int) -> list[tuple]:
+    members = random.Random(size).sample(range(n_documents), n_cliques * size)
+    return [pair for clique in batched(members, size) for pair in combinations(clique, 2)]
+
+
+def test_large_cliques_gather_whole(spark):
+    links = cliques(3200, 4, 40)
+    assert n_cut(dealt(spark, range(3200), links, 16), links) == 0
+
+
+def test_groups_that_fill_the_shards_exactly_stay_whole(spark):
+    links = cliques(3200, 320, 10)
+    assert n_cut(dealt(spark, range(3200), links, 16), links) == 0
+
+
+def test_a_small_graph_is_cut_as_well_as_by_trying_every_split(spark):
+    rings = [(one, other) for ring in ((0, 7, 3, 9, 4, 10), (1, 5, 11, 2, 8, 6)) for one, other in pairwise(ring)]
+    links = [*rings, (0, 3), (0, 9), (0, 4), (0, 10), (1, 11), (1, 2), (1, 8), (1, 6), (7, 5), (4, 8)]
+    splits = ({n: n in half for n in range(12)} for half in combinations(range(12), 6))
+    assert n_cut(dealt(spark, range(12), links, 2), links) == min(n_cut(split, links) for split in splits)
+
+
+def test_every_step_lowers_the_cut_until_no_document_can_gain_a_free_place(spark, monkeypatch):
+    rng, cuts, step = random.Random(1), [], sharding._Propagation.step
+    links = sorted({*(pair for pair in cliques(48, 4, 12) if rng.random() < 0.4), *cliques(48, 3, 2)})
+
+    def watched(propagation) -> bool:
+        cuts.append(n_cut(dict(tuples(propagation.labels, "doc_id", "shard")), links))
+        return step(propagation)
+
+    monkeypatch.setattr(sharding._Propagation, "step", watched)
+    shard_of, around = dealt(spark, range(60), links, 3), defaultdict(Counter)
+    assert len(cuts) > 1 and all(before > after for before, after in pairwise(cuts))
+    for one, other in links:
+        around[one][shard_of[other]] += 1
+        around[other][shard_of[one]] += 1
+    with_room = {shard for doc_id, shard in shard_of.items() if doc_id not in around}
+    assert all(votes[shard] <= votes[shard_of[doc_id]] for doc_id, votes in around.items() for shard in with_room)
+
+
+def test_full_shards_exchange_documents_round_a_cycle():
+    asked = {(0, 1): 5, (1, 2): 3, (2, 0): 4, (2, 3): 9}
+    assert grant_moves(asked, [0, 0, 0, 0]) == ({(0, 1): 3, (1, 2): 3, (2, 0): 3}, [0, 0, 0, 0])
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.dictionaries(st.sampled_from(list(permutations(range(5), 2))), st.integers(1, 9)),
+    st.lists(st.integers(0, 3), min_size=5, max_size=5),
+)
+def test_no_shard_overflows_and_no_cycle_of_requests_is_left(asked, room):
+    quotas, left = grant_moves(asked, room)
+    for shard in range(5):
+        net = sum(n * ((target == shard) - (source == shard)) for (source, target), n in quotas.items())
+        assert left[shard] == room[shard] - net >= 0
+    assert all(0 < n <= asked[route] for route, n in quotas.items())
+    assert quotas or not any(room[target] for _, target in asked)
+    refused = TopologicalSorter()
+    for route in Counter(asked) - Counter(quotas):
+        refused.add(*route)
+    refused.prepare()
 
 
 def test_odd_ids_and_links_and_more_shards_than_documents(spark):
