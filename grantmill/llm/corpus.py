@@ -1,8 +1,13 @@
 """How the operators read documents, keep intermediate results and apply their decisions."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
+from urllib.parse import quote
+from weakref import WeakKeyDictionary
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,11 @@ from grantmill.sources.scratch import materialize, materialize_counted, passing_
 IDENTITY = ["doc_id", "text_hash"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LOCATION = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
+
+# For each session, the cleanup setting that each of its open workspaces found; the first is the session's own.
+_settings_found: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_lock = Lock()
 
 # A row may hold megabytes, so the writer must look at its buffers more often than it usually does.
 LARGE_ROWS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -44,6 +54,12 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen.select(*IDENTITY), IDENTITY, "left_semi").select("row.*")
 
 
+def file_system(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location as Hadoop spells it, for tasks that open files themselves."""
+    scheme, authority, path = _LOCATION.fullmatch(location).groups("")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns what ``build`` made when it was first called in the same Python worker.
 
@@ -64,15 +80,19 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free each step's shuffle files when it is stored, and the stored steps when the block ends.
 
-    The block gets a function that stores its result, which is all that remains.
+    The block gets a function that stores its result, which is all that remains. The session gets its own cleanup
+    setting back when the last workspace of any thread ends.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _settings_lock:
+        found = _settings_found.setdefault(spark, [])
+        found.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with passing_scratch() as keep:
             yield lambda result: keep(store(result))
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, found.pop())
 
 
 def store(rows: DataFrame) -> DataFrame:

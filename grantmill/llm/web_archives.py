@@ -22,13 +22,12 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from grantmill.llm.corpus import store, workspace
+from grantmill.llm.corpus import file_system, store, workspace
 from grantmill.llm.warc_records import format_record, parse_record
 from grantmill.llm.zip_directory import (
     STORED,
@@ -44,9 +43,9 @@ from grantmill.operators.joins import attach
 from grantmill.sources.locations import Location
 
 _RANGE_BYTES = 1 << 20
+_TASK_BYTES = 16 << 20
 _INDEX_ROWS = 10_000
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
-_LOCATION = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
 _URL = re.compile(r"\w+://(?:www\.)?([^/?#]*)/?([^#]*)")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -74,9 +73,11 @@ def read_packages(spark: SparkSession, folder: str) -> DataFrame:
     without packages gives no rows. A damaged package stops the job with an error that names it.
     """
     packages = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(folder).select("path")
-    places = packages.mapInArrow(_read_indexes, from_arrow_schema(_PLACES))
+    places = store(packages.mapInArrow(_read_indexes, from_arrow_schema(_PLACES)))
+    # Left to itself, Spark would size the tasks by these small rows and not by the records that they stand for.
+    n_tasks = max(spark.sparkContext.defaultParallelism, (places.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES)
     stretches = places.withColumn("stretch", F.expr(f"offset DIV {_RANGE_BYTES}"))
-    in_order = stretches.repartition("package", "stretch").sortWithinPartitions("package", "offset")
+    in_order = stretches.repartition(n_tasks, "package", "stretch").sortWithinPartitions("package", "offset")
     return in_order.mapInArrow(_read_records, from_arrow_schema(_RECORDS))
 
 
@@ -127,15 +128,9 @@ def write_packages(
         return result(attach(rows, originals, ["content"]).mapInArrow(write, "package string, n_records long"))
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    scheme, authority, path = _LOCATION.fullmatch(location).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
-
-
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
-    files, path = _file_system(package)
+    files, path = file_system(package)
     try:
         with files.open_input_file(path) as file:
             yield file
@@ -223,7 +218,7 @@ def _write_package(batches: Iterable[pa.RecordBatch], folder: str, moment: datet
             offset += len(record)
             yield record
 
-    files, path = _file_system(folder)
+    files, path = file_system(folder)
     name, pending = f"part-{TaskContext.get().partitionId():05d}.wacz", f"{path}/_pending-{uuid.uuid4().hex}"
     with files.open_output_stream(pending, buffer_size=_RANGE_BYTES) as stream, zipfile.ZipFile(stream, "w") as package:
         resources = [_add_member(package, "archive/data.warc.gz", records())]

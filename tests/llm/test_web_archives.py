@@ -112,3 +112,14 @@ def test_only_large_equal_payloads_become_revisits_of_the_last(spark, tmp_path):
         payload, kind = (html or "").encode(), ("revisit", 7) if html == large and page_id != 7 else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     assert tuples(archived_pages(spark, str(tmp_path))) == expected
+
+
+def test_records_are_read_by_several_tasks_however_small_their_indexes_are(spark, tmp_path):
+    for number in range(12):
+        record = gzip.compress(plain_record("http://example.org/", b"x" * 100_000))
+        entry = {"filename": "data.warc.gz", "offset": 0, "length": len(record)}
+        with zipfile.ZipFile(tmp_path / f"{number}.wacz", "w") as package:
+            package.writestr("archive/data.warc.gz", record)
+            package.writestr("indexes/index.cdxj", f"org,example)/ 20200101000000 {json.dumps(entry)}\n")
+    tasks = tuples(read_packages(spark, str(tmp_path)).selectExpr("spark_partition_id()"))
+    assert len(tasks) == 12 and len(set(tasks)) >= min(3, spark.sparkContext.defaultParallelism)
