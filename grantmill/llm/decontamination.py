@@ -1,7 +1,9 @@
 """Finding the texts of a benchmark in a training corpus, with suffix arrays over the corpus.
 
-Every few megabytes of training text form a *shard* with a suffix array of its own, built where the text is read.
-Every suffix of every benchmark item is searched in every shard, so the search needs no shuffle.
+Every few megabytes of training text form a *shard* with a suffix array of its own, built once, where the text is
+read. Every suffix of every benchmark item is searched in every shard, so the search needs no shuffle. The benchmark
+is stored in parts of a few megabytes, which a task reads one after the other: whatever its size, the corpus is
+read once, and no machine holds all of it. Tasks open the parts through Arrow, under ``spark.checkpoint.dir``.
 
 Words are the runs of digits, letters and non-ASCII characters, with A to Z in lower case. The benchmark has the
 columns ``item_id`` and ``text``. Rows with the same ``item_id`` are one item, and a null id counts as ``""``.
@@ -9,35 +11,45 @@ columns ``item_id`` and ``text``. Rows with the same ``item_id`` are one item, a
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.llm.arrays import list_column, map_blocks, offsets_of, owner_at, owners, ranges, text_blocks
-from grantmill.llm.corpus import IDENTITY, store, texts_of, workspace
+from grantmill.llm.arrays import list_column, map_blocks, offsets_of, owner_at, owners, ranges, run_starts, text_blocks
+from grantmill.llm.corpus import LARGE_ROWS, file_system, texts_of, workspace
+from grantmill.llm.suffix_search import extend_matches, narrow
 from grantmill.llm.suffix_sorting import sort_suffixes
 from grantmill.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from grantmill.operators.joins import attach, stack
-from grantmill.operators.ordering import running_totals
-from grantmill.sources.scratch import release
+from grantmill.sources.parquet import write_parquet
+from grantmill.sources.scratch import scratch_folder
 
 PART_BYTES = 4 << 20
 
 _SHARD_BYTES = 4 << 20
-_HITS = "struct<n_words: long, hit_words: array<int>, items: array<string>, longest_match: long>"
+# Most suffixes stop matching after a few words. Those that reach this many are extended by doubling.
+_SINGLE_STEPS = 8
+_PART = "item_ids array<string>, vocabulary array<binary>, ids array<int>, lengths array<long>"
+_HITS = "n_words long, hit_words array<int>, items array<string>, longest_match long, match_word long, match_item string"
 _MATCHES = "item_id string, item_word long, n_words long, doc_id long, doc_word long"
+_PAIRS = pa.schema({"text": pa.int64(), "item": pa.string()})
+_LONGEST = pa.schema({"text": pa.int64(), "length": pa.int64(), "word": pa.int64(), "item": pa.string()})
 
 
 class _Items(NamedTuple):
-    """A part of the benchmark that is small enough for every task."""
+    """A part of the benchmark, in the order of its ids and in the symbols of one shard.
+
+    The symbol 0, which matches nothing, ends each item and stands for the words that the shard lacks.
+    """
 
     ids: pa.Array
-    words: Words
+    symbols: np.ndarray
+    offsets: np.ndarray
 
 
 class _Step(NamedTuple):
@@ -59,19 +71,19 @@ class _Shard:
         self.offsets = offsets_of(words.lengths + 1)
         self.suffix_array, _ = sort_suffixes(self.symbols)
 
-    def search(self, items: Words) -> Iterator[_Step]:
-        """Narrow the ranges of all item suffixes by binary search, one word at a time, until none is left.
-
-        A suffix is named by the place of its first word among all item words.
-        """
-        known = pc.index_in(items.vocabulary, self.words.vocabulary).fill_null(-1).to_numpy()[items.ids] + 1
-        item_ends = np.repeat(np.cumsum(items.lengths), items.lengths)
-        suffixes = np.flatnonzero(known)
-        low, high = np.zeros(len(suffixes), np.int64), np.full(len(suffixes), len(self.symbols))
-        for depth in count():
-            wanted = np.where(suffixes + depth < item_ends[suffixes], known.take(suffixes + depth, mode="clip"), 0)
-            low = self._first_at_least(wanted, depth, low, high)
-            high = self._first_at_least(wanted + 1, depth, low, high)
+    def parts(self, folder: str) -> Iterator[_Items]:
+        """The parts of the benchmark that is stored in a folder."""
+        for ids, words in _read_parts(folder):
+            known = pc.index_in(words.vocabulary, self.words.vocabulary).fill_null(-1).to_numpy()[words.ids] + 1
+            yield _Items(ids, np.insert(known, np.cumsum(words.lengths), 0), offsets_of(words.lengths + 1))
+
+    def search(self, items: _Items, most_words: int) -> Iterator[_Step]:
+        """Narrow the ranges of all item suffixes by binary search, one word at a time, while any is left."""
+        suffixes = np.flatnonzero(items.symbols)
+        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.symbols))
+        for depth in range(most_words):
+            wanted = items.symbols[suffixes + depth]
+            low, high = narrow(self.symbols, self.suffix_array, wanted, np.full_like(low, depth), low, high)
             found = low < high
             if not found.any():
                 return
@@ -84,16 +96,6 @@ class _Shard:
         sizes = step.high[chosen][first] - low
         return self.suffix_array[ranges(low, sizes)], sizes, which
 
-    def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        low, high = low.copy(), high.copy()
-        pending = np.flatnonzero(low < high)
-        while len(pending):
-            middle = (low[pending] + high[pending]) // 2
-            below = self.symbols[self.suffix_array[middle] + depth] < wanted[pending]
-            low[pending[below]], high[pending[~below]] = middle[below] + 1, middle[~below]
-            pending = pending[low[pending] < high[pending]]
-        return low
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_percent: int = 5, part_bytes: int = PART_BYTES
@@ -102,11 +104,9 @@ def find_contamination(
 
     A word is *hit* if it lies in a verbatim run of ``window`` words of an item, or in a whole shorter item.
     Returns ``doc_id``, ``n_words``, ``hit_words`` (their places from 0), ``items`` (the ids that hit, as sorted
-    strings), ``longest_match`` (the words in the longest such run) and ``contaminated``: at least one word and
-    ``min_percent`` of all are hit. Texts and items without words hit nothing.
-
-    A benchmark of more than ``part_bytes`` is searched part by part, with one pass over the corpus for each.
-    Only the hits are stored between passes, never the texts.
+    strings), ``longest_match`` (the words in the longest such run), ``match_word`` and ``match_item`` (where that
+    starts and whose it is: of several the leftmost, then the first id; null without any) and ``contaminated``: at
+    least one word and ``min_percent`` of all are hit. Texts and items without words hit nothing.
     """
     judged = _judge(texts_of(docs), benchmark, window, min_percent, part_bytes)
     return judged.select("doc_id", "hits.*", "contaminated")
@@ -126,123 +126,129 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, *, part_bytes: int =
     Returns ``item_id``, ``item_word``, ``n_words``, ``doc_id`` and ``doc_word``; words count from 0. Of several
     places, that in the smallest ``doc_id`` and then the leftmost is given. Suffixes without a match are left out.
     """
-    texts = texts_of(docs)
     with workspace(docs.sparkSession) as result:
-        found = []
-        for items in _parts(benchmark, part_bytes):
-            by_shard = texts.mapInArrow(partial(_longest_in_shards, items=items), _MATCHES)
-            found.append(store(_best_per_suffix(by_shard)))
-        return result(_best_per_suffix(stack(found)))
+        search = partial(_longest_in_shards, folder=_store_parts(benchmark, part_bytes))
+        best = F.min(F.struct((-F.col("n_words")).alias("rank"), "n_words", "doc_id", "doc_word")).alias("best")
+        by_suffix = texts_of(docs).mapInArrow(search, _MATCHES).groupBy("item_id", "item_word").agg(best)
+        return result(by_suffix.select("item_id", "item_word", "best.*").drop("rank"))
 
 
-def _best_per_suffix(matches: DataFrame) -> DataFrame:
-    best = F.min(F.struct((-F.col("n_words")).alias("rank"), "n_words", "doc_id", "doc_word")).alias("best")
-    return matches.groupBy("item_id", "item_word").agg(best).select("item_id", "item_word", "best.*").drop("rank")
+def _store_parts(benchmark: DataFrame, part_bytes: int) -> str:
+    """Store the items, split into words, with one row for about ``part_bytes`` of them, and return the folder."""
+    named = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "string(text) AS text")
+    items = named.where("text != ''")
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, part_bytes):
+            block = block.sort_by("item_id")
+            arrays = {"item_ids": block["item_id"], **split_words(block["text"], NOT_ALPHANUMERIC)._asdict()}
+            yield pa.record_batch({name: list_column(values, [len(values)]) for name, values in arrays.items()})
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[_Items]:
-    """The benchmark in one or more parts, each of at most ``part_bytes`` and one more item."""
-    named = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "string(text) AS text")
-    items = named.where("text != ''").distinct()
-    size = F.octet_length("item_id") + F.octet_length("text")
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= part_bytes:
-        yield _fetch(items)
-        return
-    with workspace(benchmark.sparkSession) as result:
-        lined_up = result(running_totals(items, [], ["item_id", "text"], {"bytes": size}))
-    for part in range(-(-total // part_bytes)):
-        yield _fetch(lined_up.where(f"(running_bytes - 1) DIV {part_bytes} = {part}"))
-    release(lined_up)
+    folder = (scratch_folder(benchmark.sparkSession) / "parts").qualified_path()
+    parts = items.distinct().coalesce(1 + n_bytes // part_bytes).mapInArrow(pack, _PART)
+    write_parquet(parts, folder, options=LARGE_ROWS)
+    return folder
 
 
-def _fetch(items: DataFrame) -> _Items:
-    rows = items.toArrow()
-    return _Items(rows["item_id"].combine_chunks(), split_words(rows["text"], NOT_ALPHANUMERIC))
+def _read_parts(folder: str) -> Iterator[tuple[pa.Array, Words]]:
+    files, path = file_system(folder)
+    for entry in files.get_file_info(FileSelector(path)):
+        if entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=files) as stored:
+                for part in stored.iter_batches(batch_size=1, use_threads=False):
+                    item_ids, vocabulary, ids, lengths = (column.flatten() for column in part.columns)
+                    yield item_ids, Words(vocabulary, ids.to_numpy(), lengths.to_numpy())
 
 
 def _judge(texts: DataFrame, benchmark: DataFrame, window: int, min_percent: int, part_bytes: int) -> DataFrame:
     """Add the struct ``hits`` and the flag ``contaminated``."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    searches = (
-        map_blocks(F.col("text"), partial(_hits_in_shard, items=items, window=window), _HITS, _SHARD_BYTES)
-        for items in _parts(benchmark, part_bytes)
-    )
-    judged = texts.withColumn("hits", next(searches))
-    # Behind ``inline``, the search is not copied into the filter and so runs once.
-    later = [store(texts.select(*IDENTITY, F.inline(F.array(hits))).where("longest_match > 0")) for hits in searches]
-    if later:
-        judged = _with_more_hits(judged, stack(later))
-        release(*later)
+    search = partial(_hits_in_shard, folder=_store_parts(benchmark, part_bytes), window=window)
+    judged = texts.withColumn("hits", map_blocks(F.col("text"), search, _HITS, _SHARD_BYTES))
     n_hit = F.size("hits.hit_words").cast("long")
     return judged.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("hits.n_words")))
 
 
-def _with_more_hits(judged: DataFrame, more: DataFrame) -> DataFrame:
-    """Merge into ``hits`` what other parts of the benchmark found: a row for each part and text that it hits."""
-    lists = "hit_words", "items"
-    gathered = F.struct(
-        *(F.flatten(F.collect_set(name)).alias(name) for name in lists), F.max("longest_match").alias("longest_match")
-    )
-    merged = F.struct(
-        "hits.n_words",
-        *(F.sort_array(F.array_union(f"hits.{name}", f"more.{name}")).alias(name) for name in lists),
-        F.greatest("hits.longest_match", "more.longest_match").alias("longest_match"),
-    )
-    joined = attach(judged, store(more.groupBy(*IDENTITY).agg(gathered.alias("more"))), IDENTITY)
-    return joined.withColumn("hits", F.when(F.col("more").isNull(), F.col("hits")).otherwise(merged)).drop("more")
-
-
-def _hits_in_shard(texts: pa.Array, items: _Items, window: int) -> pa.StructArray:
-    shard, lengths = _Shard(texts), items.words.lengths
-    item_of, window_of = owners(lengths), np.repeat(np.minimum(lengths, window), lengths)
-    is_hit, longest = np.zeros(len(shard.symbols), bool), np.zeros(len(texts), np.int64)
-    pairs = [pa.table({"text": np.zeros(0, np.int64), "item": items.ids[:0]})]
-    for step in shard.search(items.words):
-        needed = window_of[step.suffixes]
-        positions, _, _ = shard.occurrences(step, needed <= step.n_words)
-        longest[owner_at(shard.offsets, positions)] = step.n_words
-        if (is_window := needed == step.n_words).any():
-            positions, sizes, which = shard.occurrences(step, is_window)
-            for word in range(step.n_words):
-                is_hit[positions + word] = True
-            in_texts = _distinct(pa.table({"range": owners(sizes), "text": owner_at(shard.offsets, positions)}))
-            in_items = _distinct(pa.table({"range": which, "item": items.ids.take(item_of[step.suffixes[is_window]])}))
-            pairs.append(in_texts.join(in_items, "range", use_threads=False).drop_columns("range"))
-
-    found = _distinct(pa.concat_tables(pairs)).sort_by([("text", "ascending"), ("item", "ascending")])
-    hits = np.flatnonzero(is_hit)
-    text = owner_at(shard.offsets, hits)
-    per_text = partial(np.bincount, minlength=len(texts))
+def _hits_in_shard(texts: pa.Array, folder: str, window: int) -> pa.StructArray:
+    shard = _Shard(texts)
+    ends, pairs, longest = np.zeros(len(shard.symbols), np.int64), _PAIRS.empty_table(), _LONGEST.empty_table()
+    for items in shard.parts(folder):
+        lengths, sources, hitting = _match_windows(shard, items, window)
+        starts = np.flatnonzero(lengths)
+        ends[starts] = np.maximum(ends[starts], starts + lengths[starts])
+        pairs = _distinct(pa.concat_tables([pairs, *hitting]))
+        text, item = owner_at(shard.offsets, starts), items.ids.take(owner_at(items.offsets, sources[starts]))
+        matches = pa.table([text, lengths[starts], starts - shard.offsets[text], item], schema=_LONGEST)
+        longest = _longest_per_text(pa.concat_tables([longest, matches]))
+
+    pairs = pairs.sort_by([("text", "ascending"), ("item", "ascending")])
+    hits = np.flatnonzero(np.maximum.accumulate(ends) > np.arange(len(ends)))
+    text, per_text = owner_at(shard.offsets, hits), partial(np.bincount, minlength=len(texts))
+    longest = longest.take(pc.index_in(np.arange(len(texts)), longest["text"]))
     columns = {
         "n_words": shard.words.lengths,
         "hit_words": list_column((hits - shard.offsets[text]).astype(np.int32), per_text(text)),
-        "items": list_column(found["item"].combine_chunks(), per_text(found["text"].to_numpy())),
-        "longest_match": longest,
+        "items": list_column(pairs["item"].combine_chunks(), per_text(pairs["text"].to_numpy())),
+        "longest_match": longest["length"].combine_chunks().fill_null(0),
+        "match_word": longest["word"].combine_chunks(),
+        "match_item": longest["item"].combine_chunks(),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
-def _longest_in_shards(batches: Iterable[pa.RecordBatch], items: _Items) -> Iterator[pa.RecordBatch]:
-    item_of, item_word = owners(items.words.lengths), ranges(0, items.words.lengths)
+def _match_windows(shard: _Shard, items: _Items, window: int) -> tuple[np.ndarray, np.ndarray, list[pa.Table]]:
+    """Find the windows of some items in a shard.
+
+    Returns for each position of the shard the longest match that starts there with a window, or 0, and the first
+    item suffix that has this match; and tables of which ``text`` holds a window of which ``item``.
+    """
+    sizes = np.diff(items.offsets)
+    item_of, window_of = owners(sizes), np.repeat(np.minimum(sizes - 1, window), sizes)
+    (lengths, sources), hitting = np.zeros((2, len(shard.symbols)), np.int64), []
+    for step in shard.search(items, window):
+        if not (is_window := window_of[step.suffixes] == step.n_words).any():
+            continue
+        suffixes, (positions, counts, which) = step.suffixes[is_window], shard.occurrences(step, is_window)
+        if step.n_words == window:
+            found = extend_matches(items.symbols, suffixes, shard.symbols, positions, window)
+        else:
+            found = step.n_words, np.repeat(suffixes[np.unique(which, return_index=True)[1]], counts)
+        lengths[positions], sources[positions] = found
+        in_texts = _distinct(pa.table({"range": owners(counts), "text": owner_at(shard.offsets, positions)}))
+        in_items = _distinct(pa.table({"range": which, "item": items.ids.take(item_of[suffixes])}))
+        hitting.append(in_texts.join(in_items, "range", use_threads=False).drop_columns("range"))
+    return lengths, sources, hitting
+
+
+def _longest_per_text(matches: pa.Table) -> pa.Table:
+    ordered = matches.sort_by([(name, "descending" if name == "length" else "ascending") for name in _LONGEST.names])
+    return ordered.filter(run_starts(ordered["text"].to_numpy()))
+
+
+def _longest_in_shards(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _SHARD_BYTES):
         block = block.sort_by("doc_id")
         shard = _Shard(block["text"])
-        n_words, position = np.zeros((2, len(item_of)), np.int64)
-        for step in shard.search(items.words):
-            positions, sizes, which = shard.occurrences(step, slice(None))
-            n_words[step.suffixes] = step.n_words
-            position[step.suffixes] = np.minimum.reduceat(positions, offsets_of(sizes)[:-1])[which]
-        text = owner_at(shard.offsets, position)
-        columns = {
-            "item_id": items.ids.take(item_of),
-            "item_word": item_word,
-            "n_words": n_words,
-            "doc_id": block["doc_id"].take(text),
-            "doc_word": position - shard.offsets[text],
-        }
-        yield pa.record_batch(columns).filter(n_words > 0)
+        for items in shard.parts(folder):
+            n_words, position = np.zeros((2, len(items.symbols)), np.int64)
+            for step in shard.search(items, _SINGLE_STEPS):
+                positions, sizes, which = shard.occurrences(step, slice(None))
+                if step.n_words == _SINGLE_STEPS:
+                    found = extend_matches(shard.symbols, positions, items.symbols, step.suffixes, _SINGLE_STEPS)
+                else:
+                    found = step.n_words, np.minimum.reduceat(positions, offsets_of(sizes)[:-1])[which]
+                n_words[step.suffixes], position[step.suffixes] = found
+            text, sizes = owner_at(shard.offsets, position), np.diff(items.offsets)
+            columns = {
+                "item_id": items.ids.take(owners(sizes)),
+                "item_word": ranges(0, sizes),
+                "n_words": n_words,
+                "doc_id": block["doc_id"].take(text),
+                "doc_word": position - shard.offsets[text],
+            }
+            yield pa.record_batch(columns).filter(n_words > 0)
 
 
 def _distinct(rows: pa.Table) -> pa.Table:

@@ -44,8 +44,9 @@ def repeated_sentences(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deal the documents into 16 shards with equal numbers of rows, keeping equal texts together.
 
-    ``size`` (the text's bytes and one for a separator) and ``text_crc32`` let a reader verify a shard.
-    ``grown_shard`` is null, because balanced shards have to be dealt anew when their number changes.
+    ``size`` (the text's bytes and one for a separator) and ``text_crc32`` let a reader verify a shard; for a null
+    text they are 1 and 0. ``grown_shard`` is null, because balanced shards have to be dealt anew when their number
+    changes. Rows with the same ``doc_id`` are all returned, and share one slot.
     """
     docs = read_table(spark, source_dir, "documents")
     sizes = texts_of(docs).selectExpr("doc_id", "octet_length(text) + 1L AS size", "crc32(binary(text)) AS text_crc32")
@@ -101,7 +102,10 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document come from the benchmark, from which items, and whether that is too many."""
+    """How many words of each document come from the benchmark, from which items, and whether that is too many.
+
+    The longest verbatim match is given with its first word and its item.
+    """
     found = find_contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -110,6 +114,7 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         "bigint(size(items)) AS n_items",
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "contaminated",
+        *("longest_match", "match_word", "match_item"),
     )
 
 

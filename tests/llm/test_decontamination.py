@@ -1,9 +1,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from grantmill.llm.decontamination import PART_BYTES, drop_contaminated, find_contamination, longest_matches
+from grantmill.llm.suffix_search import extend_matches
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, utf8
 from tests.support import frame, tuples
 
@@ -24,16 +28,16 @@ def all_matches(item: str | None, text: str | None):
 
 
 def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
-    hit, found, longest = set(), set(), 0
+    hit, found, longest = set(), set(), (0, None, None)
     for item_id, item in items:
         needed = min(window, len(words_of(item)))
         for _, at, length in all_matches(item, text):
             if length >= needed:
                 hit.update(range(at, at + length))
-                found.add("" if item_id is None else str(item_id))
-                longest = max(longest, length)
+                found.add(name := "" if item_id is None else str(item_id))
+                longest = min(longest, (-length, at, name))
     n_words = len(words_of(text))
-    return n_words, sorted(hit), sorted(found), longest, bool(hit) and 20 * len(hit) >= n_words
+    return n_words, sorted(hit), sorted(found), -longest[0], *longest[1:], bool(hit) and 20 * len(hit) >= n_words
 
 
 @pytest.fixture(scope="module")
@@ -73,17 +77,40 @@ def test_a_twentieth_of_the_words_is_the_threshold(spark):
     assert tuples(kept, "doc_id") == [(1,), (2,), (3,)]
 
 
-def test_hits_of_several_parts_add_up_without_a_stored_copy_of_the_corpus(spark):
+def test_hits_of_several_parts_add_up_without_a_stored_copy_of_the_corpus(spark, capsys):
     items = [(n, " ".join(f"q{n}x{at}" for at in range(13))) for n in range(3)]
     clean = [prose(random.Random(n), 500) for n in range(50)]
     rows = numbered([*clean, f"{clean[0]} {items[2][1]}", " ".join([clean[0], *(text for _, text in items)])])
     docs = documents(spark, [*rows, rows[-2], rows[-1]]).selectExpr("*", "'own' AS more", "0 AS hits")
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, items), part_bytes=70)
     assert tuples(kept) == [(*row, "own", 0) for row in [*rows[:-1], rows[-2]]]
-    stored = spark.read.parquet(*kept.inputFiles())
-    assert tuples(stored, "doc_id") == [(50,), (51,)] and "text" not in stored.columns
+    kept.explain()
+    assert kept.inputFiles() == [] and capsys.readouterr().out.partition("Initial Plan")[0].count("EvalPython") == 1
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("ab.", max_size=60), st.text("ab,", max_size=60), st.integers(1, 5))
+def test_matches_are_extended_to_their_whole_length_and_first_place(text, queries, width):
+    text, queries = f"{text}{'a' * width}.", f"{'a' * width}{queries},"
+
+    def starts(own: str, other: str) -> list[int]:
+        return [at for at in range(len(own) - width) if own[at : at + width] in other]
+
+    def longest(at: int) -> tuple[int, int]:
+        length = max(n for n in range(len(queries) - at) if queries[at : at + n] in text)
+        return length, text.find(queries[at : at + length])
+
+    sides = list(text.encode()), starts(text, queries), list(queries.encode()), starts(queries, text)
+    assert list(zip(*extend_matches(*map(np.array, sides), width))) == list(map(longest, sides[-1]))
+
+
+def test_very_long_and_periodic_matches(spark):
+    item, period = prose(random.Random(1), 60_000), "tick tock "
+    docs = documents(spark, numbered([f"so {item}", f"a tock {period * 50_000}"]))
+    found = find_contamination(docs, frame(spark, BENCHMARK, [(7, f"{item} end"), (8, period * 10_000)]))
+    assert tuples(found, "match_item", "longest_match", "match_word") == [("7", 60_000, 1), ("8", 20_000, 2)]
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b"), (2, None)]), frame(spark, BENCHMARK, []))
-    assert tuples(found) == [(1, 2, [], [], 0, False), (2, 0, [], [], 0, False)]
+    assert tuples(found) == [(1, 2, [], [], 0, None, None, False), (2, 0, [], [], 0, None, None, False)]

@@ -1,11 +1,14 @@
+import random
 import zlib
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from grantmill.llm import queries
 from grantmill.llm.corpus import read_table
 from grantmill.plain_sql import plain_sql
+from tests.llm.support import ODD_TEXTS, documents, numbered, prose, utf8
 from tests.support import assert_same_table, tuples
 
 TABLES = ("documents", "pages", "benchmark", "embeddings")
@@ -24,6 +27,16 @@ QUERIES = [
     queries.embedding_clusters,
     queries.embedding_codes,
 ]
+ODD_ROWS = [*numbered([*ODD_TEXTS, prose(random.Random(1), 200_000)]), (0, ODD_TEXTS[0])]
+
+
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    clashing = "text_hash size shard slot source target leader place held_out block score n_bytes removed kept".split()
+    docs = documents(spark, ODD_ROWS).withColumns(dict.fromkeys(clashing, F.lit("x")))
+    docs.write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +67,19 @@ def test_shards_describe_every_document(spark, data_dir):
     texts = tuples(read_table(spark, folder, "documents").selectExpr("doc_id", "binary(text)"))
     found = tuples(queries.document_shards(spark, folder), "doc_id", "size", "text_crc32", "law", "grown_shard")
     assert found == [(doc_id, len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in texts]
+
+
+@pytest.mark.parametrize("query", [queries.repeated_sentences, queries.repeated_bytes])
+def test_repeats_ignore_columns_that_are_named_like_their_own(spark, odd_folder, query):
+    assert tuples(query(spark, odd_folder), "doc_id", "n_bytes") == sorted((n, len(utf8(text))) for n, text in ODD_ROWS)
+
+
+def test_shards_describe_null_and_long_texts_and_give_repeated_rows_one_slot(spark, odd_folder):
+    found = tuples(queries.document_shards(spark, odd_folder), "doc_id", "size", "text_crc32", "shard", "slot")
+    assert [row[:3] for row in found] == sorted((n, len(utf8(text)) + 1, zlib.crc32(utf8(text))) for n, text in ODD_ROWS)
+    assert len({row[3:] for row in found}) == len(set(ODD_ROWS))
+
+
+def test_scores_ignore_columns_that_are_named_like_their_own(spark, odd_folder):
+    found = tuples(queries.language_model_scores(spark, odd_folder), "doc_id", "n_tokens", "held_out")
+    assert found == sorted((n, len(utf8(text).split()) + 1, zlib.crc32(b"%d" % n) % 7 == 2) for n, text in ODD_ROWS)
