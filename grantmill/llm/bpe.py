@@ -11,7 +11,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import count
 from pathlib import Path
@@ -36,10 +35,33 @@ _NORMALIZERS = (
 )
 
 _BLOCK_BYTES = 4 << 20
-_CACHED_WORDS = 600_000
+_CACHE_BYTES = 128 << 20
 _GONE = -1
 
 
+class RecentResults[K: (str, bytes)](dict[K, bytes]):
+    """``function(key)`` for any key, remembering recent results in about ``budget`` bytes.
+
+    When half the budget is used, the entries become the older half, and those that were older go unless they have
+    been asked for since. A long key is unlikely to come again and is not kept.
+    """
+
+    LONGEST_KEY, BYTES_PER_ENTRY = 64, 128
+
+    def __init__(self, function: Callable[[K], bytes], budget: int):
+        self.function, self.budget, self.used, self.older = function, budget, 0, {}
+
+    def __missing__(self, key: K) -> bytes:
+        result = self.older.get(key) or self.function(key)
+        if len(key) <= self.LONGEST_KEY:
+            if 2 * self.used > self.budget:
+                self.older, self.used = self.copy(), 0
+                self.clear()
+            self[key] = result
+            self.used += len(key) + len(result) + self.BYTES_PER_ENTRY
+        return result
+
+
 class BytePairCodec:
     """The rules of one tokenizer file. Raises ``ValueError`` for a file with rules that are not supported."""
 
@@ -107,9 +129,9 @@ class BytePairCodec:
                 heappush(queue, rank * n + left)
         return array("i", [symbol for symbol in symbols if symbol != _GONE]).tobytes()
 
-    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from texts to their lists of ids, which remembers a bounded number of recent words."""
-        encode_word = lru_cache(_CACHED_WORDS)(self.encode_word)
+    def encoder(self, cache_bytes: int = _CACHE_BYTES) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from texts to their lists of ids. It keeps ``cache_bytes`` each of recent chunks and words."""
+        encode_word = RecentResults(self.encode_word, cache_bytes).__getitem__
         normalize = str if self.normalizer is None else self.normalizer.normalize_str
         split = self.splitter.pre_tokenize_str
 
@@ -118,8 +140,7 @@ class BytePairCodec:
                 return array("i", [self.special_ids[text]]).tobytes()
             return b"".join([encode_word(word) for word, _ in split(normalize(text))])
 
-        @lru_cache(_CACHED_WORDS)
-        def encode_chunk(chunk: bytes) -> bytes:
+        def encode_new_chunk(chunk: bytes) -> bytes:
             parts = self.specials.split(chunk.decode(errors="replace"))
             # A capitalised word is usually known already in lower case.
             if self.lowers_case and len(parts) == 1 and chunk.isascii() and (lowered := chunk.lower()) != chunk:
@@ -127,6 +148,8 @@ class BytePairCodec:
                     return encode_chunk(lowered)
             return b"".join(map(encode_part, parts))
 
+        encode_chunk = RecentResults(encode_new_chunk, cache_bytes).__getitem__
+
         def encode_texts(texts: pa.Array) -> pa.ListArray:
             chunks, first_chunks = _chunks(texts, self.ends_word)
             packed = pa.array(map(encode_chunk, chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
