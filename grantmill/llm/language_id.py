@@ -161,7 +161,7 @@ class LanguageModel:
             # A phrase costs a place in the sample and a byte for its length.
             bits = phrases * np.array([[np.log2(one.sample_bytes) + 8] for one in self.automata.values()])
             winner[has_letter] = best = bits.argmin(axis=0)
-            score[has_letter] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+            score[has_letter] = 1 / np.exp2((bits.min(axis=0) - bits) / lengths).sum(axis=0)
             fit[has_letter] = 1 - (phrases[best, np.arange(len(best))] - 1) / lengths
         return pa.StructArray.from_arrays([names[winner], score, fit], ["lang_pred", "score", "fit"])
 
@@ -171,9 +171,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Build the automata from a bounded sample of the rows with a ``lang`` and a letter in their ``text``.
 
-    Of each language, up to ``sample_docs`` documents chosen by hash give equal shares of at most ``sample_bytes``.
-    With many languages the samples shrink so that together they stay within ``total_bytes``. The model, which
-    goes to every task, takes at most 36 bytes per byte of sample.
+    Of each language, up to ``sample_docs`` documents chosen by hash give equal shares of at most ``sample_bytes``;
+    a share is the opening of its text. With many languages the samples shrink so that together they stay within
+    ``total_bytes``. The model, which goes to every task, takes at most 36 bytes per byte of sample.
     """
     texts = texts_of(labelled, lang=F.col("lang").cast("string")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     most_languages = max(1, total_bytes // _MIN_SAMPLE_BYTES)
@@ -203,9 +203,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Parse every whole text against every language. Returns one row for each row, repeated ones too.
 
     ``lang_pred`` is the cheapest language, and of tied ones the first by name. ``score``, from 0 to 1, is its
-    probability against the others. ``fit`` is the share of bytes at which its parse does not break: prose in a
-    learned language reaches about 0.8, random letters 0.4 and a foreign script 0. A text without a letter, and
-    any text if no language was learned, gets ``und`` and zeros.
+    probability against the others for an average byte, so a close call or a mix of languages scores low at any
+    length. ``fit`` is the share of bytes at which its parse does not break: prose in a learned language reaches
+    about 0.8, random letters 0.4 and a foreign script 0. A text without a letter, and any text if no language was
+    learned, gets ``und`` and zeros.
     """
     return texts_of(docs).select("doc_id", model.verdict(F.col("text")).alias("verdict")).select("doc_id", "verdict.*")
 

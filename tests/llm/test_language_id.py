@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -69,6 +70,24 @@ def test_odd_texts_ties_and_unknown_scripts(spark):
     assert tuples(drop_unidentified(docs, model), "doc_id") == [(3,), (3,), (4,), (5,)]
 
 
+def test_winner_and_score_agree_with_a_plain_search_and_a_mix_scores_low(spark):
+    rng = random.Random(2)
+    scripts = {"first": "abcdef", "second": "defghi", "third": "uvwxyz"}
+    samples = {lang: "".join(rng.choices(letters, k=300 + 10 * len(lang))) for lang, letters in scripts.items()}
+    texts = ["".join(rng.choices(letters, k=n)) for letters in scripts.values() for n in (5, 40, 900)]
+    texts.append(texts[2] + texts[8])
+
+    def plain_verdict(text: str) -> tuple:
+        bits = {lang: phrases_by_search(own, text) * (math.log2(len(own)) + 8) for lang, own in samples.items()}
+        odds = {lang: 2 ** (-own / len(text)) for lang, own in bits.items()}
+        return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()))
+
+    model = learn_languages(frame(spark, LABELLED, [(0, sample, lang) for lang, sample in samples.items()]))
+    found = tuples(identify_languages(documents(spark, numbered(texts)), model), "doc_id", "lang_pred", "score")
+    assert found == [(doc_id, *plain_verdict(text)) for doc_id, text in enumerate(texts)]
+    assert found[-1][2] < 0.6 and found[2][2] > 0.95
+
+
 def test_the_sample_is_bounded(spark):
     labelled = frame(spark, LABELLED, [(n, f"{chr(97 + n % 26) * n} {ENGLISH}", f"l{n % 3}") for n in range(300)])
     model = learn_languages(labelled, sample_docs=10, total_bytes=3600)
