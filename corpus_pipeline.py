@@ -6,9 +6,10 @@ a row without a ``doc_id`` goes, and a table without rows stays one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantmill.llm.bpe import encode_and_decode
-from grantmill.llm.corpus import read_table, workspace
+from grantmill.llm.corpus import read_table, texts_of, workspace
 from grantmill.llm.decontamination import drop_contaminated
 from grantmill.llm.exact_dedup import drop_copies
 from grantmill.llm.jaccard_join import drop_near_duplicates
@@ -20,9 +21,13 @@ from grantmill.sources.scratch import release
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop the texts that have no letter or fit none.
 
-    A row is judged by its text alone, so one without a label can stay. If no row has a label, none does.
+    A row is judged by its text alone, so one without a label can stay, and repeated rows stay or go together.
+    Texts with letters but no label to learn from raise ``ValueError``, since all of them would be dropped.
     """
-    return drop_unidentified(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.automata and not texts_of(docs).where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no text has a lang to learn from")
+    return drop_unidentified(docs, model)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +36,18 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts chained together by sharing three quarters of their shingles, keep the smallest ``doc_id``."""
+    """Of texts chained together by sharing three quarters of their shingles, keep the smallest ``doc_id``.
+
+    Repeated rows become one.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts of which a twentieth or more is taken from the folder's ``benchmark``."""
+    """Drop the texts of which a twentieth or more is taken from the folder's ``benchmark``.
+
+    Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -59,6 +59,18 @@ def test_later_stages_take_rows_that_the_first_would_have_dropped(spark, folder,
     assert tuples(dict(corpus_pipeline.STAGES)[name](spark, odd, folder), "doc_id") == [(doc_id,) for doc_id in kept]
 
 
+@pytest.mark.parametrize("name, kept", [("near_dedup", [2, 40]), ("decontamination", [2] * 4)])
+def test_later_stages_take_repeated_rows(spark, folder, name, kept):
+    docs = read_table(spark, folder, "documents").where("doc_id IN (2, 40)")
+    assert tuples(dict(corpus_pipeline.STAGES)[name](spark, docs.union(docs), folder), "doc_id") == list(zip(kept))
+
+
+def test_a_corpus_without_any_label_is_refused(spark, folder):
+    unlabelled = read_table(spark, folder, "documents").where("lang IS NULL")
+    with pytest.raises(ValueError, match="no text has a lang"):
+        corpus_pipeline.keep_known_languages(spark, unlabelled, folder)
+
+
 def test_every_stage_takes_a_table_without_rows(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, read_table(spark, folder, "documents").limit(0), folder).collect() == []
