@@ -147,6 +147,8 @@ class Run:
         **facts: Any,
     ) -> DataFrame:
         """Write a stage, commit it if the guards agree, and return it as read back, which also cuts its lineage."""
+        # Guards count after the last shuffle, where a task that is run again is not counted twice.
+        rows = buckets.spread(rows) if buckets else rows
         for guard in guards:
             rows = guard.watch(rows)
         check = partial(self._verify, stage, guards)

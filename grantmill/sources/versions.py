@@ -106,10 +106,10 @@ class Versions:
         return Version(self.folder / f"{next(self._numbers):08d}-{uuid.uuid4().hex[:8]}", schema, tuple(partition_by))
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None) -> Version:
-        """Write rows that nobody sees until they are committed."""
+        """Write rows that nobody sees until they are committed. With ``buckets``, they should be spread already."""
         version = self.reserve(rows.schema, partition_by)
         if buckets:
-            buckets.write(buckets.spread(rows), version.folder, partition_by)
+            buckets.write(rows, version.folder, partition_by)
         else:
             write_parquet(rows, version.folder.path, partition_by)
         return replace(version, buckets=buckets)

@@ -3,13 +3,13 @@
 import re
 
 from grantmill.features.line_joins import BUCKETED_BY, beside, changed
+from grantmill.operators.guards import SameKeys
 from grantmill.plans import ineligibility
-from grantmill.plans.run import Run
+from grantmill.plans.run import LINE_TABLE, Run
 from grantmill.sources import buckets
 from grantmill.sources.buckets import Buckets
-from grantmill.sources.locations import Location
-from grantmill.sources.stored_table import StoredTable
 from grantmill.sources.versions import Versions
+from grantmill.vocabulary import LINE
 from tests.small_agency import write_small_agency
 from tests.support import frame, tuples
 
@@ -25,9 +25,9 @@ def test_no_stage_shuffles_the_wide_lines_or_their_accounts(spark, configure, tm
     monkeypatch.setattr(buckets, "MOST_ROWS", 2)
     draft, written = Versions.draft, {}
 
-    def watched(versions, rows, partition_by=(), buckets=None):
-        written[versions.folder.name] = buckets.spread(rows) if buckets else rows
-        return draft(versions, rows, partition_by, buckets)
+    def watched(versions, rows, *layout):
+        written[versions.folder.name] = rows
+        return draft(versions, rows, *layout)
 
     monkeypatch.setattr(Versions, "draft", watched)
     write_small_agency(tmp_path / "source")
@@ -49,12 +49,13 @@ def test_no_stage_shuffles_the_wide_lines_or_their_accounts(spark, configure, tm
 
 
 def test_a_bucketed_table_keeps_odd_names_and_agencies_and_may_be_empty(spark, tmp_path):
-    rows = frame(spark, "agency string, n_proj long, n_linha long, `a, b.c/:d` int", [("", 1, 1, 5), ("01", 1, 2, None)])
-    table = StoredTable(Location(spark, str(tmp_path / "with space")))
-    table.replace(rows, ["agency"], buckets=Buckets(BUCKETED_BY, 3))
-    assert table.read().columns == rows.columns and tuples(table.read()) == tuples(rows)
-    assert tuples(table.of("01").read()) == [("01", 1, 2, None)]
-    assert table.replace(rows.limit(0), ["agency"], buckets=Buckets(BUCKETED_BY, 3)).collect() == []
+    schema = "agency string, n_proj long, n_linha long, `a, b.c/:d` int"
+    rows, run = frame(spark, schema, [("", 1, 1, 5), ("01", 1, 2, None)]), Run(spark, "", str(tmp_path / "with space"))
+    stored = run.store(LINE_TABLE, rows, SameKeys(rows, LINE), buckets=Buckets(BUCKETED_BY, 3))
+    assert run.load(LINE_TABLE).columns == rows.columns and tuples(run.load(LINE_TABLE)) == tuples(rows)
+    assert tuples(run.table(LINE_TABLE).of("01").read()) == [("01", 1, 2, None)]
+    no_lines = stored.where("n_linha > 2")
+    assert run.store_lines("empty", beside(no_lines, rows.select(*LINE)), no_lines).collect() == []
 
 
 def test_equal_numbers_in_two_agencies_stay_apart(spark):
