@@ -120,7 +120,7 @@ class _Propagation:
         return self._move(requests)
 
     def _wishes(self, askers: DataFrame) -> DataFrame:
-        """The stored ``askers`` that would gain by a move, with their best ``target``: one with room if there is any."""
+        """The stored ``askers`` that would gain by a move, with their best ``target``: one with room if possible."""
         neighbours = self.labels.where(F.col("shard") != _OUTSIDE).selectExpr("doc_id AS neighbour", "shard AS target")
         votes = match(self.edges, neighbours, ["neighbour"]).groupBy("doc_id", "target").agg(F.count("*").alias("n"))
         has_room = F.lit([places > 0 for places in self.room])[F.col("target")]
