@@ -76,7 +76,7 @@ def supplier_history(invoice_lines: DataFrame, spells: DataFrame) -> DataFrame:
 
 
 def _projects_entered(events: DataFrame) -> DataFrame:
-    """``n_projects`` is 1 at the moments when a supplier gets its first line in a project, and -1 when it loses its last."""
+    """``n_projects`` is 1 when a supplier gets its first line in a project, and -1 when it loses its last."""
     changes = events.where("n_lines != 0").select(*PROJECT_SUPPLIER, "moment", "n_lines")
     held = running_totals(changes, PROJECT_SUPPLIER, ["moment"], {"lines": F.col("n_lines")})
     return held.selectExpr(*SUPPLIER, "moment", "int(running_lines > 0) - int(running_lines > n_lines) AS n_projects")

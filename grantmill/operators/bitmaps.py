@@ -83,7 +83,7 @@ class LargeGroups:
         return counted, ends.select(*self.scope, "source", "target")
 
     def _tiles(self, placed: DataFrame, asks: Column, words: range) -> DataFrame:
-        """Per tile and group, its ``words``, the ``classes`` in it that ask, and as ``base`` their largest group's words.
+        """Per tile and group, its ``words``, its asking ``classes``, and as ``base`` their largest group's words.
 
         All members of a chunk need the same number of groups, ``chunk_needs``.
         """

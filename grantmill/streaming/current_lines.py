@@ -68,7 +68,7 @@ class CurrentLines:
         return current_rows(self.log.changes()).drop(BATCH, FINGERPRINT).distinct()
 
     def touched_rows(self) -> DataFrame:
-        """All current rows of the lines that the last batch added to, with their ``rank`` and whether each ``is_new``."""
+        """All current rows of the lines that the last batch added to, each with ``rank`` and ``is_new``."""
         rows = added = self.log.last_changes().withColumn("rank", precedence())
         if self.documents.exists():
             ranked = self.log.for_keys_in(added).withColumn("rank", precedence())
