@@ -1,14 +1,19 @@
 """Corpus-wide counts of word n-grams, brought back to the texts in which they occur.
 
-A join with one row per n-gram would shuffle many times the corpus. Here texts are packed into *blocks*. Each
-block sends the 64-bit hashes of its distinct n-grams, sorted and already counted, to the *shards* that own
-their ranges. A shard adds the counts up and answers with the totals in the order asked, so no hash travels back.
+A join with one row per n-gram would shuffle many times the corpus. Here texts are packed into *blocks*, which send
+the 64-bit hashes of their distinct n-grams, sorted and already counted, through a square grid in two hops:
 
-The shards form a tree. Each serves one *cohort* of about ``FAN_IN`` blocks at most, and asks the shards above it
-for the totals over all cohorts in the same way. So however frequent an n-gram is and however large the corpus,
-a task gets a bounded number of entries for it, and no task or machine ever holds all counts.
+1. A *relay* serves one cohort of blocks and one range of hashes. It adds up their counts and notes who asked.
+2. An *owner* adds up what all cohorts have for a part of that range, and answers with the totals in the order
+   asked. The relay deals them to its blocks in the same way, so no hash travels back.
+
+The grid has a cell for every ``ENTRIES_PER_CELL`` words, and each sender and receiver deals with one side of it. So
+the rows per block, and the entries that a task gets for even the commonest n-gram, grow only with the square root
+of the corpus: about 5,000 at 100 TB. The hashes go through the grid one *band* at a time, so that the two hops
+together take about as much disk as all hashes once.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,10 +32,11 @@ from grantmill.operators.joins import stack
 from grantmill.sources.scratch import release
 
 BLOCK_BYTES = 3 << 20
-WORDS_PER_SHARD = 500_000
-FAN_IN = 16_384
+ENTRIES_PER_CELL = 1_000_000
+N_BANDS = 2
 
 _QUESTIONS = "asker long, shard long, hashes binary, counts binary"
+_RELAYS = f"shard long, askers array<long>, senders binary, firsts binary, questions array<struct<{_QUESTIONS}>>"
 _ANSWERS = "asker long, shard long, totals binary, n_counted long, n_distinct long"
 
 
@@ -42,30 +48,9 @@ class Block(NamedTuple):
     lengths: np.ndarray
 
 
-class _Level(NamedTuple):
-    """The shards at one height of the tree: for each cohort, one per range of hashes."""
-
-    n_cohorts: int
-    n_ranges: int
-    count_type: np.dtype
-
-    def questions(self, asker: int, lot: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Deal sorted hashes and their counts to the shards of the cohort that ``lot`` picks."""
-        shards = (((hashes >> 32) * self.n_ranges) >> 32).astype(np.int64) + lot % self.n_cohorts * self.n_ranges
-        offsets = np.append(np.flatnonzero(run_starts(shards)), len(shards))
-        return pa.record_batch(
-            {
-                "asker": np.full(len(offsets) - 1, asker),
-                "shard": shards[offsets[:-1]],
-                "hashes": binary_column(hashes, offsets),
-                "counts": binary_column(counts.astype(self.count_type), offsets),
-            }
-        )
-
-    def add_up(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct hashes that a shard was asked for, their sums, and which of them each entry is."""
-        hashes, gram = np.unique(flat_bytes(asked["hashes"])[0].view(np.uint64), return_inverse=True)
-        return hashes, np.bincount(gram, flat_bytes(asked["counts"])[0].view(self.count_type)), gram
+def in_band(hashes: np.ndarray, band: int) -> np.ndarray:
+    """Whether each hash belongs to one of the ``N_BANDS``."""
+    return _part_of(hashes, N_BANDS) == band
 
 
 @dataclass(frozen=True)
@@ -73,47 +58,36 @@ class BlockedCorpus:
     """Texts split at white space and stored in blocks."""
 
     blocks: DataFrame
-    n_blocks: int
-    n_shards: int
-    count_type: np.dtype
-    fan_in: int
+    grid: "Grid"
 
     @classmethod
-    def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN) -> "BlockedCorpus":
+    def of(
+        cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES, entries_per_cell: int = ENTRIES_PER_CELL
+    ) -> "BlockedCorpus":
         """Pack the column ``text``. All other columns come back as a block's ``documents``."""
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
         others = texts.drop("text").schema.simpleString()
         packed = texts.mapInArrow(
             lambda batches: map(_pack, text_blocks(batches, block_bytes)),
             f"documents array<{others}>, lengths array<long>, n_entries long, vocabulary binary, ids binary",
         )
         blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
-        n_blocks, n_entries = blocks.selectExpr("count(*)", "coalesce(sum(n_entries), 0)").first()
-        n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, n_entries // WORDS_PER_SHARD)
-        return cls(blocks, n_blocks, n_shards, np.min_scalar_type(n_entries), fan_in)
+        (n_entries,) = blocks.selectExpr("coalesce(sum(n_entries), 0)").first()
+        n_cells = max(texts.sparkSession.sparkContext.defaultParallelism, n_entries / entries_per_cell)
+        return cls(blocks, Grid(math.ceil(math.sqrt(n_cells)), np.min_scalar_type(n_entries)))
 
-    def count(self, grams: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Add up over all blocks what ``grams`` finds in each: distinct hashes in order, and their counts.
+    def count(self, grams: Callable[[Block, int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """Add up what ``grams`` finds in each block and band: distinct hashes in order, and their counts.
 
         A block may count one n-gram per word and one more per text. The stored answers are for ``map``.
         The sums of their columns ``n_counted`` and ``n_distinct`` describe the whole corpus.
         """
-        lowest = self._level_above(self.n_blocks, np.dtype(np.uint32))
-
-        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_struct_array():
-                    block = row["block"].as_py()
-                    yield lowest.questions(block, xxh3_64_intdigest(block.to_bytes(8)), *grams(_unpack(row)))
-
-        return self._answer(self.blocks.mapInArrow(ask, _QUESTIONS), lowest)
+        return stack([self._count_band(grams, band) for band in range(N_BANDS)])
 
     def map(
         self, function: Callable[[Block, list[np.ndarray]], pa.Table], answers: Sequence[DataFrame], schema: str
     ) -> DataFrame:
-        """Apply ``function`` to each block and, for each of ``answers``, the totals of the hashes it sent."""
-        n_kinds, count_type = len(answers), self.count_type
+        """Apply ``function`` to each block and, for each of ``answers``, the totals of all the hashes it sent."""
+        n_kinds, count_type = len(answers), self.grid.count_type
 
         def apply(block: pa.Table, received: pa.Table) -> pa.Table:
             received = received.sort_by("shard")
@@ -126,38 +100,99 @@ class BlockedCorpus:
         )
         return self.blocks.groupBy("block").cogroup(tagged.groupBy("asker")).applyInArrow(apply, schema)
 
-    def _level_above(self, n_sources: int, count_type: np.dtype) -> _Level:
-        n_cohorts = max(1, -(-n_sources // self.fan_in))
-        return _Level(n_cohorts, -(-self.n_shards // n_cohorts), count_type)
-
-    def _answer(self, questions: DataFrame, level: _Level) -> DataFrame:
-        """The stored answers of one level of shards, which first asks the levels above it."""
-        count_type, above = self.count_type, self._level_above(level.n_cohorts, self.count_type)
-
-        def settle(asked: pa.Table) -> pa.Table:
-            _, totals, gram = level.add_up(asked)
-            return _answers(asked, totals.astype(count_type)[gram], int(totals.sum()), np.count_nonzero(totals))
-
-        def pass_up(asked: pa.Table) -> pa.Table:
-            shard, (hashes, sums, _) = asked["shard"][0].as_py(), level.add_up(asked)
-            return pa.table(above.questions(shard, shard // level.n_ranges, hashes, sums))
-
-        def pass_down(asked: pa.Table, received: pa.Table) -> pa.Table:
-            totals = flat_bytes(received.sort_by("shard")["totals"])[0].view(count_type)
-            tallies = (received[name].to_numpy().sum() for name in ("n_counted", "n_distinct"))
-            _, _, gram = level.add_up(asked)
-            return _answers(asked, totals[gram], *tallies)
-
-        if level.n_cohorts == 1:
-            return store(questions.groupBy("shard").applyInArrow(settle, _ANSWERS))
-        questions = store(questions)
-        from_above = self._answer(questions.groupBy("shard").applyInArrow(pass_up, _QUESTIONS), above)
-        both = questions.groupBy("shard").cogroup(from_above.groupBy("asker"))
-        answers = store(both.applyInArrow(pass_down, _ANSWERS))
-        release(questions, from_above)
+    def _count_band(self, grams: Callable[[Block, int], tuple[np.ndarray, np.ndarray]], band: int) -> DataFrame:
+        grid = self.grid
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    yield grid.ask(row["block"].as_py(), *grams(_unpack(row), band))
+
+        at_relays = self.blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard")
+        relays = store(at_relays.applyInArrow(lambda asked: grid.pass_on(asked), _RELAYS))
+        at_owners = relays.select(F.inline("questions")).groupBy("shard")
+        totals = at_owners.applyInArrow(lambda asked: grid.settle(asked), _ANSWERS)
+        returned = relays.drop("questions").groupBy("shard").cogroup(totals.groupBy("asker"))
+        answers = store(returned.applyInArrow(lambda relay, received: grid.pass_back(relay, received), _ANSWERS))
+        release(relays)
         return answers
 
 
+class Grid(NamedTuple):
+    """The work at each hop. A band has ``side`` ranges, each with ``side`` relays and as many owners."""
+
+    side: int
+    count_type: np.dtype
+
+    def ask(self, block: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """A block's questions to the relays of its cohort."""
+        cohort = xxh3_64_intdigest(block.to_bytes(8)) % self.side
+        return self._questions(block, _part_of(hashes, N_BANDS * self.side) * self.side + cohort, hashes, counts)
+
+    def pass_on(self, asked: pa.Table) -> pa.Table:
+        """A relay's one row: its questions to the owners, and who sent each entry in the order of the hashes."""
+        hashes, sums, order, firsts = self._add_up(asked)
+        relay = asked["shard"][0].as_py()
+        senders = np.repeat(np.arange(len(asked), dtype=np.min_scalar_type(len(asked))), _n_entries(asked))
+        questions = self._questions(relay, _part_of(hashes, N_BANDS * self.side**2), hashes, sums)
+        return pa.table(
+            {
+                "shard": [relay],
+                "askers": list_column(asked["asker"].to_numpy(), [len(asked)]),
+                "senders": [senders[order].tobytes()],
+                "firsts": [np.packbits(firsts).tobytes()],
+                "questions": list_column(questions.to_struct_array(), [len(questions)]),
+            }
+        )
+
+    def settle(self, asked: pa.Table) -> pa.Table:
+        """An owner's answers to the relays."""
+        _, sums, order, firsts = self._add_up(asked)
+        totals = np.empty(len(order), self.count_type)
+        totals[order] = sums[np.cumsum(firsts) - 1]
+        tallies = sums.sum(), np.count_nonzero(sums)
+        return _answers(asked["shard"][0].as_py(), asked["asker"].to_numpy(), totals, _n_entries(asked), *tallies)
+
+    def pass_back(self, relay: pa.Table, received: pa.Table) -> pa.Table:
+        """A relay's answers to its blocks."""
+        (notes,) = relay.to_pylist()
+        senders = np.frombuffer(notes["senders"], np.min_scalar_type(len(notes["askers"])))
+        firsts = np.unpackbits(np.frombuffer(notes["firsts"], np.uint8), count=len(senders))
+        sums = flat_bytes(received.sort_by("shard")["totals"])[0].view(self.count_type)
+        totals = sums[np.cumsum(firsts, dtype=np.int64) - 1][np.argsort(senders, kind="stable")]
+        tallies = (received[name].to_numpy().sum() for name in ("n_counted", "n_distinct"))
+        return _answers(notes["shard"], notes["askers"], totals, np.bincount(senders), *tallies)
+
+    def _add_up(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes and their sums, the order that sorts the entries, and which of those begin a hash."""
+        hashes = flat_bytes(asked["hashes"])[0].view(np.uint64)
+        # Each question is sorted already, and a stable sort just merges such runs.
+        order = np.argsort(hashes, kind="stable")
+        hashes, counts = hashes[order], flat_bytes(asked["counts"])[0].view(self.count_type)[order]
+        firsts = run_starts(hashes)
+        return hashes[firsts], np.add.reduceat(counts, np.flatnonzero(firsts), dtype=self.count_type), order, firsts
+
+    def _questions(self, asker: int, shards: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        offsets = np.append(np.flatnonzero(run_starts(shards)), len(shards))
+        return pa.record_batch(
+            {
+                "asker": np.full(len(offsets) - 1, asker),
+                "shard": shards[offsets[:-1]],
+                "hashes": binary_column(hashes, offsets),
+                "counts": binary_column(counts.astype(self.count_type, copy=False), offsets),
+            }
+        )
+
+
+def _part_of(hashes: np.ndarray, n_parts: int) -> np.ndarray:
+    """In which of ``n_parts`` equal ranges each hash lies. The ranges for a multiple of ``n_parts`` nest in these."""
+    return (((hashes >> 32) * n_parts) >> 32).view(np.int64)
+
+
+def _n_entries(asked: pa.Table) -> np.ndarray:
+    return pc.binary_length(asked["hashes"]).to_numpy() // 8
+
+
 def _pack(texts: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(texts["text"], WHITESPACE)
     hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
@@ -179,14 +214,16 @@ def _unpack(row: pa.StructScalar) -> Block:
     return Block(pa.RecordBatch.from_struct_array(row["documents"].values), words, row["lengths"].values.to_numpy())
 
 
-def _answers(asked: pa.Table, totals: np.ndarray, n_counted: int, n_distinct: int) -> pa.Table:
-    """Cut the totals of all entries into one row per question. The first row alone carries the two tallies."""
-    once = np.arange(len(asked)) == 0
+def _answers(
+    shard: int, askers: Sequence[int], totals: np.ndarray, n_entries: np.ndarray, n_counted: int, n_distinct: int
+) -> pa.Table:
+    """Cut the totals of all entries into one row per asker. The first row alone carries the two tallies."""
+    once = np.arange(len(askers)) == 0
     return pa.table(
         {
-            "asker": asked["asker"],
-            "shard": asked["shard"],
-            "totals": binary_column(totals, offsets_of(pc.binary_length(asked["hashes"]).to_numpy() // 8)),
+            "asker": askers,
+            "shard": np.full(len(askers), shard),
+            "totals": binary_column(totals, offsets_of(n_entries)),
             "n_counted": once * int(n_counted),
             "n_distinct": once * int(n_distinct),
         }

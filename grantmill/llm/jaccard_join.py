@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from grantmill.llm.arrays import chain_hashes, offsets_of, owners, ranges, sorted_distinct
 from grantmill.llm.corpus import IDENTITY, keep_documents, store, store_counted, texts_of, workspace
-from grantmill.llm.gram_counts import BLOCK_BYTES, Block, BlockedCorpus
+from grantmill.llm.gram_counts import BLOCK_BYTES, Block, BlockedCorpus, in_band
 from grantmill.operators.graphs import connected_components
 from grantmill.operators.joins import attach, keep_matching, match
 from grantmill.sources.scratch import release
@@ -197,26 +197,33 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(enough(at_most) & enough(n_shared)).withColumn("n_shared", n_shared)
 
 
-def _shingles(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct tokens in order, and each text's distinct tokens as pairs of text and token number."""
+def _shingles(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle in the block, and the number of its text."""
     n_shingles = np.minimum(block.lengths, np.maximum(block.lengths - shingle_words + 1, 1))
     text, offsets = owners(n_shingles), offsets_of(block.lengths)
     start, end = ranges(offsets[:-1], n_shingles), offsets[1:][text]
     hashes = block.words[start]
     for word in range(1, shingle_words):
         hashes = chain_hashes(hashes, block.words.take(start + word, mode="clip") * (start + word < end))
+    return hashes, text
+
+
+def _distinct_tokens(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens in order, and each text's distinct tokens as pairs of text and token number."""
     tokens, number = np.unique(hashes, return_inverse=True)
     pairs = sorted_distinct(text << 32 | number)
     return tokens, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _document_counts(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    tokens, _, number = _shingles(block, shingle_words)
+def _document_counts(block: Block, band: int, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes, text = _shingles(block, shingle_words)
+    wanted = np.flatnonzero(in_band(hashes, band))
+    tokens, _, number = _distinct_tokens(hashes[wanted], text[wanted])
     return tokens, np.bincount(number)
 
 
 def _profile_block(block: Block, totals: list[np.ndarray], shingle_words: int, percent: int) -> pa.Table:
-    tokens, text, number = _shingles(block, shingle_words)
+    tokens, text, number = _distinct_tokens(*_shingles(block, shingle_words))
     counts = totals[0][number]
     sizes = np.bincount(text, minlength=len(block.lengths))
     n_shared = np.bincount(text[counts > 1], minlength=len(sizes))

@@ -29,7 +29,7 @@ from xxhash import xxh3_64_intdigest
 
 from grantmill.llm.arrays import chain_hashes, offsets_of, ranges
 from grantmill.llm.corpus import texts_of, workspace
-from grantmill.llm.gram_counts import BLOCK_BYTES, Block, BlockedCorpus
+from grantmill.llm.gram_counts import BLOCK_BYTES, Block, BlockedCorpus, in_band
 
 _END = np.uint64(xxh3_64_intdigest(b""))  # No word is empty.
 _LANE_TOKENS = 128
@@ -151,11 +151,14 @@ def _ngrams(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         hashes = chain_hashes(np.roll(hashes, 1), tokens)
 
 
-def _training_counts(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _training_counts(block: Block, band: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, fits = next(islice(_ngrams(block), n - 1, None))
-    trains = np.repeat(~block.documents["held_out"].to_numpy(zero_copy_only=False), block.lengths + 1)
-    distinct, gram = np.unique(hashes, return_inverse=True)
-    return distinct, np.bincount(gram[trains[fits]], minlength=len(distinct))
+    held_out = np.repeat(block.documents["held_out"].to_numpy(zero_copy_only=False), block.lengths + 1)[fits]
+    wanted = in_band(hashes, band)
+    distinct, counts = np.unique(hashes.compress(wanted), return_counts=True)
+    unlearnt, n_unlearnt = np.unique(hashes.compress(wanted & held_out), return_counts=True)
+    counts[np.searchsorted(distinct, unlearnt)] -= n_unlearnt
+    return distinct, counts
 
 
 def _score_block(

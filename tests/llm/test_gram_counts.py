@@ -6,15 +6,15 @@ import pyarrow as pa
 import pytest
 
 from grantmill.llm.corpus import texts_of
-from grantmill.llm.gram_counts import FAN_IN, BlockedCorpus
+from grantmill.llm.gram_counts import ENTRIES_PER_CELL, N_BANDS, BlockedCorpus, in_band
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, utf8
 from tests.support import tuples
 
 
-@pytest.mark.parametrize("fan_in", [FAN_IN, 20, 5], ids=["one level", "two levels", "three levels"])
-def test_every_block_learns_the_totals_and_no_shard_serves_much_more_than_a_cohort(spark, fan_in):
-    def word_counts(block):
-        return np.unique(block.words, return_counts=True)
+@pytest.mark.parametrize("entries_per_cell", [ENTRIES_PER_CELL, 100, 10])
+def test_every_block_learns_the_totals_and_no_relay_serves_much_more_than_a_cohort(spark, entries_per_cell):
+    def word_counts(block, band):
+        return np.unique(block.words[in_band(block.words, band)], return_counts=True)
 
     def totals_in_text_order(block, totals):
         of_words = totals[0][np.unique(block.words, return_inverse=True)[1]]
@@ -26,9 +26,13 @@ def test_every_block_learns_the_totals_and_no_shard_serves_much_more_than_a_coho
     words = {doc_id: utf8(text).lower().split() for doc_id, text in rows}
     expected = Counter(word for own in words.values() for word in own)
 
-    corpus = BlockedCorpus.of(texts_of(documents(spark, rows)), block_bytes=1, fan_in=fan_in)
+    corpus = BlockedCorpus.of(texts_of(documents(spark, rows)), block_bytes=1, entries_per_cell=entries_per_cell)
     answers = corpus.count(word_counts)
     found = corpus.map(totals_in_text_order, [answers], "doc_id long, totals array<long>")
     assert tuples(found) == [(doc_id, [expected[word] for word in own]) for doc_id, own in words.items()]
     assert tuples(answers.groupBy().sum("n_counted", "n_distinct")) == [(expected.total(), len(expected))]
-    assert answers.groupBy("shard").count().where(f"count > {3 * fan_in}").isEmpty()
+    side = corpus.grid.side
+    n_cells = max(spark.sparkContext.defaultParallelism, (expected.total() + len(rows)) / entries_per_cell)
+    assert (side - 1) ** 2 < n_cells <= side**2
+    assert answers.groupBy("shard").count().where(f"count > {3 * len(rows) / side}").isEmpty()
+    assert answers.groupBy("asker").count().where(f"count > {N_BANDS * side}").isEmpty()
