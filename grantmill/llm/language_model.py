@@ -5,9 +5,10 @@ the start in a history. With ``c`` for counts in the training texts, ``N`` token
 
     P(w)     = (c(w) + 1) / (N + V + 1)
     P(w | h) = (c(h w) + m(h) * P(w | h without its first token)) / (c(h) + m(h))
-    m(h)     = prior + reserve * c(h)
+    m(h)     = prior + reserve * c(h) ** growth
 
-This is two-stage smoothing (Zhai and Lafferty, 2002). Each history is a state. A seen n-gram is an arc with the
+This is Witten-Bell smoothing in which Heaps' law estimates the number of different tokens after a history, so the
+more often a history was seen, the more it is trusted. Each history is a state. A seen n-gram is an arc with the
 weight ``P(w | h)``, and a failure arc with the weight ``m(h) / (c(h) + m(h))`` leads to the shorter history
 (Allauzen, Mohri and Roark, 2003).
 
@@ -40,14 +41,15 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Smoothing:
-    """How much a history leaves to the shorter one: ``prior`` tokens, and ``reserve`` more per occurrence."""
+    """How many tokens a history leaves to the shorter one: ``prior + reserve * occurrences ** growth``."""
 
-    prior: float = 100.0
-    reserve: float = 4.0
+    prior: float = 1.0
+    reserve: float = 2.0
+    growth: float = 0.9
 
     def __post_init__(self) -> None:
-        if self.prior <= 0 or self.reserve < 0:
-            raise ValueError("prior must be positive and reserve must not be negative")
+        if self.prior <= 0 or self.reserve < 0 or not 0 < self.growth <= 1:
+            raise ValueError("prior must be positive, reserve not negative, and growth above 0 and at most 1")
 
 
 def score_texts(
@@ -95,7 +97,7 @@ class BackoffAutomaton:
         failures = [([0], [1.0])]
         probability, shorter_state = unigrams, np.zeros(self.n_symbols, np.int64)
         for n in range(1, self.order):
-            mass = smoothing.prior + smoothing.reserve * counts[n - 1]
+            mass = smoothing.prior + smoothing.reserve * counts[n - 1] ** smoothing.growth
             total = counts[n - 1] + mass
             failures.append((shorter_state, mass / total))
 

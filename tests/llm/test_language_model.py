@@ -31,7 +31,7 @@ class PlainModel:
         seen = self.histories[gram[:-1]]
         if len(gram) == 1:
             return (self.counts[gram] + 1) / (seen + len(self.vocabulary) + 1)
-        mass = self.smoothing.prior + self.smoothing.reserve * seen
+        mass = self.smoothing.prior + self.smoothing.reserve * seen**self.smoothing.growth
         return (self.counts[gram] + mass * self.probability(gram[1:])) / (seen + mass)
 
     def describe(self, text: str | None) -> tuple:
@@ -73,3 +73,11 @@ def test_held_out_text_scores_better_in_order_than_shuffled(spark):
 def test_without_training_rows_all_scores_are_zero(spark):
     scores = score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(True))
     assert tuples(scores) == [(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)]
+
+
+def test_a_history_is_trusted_more_the_more_often_it_was_seen():
+    def weight_of_history(n_times: int) -> float:
+        model = PlainModel(["a b"] * n_times, 2, Smoothing())
+        return 1 - model.probability((b"a", b"new")) / model.probability((b"new",))
+
+    assert 0.2 < weight_of_history(1) < weight_of_history(100) < 0.5 < weight_of_history(10_000)
