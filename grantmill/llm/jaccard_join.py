@@ -3,15 +3,17 @@
 The method follows Li, Yu and Koudas (2021). A *token* is the 64-bit hash of a shingle.
 
 1. Documents with the same tokens become one *set*. A set with too many tokens that no other has links with nothing.
-2. Similar sets are put into *groups*: a set follows a more typical one that shares a min-hash with it, if a
-   comparison shows that the two are linked. So a group is connected, however large it is.
-3. The *matrix* has a row for each token in the union of each group.
-4. A set looks up the groups that have one of its rarest tokens, and counts its tokens in their unions. That bounds
-   its overlap with every member at once.
-5. Only the groups whose bound reaches the threshold are opened, and their members compared with the set.
-
-Min-hashes only shape the groups; the links do not depend on them. No group is ever gathered in one task. To find
-components a set need not open its own group, so a family of near copies costs about as much as it has members.
+2. A set follows a more typical one that shares a min-hash with it, if a comparison shows that the two are linked.
+   That makes *families*, each connected however large it is.
+3. Small families that share a min-hash are similar even if they are not linked, and are put into one *group*.
+   A large family is a group by itself, and is cut into *pages* of a bounded number of tokens.
+4. A set looks up the groups that have one of its rarest tokens, and travels as one row to each of their pages. It
+   counts its tokens in the page's union, which bounds its overlap with every member at once.
+5. Only a page whose bound reaches the threshold is opened: its bit matrix of members and tokens gives the overlaps.
+
+Min-hashes only shape the groups; the links do not depend on them. A task compares one page with about as many
+tokens of queries at a time. To find components a set need not ask its own family, so near copies cost about as much
+as there are of them. Texts that are all alike without being linked still cost a few bit operations a pair.
 """
 
 from functools import partial
@@ -20,15 +22,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from grantmill.llm.arrays import chain_hashes, offsets_of, owners, ranges, sorted_distinct
 from grantmill.llm.corpus import IDENTITY, keep_documents, store, store_counted, texts_of, workspace
 from grantmill.llm.gram_counts import BLOCK_BYTES, Block, BlockedCorpus, in_band
+from grantmill.llm.token_matrix import LINKS, link_families
 from grantmill.operators.graphs import connected_components
-from grantmill.operators.joins import attach, keep_matching, match
+from grantmill.operators.joins import attach, match
 from grantmill.sources.scratch import release
 
+PAGE_TOKENS = 1 << 17
+
+# Even the shortest set takes this much of a page, which bounds the page's members as well as its tokens.
+_LEAST_WEIGHT = 128
 _N_MIN_HASHES = 8
 _DESCRIPTION = pa.schema(
     {
@@ -47,7 +55,12 @@ _PROFILES = (
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 75, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    block_bytes: int = BLOCK_BYTES,
+    page_tokens: int = PAGE_TOKENS,
 ) -> DataFrame:
     """Return for each row ``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``.
 
@@ -59,13 +72,15 @@ def near_duplicate_groups(
     """
     with workspace(docs.sparkSession) as result:
         profiles = _profiles(docs, shingle_words, min_percent, block_bytes)
-        members = _grouped_sets(profiles, min_percent)
-        links = _links(members, min_percent, within_groups=False)
-        merged = connected_components(links.selectExpr("query.group AS source", "member.group AS target"), [])
-        labels = attach(members.select("set", "group"), merged.toDF("group", "component"), ["group"])
+        sets = _linkable_sets(profiles, min_percent)
+        members = _grouped(sets, _followed_sets(sets, min_percent), page_tokens)
+        release(sets)
+        links = _links(members, min_percent, page_tokens)
+        merged = connected_components(links.selectExpr("family AS source", "other_family AS target"), [])
+        labels = attach(members.select("set", "family"), merged.toDF("family", "component"), ["family"])
 
         linkable = attach(profiles.where("set IS NOT NULL").select(*IDENTITY, "size", "set"), labels, ["set"])
-        labelled = store(linkable.select(*IDENTITY, "size", F.coalesce("component", "group", "set").alias("label")))
+        labelled = store(linkable.select(*IDENTITY, "size", F.coalesce("component", "family", "set").alias("label")))
         named = match(labelled, labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")), ["label"])
         alone = profiles.where("set IS NULL").selectExpr(*IDENTITY, "size", "doc_id AS component_id")
         return result(named.drop("label").unionByName(alone).withColumnRenamed("size", "n_shingles"))
@@ -77,7 +92,9 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent
     return keep_documents(docs, groups.where("doc_id = component_id"))
 
 
-def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 75, page_tokens: int = PAGE_TOKENS
+) -> DataFrame:
     """The links themselves, as ``doc_id`` < ``other_id``, ``n_shared`` and ``n_union``.
 
     Documents with the same shingles are each paired with the smallest ``doc_id`` among them, which alone stands
@@ -86,12 +103,9 @@ def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, min_percent: int =
     """
     with workspace(docs.sparkSession) as result:
         profiles = _profiles(docs, shingle_words, min_percent, BLOCK_BYTES)
-        links = _links(_grouped_sets(profiles, min_percent), min_percent, within_groups=True).selectExpr(
-            "least(query.doc_id, member.doc_id) AS doc_id",
-            "greatest(query.doc_id, member.doc_id) AS other_id",
-            "n_shared",
-            "query.size + member.size - n_shared AS n_union",
-        )
+        sets = _linkable_sets(profiles, min_percent)
+        each_its_own_family = _grouped(sets, sets.selectExpr("set", "set AS leader"), page_tokens)
+        links = _links(each_its_own_family, min_percent, page_tokens).drop("family", "other_family")
         members = profiles.selectExpr("set", "doc_id AS other_id", "size AS n_shared", "size AS n_union").distinct()
         copies = match(members, profiles.groupBy("set").agg(F.min("doc_id").alias("doc_id")), ["set"])
         return result(links.unionByName(copies.where("doc_id < other_id").drop("set")))
@@ -108,8 +122,8 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int, block_bytes: in
         return result(corpus.map(describe, [frequencies], _PROFILES))
 
 
-def _grouped_sets(profiles: DataFrame, percent: int) -> DataFrame:
-    """The stored sets that may link with another, each with its ``group`` and that group's ``n_members``.
+def _linkable_sets(profiles: DataFrame, percent: int) -> DataFrame:
+    """The stored sets that may link with another, each with a ``number`` of its own and its ``weight`` in a page.
 
     ``size`` counts all tokens of a set. ``tokens`` lists those that another set has too, the rarest first.
     """
@@ -117,17 +131,13 @@ def _grouped_sets(profiles: DataFrame, percent: int) -> DataFrame:
     distinct = profiles.where("set IS NOT NULL").groupBy("set")
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), details)
     n_own = F.when(F.col("least_count") == F.col("n_copies"), F.col("n_least")).otherwise(0).cast("int")
-    sets = store(
+    return store(
         distinct.select("set", "doc_id", "n_copies", "details.*")
         .withColumn("tokens", F.slice("tokens", n_own + 1, F.size("tokens")))
         .where(100 * F.size("tokens").cast("long") >= percent * F.col("size"))
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("weight", F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)))
     )
-    placed = attach(sets.select("set"), _followed_sets(sets, percent), ["set"])
-    groups = placed.select("set", F.coalesce("leader", "set").alias("group"))
-    sized = match(groups, groups.groupBy("group").agg(F.count("*").alias("n_members")), ["group"])
-    members = store(match(sets.select("set", "doc_id", "size", "tokens"), sized, ["set"]))
-    release(sets)
-    return members
 
 
 def _followed_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -146,55 +156,95 @@ def _followed_sets(sets: DataFrame, percent: int) -> DataFrame:
         leaders = store(attach(leaders, onward, ["set"]).selectExpr("set", "coalesce(next, leader) AS leader"))
 
 
-def _links(members: DataFrame, percent: int, within_groups: bool) -> DataFrame:
-    """The linked pairs of a ``query`` and a ``member``, each pair once, and their ``n_shared`` tokens."""
-    queries = store(match(_reached_groups(members, percent, within_groups), members, ["set"]))
-    contents = members.select(F.col("group").alias("target"), F.struct("*").alias("member"))
+def _grouped(sets: DataFrame, leaders: DataFrame, page_tokens: int) -> DataFrame:
+    """The stored sets with their ``family`` and its ``number``, and their ``group`` and its ``group_weight``."""
+    placed = attach(sets.select("set", "weight"), leaders, ["set"]).withColumn("family", F.coalesce("leader", "set"))
+    heads = sets.selectExpr("set AS family", "number", "marks[0] AS mark")
+    families = match(placed.groupBy("family").agg(F.sum("weight").alias("weight")), heads, ["family"])
+    families = store(families.withColumn("mark", F.expr(f"if(weight > {page_tokens}, number, mark)")))
+
+    alike = match(families, families.groupBy("mark").agg(_n_parts(F.sum("weight"), page_tokens).alias("n")), ["mark"])
+    groups = alike.withColumn("group", F.xxhash64("mark", _drawn("family", F.col("n"))))
+    weighed = match(groups, groups.groupBy("group").agg(F.sum("weight").alias("group_weight")), ["group"])
+    places = match(placed.select("set", "family"), weighed.drop("weight", "mark", "n"), ["family"])
+    return store(match(sets.select("set", "doc_id", "size", "tokens", "weight"), places, ["set"]))
+
+
+def _links(members: DataFrame, percent: int, page_tokens: int) -> DataFrame:
+    """At least one of the ``LINKS`` for every two linked families; exactly one if each is a single set.
+
+    The sets that ask a group are dealt into *lots* as large as a page, and each lot meets each page.
+    """
+    reached = store(_reached_groups(members, percent))
+    targets = reached.groupBy("target").agg(_n_parts(F.sum("weight"), page_tokens).alias("n_lots"))
+    contents, meeting = ["family", "number", "doc_id", "size", "tokens"], ["target", "page", "lot"]
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    asking = match(match(reached, targets, ["target"]), members.select("set", "group", *contents), ["set"])
+    queries = asking.select(
+        "target",
+        every(_n_parts(F.col("target_weight"), page_tokens)).alias("page"),
+        _drawn("set", F.col("n_lots")).alias("lot"),
+        (F.col("group") == F.col("target")).alias("is_member"),
+        *contents,
+    )
+    pages = match(members, targets.toDF("group", "n_lots"), ["group"]).select(
+        F.col("group").alias("target"),
+        _drawn("set", _n_parts(F.col("group_weight"), page_tokens)).alias("page"),
+        every(F.col("n_lots")).alias("lot"),
+        # Both sides come from ``members``, so this one needs columns of its own.
+        *(F.col(name).alias(name) for name in contents),
+    )
+    meetings = queries.groupBy(*meeting).cogroup(pages.groupBy(*meeting))
+    return meetings.applyInArrow(lambda lot, page: link_families(lot, page, percent), from_arrow_schema(LINKS))
 
-    reached = keep_matching(contents, queries.select("target").distinct(), ["target"])
-    matrix = reached.select(F.explode("member.tokens").alias("token"), "target").distinct()
-    probes = queries.select("set", "size", "target", "least_size", F.explode("tokens").alias("token"))
-    bounds = keep_matching(probes, matrix, ["token", "target"]).groupBy("set", "size", "target", "least_size").count()
-    promising = bounds.where(f"100 * count >= {percent} * (size + greatest(least_size - count, 0))")
 
-    opening = keep_matching(queries, promising, ["set", "target"])
-    opened = match(opening.select("target", F.struct(*members.columns).alias("query")), contents, ["target"])
-    return _linked(opened.where("query.group != member.group OR query.set < member.set"), percent)
+def _n_parts(weight: Column, page_tokens: int) -> Column:
+    return F.ceil(weight / page_tokens)
 
 
-def _reached_groups(members: DataFrame, percent: int, within_groups: bool) -> DataFrame:
-    """For each set, the ``target`` groups that may hold a partner, and the ``least_size`` of such partners.
+def _drawn(key: str, n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(key)), n_parts)
+
+
+def _reached_groups(members: DataFrame, percent: int) -> DataFrame:
+    """For each set, the ``target`` groups that may hold a partner from another family.
 
     Two linked sets have a rarest common token, and enough tokens from there on. So each of a set's rarest tokens
     has a ``reach``: the largest partner for which it can be that token. For the smaller of the two it is even
     ``early``, which means within reach of its own size. Boilerplate comes last in a set and reaches nothing.
-    Of two groups, the one with fewer members asks the other.
+    Of two groups, the lighter asks the other; within a group, the family with the smaller number asks.
     """
     n_tokens = "bigint(size(tokens))"
     rarest = F.expr(f"slice(tokens, 1, int({n_tokens} - ({percent} * size - 1) DIV 100))")
     postings = (
-        members.select("set", "size", "group", "n_members", F.expr(n_tokens).alias("n_tokens"), F.posexplode(rarest))
+        members.withColumn("n_tokens", F.expr(n_tokens))
+        .select("set", "size", "weight", "number", "group", "group_weight", "n_tokens", F.posexplode(rarest))
         .withColumnRenamed("col", "token")
         .withColumn("reach", F.expr(f"(n_tokens - pos) * {100 + percent} DIV {percent} - size"))
         .withColumn("early", F.col("reach") >= F.col("size"))
     )
-    cells = postings.groupBy("token", "early", F.col("group").alias("target"), F.col("n_members").alias("n_targets"))
-    cells = cells.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    cells = postings.withColumnsRenamed({"group": "target", "group_weight": "target_weight"})
+    cells = cells.groupBy("token", "early", "target", "target_weight").agg(
+        F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.max("number").alias("last_number")
+    )
     probes = postings.withColumn("early", F.explode(F.expr("if(early, array(true, false), array(true))")))
-    asks = f"n_members < n_targets OR n_members = n_targets AND group {'<=' if within_groups else '<'} target"
+    asks = "array(group_weight, group, number) < array(target_weight, target, last_number)"
     met = match(probes, cells, ["token", "early"]).where(asks).where("least_size <= reach AND size <= most_reach")
-    return met.groupBy("set", "target").agg(F.min("least_size").alias("least_size"))
+    return met.select("set", "weight", "target", "target_weight").distinct()
 
 
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
-    """Compare the structs ``query`` and ``member``; keep the linked pairs and add ``n_shared``."""
+    """The pairs whose structs ``query`` and ``member`` are linked."""
 
     def enough(n_shared: Column) -> Column:
         return (100 + percent) * n_shared.cast("long") >= percent * (F.col("query.size") + F.col("member.size"))
 
     at_most = F.least(F.size("query.tokens"), F.size("member.tokens"))
-    n_shared = F.size(F.array_intersect("query.tokens", "member.tokens")).cast("long")
-    return pairs.where(enough(at_most) & enough(n_shared)).withColumn("n_shared", n_shared)
+    n_shared = F.size(F.array_intersect("query.tokens", "member.tokens"))
+    return pairs.where(enough(at_most) & enough(n_shared))
 
 
 def _shingles(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

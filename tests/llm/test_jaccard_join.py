@@ -3,7 +3,8 @@ from itertools import combinations
 
 import pytest
 
-from grantmill.llm.jaccard_join import near_duplicate_groups, similar_pairs
+from grantmill.llm import jaccard_join
+from grantmill.llm.jaccard_join import PAGE_TOKENS, near_duplicate_groups, similar_pairs
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, utf8
 from tests.support import tuples
 
@@ -17,6 +18,15 @@ def is_linked(one: frozenset, other: frozenset, percent: int) -> bool:
     return bool(one) and 100 * len(one & other) >= percent * len(one | other)
 
 
+def components(sets: dict[int, frozenset], percent: int) -> dict[int, int]:
+    component = {doc_id: doc_id for doc_id in sets}
+    for one, other in combinations(sets, 2):
+        if is_linked(sets[one], sets[other], percent):
+            low, high = sorted((component[one], component[other]))
+            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+    return component
+
+
 def drifting_families(seed: int) -> list[tuple]:
     """Texts edited from earlier ones, so that similarities spread around any threshold and links form chains."""
     rng = random.Random(seed)
@@ -32,22 +42,20 @@ def drifting_families(seed: int) -> list[tuple]:
     return [*rows, rows[0]]
 
 
-@pytest.mark.parametrize("width, percent", [(5, 75), (2, 85)])
-def test_components_agree_with_brute_force(spark, width, percent):
+@pytest.mark.parametrize("width, percent, page_tokens", [(5, 75, PAGE_TOKENS), (2, 85, 300)])
+def test_components_agree_with_brute_force(spark, width, percent, page_tokens):
     rows = drifting_families(width)
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
-    component = {doc_id: doc_id for doc_id in sets}
-    for one, other in combinations(sets, 2):
-        if is_linked(sets[one], sets[other], percent):
-            low, high = sorted((component[one], component[other]))
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
-    found = near_duplicate_groups(documents(spark, rows), shingle_words=width, min_percent=percent, block_bytes=4000)
+    component = components(sets, percent)
+    found = near_duplicate_groups(
+        documents(spark, rows), shingle_words=width, min_percent=percent, block_bytes=4000, page_tokens=page_tokens
+    )
     expected = sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id, _ in rows)
     assert tuples(found, "doc_id", "n_shingles", "component_id") == expected
 
 
-@pytest.mark.parametrize("width, percent", [(5, 75), (1, 50)])
-def test_no_link_is_lost(spark, width, percent):
+@pytest.mark.parametrize("width, percent, page_tokens", [(5, 75, PAGE_TOKENS), (1, 50, 1000)])
+def test_no_link_is_lost(spark, width, percent, page_tokens):
     rows = drifting_families(percent)
     first_with = {shingles(text, width): doc_id for doc_id, text in sorted(rows, key=lambda row: -row[0])}
     expected = [
@@ -58,7 +66,24 @@ def test_no_link_is_lost(spark, width, percent):
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     expected += [(first_with[own], at, len(own), len(own)) for at, own in sets.items() if own and first_with[own] < at]
     assert any(100 * n_shared == percent * n_union for _, _, n_shared, n_union in expected)
-    assert tuples(similar_pairs(documents(spark, rows), shingle_words=width, min_percent=percent)) == sorted(expected)
+    found = similar_pairs(documents(spark, rows), shingle_words=width, min_percent=percent, page_tokens=page_tokens)
+    assert tuples(found) == sorted(expected)
+
+
+def test_templated_pages_ask_a_few_groups_and_not_each_other(spark, monkeypatch):
+    def counted(members, percent, reached_groups=jaccard_join._reached_groups):
+        reached = reached_groups(members, percent)
+        n_questions.append(reached.count())
+        return reached
+
+    rng, n_questions = random.Random(4), []
+    monkeypatch.setattr(jaccard_join, "_reached_groups", counted)
+    pages = ([f"w{at}" if at % 10 else f"slot{at}-{rng.randrange(3)}" for at in range(200)] for _ in range(600))
+    rows = numbered(map(" ".join, pages))
+    expected = components({doc_id: shingles(text, 5) for doc_id, text in rows}, 75)
+    assert 300 < len(set(expected.values())) < 600
+    assert dict(tuples(near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id")) == expected
+    assert n_questions[0] < 10 * len(rows)
 
 
 def test_a_large_family_and_common_boilerplate_are_not_compared_pair_by_pair(spark):
