@@ -89,6 +89,21 @@ def test_percentiles_are_exact_when_most_slices_hold_none(spark, many_partitions
     assert found[1:] == pytest.approx(expected)
 
 
+def test_only_the_values_near_a_percentile_are_ordered(spark, monkeypatch):
+    def counted(rows, *arguments):
+        n_ordered.append(rows.count())
+        return running_totals(rows, *arguments)
+
+    n_ordered = []
+    monkeypatch.setattr("grantmill.operators.distributions.running_totals", counted)
+    values = np.arange(-30_000, 70_000) / 100
+    rows = spark.range(-30_000, 70_000).selectExpr("id DIV 100000 AS g", "id / 100 AS v")
+    (found,) = describe(rows, ["g"], "v").collect()
+    expected = (np.mean(values), np.std(values, ddof=1), -300, max(values), *np.percentile(values, PERCENTILES))
+    assert found[1:] == pytest.approx(expected, rel=1e-12)
+    assert n_ordered[0] < len(values) / 20
+
+
 @pytest.fixture(scope="module")
 def groups():
     """Members by group: two groups hold most of them, one member is nearly everywhere, and one is alone."""
