@@ -42,8 +42,9 @@ def profile_csv_extracts(
     Empty cells, ``nan`` and ``<NA>`` are null. A column whose other cells are all finite decimals, without spaces or
     leading zeros, is a ``number`` and counted by exact value; any other is ``text`` and counted as written.
 
-    No row of an unreadable file counts. Such files are reported with the reason, and their names are returned with
-    the entries of their table. Descriptions come from the ``field_docs`` of the source folder ``docs_dir``.
+    No row of an unreadable file counts, be it malformed, a damaged archive, or hidden from Spark by a name that starts
+    with ``.`` or ``_``. Such files are reported with the reason, and their names are returned with the entries of
+    their table. Descriptions come from the ``field_docs`` of the source folder ``docs_dir``.
     """
     root = Location(spark, str(source_dir))
     if not root.exists():

@@ -3,9 +3,11 @@
 import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -22,8 +24,11 @@ from grantmill.sources.versions import partition_value
 # The names of CSV files among others, as a pattern for Spark's readers. A compressed file is read by one task.
 CSV_NAMES = "*.[cC][sS][vV]{,.gz}"
 NO_HEADER = "the file is empty"
+HIDDEN = "Spark does not open a file whose name, or whose folder's, starts with . or _"
 
 _OPENING_BYTES = 1 << 20
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE[\w.]*] Encountered error while reading file (\S+)\.\s")
 
 
 class CsvFiles:
@@ -34,6 +39,9 @@ class CsvFiles:
 
     An empty heading becomes ``unnamed``; it and a repeated one get their position from 1, as in ``name.3``. A blank
     line is a row only in a file with one column. Any other row must have as many values as the header.
+
+    A file that cannot be opened or unpacked to its end has a ``problem`` too, and so has a hidden one that fits the
+    ``pattern``. Without a pattern, hidden files are taken for markers and left out.
     """
 
     def __init__(
@@ -46,13 +54,11 @@ class CsvFiles:
             spark.read.text(place.path, lineSep=end, pathGlobFilter=pattern, recursiveFileLookup=True)
             for place, end in zip(places, ends)
         ]
-        # A scan's rows name a local file without the two slashes that its listing has.
-        listed = {re.sub(r"\A(\w+):///", r"\1:/", uri): n for n, scan in enumerate(scans) for uri in scan.inputFiles()}
-        self.n_files = len(listed)
-        self._listing = spark.createDataFrame(
-            pa.table([list(listed.values()), list(listed), list(map(unquote, listed))], ["place", "file", "path"]),
-            "place int, file string, path string",
-        )
+        listed = {_file_id(uri): n for n, scan in enumerate(scans) for uri in scan.inputFiles()}
+        hidden = {_file_id(uri): n for n, place in enumerate(places) if pattern for uri in place.hidden_files(pattern)}
+        self._place_of = listed | hidden
+        self._unopened = dict.fromkeys(hidden.keys() - listed.keys(), HIDDEN)
+        self.n_files = len(self._place_of)
         self._lines = stack(text_lines(scan, number, ends[number]) for number, scan in enumerate(scans))
         self._max_record_bytes = max_record_bytes
 
@@ -62,14 +68,29 @@ class CsvFiles:
 
     @cached_property
     def records(self) -> DataFrame:
-        """The ``split_records`` of all files."""
-        return split_records(self._lines, self._max_record_bytes)
+        """The ``split_records`` of all files that can be read to their end.
+
+        A scan stops at the first damaged file. All files are then tried in batches, so that each further damaged one
+        repeats a batch and not the whole scan.
+        """
+        try:
+            return split_records(self._lines, self._max_record_bytes)
+        except Py4JJavaError as error:
+            self._set_aside(error)
+        for batch in batched(self._place_of, self._lines.sparkSession.sparkContext.defaultParallelism):
+            self._try_reading(set(batch))
+        return split_records(self._lines.where(~F.col("file").isin(*self._unopened)), self._max_record_bytes)
 
     @cached_property
     def files(self) -> DataFrame:
-        judged = attach(self._listing, _judge_files(self.records), ["file"])
-        problem = F.when(F.isnull("n_rows"), NO_HEADER).otherwise(F.col("problem"))
-        return materialize(judged.withColumn("problem", problem))
+        verdicts, uris = _judge_files(self.records), list(self._place_of)
+        columns = {"place": self._place_of.get, "file": str, "path": unquote, "unopened": self._unopened.get}
+        listing = verdicts.sparkSession.createDataFrame(
+            pa.table({name: list(map(value_of, uris)) for name, value_of in columns.items()}),
+            "place int, file string, path string, unopened string",
+        )
+        problem = F.coalesce("unopened", F.when(F.isnull("n_rows"), NO_HEADER), "problem")
+        return materialize(attach(listing, verdicts, ["file"]).withColumn("problem", problem).drop("unopened"))
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The ``line`` and ``cells`` of each row of some readable ``files``, with that table's other columns."""
@@ -77,15 +98,32 @@ class CsvFiles:
         rows = match(self.records.where("NOT is_header"), described, ["place", "file"])
         return rows.where("has_one_column OR NOT is_blank").drop("is_header", "is_blank", "fault", "has_one_column")
 
+    def _try_reading(self, batch: set[str]) -> None:
+        while untried := batch - self._unopened.keys():
+            try:
+                self._lines.where(F.col("file").isin(untried)).count()
+                return
+            except Py4JJavaError as error:
+                self._set_aside(error)
+
+    def _set_aside(self, error: Py4JJavaError) -> None:
+        """Note the file that a scan failed on. Spark's ``ignoreCorruptFiles`` would keep its first rows unnoticed."""
+        failed = _FAILED_READ.search(trace := str(error))
+        if not failed or (file := _file_id(failed[1])) in self._unopened:
+            raise error
+        causes = re.findall(r"^Caused by: [\w.$]+: (.+)", trace, re.MULTILINE)
+        self._unopened[file] = ": ".join(["the file cannot be read to its end", *causes[-1:]])
+
 
 class CsvFolders(CsvFiles):
     """Folders whose files must all be readable, unless they are empty. Their columns may be in any order.
 
-    If the lines of a folder's first file end in CR alone, those of all its files must.
+    If the lines of a folder's first uncompressed file end in CR alone, those of all its files must.
     """
 
     def line_end(self, place: Location) -> str:
-        first = next((entry for entry in place.entries() if not entry.is_folder()), None)
+        plain = (entry for entry in place.entries() if not entry.name.endswith(_COMPRESSED))
+        first = next((entry for entry in plain if not entry.is_folder()), None)
         opening = first.read_opening(_OPENING_BYTES) if first else b""
         return "\r" if re.match(rb'(?:"[^"]*+"|[^"\r\n]++)*+\r(?!\n)', opening) else "\n"
 
@@ -136,6 +174,11 @@ def agency_folders(folder: Location, agency: str | None = None) -> dict[tuple[st
     }
 
 
+def _file_id(uri: str) -> str:
+    """A scan's rows name a local file without the two slashes that listings and errors have."""
+    return re.sub(r"\A(\w+):///", r"\1:/", uri)
+
+
 def _judge_files(records: DataFrame) -> DataFrame:
     """Records of one shape are counted where they are read, so only a few rows for each file are shuffled."""
     header = F.when(F.col("is_header"), F.col("cells")).alias("header")

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 _LONGEST_ARRAY = (1 << 31) - 1
+_HIDDEN_STARTS = (".", "_")
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,28 @@ class Location:
             listing = files.listStatusIterator(path)
             while listing.hasNext():
                 name = listing.next().getPath().getName()
-                if not name.startswith((".", "_")):
+                if not name.startswith(_HIDDEN_STARTS):
                     yield self / name
 
     def children(self) -> list["Location"]:
         """The folder's entries by name; none if it does not exist."""
         return sorted(self.entries(), key=lambda entry: entry.name)
 
+    def hidden_files(self, pattern: str) -> Iterator[str]:
+        """The URIs of the files at any depth that fit a glob ``pattern`` and are hidden, or lie in a hidden folder."""
+        files, path = self.hadoop()
+        fits = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern).accept
+        folders = [(path, False)] if files.isDirectory(path) else []
+        while folders:
+            folder, in_hidden = folders.pop()
+            for entry in files.listStatus(folder):
+                own = entry.getPath()
+                is_hidden = in_hidden or own.getName().startswith(_HIDDEN_STARTS)
+                if entry.isDirectory():
+                    folders.append((own, is_hidden))
+                elif is_hidden and fits(own):
+                    yield own.toUri().toString()
+
     def read_text(self) -> str:
         """The file's UTF-8 text."""
         return self.read_opening(_LONGEST_ARRAY).decode()

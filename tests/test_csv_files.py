@@ -11,7 +11,7 @@ from grantmill.errors import ExtractLayoutError
 from grantmill.functions.decimals import is_number, shortest_form
 from grantmill.profiles.dictionary import stored_dictionary
 from grantmill.profiles.undeclared import profile_csv_extracts, unreadable_files
-from grantmill.sources.csv_files import CSV_NAMES, CsvFiles, CsvFolders
+from grantmill.sources.csv_files import CSV_NAMES, HIDDEN, CsvFiles, CsvFolders
 from grantmill.sources.locations import Location
 from grantmill.sources.schemas import INT
 from tests.plain_profiles import plain_profiles
@@ -116,6 +116,39 @@ def test_a_tree_is_profiled_by_folder_and_header(spark, tmp_path):
     assert tuples(amounts, "most_frequent") == [([(1, "0.5", 2), (2, "-300", 1)],)]
 
 
+def test_damaged_and_hidden_files_are_named_and_none_of_their_rows_counts(spark, tmp_path):
+    table, output = tmp_path / "tree/a/lines", Location(spark, str(tmp_path / "output"))
+    hidden = ["_draft.csv", ".copy.CSV", "_old/2020/1.csv"]
+    for name in (*hidden, "_year=2021/1.csv", *(f"{n}.csv" for n in range(9))):
+        write_csv(table / name, [["n"], [1]])
+    (table / "_SUCCESS").touch()
+    packed = gzip.compress("\n".join(["n", *map(str, range(50_000))]).encode())
+    damaged = {"cut é+5%.csv.gz": packed[:-2000], "plain.csv.gz": b"n\n1\n" * 9, "sum.csv.gz": packed[:-8] + bytes(8)}
+    for name, content in {**damaged, "sound.csv.gz": gzip.compress(b"n\n2\n")}.items():
+        (table / name).write_bytes(content)
+
+    entries = profile_csv_extracts(spark, str(tmp_path / "tree"), output.path)
+    names = sorted([*damaged, "_draft.csv", ".copy.CSV", "1.csv"])
+    assert tuples(entries, "n_filled", "max_value", "unreadable_files") == [(11, 2.0, names)]
+    reasons = dict(tuples(unreadable_files(output).read(), "path", "reason"))
+    assert all(reasons[f"file:{table / name}"] == HIDDEN for name in hidden)
+    assert all(reasons[f"file:{table / name}"].startswith("the file cannot be read to its end: ") for name in damaged)
+
+
+def test_a_folder_that_must_be_readable_is_refused_for_a_damaged_archive(spark, tmp_path):
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(b"n\n1\n2\n")[:-12])
+    folder = Location(spark, str(tmp_path))
+    with pytest.raises(ExtractLayoutError, match="cut.csv.gz cannot be read"):
+        CsvFolders([folder]).headings(folder)
+
+
+def test_the_line_end_is_not_guessed_from_packed_bytes(spark, tmp_path):
+    # The time in an archive's header is given so that its first byte is a CR.
+    (tmp_path / "one.csv.gz").write_bytes(gzip.compress(b"n\n1\n2\n", mtime=13))
+    folder = Location(spark, str(tmp_path))
+    assert tuples(CsvFolders([folder]).read(folder, {"n": INT})) == [(1,), (2,)]
+
+
 def test_a_tree_without_readable_files_has_no_entries_and_one_without_any_is_refused(spark, tmp_path):
     with pytest.raises(ExtractLayoutError, match="no CSV file"):
         profile_csv_extracts(spark, str(tmp_path))
