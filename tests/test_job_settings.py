@@ -40,3 +40,19 @@ def test_the_log_scale_needs_no_interpreted_function(spark, capsys):
     scaled.explain("extended")
     assert "lambda" not in capsys.readouterr().out
     assert scaled.first()[0] == [pytest.approx(1), pytest.approx(-math.log(2)), 0, None]
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets(["id"], 2)])
+def test_a_stored_stage_is_dense_and_leaves_no_shuffle_files(spark, tmp_path, buckets):
+    def shuffle_files() -> set[str]:
+        listed = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {path for path in listed.split("\n") if "shuffle_" in path}
+
+    before = shuffle_files()
+    with Run(spark, "", str(tmp_path)) as run:
+        run.store("stage", spark.range(100).selectExpr("'a' AS agency", "id % 7 AS id").distinct(), buckets=buckets)
+        deadline = time.monotonic() + 3
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files() - before
+    assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
