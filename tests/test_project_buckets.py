@@ -78,3 +78,11 @@ def test_a_hot_key_is_still_split_within_a_job(spark, capsys):
         assert result.collect()[0][0] == 300_000
         result.explain()
     assert "Join(skew=true)" in capsys.readouterr().out
+
+
+def test_accounts_travel_per_project_and_reach_every_line(transformed, shuffled_by):
+    run, _ = transformed
+    assert shuffled_by("line_accounts_table") == set()
+    line_by_line = accounts_features(run.load("corrected_line_table"), LINE, run.load("company_accounts"), LINE_ROLES)
+    stored = run.load("line_accounts_table")
+    assert stored.dtypes == line_by_line.dtypes and tuples(stored) == tuples(line_by_line)
