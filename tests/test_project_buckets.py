@@ -86,3 +86,13 @@ def test_accounts_travel_per_project_and_reach_every_line(transformed, shuffled_
     line_by_line = accounts_features(run.load("corrected_line_table"), LINE, run.load("company_accounts"), LINE_ROLES)
     stored = run.load("line_accounts_table")
     assert stored.dtypes == line_by_line.dtypes and tuples(stored) == tuples(line_by_line)
+
+
+def test_corrected_dates_do_not_travel_to_the_consultancies(spark, transformed, capsys):
+    run, _ = transformed
+    too_many_to_broadcast = spark.range(10**8).selectExpr("'a' AS agency", "string(id) AS nif")
+    with job_settings(spark):
+        corrected = correct_lines(run.load("merged_line_table"), run.extracts["lookup_lists"], too_many_to_broadcast)
+        corrected.explain("formatted")
+    shuffled = shuffled_columns(capsys.readouterr().out)
+    assert "nif_fornecedor" in shuffled and not {"data_fatura", "data_pagamento"} & shuffled
