@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from grantmill.features.documents import (
     DOCUMENT,
+    current_documents,
     current_rows,
     in_current_documents,
     precedence,
@@ -21,8 +22,8 @@ from grantmill.features.documents import (
 from grantmill.features.lines import is_claim, is_ineligible, is_sampled
 from grantmill.functions.money import euros, sum_cents, sum_money
 from grantmill.functions.tax_numbers import read_company
-from grantmill.operators.joins import attach, drop_matching, match
-from grantmill.operators.keys import FINGERPRINT
+from grantmill.operators.joins import attach, keep_matching, match
+from grantmill.operators.keys import FINGERPRINT, unseen_rows
 from grantmill.operators.ordering import greatest_rows
 from grantmill.sources.change_log import BATCH
 from grantmill.sources.extracts import Extracts
@@ -34,6 +35,7 @@ from grantmill.vocabulary import LINE, PROJECT, PROJECT_SUPPLIER, SUPPLIER
 
 # A project's current document. Several spellings of its number may tie in ``rank``; ``n_doc`` is their version.
 _RANKED_DOCUMENT = (*DOCUMENT, "rank")
+_SAME_ROW = (*DOCUMENT, "n_linha", FINGERPRINT)
 
 
 class CurrentLines:
@@ -52,20 +54,19 @@ class CurrentLines:
 
     def merge(self, delivery: DataFrame, batch: int | None = None) -> None:
         """Take in a delivery of invoice rows. Repeats and late rows of superseded documents change nothing."""
-        rows = in_current_documents(with_fingerprint(delivery).drop("loaded_at")).distinct()
+        rows = with_fingerprint(delivery).drop("loaded_at")
         if not self.log.exists():
-            self.log.append(rows, batch)
+            self.log.append(in_current_documents(rows).distinct(), batch)
         elif batch is None or not self.log.has_batch(batch):
             with passing_scratch():
                 last = self.log.last_changes().withColumn("rank", precedence())
                 self.documents.append(_highest_ranks(last), self.log.last_batch())
-                candidates = self._not_superseded(materialize(rows))
-                stored, same_row = self.log.for_keys_in(candidates), [*DOCUMENT, "n_linha", FINGERPRINT]
-                self.log.append(drop_matching(candidates, stored, same_row, null_safe=True), batch)
+                candidates = keep_matching(rows, self._not_superseded(materialize(current_documents(rows))), DOCUMENT)
+                self.log.append(unseen_rows(candidates, self.log.for_keys_in(candidates), _SAME_ROW), batch)
 
     def read(self) -> DataFrame:
         """The current rows of everything merged so far, with ``n_doc`` as the version."""
-        return current_rows(self.log.changes()).drop(BATCH, FINGERPRINT).distinct()
+        return current_rows(self.log.changes()).dropDuplicates(list(_SAME_ROW)).drop(BATCH, FINGERPRINT)
 
     def touched_rows(self) -> DataFrame:
         """All current rows of the lines that the last batch added to, each with ``rank`` and ``is_new``."""
