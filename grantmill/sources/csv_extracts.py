@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from grantmill.errors import ExtractLayoutError
 from grantmill.operators.joins import stack
 from grantmill.operators.profiling import value_counts
-from grantmill.session import for_each
+from grantmill.session import for_each, job_settings
 from grantmill.sources.csv_files import CsvFolders, named_subfolders
 from grantmill.sources.extracts import without_non_numbers
 from grantmill.sources.locations import Location
@@ -102,7 +102,7 @@ def ingest_csv_extracts(
             return StoredTable(destination / table).replace(rows)
         return StoredTable(destination / table, agency).replace(rows, AGENCY)
 
-    with passing_scratch():
+    with job_settings(spark), passing_scratch():
         # All files are checked before any table is written.
         tables = for_each(spark, lambda table: _read_table(by_table[table]), by_table)
         stored = for_each(spark, store, tables)

@@ -56,3 +56,17 @@ def test_a_stored_stage_is_dense_and_leaves_no_shuffle_files(spark, tmp_path, bu
             time.sleep(0.05)
         assert not shuffle_files() - before
     assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_ingested_tables_are_written_without_a_sort(plain_session, tmp_path, monkeypatch):
+    replace, writers = StoredTable.replace, []
+
+    def watched(*arguments):
+        writers.append(plain_session.conf.get(WRITERS))
+        return replace(*arguments)
+
+    monkeypatch.setattr(StoredTable, "replace", watched)
+    headings = [name for name in SCHEMAS["funding_lines"].names if name != "agency"]
+    write_csv(tmp_path / "csv" / "a" / "funding_lines" / "lines.csv", [headings, ["1"] * len(headings)])
+    ingest_csv_extracts(plain_session, str(tmp_path / "csv"), str(tmp_path / "tables"))
+    assert writers == ["8"] and plain_session.conf.get(WRITERS) == "0"
