@@ -7,6 +7,7 @@ import pytest
 
 from grantmill.models.logistic import on_log_scale
 from grantmill.plans.run import Run
+from grantmill.session import configured
 from grantmill.sources.buckets import Buckets
 from grantmill.sources.csv_extracts import ingest_csv_extracts
 from grantmill.sources.schemas import SCHEMAS
@@ -70,3 +71,17 @@ def test_ingested_tables_are_written_without_a_sort(plain_session, tmp_path, mon
     write_csv(tmp_path / "csv" / "a" / "funding_lines" / "lines.csv", [headings, ["1"] * len(headings)])
     ingest_csv_extracts(plain_session, str(tmp_path / "csv"), str(tmp_path / "tables"))
     assert writers == ["8"] and plain_session.conf.get(WRITERS) == "0"
+
+
+def test_figures_that_lines_repeat_take_less_room_than_at_the_fastest_level(spark, tmp_path):
+    figures = (f"pmod(xxhash64(id div 20, pmod(xxhash64(id), 6), {n}), 100000) / 1000 AS x{n}" for n in range(4))
+    lines = spark.range(40_000, numPartitions=1).selectExpr("'a' AS agency", *figures)
+
+    def stored_bytes(folder) -> int:
+        with Run(spark, "", str(folder)) as run:
+            run.store("stage", lines)
+        return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+    dense = stored_bytes(tmp_path / "dense")
+    with configured(spark, {"parquet.compression.codec.zstd.level": "1"}):
+        assert dense < 0.97 * stored_bytes(tmp_path / "fast")
