@@ -97,21 +97,22 @@ def profile_folder(
 def _csv_profiles(tree: CsvFiles, files: DataFrame) -> DataFrame:
     """The profiles of all extracts that the readable ``files`` form, in one plan however many there are.
 
-    While cells are counted, numbers stand for the long names of their extract and for the order of its headings.
+    While cells are counted, one number stands for the long names of their extract and column, so that the counts of
+    files with their headings in any order meet in a single shuffle.
     """
     readable = files.where("problem IS NULL").withColumn("header_names", F.array_join(F.sort_array("headings"), ","))
-    extract = F.xxhash64(*PROFILED_EXTRACT)
-    numbered = readable.withColumns({"extract": extract, "layout": F.xxhash64(extract, "headings")})
-    layouts = numbered.select("layout", "extract", "headings").distinct()
-    columns = layouts.select("layout", "extract", F.posexplode("headings").alias("position", "column_name"))
+    numbered = readable.withColumn("extract", F.xxhash64(*PROFILED_EXTRACT))
+    numbered = numbered.withColumn("columns", F.transform("headings", lambda name: F.xxhash64("extract", name)))
+    named = numbered.select("extract", F.inline(F.arrays_zip("columns", "headings")))
+    columns = materialize(named.toDF("extract", "column", "column_name").distinct())
 
-    rows = tree.rows(numbered.select("place", "file", "headings", "layout"))
-    cells = rows.select("layout", F.posexplode("cells").alias("position", "cell"))
+    rows = tree.rows(numbered.select("place", "file", "headings", "columns"))
+    cells = rows.select("columns", F.posexplode("cells").alias("position", "cell"))
     is_null = F.col("cell").isin(*NULL_TEXTS, *(f'"{text}"' for text in NULL_TEXTS))
     value = F.when(~is_null, cell_value(F.col("cell"))).alias("value_text")
-    counted = match(cells.groupBy("layout", "position", value).count(), columns, ["layout", "position"])
-    every_column = counted.unionByName(columns.withColumn("count", F.lit(0)), allowMissingColumns=True)
-    texts = every_column.groupBy("extract", "column_name", "value_text").agg(F.sum("count").alias("n_rows"))
+    counted = cells.groupBy(F.get("columns", "position").alias("column"), value).agg(F.count("*").alias("n_rows"))
+    filled = match(counted, columns, ["column"])
+    texts = filled.unionByName(columns.withColumn("n_rows", F.lit(0)), allowMissingColumns=True).drop("column")
 
     profiles = profile(materialize(typed_counts(materialize(texts), ["extract"])), ["extract"])
     return match(numbered.select("extract", *PROFILED_EXTRACT).distinct(), profiles, ["extract"]).drop("extract")
