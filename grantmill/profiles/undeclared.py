@@ -56,7 +56,7 @@ def profile_csv_extracts(
     stem = F.regexp_replace(_file_name(), r"(?i)\.csv(\.gz)?\z", "")
     agency = F.when(F.size(steps) > 1, partition_values(steps[0])).otherwise(WHOLE_TABLE)
     table = F.when(F.size(steps) > 2, partition_values(steps[1])).otherwise(stem)
-    with Run(spark, docs_dir or source_dir, output_dir) as run:
+    with Run(spark, docs_dir or source_dir, output_dir, dense=False) as run:
         files = tree.files.withColumns({"agency": agency, "table_name": table})
         report = run.meanwhile(_report_unreadable, run, files)
         entries = add_entries(run, _csv_profiles(tree, files.where("n_rows > 0")))
@@ -75,7 +75,7 @@ def profile_folder(
     named by its path in the folder and read as by ``profile_csv_extracts``. The fields of a struct get entries of
     their own. Each table is profiled as a whole. In one without rows, the counts are 0 and the percents null.
     """
-    with Run(spark, source_dir, output_dir) as run:
+    with Run(spark, source_dir, output_dir, dense=False) as run:
         root, found, scope = run.extracts.folder, run.extracts.all_tables(), F.lit(WHOLE_TABLE)
         stored = [name for name in found if tables is None or name in tables]
         absent, profiles = set(tables or ()) - set(found), []
