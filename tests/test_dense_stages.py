@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from grantmill.operators.guards import Guard
 from grantmill.plans.run import Run
 from grantmill.sources.parquet import DICTIONARIES
 from tests.support import tuples
@@ -28,3 +29,9 @@ def test_a_dense_run_encodes_figures_but_no_amounts(spark, lines, tmp_path, dens
         stored = run.store("stage", lines)
     assert in_dictionaries(tmp_path) == encoded and tuples(stored) == tuples(lines)
     assert spark.conf.get(DICTIONARIES, None) is None
+
+
+def test_an_agency_with_columns_of_its_own_is_stored_as_densely(spark, lines, tmp_path):
+    with Run(spark, "", str(tmp_path)) as run:
+        run.store_by_agency("stage", {"a": lines}, lines.schema, lambda _: Guard())
+    assert in_dictionaries(tmp_path) == {"classe", "fornec_mscore_t1"} and tuples(run.load("stage")) == tuples(lines)
